@@ -12,7 +12,9 @@ from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
 
-from seqloom.errors import ConfigError
+from pyspark.sql import DataFrame
+
+from seqloom.errors import ConfigError, SchemaError
 from seqloom.operators.batching import BATCH_SIZE
 from seqloom.schema import FeatureSchema
 from seqloom.sources.runs import FORMATS, PARQUET, RECORDS, RUN_NAME_FORMAT
@@ -88,6 +90,12 @@ class DatasetSpec:
     def load(cls, path: Path | str) -> DatasetSpec:
         return cls.from_dict(json.loads(Path(path).read_text()))
 
+    def check(self, examples: DataFrame) -> None:
+        """Fail unless ``examples`` has the declared columns and a ``mode`` label."""
+        self.schema.check(examples)
+        if ("mode", "string") not in examples.dtypes:
+            raise SchemaError("examples need a text column 'mode' that holds their label")
+
     @property
     def analysis_modes(self) -> list[Mode]:
         return [mode for mode in self.modes if mode.transform is None]
@@ -128,7 +136,7 @@ class PreprocessingConfig:
             query=query.read_text(),
             datasets=DatasetSpec.from_dict(config),
             output=_entry(config, "output.path"),
-            job_name=config.get("job_name", cls.job_name),
+            job_name=config.get("pipeline", config).get("job_name", cls.job_name),
             tables=config["data"].get("tables", {}),
             parameters=config["data"].get("parameters", {}),
             file_format=config["output"].get("format", PARQUET),

@@ -13,18 +13,21 @@ WITH tallies AS (
   GROUP BY ALL
 ),
 
-years AS (
-  SELECT
-    id,
-    year(date) AS year,
-    flatten(transform(
-      sort_array(collect_list(struct(date, temperature, copies))),
-      tally -> array_repeat(tally, int(tally.copies))
-    )) AS steps
+gathered AS (
+  SELECT id, year(date) AS year, sort_array(collect_list(struct(date, temperature, copies))) AS steps
   FROM tallies
   GROUP BY id, year(date)
 ),
 
+summers AS (
+  SELECT
+    id,
+    year,
+    flatten(transform(steps, step -> array_repeat(step.date, int(step.copies)))) AS dates,
+    flatten(transform(steps, step -> array_repeat(step.temperature, int(step.copies)))) AS degrees
+  FROM gathered
+),
+
 register AS (
   SELECT
     id,
@@ -38,18 +41,18 @@ register AS (
 SELECT
   id,
   year,
-  steps[0].date AS date,
+  dates[0] AS date,
   position.latitude,
   position.longitude,
   zip_with(
-    steps.date,
-    slice(array_prepend(steps.date, steps[0].date), 1, size(steps)),
+    dates,
+    slice(array_prepend(dates, dates[0]), 1, size(dates)),
     (later, earlier) -> bigint(date_diff(later, earlier))
   ) AS duration,
-  steps.temperature AS temperature,
+  degrees AS temperature,
   if(
     year < :cutoff_year,
     'analysis,training',
     if(bucket < :validation_percent, 'validation', 'testing')
   ) AS mode
-FROM years JOIN register USING (id)
+FROM summers JOIN register USING (id)

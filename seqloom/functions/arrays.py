@@ -19,13 +19,22 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return (later - earlier).cast("decimal(18, 6)").cast("double")
 
 
-def _shift_right(values: Column, lead: Column) -> Column:
-    return F.slice(F.concat(lead, values), 1, F.size(values))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row.
+
+    The optimizer may inline a column's expression into a lambda, where it would be computed for
+    every element. As a lambda's argument it is safe from that.
+    """
+    return F.transform(F.array(value), use)[0]
 
 
 def gaps(times: Column, distance: Distance = days_between) -> Column:
     """The distance of each time from the one before it; the first is its own predecessor."""
-    return F.zip_with(times, _shift_right(times, F.slice(times, 1, 1)), distance)
+
+    def from_previous(ordered: Column) -> Column:
+        return F.transform(ordered, lambda t, i: distance(t, ordered[F.greatest(i - 1, F.lit(0))]))
+
+    return _once(times, from_previous)
 
 
 def pad(values: Column, width: Column, padding: Column) -> Column:
@@ -46,7 +55,7 @@ def present_steps(values: Column, missing: Column) -> Column:
 
 def to_dense(steps: Column, values: Column, width: Column, missing: Column) -> Column:
     """A list of ``width`` with ``values`` at the ascending ``steps``, ``missing`` elsewhere."""
-    before = _shift_right(steps, F.array(F.lit(-1)))
+    before = F.slice(F.array_prepend(steps, -1), 1, F.size(steps))
     holes = F.zip_with(steps, before, lambda step, last: step - last - 1)
     stretches = F.zip_with(
         holes, values, lambda count, value: F.concat(F.array_repeat(missing, count), F.array(value))
@@ -58,10 +67,9 @@ def to_dense(steps: Column, values: Column, width: Column, missing: Column) -> C
 def to_rows(cells: Column, rows: Column) -> Column:
     """A list cut into a positive number of equally long ``rows``."""
 
-    def cut(bound: Column) -> Column:
-        width = (F.size(bound) / rows).cast("int")
+    def cut(flat: Column) -> Column:
+        width = (F.size(flat) / rows).cast("int")
         numbers = F.sequence(F.lit(0), rows - 1)
-        return F.transform(numbers, lambda row: F.slice(bound, row * width + 1, width))
+        return F.transform(numbers, lambda row: F.slice(flat, row * width + 1, width))
 
-    # Bound to a lambda's argument, the list is computed once; inlined, it would be for every row.
-    return F.transform(F.array(cells), cut)[0]
+    return _once(cells, cut)

@@ -7,7 +7,6 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqloom.jobs.writer import quarantine
 from seqloom.operators.revisions import (
     MEASUREMENT_KEY,
     REVISION_COLUMNS,
@@ -16,6 +15,7 @@ from seqloom.operators.revisions import (
     winning_revisions,
 )
 from seqloom.sources.location import Location
+from seqloom.sources.quarantine import quarantine
 from seqloom.sources.tables import SCHEMAS
 from seqloom.sources.versioned_table import VersionedTable
 

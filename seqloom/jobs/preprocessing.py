@@ -34,7 +34,7 @@ def run_preprocessing(
     a table that the fit and every dataset read.
     """
     examples = select_examples(spark, config)
-    config.datasets.schema.carrying(**config.datasets.schema.carried, mode="string").check(examples)
+    config.datasets.check(examples)
     if resume is None:
         run = start_run(Location(spark, config.output), config.job_name, config.file_format)
     else:

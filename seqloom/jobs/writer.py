@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from seqloom.config import IDENTITY_NAME, DatasetSpec
+from seqloom.config import IDENTITY_NAME, DatasetSpec, Mode
 from seqloom.operators.ordering import random_key
 from seqloom.operators.scaling import IDENTITY, Transform, fit
 from seqloom.operators.splits import in_mode
 from seqloom.operators.validation import Validator
-from seqloom.schema import FeatureSchema
-from seqloom.sources.location import Location
+from seqloom.session import run_together
+from seqloom.sources.quarantine import quarantine
 from seqloom.sources.runs import RunFolder
 
 log = logging.getLogger(__name__)
@@ -30,52 +31,55 @@ def write_run(examples: DataFrame, spec: DatasetSpec, run: RunFolder) -> None:
     if run.is_finished():
         log.info("run %s is finished already", run.name)
         return
-    validator = Validator(spec.schema)
-    accepted = validator.accepted(examples)
-    members = {m.name: accepted.where(in_mode(m.name, strict=spec.strict_labels)) for m in spec.modes}
-
-    transforms = {IDENTITY_NAME: IDENTITY}
+    spec.check(examples)
     for mode in spec.analysis_modes:
-        transforms[mode.name] = _fit_once(members[mode.name], spec.schema, run, mode.name)
+        if not run.transform_folder(mode.name).exists():
+            run.write_transform(mode.name, fit(_members(examples, spec, mode), spec.schema))
+    rejected = write_datasets(examples, spec, stored_transforms(spec, run), run)
+    run.finish({"modes": [mode.name for mode in spec.modes], "rejected": rejected})
+
+
+def stored_transforms(spec: DatasetSpec, run: RunFolder) -> dict[str, Transform]:
+    """Every transform that a mode may name, loaded from the run."""
+    fitted = {mode.name: run.transform(mode.name, spec.schema) for mode in spec.analysis_modes}
+    return {IDENTITY_NAME: IDENTITY, **fitted}
+
+
+def write_datasets(
+    examples: DataFrame,
+    spec: DatasetSpec,
+    transforms: Mapping[str, Transform],
+    run: RunFolder,
+    part: str = "",
+) -> int:
+    """Write the datasets and the quarantine that are not there yet; return the number rejected.
 
-    for mode in spec.dataset_modes:
-        if run.examples_folder(mode.name).exists():
-            continue
+    With a ``part``, each is written as a subfolder of that name, beside those of other parts.
+    """
+
+    def write(mode: Mode) -> None:
         transform = transforms[mode.transform]
-        dataset = transform.apply(members[mode.name], spec.schema)
+        dataset = transform.apply(_members(examples, spec, mode), spec.schema)
         if mode.shuffle:
             dataset = redistribute(dataset, spec.seed)
-        run.write_examples(mode.name, dataset, transform.output_schema(spec.schema))
+        run.write_examples(mode.name, dataset, transform.output_schema(spec.schema), part)
 
-    rejected = quarantine(validator.rejected(examples), run.rejected_folder())
-    run.finish({"modes": [mode.name for mode in spec.modes], "rejected": rejected})
+    missing = [m for m in spec.dataset_modes if not (run.examples_folder(m.name) / part).exists()]
+    rejects = Validator(spec.schema).rejected(examples)
+    set_aside = partial(quarantine, rejects, run.rejected_folder() / part)
+    rejected, *_ = run_together(run.spark, [set_aside, *(partial(write, m) for m in missing)])
+    return rejected
 
 
 def redistribute(examples: DataFrame, seed: int) -> DataFrame:
-    """Deal examples out evenly over files of the advisory size, in random order within each.
+    """Scatter examples at random over files of the advisory size, in random order within each.
 
-    Dealing, unlike hashing the content, also spreads an example that occurs very many times.
+    Rebalancing also splits a partition that very many copies of one example have overfilled.
     """
-    return examples.hint("rebalance").sortWithinPartitions(random_key(seed, *examples.columns))
-
-
-def quarantine(rows: DataFrame, folder: Location) -> int:
-    """Set rows aside in ``folder``, unless an earlier attempt did, and report their number."""
-    if folder.exists():
-        count = folder.spark.read.schema(rows.schema).parquet(folder.path).count()
-    else:
-        written = Observation()
-        with folder.publishing() as draft:
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(draft.path)
-        count = written.get["rows"]
-    if count:
-        log.warning("%d rows were set aside in %s", count, folder)
-    return count
-
-
-def _fit_once(examples: DataFrame, schema: FeatureSchema, run: RunFolder, name: str) -> Transform:
-    if run.transform_folder(name).exists():
-        return run.transform(name, schema)
-    transform = fit(examples, schema)
-    run.write_transform(name, transform)
-    return transform
+    keyed = examples.withColumn("_key", random_key(seed, *examples.columns))
+    return keyed.hint("rebalance", "_key").sortWithinPartitions("_key").drop("_key")
+
+
+def _members(examples: DataFrame, spec: DatasetSpec, mode: Mode) -> DataFrame:
+    labelled = examples.where(in_mode(mode.name, strict=spec.strict_labels))
+    return Validator(spec.schema).accepted(labelled)

@@ -47,10 +47,14 @@ def train_by_epochs(
     Every epoch is stored in ``folder``, and a later call goes on from the last one it finds there.
     """
     history = [Epoch(**file.read_json()) for file in (folder / "epoch-*.json").matches()]
-    while not history or not (history[-1].converged or history[-1].epoch >= max_epochs):
-        epoch = _next_epoch(cases, predictors, history[-1]) if history else _start(cases, predictors)
-        (folder / f"epoch-{epoch.epoch:06d}.json").write_json(asdict(epoch))
-        history.append(epoch)
+    cases = cases.select("mode", "target", *predictors).persist()
+    try:
+        while not history or not (history[-1].converged or history[-1].epoch >= max_epochs):
+            epoch = _advance(cases, predictors, history[-1]) if history else _start(cases, predictors)
+            (folder / f"epoch-{epoch.epoch:06d}.json").write_json(asdict(epoch))
+            history.append(epoch)
+    finally:
+        cases.unpersist()
     return history
 
 
@@ -87,7 +91,7 @@ def _start(cases: DataFrame, predictors: Sequence[str]) -> Epoch:
     return Epoch(0, zeros, training["rmse"], validation_rmse, heading, standardizer.tolist())
 
 
-def _next_epoch(cases: DataFrame, predictors: Sequence[str], last: Epoch) -> Epoch:
+def _advance(cases: DataFrame, predictors: Sequence[str], last: Epoch) -> Epoch:
     measured = cases.selectExpr(
         "*",
         f"{_combination(predictors, last.weights)} - target AS error",

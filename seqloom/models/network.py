@@ -1,8 +1,8 @@
 """Data-parallel training of the recurrent forecast on the feed's padded batches.
 
-In each epoch the shuffled batches are dealt out to tasks. Every task starts from the same weights
-and takes one Adam step per batch, and Spark averages the results, weighted by cases. Only that
-average, a few hundred numbers, is collected. Tasks are deterministic, so a lost one is rerun.
+In each epoch the task that pads some of the shuffled batches also trains on them. Every task starts
+from the same weights and takes one Adam step per batch, and Spark averages the results, weighted by
+cases. Only that average, a few hundred numbers, is collected. A lost task is simply run again.
 """
 
 from __future__ import annotations
@@ -26,14 +26,11 @@ from seqloom.models import recurrent
 from seqloom.models.recurrent import Steps
 from seqloom.operators.splits import TESTING, TRAINING, VALIDATION
 from seqloom.operators.validation import Validator
-from seqloom.session import materialize, shuffle_partitions, small_table
+from seqloom.session import materialize, small_table
 from seqloom.sources.location import Location
 
 BATCH_COLUMNS = ["batch", "temperature_length", "latitude", "longitude", "duration", "temperature"]
 
-# Fewer steps per task than this, and the average would hardly move in an epoch.
-LEAST_BATCHES_PER_TASK = 10
-
 
 class Score(NamedTuple):
     """Errors in scaled units, of the network and of repeating the previous temperature."""
@@ -84,18 +81,11 @@ def train_network(
     degrees_per_unit = feed.transform(TRAINING).moments["temperature"].scale.deviation
     usable = Validator(feed.config.schema, aligned=True).accepts()
     history = [NetworkEpoch.load(file) for file in (folder / "epoch-*.json").matches()]
-    if len(history) < epochs:
-        records = feed.records(TRAINING).count()
-        per_task = LEAST_BATCHES_PER_TASK * feed.config.stages(TRAINING).batch_size
-        tasks = min(max(records // per_task, 1), shuffle_partitions(folder.spark))
-        validation = materialize(feed.batches(VALIDATION, 1, usable).select(*BATCH_COLUMNS))
+    validation = materialize(feed.batches(VALIDATION, 1, usable).select(*BATCH_COLUMNS))
     for epoch in range(len(history), epochs):
         weights = history[-1].weights if history else recurrent.initial_weights(feed.config.seed)
         batches = feed.batches(TRAINING, range(epoch, epoch + 1), usable)
-        dealt = batches.repartitionById(tasks, F.expr(f"int(batch % {tasks})"))
-        weights, fitted = _train_epoch(
-            dealt.sortWithinPartitions("batch", "slot"), weights, learning_rate / (1 + epoch / 2)
-        )
+        weights, fitted = _train_epoch(batches, weights, learning_rate / (1 + epoch / 2))
         history.append(NetworkEpoch(epoch, weights, fitted, score(validation, weights)))
         (folder / f"epoch-{epoch:06d}.json").write_json(asdict(history[-1]))
     best = min(reversed(history), key=lambda epoch: epoch.validation.rmse or 0)
@@ -112,7 +102,8 @@ def score(batches: DataFrame, weights: list[float]) -> Score:
 
 
 def _train_epoch(batches: DataFrame, weights: list[float], rate: float) -> tuple[list[float], Score]:
-    sums = batches.select(*BATCH_COLUMNS).mapInArrow(
+    in_order = batches.sortWithinPartitions("epoch", "batch")
+    sums = in_order.select(*BATCH_COLUMNS).mapInArrow(
         partial(_train_partition, np.array(weights), rate), "sums array<double>"
     )
     cases, squares, persistence_squares, *weighted = _add_up(sums, 3 + len(weights))

@@ -13,11 +13,13 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqloom.operators.ordering import number_shuffled, number_sorted, random_key
 
+RECORDS_PER_BLOCK = 16_384
+
 
 def place_columns(records: DataFrame) -> list[str]:
     """The columns that identify a record in its dataset and sort it into stored order."""
@@ -54,13 +56,13 @@ def interleave_in_groups(
     """
     place = place_columns(records)
     places = records.select(*within, *place)
-    files = places.select(*within, "file_name").distinct()
+    files = _files(places, within)
     if file_seed is None:
         ranks = number_sorted(files, ["file_name"], within, "file_rank")
     else:
         ranks = number_shuffled(files, ["file_name"], file_seed, within, "file_rank")
     order = [F.expr(f"file_rank DIV {width}"), "file_pos", "file_rank", *place[2:]]
-    positions = number_sorted(places.join(ranks, [*within, "file_name"]), order, within)
+    positions = number_sorted(_join_files(places, ranks, within), order, within)
     return records.join(positions, [*within, *place])
 
 
@@ -88,26 +90,40 @@ def refill_turns(
     places = records.select(*within, *place)
     file = [*within, "file_name"]
     waiting = F.col("file_name") if file_seed is None else random_key(file_seed, *file)
-    sizes = (
-        places.groupBy(*file)
-        .count()
-        .withColumn("_group", F.to_json(F.struct(*within)))
-        .repartition("_group")
-        .sortWithinPartitions("_group", waiting, "file_name")
+    files = _files(places, within, F.count("*").alias("_size"))
+    queues = files.withColumn("_group", F.to_json(F.struct(*within))).repartition("_group")
+    opened = files.selectExpr(*file, "_blocks", "int(0) AS lane", "bigint(0) AS opened").schema
+    openings = queues.sortWithinPartitions("_group", waiting, "file_name").mapInArrow(
+        partial(_open_files, width), opened
     )
-    opened = sizes.selectExpr(*file, "int(0) AS lane", "bigint(0) AS opened").schema
-    openings = sizes.mapInArrow(partial(_open_files, width), opened)
-    turns = number_sorted(places, place[1:], file, "_taken").join(openings, file)
+    turns = _join_files(number_sorted(places, place[1:], file, "_taken"), openings, within)
     turns = turns.selectExpr(*within, *place, "lane", "opened + _taken AS _turn")
     return number_sorted(turns, ["_turn", "lane"], within).drop("_turn")
 
 
+def _block() -> Column:
+    return F.expr(f"file_pos DIV {RECORDS_PER_BLOCK}")
+
+
+def _files(places: DataFrame, within: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per file, with the ``_blocks`` of places that its records lie in."""
+    blocks = F.collect_set(_block()).alias("_blocks")
+    return places.groupBy(*within, "file_name").agg(blocks, *aggregates)
+
+
+def _join_files(places: DataFrame, files: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Join each place to its file's row, block by block so that a huge file is no hot key."""
+    blocks = files.withColumn("_block", F.explode("_blocks")).drop("_blocks")
+    joined = places.withColumn("_block", _block()).join(blocks, [*within, "file_name", "_block"])
+    return joined.drop("_block")
+
+
 def _open_files(width: int, sizes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each waiting file to the lane that is free first, and note the turn it opens on."""
     current, free = None, []
     for files in sizes:
         lanes, turns = [], []
-        for group, size in zip(files["_group"].to_pylist(), files["count"].to_pylist()):
+        for group, size in zip(files["_group"].to_pylist(), files["_size"].to_pylist()):
             if group != current:
                 current, free = group, [(0, lane) for lane in range(width)]
             turn, lane = free[0]
@@ -115,7 +131,7 @@ def _open_files(width: int, sizes: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             lanes.append(lane)
             turns.append(turn)
         yield (
-            files.drop_columns(["count", "_group"])
+            files.drop_columns(["_size", "_group"])
             .append_column("lane", pa.array(lanes, pa.int32()))
             .append_column("opened", pa.array(turns, pa.int64()))
         )

@@ -55,14 +55,12 @@ def unroll(
     Adds ``time`` (the earliest one), ``duration`` (each step's distance from the step before,
     0 at first) and one list for each of ``values``. Nulls keep their places, so the lists align.
     """
-    repeated = F.expr("flatten(transform(tallies, t -> array_repeat(t, int(t.copies))))")
-    steps = F.col("_steps")
-    lists = {
-        time: F.get(steps, 0)[time],
-        "duration": gaps(steps[time], distance),
-        **{name: steps[name] for name in values},
-    }
-    return gathered.withColumn("_steps", repeated).withColumns(lists).drop("_steps")
+
+    def repeated(name: str) -> Column:
+        return F.expr(f"flatten(transform(tallies, t -> array_repeat(t.`{name}`, int(t.copies))))")
+
+    lists = gathered.withColumns({name: repeated(name) for name in [time, *values]})
+    return lists.withColumns({time: F.get(time, 0), "duration": gaps(F.col(time), distance)})
 
 
 def fold(

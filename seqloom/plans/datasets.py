@@ -13,7 +13,7 @@ from seqloom.functions.arrays import seconds_between
 from seqloom.functions.numeric import is_finite
 from seqloom.jobs.feed import create_dataset
 from seqloom.jobs.preprocessing import run_preprocessing
-from seqloom.jobs.writer import quarantine, write_run
+from seqloom.jobs.writer import write_run
 from seqloom.operators.ordering import number_shuffled
 from seqloom.operators.sequences import fold
 from seqloom.operators.splits import (
@@ -28,6 +28,7 @@ from seqloom.operators.validation import OK, Validator
 from seqloom.plans.defaults import dataset_spec, feed_config, new_run, preprocessing_config
 from seqloom.schema import FeatureSchema
 from seqloom.session import materialize, work_folder
+from seqloom.sources.quarantine import quarantine
 from seqloom.sources.runs import RunFolder
 from seqloom.sources.tables import read_table
 

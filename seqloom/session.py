@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,6 +46,16 @@ def job_description(spark: SparkSession, description: str) -> Iterator[None]:
         context.setJobDescription(before)
 
 
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
+    """Run independent Spark actions at once, so that one's last tasks leave no cores idle.
+
+    All of them are waited for before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -99,8 +99,11 @@ class RunFolder:
         stored = Transform.from_records((folder / "statistics.json").read_json())
         return stored.require(schema.scaled, f"transform {name!r} of run {self.name}")
 
-    def write_examples(self, mode: str, examples: DataFrame, schema: FeatureSchema) -> None:
-        with self.examples_folder(mode).publishing() as draft:
+    def write_examples(
+        self, mode: str, examples: DataFrame, schema: FeatureSchema, part: str = ""
+    ) -> None:
+        """Publish a whole dataset, or the subfolder ``part`` of one that grows."""
+        with (self.examples_folder(mode) / part).publishing() as draft:
             self.write_files(examples, schema, draft)
 
     def write_files(self, examples: DataFrame, schema: FeatureSchema, folder: Location) -> None:

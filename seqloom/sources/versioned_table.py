@@ -24,9 +24,9 @@ from seqloom.sources.location import Location
 class Version(NamedTuple):
     """A state of the table. ``position`` says how far into its input the updating job had got."""
 
-    number: int = 0
-    position: int | None = None
-    folders: dict[str, str] = {}
+    number: int
+    position: int | None
+    folders: dict[str, str]
 
 
 class VersionedTable:
@@ -43,10 +43,19 @@ class VersionedTable:
         self.ddl = ddl
         self.cluster_by = cluster_by
         self.segments = segments
+        self._known = Version(0, None, {})
 
     def current(self) -> Version:
-        published = (self.location / "versions" / "*.json").matches()
-        return Version(**published[-1].read_json()) if published else Version()
+        """The latest version. Numbers are consecutive, so it is found without listing them all."""
+        number, stride = self._known.number, 1
+        while stride:
+            if self._version_file(number + stride).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > self._known.number:
+            self._known = Version(**self._version_file(number).read_json())
+        return self._known
 
     def has_reached(self, position: int) -> bool:
         """Whether the input up to ``position`` is in the table already."""
@@ -58,7 +67,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Publish a version that holds just ``rows``."""
-        self._publish(rows, Version(self.current().number + 1, position))
+        self._publish(rows, Version(self.current().number + 1, position, {}))
 
     def update(
         self,
@@ -80,6 +89,9 @@ class VersionedTable:
         written = (self.location / "data" / "*" / "segment=*").matches()
         return [folder for folder in written if folder.path not in used]
 
+    def _version_file(self, number: int) -> Location:
+        return self.location / "versions" / f"{number:010d}.json"
+
     def _segment(self) -> Column:
         return F.expr(f"pmod(xxhash64({', '.join(self.cluster_by) or 0}), {self.segments})")
 
@@ -98,4 +110,4 @@ class VersionedTable:
             for folder in (self.location / data / "segment=*").matches()
         }
         version = version._replace(folders={**version.folders, **written})
-        (self.location / "versions" / f"{version.number:010d}.json").write_json(version._asdict())
+        self._version_file(version.number).write_json(version._asdict())

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from seqloom.config import IDENTITY_NAME, DatasetSpec
-from seqloom.jobs.writer import quarantine
-from seqloom.operators.scaling import IDENTITY, STATISTICS_DDL, describe
-from seqloom.operators.splits import ALL_MODES, in_mode, route
+from seqloom.config import DatasetSpec
+from seqloom.jobs.writer import stored_transforms, write_datasets
+from seqloom.operators.scaling import STATISTICS_DDL, describe
+from seqloom.operators.splits import ALL_MODES, route
 from seqloom.operators.validation import Validator
 from seqloom.schema import WEATHER_FEATURES, FeatureSchema
 from seqloom.sources.location import Location
@@ -45,23 +45,12 @@ def append_datasets(
     Each micro-batch adds one folder to every dataset and to the quarantine. A folder appears
     whole or not at all, and is skipped if it is there, so a replayed micro-batch adds nothing twice.
     """
-    validator = Validator(spec.schema)
-    spec.schema.check(examples)
-    transforms = {mode.name: run.transform(mode.name, spec.schema) for mode in spec.analysis_modes}
-    transforms[IDENTITY_NAME] = IDENTITY
+    spec.check(examples)
+    transforms = stored_transforms(spec, run)
     for mode in spec.dataset_modes:
         run.examples_folder(mode.name).make_folder()
 
     def append(delivery: DataFrame, number: int) -> None:
-        name = f"delivery-{number:010d}"
-        accepted = validator.accepted(delivery)
-        for mode in spec.dataset_modes:
-            folder, transform = run.examples_folder(mode.name) / name, transforms[mode.transform]
-            if not folder.exists():
-                members = accepted.where(in_mode(mode.name, strict=spec.strict_labels))
-                with folder.publishing() as draft:
-                    scaled = transform.apply(members, spec.schema)
-                    run.write_files(scaled, transform.output_schema(spec.schema), draft)
-        quarantine(validator.rejected(delivery), run.rejected_folder() / name)
+        write_datasets(delivery, spec, transforms, run, f"delivery-{number:010d}")
 
     return start(examples.writeStream.foreachBatch(append), run.location, interval)
