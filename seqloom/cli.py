@@ -1,43 +1,57 @@
-"""The command line: ``python -m seqloom --action ACTION --config FILE``."""
+"""The command line: ``python -m seqloom --action ACTION ...``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from seqloom.config import FeedConfig, PreprocessingConfig
 from seqloom.errors import ConfigError, SeqloomError
 from seqloom.jobs.feed import Feed
 from seqloom.jobs.preprocessing import run_preprocessing
 from seqloom.models.network import train_network
+from seqloom.plans.catalog import BATCH_JOBS, STREAM_JOBS, purpose
 from seqloom.session import create_session
 from seqloom.sources.location import Location
 
 FORMS = {"padded": Feed.batches, "sparse": Feed.sparse_batches, "inputs": Feed.model_inputs}
 
 
-def _required(arguments: argparse.Namespace, *names: str) -> None:
+def _require(arguments: argparse.Namespace, *names: str) -> None:
     if absent := [f"--{name}" for name in names if getattr(arguments, name) is None]:
         raise ConfigError(f"the action {arguments.action} needs {' and '.join(absent)}")
 
 
+def _named(jobs: Mapping[str, Callable], name: str) -> Callable:
+    if name not in jobs:
+        raise ConfigError(f"there is no such job as {name!r}; see --action list")
+    return jobs[name]
+
+
 def preprocess(arguments: argparse.Namespace) -> None:
+    """Write a run by --config, or finish the stopped run --resume."""
+    _require(arguments, "config")
     config = PreprocessingConfig.load(arguments.config)
     run = run_preprocessing(create_session("seqloom-preprocessing"), config, arguments.resume)
     print(run.location)
 
 
 def write_batches(arguments: argparse.Namespace) -> None:
-    _required(arguments, "mode", "output")
+    """Write one --mode of the latest run as batches to --output."""
+    _require(arguments, "config", "mode", "output")
     config = FeedConfig.load(arguments.config)
-    feed = Feed.of_latest_run(create_session("seqloom-batching"), config)
-    FORMS[arguments.form](feed, arguments.mode, arguments.epochs).write.parquet(arguments.output)
+    spark = create_session("seqloom-batching")
+    feed = Feed.of_latest_run(spark, config)
+    with Location(spark, arguments.output).publishing() as draft:
+        FORMS[arguments.form](feed, arguments.mode, arguments.epochs).write.parquet(draft.path)
     print(arguments.output)
 
 
 def train(arguments: argparse.Namespace) -> None:
-    _required(arguments, "epochs", "output")
+    """Train the recurrent forecast on the latest run for --epochs, stored in --output."""
+    _require(arguments, "config", "epochs", "output")
     config = FeedConfig.load(arguments.config)
     spark = create_session("seqloom-training")
     feed = Feed.of_latest_run(spark, config)
@@ -45,25 +59,70 @@ def train(arguments: argparse.Namespace) -> None:
     trained.report(spark).show(2 * len(trained.history) + 1)
 
 
-ACTIONS = {"preprocessing": preprocess, "batching": write_batches, "training": train}
+def run_job(arguments: argparse.Namespace) -> None:
+    """Run the ready-made job --name on --data; show its first rows, or write all to --result."""
+    _require(arguments, "name", "data")
+    job = _named(BATCH_JOBS, arguments.name)
+    options = {} if arguments.output is None else {"output": arguments.output}
+    if options and "output" not in inspect.signature(job).parameters:
+        raise ConfigError(f"{arguments.name} stores nothing of its own; use --result")
+    result = job(create_session(f"seqloom-{arguments.name}"), arguments.data, **options)
+    if arguments.result is None:
+        result.show()
+    else:
+        with Location(result.sparkSession, arguments.result).publishing() as draft:
+            result.write.parquet(draft.path)
+
+
+def follow_stream(arguments: argparse.Namespace) -> None:
+    """Start or resume the streaming job --name on the files in --inbox."""
+    _require(arguments, "name", "data", "inbox", "output")
+    wire = _named(STREAM_JOBS, arguments.name)
+    spark = create_session(f"seqloom-{arguments.name}")
+    job = wire(arguments.data, Location(spark, arguments.output))
+    inbox = Location(spark, arguments.inbox)
+    job.follow(inbox, arguments.interval, arguments.max_bytes).awaitTermination()
+
+
+def list_jobs(arguments: argparse.Namespace) -> None:
+    """List the ready-made jobs and the streaming jobs."""
+    for action, jobs in {"job": BATCH_JOBS, "streaming": STREAM_JOBS}.items():
+        print(f"--action {action} --name")
+        for name, job in jobs.items():
+            print(f"  {name:34}{purpose(job)}")
+
+
+ACTIONS = {
+    "preprocessing": preprocess,
+    "batching": write_batches,
+    "training": train,
+    "job": run_job,
+    "streaming": follow_stream,
+    "list": list_jobs,
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        prog="seqloom", description="Prepare sequence datasets with Spark, and feed them to a model."
-    )
-    parser.add_argument(
-        "--action",
-        required=True,
-        choices=ACTIONS,
-        help="write a run; write one mode of the latest run as batches; or train on that run",
+        prog="seqloom",
+        description="Prepare sequence datasets with Spark, and feed them to a model.",
+        epilog="\n".join(["actions:", *(f"  {n:15}{purpose(a)}" for n, a in ACTIONS.items())]),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("--config", required=True, help="JSON file: preprocessing's, or the feed's")
-    parser.add_argument("--resume", metavar="RUN", help="preprocessing: a stopped run to finish")
-    parser.add_argument("--mode", help="batching: the mode to read")
-    parser.add_argument("--form", choices=FORMS, default="sparse", help="batching: what to write")
-    parser.add_argument("--epochs", type=int, help="batching, training: passes over the dataset")
-    parser.add_argument("--output", help="batching, training: the folder to write to")
+    add = parser.add_argument
+    add("--action", required=True, choices=ACTIONS, metavar="ACTION", help="see below")
+    add("--config", help="JSON file: that of preprocessing, or else that of the feed")
+    add("--resume", metavar="RUN", help="the folder of a stopped run")
+    add("--mode", help="the mode to read, such as training")
+    add("--form", choices=FORMS, default="sparse", help="the form of the batches")
+    add("--epochs", type=int, help="passes over the dataset")
+    add("--name", help="a job, as listed by --action list")
+    add("--data", help="the folder of source tables")
+    add("--output", help="the folder for what the action stores")
+    add("--result", help="a new folder for a job's result, as Parquet")
+    add("--inbox", help="the folder in which deliveries appear")
+    add("--interval", help="keep watching, such as every '1 minute'; else stop once caught up")
+    add("--max-bytes", type=int, help="the most input that one micro-batch takes on")
     return parser
 
 

@@ -21,6 +21,7 @@ from seqloom.sources.runs import FORMATS, PARQUET, RECORDS, RUN_NAME_FORMAT
 
 BUNDLED = Path(__file__).parent / "configs"
 IDENTITY_NAME = "identity"
+RESERVED_NAMES = (IDENTITY_NAME, "rejected")
 DEFAULT_SEED = 42
 
 
@@ -69,7 +70,7 @@ class DatasetSpec:
     def __post_init__(self) -> None:
         names = [mode.name for mode in self.modes]
         for name in names:
-            usable = re.fullmatch(r"[^\W_][\w.-]*", name) and name not in (IDENTITY_NAME, "rejected")
+            usable = re.fullmatch(r"[^\W_][\w.-]*", name) and name not in RESERVED_NAMES
             if not usable or names.count(name) > 1:
                 raise ConfigError(f"{name!r} cannot name a mode, or names two")
         known = {IDENTITY_NAME, *(mode.name for mode in self.analysis_modes)}

@@ -47,21 +47,22 @@ def present_values(values: Column, missing: Column) -> Column:
     return F.array_remove(values, missing)
 
 
+def _places(count: Column) -> Column:
+    return F.slice(F.sequence(F.lit(0), count), 1, count)
+
+
 def present_steps(values: Column, missing: Column) -> Column:
     """The places, from 0, of the elements that differ from the ``missing`` marker."""
-    places = F.transform(values, lambda value, step: F.when(value == missing, -1).otherwise(step))
-    return F.array_remove(places, -1)
+    marked = F.transform(values, lambda value, step: F.when(value == missing, -1).otherwise(step))
+    some = F.when(F.array_contains(values, missing), F.array_remove(marked, -1))
+    return some.otherwise(_places(F.size(values)))
 
 
 def to_dense(steps: Column, values: Column, width: Column, missing: Column) -> Column:
     """A list of ``width`` with ``values`` at the ascending ``steps``, ``missing`` elsewhere."""
-    before = F.slice(F.array_prepend(steps, -1), 1, F.size(steps))
-    holes = F.zip_with(steps, before, lambda step, last: step - last - 1)
-    stretches = F.zip_with(
-        holes, values, lambda count, value: F.concat(F.array_repeat(missing, count), F.array(value))
-    )
-    tail = width - F.coalesce(F.array_max(steps) + 1, F.lit(0))
-    return F.concat(F.flatten(stretches), F.array_repeat(missing, tail))
+    holes = F.array_except(_places(width), steps)
+    cells = F.arrays_zip(F.concat(steps, holes), pad(values, width, missing).alias("value"))
+    return F.sort_array(cells)["value"]
 
 
 def to_rows(cells: Column, rows: Column) -> Column:
@@ -69,7 +70,6 @@ def to_rows(cells: Column, rows: Column) -> Column:
 
     def cut(flat: Column) -> Column:
         width = (F.size(flat) / rows).cast("int")
-        numbers = F.sequence(F.lit(0), rows - 1)
-        return F.transform(numbers, lambda row: F.slice(flat, row * width + 1, width))
+        return F.transform(_places(rows), lambda row: F.slice(flat, row * width + 1, width))
 
     return _once(cells, cut)

@@ -9,7 +9,6 @@ bytes, move between payloads and Arrow arrays as whole slices and so keep their
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -20,9 +19,13 @@ from pyspark.sql import functions as F
 
 from seqloom.schema import FeatureSchema
 
-# Wire types, and the field of a feature that holds the list of each kind.
+# The wire types, and the sizes in bytes of the fixed ones.
 VARINT, FIXED64, DELIMITED, GROUP_START, GROUP_END, FIXED32 = range(6)
+FIXED_SIZES = {FIXED64: 8, FIXED32: 4}
+
+# For each kind: the field of a feature that holds its list, and the wire type of a single value.
 LIST_FIELDS = {"string": 1, "float32": 2, "int64": 3}
+UNPACKED = {"string": DELIMITED, "float32": FIXED32, "int64": VARINT}
 LIST_KINDS = {number: kind for kind, number in LIST_FIELDS.items()}
 
 
@@ -39,41 +42,40 @@ def _read_varint(data: bytes, at: int) -> tuple[int, int]:
     raise _Malformed
 
 
-def _fields(data: bytes) -> Iterator[tuple[int, int, bytes]]:
-    """The (number, wire type, bytes) of each field; groups, which no example uses, are skipped."""
-    at, groups = 0, []
-    while at < len(data):
-        tag, start = _read_varint(data, at)
+def _fields(data: bytes, also: int = DELIMITED) -> list[tuple[int, bytes]]:
+    """The number and bytes of each field that is delimited or of the wire type ``also``.
+
+    Other fields, and groups, which no example uses, are checked and skipped.
+    """
+    fields, groups, at, end = [], [], 0, len(data)
+    while at < end:
+        tag, start = (data[at], at + 1) if data[at] < 0x80 else _read_varint(data, at)
         number, wire = tag >> 3, tag & 7
         if wire == DELIMITED:
-            length, start = _read_varint(data, start)
+            short = start < end and data[start] < 0x80
+            length, start = (data[start], start + 1) if short else _read_varint(data, start)
             at = start + length
         elif wire == VARINT:
             at = _read_varint(data, start)[1]
         else:
-            at = start + {FIXED32: 4, FIXED64: 8}.get(wire, 0)
-        if at > len(data) or wire > FIXED32 or not 0 < number < 2**29:
+            at = start + FIXED_SIZES.get(wire, 0)
+        if at > end or wire > FIXED32 or not 0 < number < 2**29:
             raise _Malformed
-        if wire == GROUP_START:
+        if (wire == DELIMITED or wire == also) and not groups:
+            fields.append((number, data[start:at]))
+        elif wire == GROUP_START:
             groups.append(number)
-        elif wire == GROUP_END:
-            if not groups or groups.pop() != number:
-                raise _Malformed
-        elif not groups:
-            yield number, wire, data[start:at]
+        elif wire == GROUP_END and (not groups or groups.pop() != number):
+            raise _Malformed
     if groups:
         raise _Malformed
-
-
-def _messages(data: bytes) -> list[tuple[int, bytes]]:
-    return [(number, body) for number, wire, body in _fields(data) if wire == DELIMITED]
+    return fields
 
 
 def _read_list(kind: str, data: bytes) -> list:
     """A list's texts or integers, or the runs of bytes that hold its floats."""
-    unpacked = {"string": DELIMITED, "float32": FIXED32, "int64": VARINT}[kind]
-    parts = [body for n, wire, body in _fields(data) if n == 1 and wire in (DELIMITED, unpacked)]
-    if kind == "float32" and any(len(part) % 4 for part in parts):
+    parts = [body for number, body in _fields(data, UNPACKED[kind]) if number == 1]
+    if kind == "float32" and [part for part in parts if len(part) % 4]:
         raise _Malformed
     if kind != "int64":
         return parts
@@ -89,11 +91,11 @@ def _read_list(kind: str, data: bytes) -> list:
 def _read_entry(entry: bytes) -> tuple[bytes, tuple[str | None, list]]:
     """A feature's name, kind and list. Lists of one kind add up; another kind replaces them."""
     name, kind, values = b"", None, []
-    for field, body in _messages(entry):
+    for field, body in _fields(entry):
         if field == 1:
             name = body
         elif field == 2:
-            for number, content in _messages(body):
+            for number, content in _fields(body):
                 if found := LIST_KINDS.get(number):
                     values = (values if found == kind else []) + _read_list(found, content)
                     kind = found
@@ -106,8 +108,8 @@ def _read_example(payload: bytes | None, features: list[tuple]) -> tuple[str, li
     if payload is None:
         return "malformed", nothing
     try:
-        maps = [body for number, body in _messages(payload) if number == 1]
-        stored = dict(_read_entry(entry) for m in maps for n, entry in _messages(m) if n == 1)
+        maps = [body for number, body in _fields(payload) if number == 1]
+        stored = dict(_read_entry(entry) for m in maps for n, entry in _fields(m) if n == 1)
     except _Malformed:
         return "malformed", nothing
     lists = []

@@ -17,11 +17,18 @@ def is_finite(value: Column | str) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
-def all_finite(values: Column) -> Column:
-    """Whether a floating-point list is present and free of nulls, NaN and infinities.
+def none_null(values: Column) -> Column:
+    """Whether a list of any type is present and holds no null.
 
-    Unlike ``forall``, these functions stay inside generated code. ``array_contains`` is false,
-    rather than null, only when the list holds neither the value sought nor a null.
+    Unlike ``forall``, this stays inside generated code: looking for a value that was removed
+    gives null, rather than false, exactly when the list holds a null.
     """
-    clean = F.array_contains(values, math.nan).eqNullSafe(False)
-    return clean & ~F.array_contains(values, math.inf) & ~F.array_contains(values, -math.inf)
+    first = F.get(values, 0)
+    search = F.array_contains(F.array_remove(values, first), first)
+    return F.size(values).eqNullSafe(0) | search.isNotNull()
+
+
+def all_finite(values: Column, sql_type: str = "double") -> Column:
+    """Whether a list of numbers is present and each is finite as a ``sql_type``."""
+    lowest, highest = F.array_min(values).cast(sql_type), F.array_max(values).cast(sql_type)
+    return none_null(values) & F.coalesce((lowest > -math.inf) & (highest < math.inf), F.lit(True))

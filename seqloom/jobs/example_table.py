@@ -17,7 +17,7 @@ from seqloom.operators.readings import (
 )
 from seqloom.operators.sequences import gather, unroll
 from seqloom.operators.splits import Split
-from seqloom.session import materialize
+from seqloom.session import staged
 from seqloom.sources.location import Location
 from seqloom.sources.versioned_table import VersionedTable
 
@@ -34,10 +34,6 @@ def _load_span() -> list[Column]:
     return [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
 
 
-def _combine(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*STATION_YEAR, *STEP).agg(F.sum("copies").alias("copies"), *_load_span())
-
-
 class ExampleTable:
     """Labelled examples, each stored with the tallies of its readings.
 
@@ -81,31 +77,32 @@ class ExampleTable:
         if reached is not None:
             since = F.lit(str(EPOCH + reached * MICROSECOND)).cast("timestamp_ntz")
             measurements = measurements.where(F.col("loaded_at") > since)
-        fresh = self._tallies(measurements)
-        (latest,) = fresh.agg(F.max("last_load")).first()
-        if latest is not None:
-            self._upsert(fresh, register, (latest - EPOCH) // MICROSECOND)
+        with staged(self._gather(measurements)) as fresh:
+            (latest,) = fresh.agg(F.max("last_load")).first()
+            if latest is not None:
+                self._upsert(fresh, register, (latest - EPOCH) // MICROSECOND)
 
     def add_delivery(self, measurements: DataFrame, register: DataFrame, number: int) -> None:
         """Take in one numbered delivery of measurements, unless the table has it already."""
         if not self.table.has_reached(number):
-            self._upsert(self._tallies(measurements), register, number)
+            with staged(self._gather(measurements)) as fresh:
+                self._upsert(fresh, register, number)
 
-    def _tallies(self, measurements: DataFrame) -> DataFrame:
-        readings = select_readings(measurements, self.selection).selectExpr(
-            *STATION_YEAR, *STEP, "1 AS copies", "loaded_at AS first_load", "loaded_at AS last_load"
-        )
-        return materialize(_combine(readings))
+    def _gather(self, measurements: DataFrame) -> DataFrame:
+        """One row per station-year of the measurements, with the tallies of its readings."""
+        loads = {"first_load": F.col("loaded_at"), "last_load": F.col("loaded_at")}
+        readings = select_readings(measurements, self.selection).withColumns(loads)
+        copies = F.count("*").alias("copies")
+        tallies = readings.groupBy(*STATION_YEAR, *STEP).agg(copies, *_load_span())
+        return gather(tallies, STATION_YEAR, STEP, *_load_span())
 
     def _upsert(self, fresh: DataFrame, register: DataFrame, position: int) -> None:
         def merged(stored: DataFrame) -> DataFrame:
-            touched = fresh.select(*STATION_YEAR).distinct()
-            earlier = stored.join(touched, STATION_YEAR, "semi").select(
-                *STATION_YEAR, "first_load", "last_load", F.inline("tallies")
-            )
-            tallies = _combine(earlier.unionByName(fresh))
-            gathered = gather(tallies, STATION_YEAR, STEP, *_load_span())
-            rebuilt = place_and_label(unroll(gathered, "date", ["temperature"]), register, self.split)
+            touched = fresh.select(*STATION_YEAR)
+            earlier = stored.join(touched, STATION_YEAR, "semi").select(*fresh.columns)
+            tallies = F.sort_array(F.flatten(F.collect_list("tallies"))).alias("tallies")
+            pairs = earlier.union(fresh).groupBy(*STATION_YEAR).agg(tallies, *_load_span())
+            rebuilt = place_and_label(unroll(pairs, "date", ["temperature"]), register, self.split)
             return stored.join(touched, STATION_YEAR, "anti").unionByName(rebuilt)
 
         self.table.update(fresh, merged, position)

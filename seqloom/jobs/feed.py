@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from seqloom.config import IDENTITY_NAME, FeedConfig, FeedMode
 from seqloom.errors import ConfigError
@@ -69,15 +69,9 @@ class Feed:
         raw = self.run.examples(mode, self.config.schema)
         return self.transform(mode).apply(raw, self.config.schema, "file_name", "file_pos")
 
-    def batches(
-        self, mode: str, epochs: Epochs = None, where: Column | None = None
-    ) -> DataFrame:
-        """One row per epoch and record, with ``batch``, ``slot`` and padded lists.
-
-        Records that fail the condition ``where`` take no slot.
-        """
-        records = self.records(mode)
-        batched = self._batched(records if where is None else records.where(where), mode, epochs)
+    def batches(self, mode: str, epochs: Epochs = None) -> DataFrame:
+        """One row per epoch and record, with ``batch``, ``slot`` and padded lists."""
+        batched = self._batched(self.records(mode), mode, epochs)
         return batching.pad_batches(batched, self.schema(mode), PER_EPOCH)
 
     def sparse_batches(self, mode: str, epochs: Epochs = None) -> DataFrame:

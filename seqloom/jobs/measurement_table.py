@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +11,25 @@ from pyspark.sql import functions as F
 from seqloom.operators.revisions import (
     MEASUREMENT_KEY,
     REVISION_COLUMNS,
-    revision_fault,
     unusable_revisions,
     winning_revisions,
 )
+from seqloom.session import staged
 from seqloom.sources.location import Location
 from seqloom.sources.quarantine import quarantine
 from seqloom.sources.tables import SCHEMAS
 from seqloom.sources.versioned_table import VersionedTable
 
-STORED_DDL = f"{SCHEMAS['measurements']}, revision_id bigint, issued_at timestamp_ntz, change string"
+REVISION_DDL = "revision_id bigint, issued_at timestamp_ntz, change string"
+STORED_DDL = f"{SCHEMAS['measurements']}, {REVISION_DDL}"
+
+
+def _merged(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows after ``incoming``, which has one revision per key, has competed for them."""
+    applied = stored.where("revision_id IS NOT NULL").select(*REVISION_COLUMNS)
+    winners = winning_revisions(incoming.union(applied)).withColumn("loaded_at", F.col("issued_at"))
+    unrevised = stored.where("revision_id IS NULL").join(incoming, MEASUREMENT_KEY, "anti")
+    return unrevised.unionByName(winners, allowMissingColumns=True)
 
 
 class MeasurementTable:
@@ -45,16 +55,8 @@ class MeasurementTable:
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions, rewriting only the shards they name, and set unusable ones aside."""
         self._set_aside(unusable_revisions(revisions))
-        usable = revisions.where(revision_fault().isNull()).select(*REVISION_COLUMNS)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            applied = stored.where("revision_id IS NOT NULL").select(*REVISION_COLUMNS)
-            winners = winning_revisions(usable.union(applied))
-            unrevised = stored.where("revision_id IS NULL").join(usable, MEASUREMENT_KEY, "anti")
-            added = winners.withColumn("loaded_at", F.col("issued_at"))
-            return unrevised.unionByName(added, allowMissingColumns=True)
-
-        self.table.update(usable, merged)
+        with staged(winning_revisions(revisions)) as incoming:
+            self.table.update(incoming, partial(_merged, incoming))
 
     def _set_aside(self, unusable: DataFrame) -> None:
         """Quarantine the revisions that an earlier merge has not quarantined."""

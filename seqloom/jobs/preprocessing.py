@@ -10,7 +10,7 @@ from seqloom.config import PreprocessingConfig
 from seqloom.errors import RunNotFoundError
 from seqloom.functions.fingerprint import register_fingerprint
 from seqloom.jobs.writer import write_run
-from seqloom.session import job_description, materialize
+from seqloom.session import job_description, staged
 from seqloom.sources.location import Location
 from seqloom.sources.runs import RunFolder, start_run
 from seqloom.sources.tables import read_parquet
@@ -31,7 +31,7 @@ def run_preprocessing(
     """Write a new time-stamped run, or finish the stopped run in the folder ``resume``.
 
     The query is checked against the schema before a folder is claimed. It then runs once, into
-    a table that the fit and every dataset read.
+    a table partitioned by label, of which the fit and each dataset read only their own part.
     """
     examples = select_examples(spark, config)
     config.datasets.check(examples)
@@ -42,7 +42,7 @@ def run_preprocessing(
         if not run.location.exists():
             raise RunNotFoundError(f"there is no run to resume in {resume}")
     if not run.is_finished():
-        with job_description(spark, run.job_name()):
-            write_run(materialize(examples), config.datasets, run)
+        with job_description(spark, run.job_name()), staged(examples, "mode") as selected:
+            write_run(selected, config.datasets, run)
     log.info("run %s is in %s", run.name, run.location)
     return run

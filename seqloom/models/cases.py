@@ -29,11 +29,22 @@ def running_mean(lists: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, sums / counts, mask=lists.is_null())
 
 
-def forecast_cases(examples: DataFrame, with_earlier_mean: bool = False) -> DataFrame:
-    """One row per case of the examples that are whole and have aligned lists.
+def forecastable(examples: DataFrame) -> DataFrame:
+    """The examples that are whole, have aligned lists, and so many steps as to give a case."""
+    whole = Validator(WEATHER_FEATURES, aligned=True).accepted(examples)
+    return whole.where("size(temperature) > 1")
+
+
+def with_running_means(examples: DataFrame) -> DataFrame:
+    """Add ``running_means``, from which :func:`forecast_cases` takes each ``earlier_mean``."""
+    return examples.withColumn("running_means", running_mean("temperature"))
+
+
+def forecast_cases(examples: DataFrame) -> DataFrame:
+    """One row per case of :func:`forecastable` examples, with their scalar columns.
 
     A case has its ``step``, its temperature as ``target``, its own ``duration``, the ``previous``
-    temperature and, if asked for, the ``earlier_mean`` of all temperatures before it.
+    temperature and, given running means, the ``earlier_mean`` of all temperatures before it.
     """
     count = F.expr("size(temperature) - 1")
     lists = {
@@ -41,11 +52,9 @@ def forecast_cases(examples: DataFrame, with_earlier_mean: bool = False) -> Data
         "previous": F.slice("temperature", 1, count),
         "duration": F.slice("duration", 2, count),
     }
-    usable = Validator(WEATHER_FEATURES, aligned=True).accepted(examples).where(count > 0)
-    if with_earlier_mean:
-        usable = usable.withColumn("_means", running_mean("temperature"))
-        lists["earlier_mean"] = F.slice("_means", 1, count)
+    if "running_means" in examples.columns:
+        lists["earlier_mean"] = F.slice("running_means", 1, count)
     cases = F.arrays_zip(*(values.alias(name) for name, values in lists.items()))
-    kept = [name for name in examples.columns if name not in ("duration", "temperature")]
-    exploded = usable.select(*kept, F.posexplode(cases).alias("_index", "_case"))
+    kept = examples.drop("duration", "temperature", "running_means").columns
+    exploded = examples.select(*kept, F.posexplode(cases).alias("_index", "_case"))
     return exploded.selectExpr(*kept, "_index + 1 AS step", "_case.*")

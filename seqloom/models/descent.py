@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from seqloom.models.cases import forecast_cases
 from seqloom.operators.scaling import moments_of
-from seqloom.operators.splits import TRAINING, VALIDATION
+from seqloom.session import cached, run_together
 from seqloom.sources.location import Location
 
 # Training ends when the squared gradient is this small beside the mean squared error.
@@ -39,29 +41,43 @@ class Epoch:
         return self.direction is None
 
 
+class _Cases(NamedTuple):
+    training: DataFrame
+    validation: DataFrame
+
+    def measure(self, *derived: str, **aggregates: Column) -> list[Row | None]:
+        """The aggregates over each split, which may use ``derived`` columns; None without cases."""
+        named = [F.count("*").alias("cases"), *(c.alias(name) for name, c in aggregates.items())]
+        passes = [cases.selectExpr("*", *derived).agg(*named).first for cases in self]
+        rows = run_together(self.training.sparkSession, passes)
+        return [row if row["cases"] else None for row in rows]
+
+
 def train_by_epochs(
-    cases: DataFrame, predictors: Sequence[str], folder: Location, max_epochs: int = 100
+    training: DataFrame,
+    validation: DataFrame,
+    predictors: Sequence[str],
+    folder: Location,
+    max_epochs: int = 100,
 ) -> list[Epoch]:
-    """Train on the cases whose ``mode`` is training, tracking the error on validation.
+    """Train on the cases of the ``training`` examples, tracking the error on ``validation``.
 
     Every epoch is stored in ``folder``, and a later call goes on from the last one it finds there.
+    Examples are cached as lists, a fraction of the size of the cases that each pass makes of them.
     """
     history = [Epoch(**file.read_json()) for file in (folder / "epoch-*.json").matches()]
-    cases = cases.select("mode", "target", *predictors).persist()
-    try:
-        while not history or not (history[-1].converged or history[-1].epoch >= max_epochs):
-            epoch = _advance(cases, predictors, history[-1]) if history else _start(cases, predictors)
-            (folder / f"epoch-{epoch.epoch:06d}.json").write_json(asdict(epoch))
-            history.append(epoch)
-    finally:
-        cases.unpersist()
-    return history
 
+    def record(epoch: Epoch) -> None:
+        (folder / f"epoch-{epoch.epoch:06d}.json").write_json(asdict(epoch))
+        history.append(epoch)
 
-def _by_mode(cases: DataFrame, **aggregates: Column) -> tuple[Row | None, Row | None]:
-    named = [column.alias(name) for name, column in aggregates.items()]
-    rows = {row["mode"]: row for row in cases.groupBy("mode").agg(*named).collect()}
-    return rows.get(TRAINING), rows.get(VALIDATION)
+    with cached(training), cached(validation):
+        cases = _Cases(forecast_cases(training), forecast_cases(validation))
+        if not history:
+            record(_start(cases, predictors))
+        while not history[-1].converged and history[-1].epoch < max_epochs:
+            record(_advance(cases, predictors, history[-1]))
+    return history
 
 
 def _mean_products(predictors: Sequence[str], factor: str) -> Column:
@@ -73,10 +89,9 @@ def _combination(predictors: Sequence[str], weights: Sequence[float]) -> str:
     return " + ".join(f"{w!r}D * {name}" for name, w in zip(["1", *predictors], weights))
 
 
-def _start(cases: DataFrame, predictors: Sequence[str]) -> Epoch:
+def _start(cases: _Cases, predictors: Sequence[str]) -> Epoch:
     """Epoch 0: all weights zero, and the steepest descent on standardized predictors."""
-    training, validation = _by_mode(
-        cases,
+    training, validation = cases.measure(
         rmse=F.expr("sqrt(avg(target * target))"),
         pull=_mean_products(predictors, "target"),
         moments=F.array(*(F.struct(*moments_of(F.col(p).cast("double"))) for p in predictors)),
@@ -91,30 +106,27 @@ def _start(cases: DataFrame, predictors: Sequence[str]) -> Epoch:
     return Epoch(0, zeros, training["rmse"], validation_rmse, heading, standardizer.tolist())
 
 
-def _advance(cases: DataFrame, predictors: Sequence[str], last: Epoch) -> Epoch:
-    measured = cases.selectExpr(
-        "*",
+def _advance(cases: _Cases, predictors: Sequence[str], last: Epoch) -> Epoch:
+    """The next epoch: the lowest point of the squared error's parabola along the direction."""
+    training, validation = cases.measure(
         f"{_combination(predictors, last.weights)} - target AS error",
         f"{_combination(predictors, last.direction)} AS slope",
-    )
-    training, validation = _by_mode(
-        measured,
         parabola=F.expr("array(avg(slope * slope), 2 * avg(error * slope), avg(error * error))"),
         gradient=_mean_products(predictors, "error"),
         curvature=_mean_products(predictors, "slope"),
     )
     square, linear, _ = training["parabola"]
     step = -linear / (2 * square) if square else 0.0
-    training_rmse, validation_rmse = (
-        row and math.sqrt(max(np.polyval(row["parabola"], step), 0)) for row in (training, validation)
-    )
+
+    def rmse(split: Row | None) -> float | None:
+        return split and math.sqrt(max(np.polyval(split["parabola"], step), 0))
+
     direction, standardizer = np.array(last.direction), np.array(last.standardizer)
     weights = (last.weights + step * direction).tolist()
+    epoch = Epoch(last.epoch + 1, weights, rmse(training), rmse(validation))
     before = standardizer.T @ training["gradient"]
     after = before + step * (standardizer.T @ training["curvature"])
-    if step == 0 or after @ after <= TOLERANCE * max(training_rmse**2, 1e-16):
-        return Epoch(last.epoch + 1, weights, training_rmse, validation_rmse)
+    if step == 0 or after @ after <= TOLERANCE * max(epoch.training_rmse**2, 1e-16):
+        return epoch
     direction = (after @ after) / (before @ before) * direction - standardizer @ after
-    return Epoch(
-        last.epoch + 1, weights, training_rmse, validation_rmse, direction.tolist(), last.standardizer
-    )
+    return replace(epoch, direction=direction.tolist(), standardizer=last.standardizer)

@@ -20,16 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqloom.errors import TrainingError
+from seqloom.errors import ConfigError, TrainingError
 from seqloom.jobs.feed import Feed
 from seqloom.models import recurrent
 from seqloom.models.recurrent import Steps
 from seqloom.operators.splits import TESTING, TRAINING, VALIDATION
-from seqloom.operators.validation import Validator
-from seqloom.session import materialize, small_table
+from seqloom.schema import WEATHER_FEATURES
+from seqloom.session import cached, small_table
 from seqloom.sources.location import Location
 
-BATCH_COLUMNS = ["batch", "temperature_length", "latitude", "longitude", "duration", "temperature"]
+BATCH_COLUMNS = ["batch", "duration_length", "temperature_length", *WEATHER_FEATURES.names]
 
 
 class Score(NamedTuple):
@@ -70,7 +70,7 @@ class TrainedNetwork(NamedTuple):
         rows += [(epoch.epoch, VALIDATION, *epoch.validation) for epoch in self.history]
         rows += [(self.best.epoch, TESTING, *self.testing)]
         ddl = "epoch int, mode string, cases bigint, rmse double, persistence_rmse double"
-        errors = {name: F.col(name) * self.degrees_per_unit for name in ("rmse", "persistence_rmse")}
+        errors = {name: F.col(name) * self.degrees_per_unit for name in Score._fields[1:]}
         return small_table(spark, rows, ddl).withColumns(errors)
 
 
@@ -78,18 +78,19 @@ def train_network(
     feed: Feed, folder: Location, epochs: int = 4, learning_rate: float = 0.03
 ) -> TrainedNetwork:
     """Train for ``epochs``, storing each in ``folder`` and going on from those found there."""
+    if epochs < 1:
+        raise ConfigError(f"training needs at least one epoch, got {epochs}")
     degrees_per_unit = feed.transform(TRAINING).moments["temperature"].scale.deviation
-    usable = Validator(feed.config.schema, aligned=True).accepts()
     history = [NetworkEpoch.load(file) for file in (folder / "epoch-*.json").matches()]
-    validation = materialize(feed.batches(VALIDATION, 1, usable).select(*BATCH_COLUMNS))
-    for epoch in range(len(history), epochs):
-        weights = history[-1].weights if history else recurrent.initial_weights(feed.config.seed)
-        batches = feed.batches(TRAINING, range(epoch, epoch + 1), usable)
-        weights, fitted = _train_epoch(batches, weights, learning_rate / (1 + epoch / 2))
-        history.append(NetworkEpoch(epoch, weights, fitted, score(validation, weights)))
-        (folder / f"epoch-{epoch:06d}.json").write_json(asdict(history[-1]))
+    weights = history[-1].weights if history else recurrent.initial_weights(feed.config.seed)
+    with cached(feed.batches(VALIDATION, 1).select(*BATCH_COLUMNS)) as validation:
+        for epoch in range(len(history), epochs):
+            batches = feed.batches(TRAINING, range(epoch, epoch + 1))
+            weights, fitted = _train_epoch(batches, weights, learning_rate / (1 + epoch / 2))
+            history.append(NetworkEpoch(epoch, weights, fitted, score(validation, weights)))
+            (folder / f"epoch-{epoch:06d}.json").write_json(asdict(history[-1]))
     best = min(reversed(history), key=lambda epoch: epoch.validation.rmse or 0)
-    testing = score(feed.batches(TESTING, 1, usable), best.weights)
+    testing = score(feed.batches(TESTING, 1), best.weights)
     return TrainedNetwork(history, best, testing, degrees_per_unit)
 
 
@@ -101,7 +102,9 @@ def score(batches: DataFrame, weights: list[float]) -> Score:
     return _to_score(*_add_up(sums, 3))
 
 
-def _train_epoch(batches: DataFrame, weights: list[float], rate: float) -> tuple[list[float], Score]:
+def _train_epoch(
+    batches: DataFrame, weights: list[float], rate: float
+) -> tuple[list[float], Score]:
     in_order = batches.sortWithinPartitions("epoch", "batch")
     sums = in_order.select(*BATCH_COLUMNS).mapInArrow(
         partial(_train_partition, np.array(weights), rate), "sums array<double>"
@@ -128,10 +131,13 @@ def _records(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _padded_batches(chunks: Iterator[pa.RecordBatch]) -> Iterator[Steps]:
+    """Each batch's cases. A record with unequal lists or a value that is not finite gives none."""
     for _, records in groupby(_records(chunks), itemgetter(0)):
-        _, lengths, latitude, longitude, duration, temperature = map(np.array, zip(*records))
+        _, gaps, lengths, latitude, longitude, duration, temperature = map(np.array, zip(*records))
         context = np.column_stack([latitude, longitude])
-        steps = Steps.from_padded(context, duration, temperature, lengths)
+        finite = np.isfinite(np.hstack([context, duration, temperature])).all(axis=1)
+        usable = finite & (gaps == lengths)
+        steps = Steps.from_padded(context, duration, temperature, lengths * usable)
         if len(steps.changes):
             yield steps
 

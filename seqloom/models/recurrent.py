@@ -30,7 +30,8 @@ class Steps(NamedTuple):
         cls, context: np.ndarray, duration: np.ndarray, temperature: np.ndarray, lengths: np.ndarray
     ) -> Steps:
         longest_first = np.argsort(-lengths, kind="stable")
-        step, rank = np.nonzero(np.arange(1, temperature.shape[1])[:, None] < lengths[longest_first])
+        targets = np.arange(1, temperature.shape[1])
+        step, rank = np.nonzero(targets[:, None] < lengths[longest_first])
         row = longest_first[rank]
         previous, gap = temperature[row, step], np.tanh(duration[row, step + 1])
         starts = np.concatenate([[0], np.bincount(step).cumsum()]).tolist()
@@ -42,10 +43,10 @@ class Steps(NamedTuple):
         return cls(inputs, temperature[row, step + 1] - previous, links)
 
 
-def initial_weights(seed: int) -> np.ndarray:
+def initial_weights(seed: int) -> list[float]:
     random = np.random.default_rng(seed)
     layers = [random.normal(0, shape[0] ** -0.5, shape).ravel() for shape in SHAPES[:-1]]
-    return np.concatenate([*layers, np.zeros(HIDDEN)])
+    return np.concatenate([*layers, np.zeros(HIDDEN)]).tolist()
 
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:

@@ -28,6 +28,15 @@ def width_column(feature: Feature) -> str:
     return f"{feature.name}_width"
 
 
+def length_column(feature: Feature) -> str:
+    return f"{feature.name}_length"
+
+
+def with_lengths(records: DataFrame, schema: FeatureSchema) -> DataFrame:
+    """Add each list's own length as ``<name>_length``."""
+    return records.withColumns({length_column(f): F.size(f.name) for f in schema.sequential})
+
+
 def with_shapes(batched: DataFrame, schema: FeatureSchema, within: Sequence[str] = ()) -> DataFrame:
     """Add ``batch_rows`` and, for each list, ``<name>_width``: its longest in the batch."""
     batch = Window.partitionBy(*within, "batch")
@@ -38,25 +47,27 @@ def with_shapes(batched: DataFrame, schema: FeatureSchema, within: Sequence[str]
 def pad_batches(batched: DataFrame, schema: FeatureSchema, within: Sequence[str] = ()) -> DataFrame:
     """Pad each list on the right to its batch's width.
 
-    Adds the columns of :func:`with_shapes`, and each list's own length as ``<name>_length``.
+    Adds the columns of :func:`with_shapes` and, from before padding, of :func:`with_lengths`.
     """
-    lengths = {f"{f.name}_length": F.size(f.name) for f in schema.sequential}
     padded = {
         f.name: pad(F.col(f.name), F.col(width_column(f)), f.padding) for f in schema.sequential
     }
-    return with_shapes(batched, schema, within).withColumns({**lengths, **padded})
+    return with_lengths(with_shapes(batched, schema, within), schema).withColumns(padded)
 
 
 def summarize_shapes(
-    batched: DataFrame, schema: FeatureSchema, within: Sequence[str] = ()
+    lengths: DataFrame, schema: FeatureSchema, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Per batch and list feature: ``batch_rows``, ``batch_width`` and the ``real_cells``."""
-    lengths = [
-        F.struct(F.lit(f.name).alias("feature"), F.size(f.name).alias("length"))
+    """Per batch and list feature: ``batch_rows``, ``batch_width`` and the ``real_cells``.
+
+    Of the batched records it needs only the columns of :func:`with_lengths`.
+    """
+    features = [
+        F.struct(F.lit(f.name).alias("feature"), F.col(length_column(f)).alias("length"))
         for f in schema.sequential
     ]
     return (
-        batched.select(*within, "batch", F.inline(F.array(*lengths)))
+        lengths.select(*within, "batch", F.inline(F.array(*features)))
         .groupBy(*within, "batch", "feature")
         .agg(
             F.count("*").cast("int").alias("batch_rows"),
@@ -152,15 +163,16 @@ def assemble_inputs(
 ) -> DataFrame:
     """What a model takes per record, for records whose lists are equally long.
 
-    ``context`` holds the scalars in declared order. ``sequence`` holds one vector of the list
-    features per step, then zero vectors up to the batch's longest record. ``sequence_length``
-    is the number of real steps.
+    ``context`` holds the scalars. ``sequence`` holds one vector of the list features per step,
+    then zero vectors up to the batch's longest record. ``sequence_length`` is the number of real
+    steps. Vectors are in the order of the features' names, however the schema lists them.
     """
     if text := [feature.name for feature in schema if feature.kind == "string"]:
         raise SchemaError(f"model inputs are numeric, but {', '.join(text)} holds text")
     if not schema.sequential:
         raise SchemaError("model inputs need at least one sequential feature")
-    names = [feature.name for feature in schema.sequential]
+    scalars = sorted(feature.name for feature in schema.contextual)
+    names = sorted(feature.name for feature in schema.sequential)
     length = F.size(names[0])
     steps = F.transform(
         F.arrays_zip(*names), lambda step: F.array(*(step[name].cast("float") for name in names))
@@ -172,7 +184,7 @@ def assemble_inputs(
         *schema.carried,
         "batch",
         "slot",
-        F.array(*(f.name for f in schema.contextual)).cast("array<float>").alias("context"),
+        F.array(*scalars).cast("array<float>").alias("context"),
         pad(steps, F.col("_width"), zeros).alias("sequence"),
         length.alias("sequence_length"),
     )

@@ -1,6 +1,6 @@
 """Numbering the rows of a group of any size, without sending the group to one task.
 
-Both methods cut the order into consecutive ranges, number each range on its own, and add the
+Every method cuts the order into consecutive ranges, numbers each range on its own, and adds the
 sizes of the ranges before it. Only those sizes, one row per range, ever meet in one task.
 """
 
@@ -35,7 +35,7 @@ def number_sorted(
     """
     keys = [*within, *order]
     local = {
-        "_range": F.struct(*within, F.spark_partition_id().alias("_index")),
+        "_range": _range(F.spark_partition_id(), within),
         "_serial": F.monotonically_increasing_id(),
     }
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(local)
@@ -58,13 +58,33 @@ def number_shuffled(
     """
     bits = (RANGES_PER_TASK * shuffle_partitions(rows.sparkSession) - 1).bit_length()
     key = random_key(seed, *within, *identity)
-    index = F.shiftright(key, 64 - bits).alias("_index")
-    ranged = rows.withColumn("_range", F.struct(*within, index))
+    ranged = rows.withColumn("_range", _range(F.shiftright(key, 64 - bits), within))
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.lit(1).alias("base"))
     serial = F.row_number().over(Window.partitionBy("_range").orderBy(key, *identity))
     return _add_offsets(ranged.withColumn("_serial", serial), sizes, within, name)
 
 
+def number_stored(
+    files: DataFrame, within: Sequence[str] = (), name: str = "position"
+) -> DataFrame:
+    """Add each row's place, from 0, in its ``within`` folder of Parquet files taken by name.
+
+    ``files`` comes straight from the reader. Its rows know their places and are not sorted.
+    """
+    place = {
+        "_range": _range(F.col("_metadata.file_name"), within),
+        "_serial": F.col("_metadata.row_index"),
+    }
+    ranged = files.withColumns(place)
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.lit(0).alias("base"))
+    return _add_offsets(ranged, sizes, within, name)
+
+
+def _range(index: Column, within: Sequence[str]) -> Column:
+    """One value that names a range. As a struct it also joins where a group's key is null."""
+    return F.struct(index.alias("_index"), *within)
+
+
 def _add_offsets(
     ranged: DataFrame, sizes: DataFrame, within: Sequence[str], name: str
 ) -> DataFrame:

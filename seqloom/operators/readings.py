@@ -48,7 +48,7 @@ class Selection:
         shards = [str(year) for year in range(self.first_shard, self.last_shard + 1)]
         return {
             "shard": F.col("shard").isin(shards),
-            "season": F.month("date").between(self.first_month, self.last_month),
+            "season": F.month("date").isin(*range(self.first_month, self.last_month + 1)),
             "element": F.col("element").isin(*self.elements),
         }
 
@@ -57,10 +57,12 @@ class Selection:
         return {**self.key_rules(), **content_rules()}
 
     def covers(self) -> Column:
+        """Whether a row is about a selected measurement, whatever its value and flags."""
         return reduce(operator.and_, self.key_rules().values())
 
     def accepts(self) -> Column:
-        return reduce(operator.and_, self.rules().values())
+        """Whether a row is a reading. The later rules are the cheaper, so they are tried first."""
+        return reduce(operator.and_, reversed(self.rules().values()))
 
     def season_start(self, year: Column) -> Column:
         return F.make_date(year, F.lit(self.first_month), F.lit(1))

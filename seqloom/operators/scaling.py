@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -95,16 +95,24 @@ class Transform:
 IDENTITY = Transform({})
 
 
-def feature_values(
-    examples: DataFrame, features: Iterable[Feature], by: Sequence[str] = ()
+def aggregate_features(
+    examples: DataFrame,
+    features: Sequence[Feature],
+    aggregates: Callable[[Feature, Column], Sequence[Column]],
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """One row of ``by``, ``feature`` and ``value`` per scalar and per list element."""
-    lists = [
-        F.struct(F.lit(f.name).alias("feature"), f.as_list().cast("array<double>").alias("values"))
+    """One row per ``by`` and ``feature``, with the ``aggregates`` of that feature's values.
+
+    A scalar gives one value per example and a list all its elements. The lists are walked side by
+    side in one pass, so ``aggregates`` sees nulls where another feature has more values.
+    """
+    steps = F.inline(F.arrays_zip(*(f.as_list().alias(f.name) for f in features)))
+    results = [
+        F.struct(F.lit(f.name).alias("feature"), *aggregates(f, F.col(f.name).cast("double")))
         for f in features
     ]
-    stacked = examples.select(*by, F.inline(F.array(*lists)))
-    return stacked.select(*by, "feature", F.explode("values").alias("value"))
+    wide = examples.select(*by, steps).groupBy(*by).agg(F.array(*results).alias("results"))
+    return wide.select(*by, F.inline("results"))
 
 
 def moments_of(value: Column | str) -> list[Column]:
@@ -121,12 +129,13 @@ def moments_of(value: Column | str) -> list[Column]:
     ]
 
 
-def describe(examples: DataFrame, features: Iterable[Feature], by: Sequence[str] = ()) -> DataFrame:
-    """The moments of every feature, in one pass that shuffles only partial results."""
-    return feature_values(examples, features, by).groupBy(*by, "feature").agg(*moments_of("value"))
+def describe(examples: DataFrame, features: Sequence[Feature], by: Sequence[str] = ()) -> DataFrame:
+    """The moments of every feature that has values; only partial results are shuffled."""
+    moments = aggregate_features(examples, features, lambda _, value: moments_of(value), by)
+    return moments.where("n > 0")
 
 
-def pool(moments: DataFrame, by: Sequence[str]) -> DataFrame:
+def pool(moments: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Combine the moments of disjoint sets of values into those of their union, per ``by``."""
     constant = "min(mean) = max(mean)"
     mean = "try_divide(sum(n * mean), sum(n))"
@@ -136,6 +145,7 @@ def pool(moments: DataFrame, by: Sequence[str]) -> DataFrame:
         F.sum("n").alias("n"),
         F.expr(f"if({constant}, min(mean), {mean})").alias("mean"),
         F.expr(f"{within} + if({constant}, 0, {between})").alias("variance"),
+        *aggregates,
     )
 
 

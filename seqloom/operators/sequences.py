@@ -29,9 +29,12 @@ def gather(
     order: Sequence[str],
     *aggregates: Column,
 ) -> DataFrame:
-    """One row per key, with its ``tallies`` as a list of structs sorted by ``order``."""
+    """One row per key, with its ``tallies`` as a list of structs sorted by ``order``.
+
+    Tallies are as small as they get, so they are shuffled as they are, not as partial lists.
+    """
     listed = F.sort_array(F.collect_list(F.struct(*order, "copies")))
-    return tallies.groupBy(*keys).agg(listed.alias("tallies"), *aggregates)
+    return tallies.repartition(*keys).groupBy(*keys).agg(listed.alias("tallies"), *aggregates)
 
 
 def gather_in_pieces(

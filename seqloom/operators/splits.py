@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +61,17 @@ def matching_modes(names: Iterable[str], label: str = "mode") -> Column:
     return F.array_compact(F.array(*(F.when(in_mode(name, label=label), name) for name in names)))
 
 
-def route(examples: DataFrame, names: Iterable[str]) -> DataFrame:
-    """One row per example and mode that it is in, with the mode's name in place of the label."""
-    return examples.withColumn("mode", F.explode(matching_modes(names)))
+def with_mode_set(examples: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The examples in any of the named modes, with ``mode_set``: a bit for each that they are in.
+
+    Aggregating by this number and then calling :func:`per_mode` handles an example once, however
+    many modes it is in, and spares every list element the hashing of a text.
+    """
+    bits = [F.when(in_mode(name), 1 << bit).otherwise(0) for bit, name in enumerate(names)]
+    return examples.withColumn("mode_set", sum(bits)).where("mode_set > 0")
+
+
+def per_mode(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each row once for every ``mode`` in its ``mode_set``, which was made from the same names."""
+    named = rows.select(F.posexplode(F.lit(list(names))).alias("_bit", "mode"), "*")
+    return named.where("bit_get(mode_set, _bit) = 1").drop("_bit", "mode_set")

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqloom.functions.numeric import all_finite
+from seqloom.functions.numeric import all_finite, is_finite, none_null
 from seqloom.schema import Feature, FeatureSchema
 
 OK = "ok"
@@ -50,7 +50,7 @@ class Validator:
             F.when(self.accepts(), OK)
             .when(~_all([scalar.isNotNull() for scalar in scalars]), "missing_scalar")
             .when(~_all([values.isNotNull() for values in lists]), "missing_list")
-            .when(~_all([F.forall(values, F.isnotnull) for values in lists]), "null_element")
+            .when(~_all([none_null(values) for values in lists]), "null_element")
             .when(~_all([self._is_whole(feature) for feature in self.schema]), "not_finite")
             .otherwise("unequal_lengths")
         )
@@ -65,7 +65,9 @@ class Validator:
         return examples.where(~self.accepts()).withColumn("verdict", self.verdict())
 
     def _is_whole(self, feature: Feature) -> Column:
-        values = feature.as_list()
-        if feature.kind == "string":
-            return F.forall(values, F.isnotnull).eqNullSafe(True)
-        return all_finite(values.cast("array<float>" if self.rounded else "array<double>"))
+        column, judged_as = F.col(feature.name), "float" if self.rounded else "double"
+        if feature.kind != "float32":
+            return none_null(column) if feature.sequential else column.isNotNull()
+        if feature.sequential:
+            return all_finite(column, judged_as)
+        return is_finite(column.cast(judged_as)).eqNullSafe(True)

@@ -30,9 +30,12 @@ def archive_feed(spark: SparkSession, data_dir: str) -> Feed:
 
 
 def training_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Restore the archived runs to folders, and read the latest as shuffled, padded batches."""
+    """Read the latest run's training dataset as padded batches, shuffled anew for each epoch.
+
+    The archived training datasets are first restored to run folders, where the feed looks for them.
+    """
     root = work_folder(spark, "runs", output)
-    Archive(spark, data_dir).restore(root)
+    Archive(spark, data_dir).restore(root, [TRAINING])
     batches = create_dataset(spark, feed_config(root, **ARCHIVED.carried), TRAINING)
     return batches.select("epoch", "record_id", "batch", "slot", *ARCHIVED.names)
 
@@ -74,7 +77,8 @@ def training_feed_progress(spark: SparkSession, data_dir: str, epochs: int = 3)
     try:
         feed = archive_feed(spark, data_dir)
     except RunNotFoundError:
-        return small_table(spark, [], "epoch int, batch bigint, examples int, examples_so_far bigint")
+        ddl = "epoch int, batch bigint, examples int, examples_so_far bigint"
+        return small_table(spark, [], ddl)
     per_epoch, size = feed.records(TRAINING).count(), feed.config.stages(TRAINING).batch_size
     counts = feed.batches(TRAINING, epochs).groupBy("epoch", "batch").count()
     return counts.selectExpr(
@@ -160,7 +164,9 @@ def text_sequence_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the padded shape of every batch of every dataset, and how much of it is padding."""
-    ordered = reading_order.in_file_order(read_table(spark, data_dir, "records"), DATASET)
+    records = read_table(spark, data_dir, "records")
+    lengths = batching.with_lengths(records, ARCHIVED).drop(*ARCHIVED.names)
+    ordered = reading_order.in_file_order(lengths, DATASET)
     shapes = batching.summarize_shapes(batching.cut_batches(ordered), ARCHIVED, DATASET)
     cells = "bigint(batch_rows) * batch_width"
     return shapes.selectExpr(

@@ -12,7 +12,9 @@ def _latest(mode: str) -> str:
 
 def _batched(condition: str, order: str) -> str:
     """``batched``: the records that meet the condition, with their batch, slot and its shape."""
-    widths = ", ".join(f"(max(len({name})) OVER batches)::INTEGER AS {name}_width" for name in LISTS)
+    widths = ", ".join(
+        f"(max(len({name})) OVER batches)::INTEGER AS {name}_width" for name in LISTS
+    )
     return f"""batched AS (
         SELECT *, place // 128 AS batch, (place % 128)::INTEGER AS slot,
             (count(*) OVER batches)::INTEGER AS batch_rows, {widths}

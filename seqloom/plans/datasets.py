@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from seqloom.functions.numeric import is_finite
 from seqloom.jobs.feed import create_dataset
 from seqloom.jobs.preprocessing import run_preprocessing
 from seqloom.jobs.writer import write_run
-from seqloom.operators.ordering import number_shuffled
+from seqloom.operators.ordering import number_stored, random_key
 from seqloom.operators.sequences import fold
 from seqloom.operators.splits import (
     DATASET_MODES,
@@ -27,7 +27,7 @@ from seqloom.operators.splits import (
 from seqloom.operators.validation import OK, Validator
 from seqloom.plans.defaults import dataset_spec, feed_config, new_run, preprocessing_config
 from seqloom.schema import FeatureSchema
-from seqloom.session import materialize, work_folder
+from seqloom.session import run_together, staged, store, work_folder
 from seqloom.sources.quarantine import quarantine
 from seqloom.sources.runs import RunFolder
 from seqloom.sources.tables import read_table
@@ -96,10 +96,11 @@ def example_validation(spark: SparkSession, data_dir: str, output: str | None =
     validator = Validator(schema, aligned=True, rounded=True)
     examples = read_table(spark, data_dir, "examples")
     folder = work_folder(spark, "validation", output)
-    schema.project(validator.accepted(examples)).write.parquet((folder / "accepted").path)
-    quarantine(validator.rejected(examples), folder / "rejected")
-
-    accepted = spark.read.schema(schema.ddl).parquet((folder / "accepted").path)
+    writes = [
+        partial(store, schema.project(validator.accepted(examples)), folder / "accepted"),
+        partial(quarantine, validator.rejected(examples), folder / "rejected"),
+    ]
+    accepted, _ = run_together(spark, writes)
     verdicts = spark.read.schema("example_id bigint, verdict string")
     return accepted.select("example_id", F.lit(OK).alias("verdict"), *schema.names).unionByName(
         verdicts.parquet((folder / "rejected").path), allowMissingColumns=True
@@ -113,22 +114,19 @@ def shuffled_training_shards(
     shards: int = 16,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Shuffle the training examples and deal them out over equally loaded shards.
+    """Scatter the training examples at random over equally loaded shards.
 
-    A shard is a folder whose files, taken by name, hold its examples in ``shard_pos`` order, so
-    the number of shards does not limit the number of tasks that write.
+    A shard is a folder whose files, taken by name, hold its examples in their random order, so the
+    number of shards does not limit the number of tasks that write. ``shard_pos`` is the place at
+    which an example is found when the shard is read back.
     """
     training = read_table(spark, data_dir, "examples").where(in_mode(TRAINING))
-    dealt = (
-        number_shuffled(training, ["example_id"], seed)
-        .selectExpr("*", f"int(position % {shards}) AS shard", f"position DIV {shards} AS shard_pos")
-        .drop("position")
-    )
-    folder = work_folder(spark, "training-shards", output)
-    ordered = dealt.repartitionByRange("shard", "shard_pos").sortWithinPartitions("shard", "shard_pos")
-    ordered.write.partitionBy("shard").parquet(folder.path)
-    stored = spark.read.schema(dealt.schema).parquet(folder.path)
-    return stored.select("example_id", "shard", "shard_pos")
+    key = random_key(seed, "example_id")
+    order = ["shard", key, "example_id"]
+    sharded = training.withColumn("shard", F.pmod(key, shards).cast("int"))
+    ordered = sharded.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = store(ordered, work_folder(spark, "training-shards", output), "shard")
+    return number_stored(stored, ["shard"], "shard_pos").select("example_id", "shard", "shard_pos")
 
 
 def event_sequence_datasets(
@@ -143,12 +141,11 @@ def event_sequence_datasets(
         .where(F.expr("user_id IS NOT NULL AND ts IS NOT NULL") & is_finite("value"))
         .withColumn("week", F.trunc(F.to_date("ts"), "week"))
     )
-    weeks = materialize(
-        fold(events, ["user_id", "week"], "ts", ["value"], seconds_between, piece=F.to_date("ts"))
-    )
-    (latest,) = weeks.agg(F.max("week")).first()
-    label = F.when(F.col("week") == F.lit(latest), VALIDATION).otherwise(TRAINING_LABEL)
+    folded = fold(events, ["user_id", "week"], "ts", ["value"], seconds_between, F.to_date("ts"))
     spec, run = DatasetSpec.load(BUNDLED / "event_weeks.json"), new_run(spark, output)
-    write_run(weeks.withColumn("mode", label), spec, run)
+    with staged(folded) as weeks:
+        (latest,) = weeks.agg(F.max("week")).first()
+        label = F.when(F.col("week") == F.lit(latest), VALIDATION).otherwise(TRAINING_LABEL)
+        write_run(weeks.withColumn("mode", label), spec, run)
     datasets = run.datasets([TRAINING, VALIDATION], spec.schema)
     return datasets.select("user_id", "week", "mode", *spec.schema.names)

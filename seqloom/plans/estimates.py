@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqloom.operators.readings import select_readings, usable_measurements
-from seqloom.operators.scaling import feature_values
-from seqloom.operators.splits import DATASET_MODES, route
+from seqloom.operators.scaling import aggregate_features
+from seqloom.operators.splits import DATASET_MODES, per_mode, with_mode_set
 from seqloom.operators.validation import Validator
 from seqloom.schema import WEATHER_FEATURES, Feature
 from seqloom.sources.tables import read_table
 
 PERCENTS = (1, 25, 50, 75, 99)
 
-# A quantile's rank is off by at most 1 in this many values.
-QUANTILE_ACCURACY = 2_000
+# Quantiles are exact up to this many values. Beyond, their ranks are off by less than 0.1%.
+QUANTILE_SKETCH_SIZE = 4_000
 
 # Distinct counts are exact up to 2 ** 14 and have a standard error of 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14
@@ -23,23 +23,40 @@ DISTINCT_SKETCH_BITS = 14
 # With this many counters, a sequence's length is off by under 0.025% of all readings.
 TRACKED_SEQUENCES = 10_000
 
-# Every task hands on one sketch per group. They are merged in this many places, and then once more.
+# Every task hands on one sketch per group. They are merged in this many places, then once more.
 MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
+def _quantile_sketch(feature: Feature, value: Column) -> list[Column]:
+    sketch = F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)
+    return [F.count(value).alias("n"), sketch.alias("sketch")]
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quantiles of each feature and of the sequence length in every split."""
     examples = Validator(WEATHER_FEATURES).accepted(read_table(spark, data_dir, "examples"))
-    routed = route(examples, DATASET_MODES).withColumn("length", F.size("temperature"))
-    values = feature_values(routed, [*WEATHER_FEATURES, Feature("length")], ["mode"])
-    fractions = [percent / 100 for percent in PERCENTS]
-    sketched = values.groupBy("mode", "feature").agg(
-        F.count("*").alias("n"),
-        F.lit(list(PERCENTS)).alias("percent"),
-        F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("estimate"),
+    labelled = with_mode_set(examples, DATASET_MODES).select(
+        "*", F.size("temperature").alias("length"), _merge_group()
+    )
+    features = [*WEATHER_FEATURES, Feature("length")]
+    parts = aggregate_features(labelled, features, _quantile_sketch, ["mode_set", "merge_group"])
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    ranks = F.lit([percent / 100 for percent in PERCENTS])
+    return (
+        per_mode(parts.where("n > 0"), DATASET_MODES)
+        .groupBy("mode", "feature")
+        .agg(
+            F.sum("n").alias("n"),
+            F.lit(list(PERCENTS)).alias("percent"),
+            F.kll_sketch_get_quantile_double(merged, ranks).alias("estimate"),
+        )
+        .select("mode", "feature", "n", F.inline(F.arrays_zip("percent", "estimate")))
+        .select("mode", "feature", "percent", "n", "estimate")
     )
-    quantiles = sketched.select("mode", "feature", "n", F.inline(F.arrays_zip("percent", "estimate")))
-    return quantiles.select("mode", "feature", "percent", "n", "estimate")
 
 
 def approx_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +65,13 @@ def approx_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Theta sketches keep the smallest hashes, so neither repeats nor row order move an estimate.
     """
     counted = {"stations": F.xxhash64("id"), "station_days": F.xxhash64("id", "date")}
+    sketches = [
+        F.theta_sketch_agg(key, DISTINCT_SKETCH_BITS).alias(name) for name, key in counted.items()
+    ]
     parts = (
         usable_measurements(read_table(spark, data_dir, "measurements"))
-        .groupBy("shard", "element", F.spark_partition_id() % MERGE_GROUPS)
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.theta_sketch_agg(key, DISTINCT_SKETCH_BITS).alias(n) for n, key in counted.items()),
-        )
+        .groupBy("shard", "element", _merge_group())
+        .agg(F.count("*").alias("row_count"), *sketches)
     )
     estimates = [
         F.theta_sketch_estimate(F.theta_union_agg(name, DISTINCT_SKETCH_BITS)).alias(name)
@@ -72,7 +89,7 @@ def approx_heavy_sequences(spark: SparkSession, data_dir: str, share: float = 0.
     sketch = f"approx_top_k_accumulate(concat(year, ' ', id), {TRACKED_SEQUENCES})"
     parts = (
         select_readings(read_table(spark, data_dir, "measurements"))
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(_merge_group())
         .agg(F.count("*").alias("readings"), F.expr(sketch).alias("sketch"))
     )
     merged = parts.selectExpr(

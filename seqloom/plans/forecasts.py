@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqloom.errors import TrainingError
 from seqloom.functions.numeric import is_finite
-from seqloom.models.cases import forecast_cases
+from seqloom.models.cases import forecast_cases, forecastable, with_running_means
 from seqloom.models.descent import train_by_epochs
 from seqloom.models.least_squares import CaseSummary, LinearModel, summarize_cases
 from seqloom.models.network import train_network
-from seqloom.operators.splits import DATASET_MODES, TESTING, TRAINING, VALIDATION, in_mode, route
+from seqloom.operators.splits import (
+    DATASET_MODES,
+    TESTING,
+    TRAINING,
+    VALIDATION,
+    in_mode,
+    per_mode,
+    with_mode_set,
+)
 from seqloom.plans.batches import archive_feed
-from seqloom.session import small_table, work_folder
+from seqloom.session import run_together, small_table, work_folder
 from seqloom.sources.tables import read_table
 
 PLAIN_PREDICTORS = ["previous", "earlier_mean", "duration", "latitude", "longitude"]
@@ -36,8 +46,13 @@ SEASONAL_PREDICTORS = {
 }
 
 
+def _prepared(examples: DataFrame, mode: str) -> DataFrame:
+    members = examples.where(in_mode(mode)).drop("id", "date", "mode")
+    return with_running_means(forecastable(members))
+
+
 def _cases(examples: DataFrame, mode: str) -> DataFrame:
-    return forecast_cases(examples.where(in_mode(mode)), with_earlier_mean=True)
+    return forecast_cases(_prepared(examples, mode))
 
 
 def _training_summary(examples: DataFrame, predictors: dict[str, str]) -> CaseSummary:
@@ -49,13 +64,25 @@ def _training_summary(examples: DataFrame, predictors: dict[str, str]) -> CaseSu
 
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the forecast that the temperature stays as it is: the mark that a model must beat."""
-    cases = forecast_cases(route(read_table(spark, data_dir, "examples"), DATASET_MODES))
-    duration = F.col("duration")
-    gap = F.when(duration <= 0, "same_day").when(duration == 1, "next_day").otherwise("later")
-    return cases.groupBy("mode", gap.alias("gap")).agg(
-        F.count("*").alias("cases"),
-        F.expr("sqrt(avg((previous - target) * (previous - target))) AS rmse"),
-        F.expr("avg(abs(previous - target)) AS mae"),
+    examples = with_mode_set(forecastable(read_table(spark, data_dir, "examples")), DATASET_MODES)
+    sums = (
+        forecast_cases(examples)
+        .groupBy("mode_set", F.expr("least(greatest(duration, 0), 2) AS days"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.expr("sum((previous - target) * (previous - target)) AS squared"),
+            F.expr("sum(abs(previous - target)) AS absolute"),
+        )
+    )
+    gap = F.expr("elt(int(days) + 1, 'same_day', 'next_day', 'later') AS gap")
+    return (
+        per_mode(sums, DATASET_MODES)
+        .groupBy("mode", gap)
+        .agg(
+            F.sum("cases").alias("cases"),
+            F.expr("sqrt(sum(squared) / sum(cases)) AS rmse"),
+            F.expr("sum(absolute) / sum(cases) AS mae"),
+        )
     )
 
 
@@ -76,10 +103,10 @@ def epoch_trained_forecast(
 
     Called again with the same ``output``, it goes on from the last epoch stored there.
     """
-    examples = route(read_table(spark, data_dir, "examples"), [TRAINING, VALIDATION])
-    cases = forecast_cases(examples, with_earlier_mean=True)
+    examples = read_table(spark, data_dir, "examples")
+    training, validation = _prepared(examples, TRAINING), _prepared(examples, VALIDATION)
     folder = work_folder(spark, "linear-epochs", output)
-    history = train_by_epochs(cases, PLAIN_PREDICTORS, folder, max_epochs)
+    history = train_by_epochs(training, validation, PLAIN_PREDICTORS, folder, max_epochs)
     return small_table(
         spark,
         [(e.epoch, e.weights, e.training_rmse, e.validation_rmse) for e in history],
@@ -96,11 +123,14 @@ def next_temperature_forecast(
     """
     examples = read_table(spark, data_dir, "examples")
     predictors = {**REVERTING_PREDICTORS, **SEASONAL_PREDICTORS}
-    training = _training_summary(examples, predictors)
-    validation = summarize_cases(_cases(examples, VALIDATION), predictors) or training
+    passes = [
+        partial(_training_summary, examples, predictors),
+        partial(summarize_cases, _cases(examples, VALIDATION), predictors),
+    ]
+    training, validation = run_together(spark, passes)
     choices = (["previous", "earlier_mean"], REVERTING_PREDICTORS, predictors)
     file = work_folder(spark, "forecast", output) / "model.json"
-    min(map(training.fit, choices), key=validation.rmse).rounded().save(file)
+    min(map(training.fit, choices), key=(validation or training).rmse).rounded().save(file)
 
     forecasts = _cases(examples, TESTING).withColumn("forecast", LinearModel.load(file).forecast())
     finite = F.when(is_finite("forecast"), F.col("forecast")).otherwise(F.col("previous"))
@@ -116,7 +146,7 @@ def station_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     before the shuffle does it all, however many cases a station has.
     """
     splits = {"trained": in_mode(TRAINING), "held": in_mode(VALIDATION) | in_mode(TESTING)}
-    examples = read_table(spark, data_dir, "examples").withColumns(splits)
+    examples = forecastable(read_table(spark, data_dir, "examples")).withColumns(splits)
     cases = forecast_cases(examples.where("id IS NOT NULL AND (trained OR held)"))
     stations = cases.groupBy("id").agg(
         F.expr("count_if(trained) AS training_cases"),
@@ -132,7 +162,9 @@ def station_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("covar_pop(previous, target) FILTER (WHERE held) AS xy"),
     )
     errors = stations.where("lowest < highest").selectExpr(
-        "*", "intercept + slope * x - y AS bias", "slope * slope * xx - 2 * slope * xy + yy AS spread"
+        "*",
+        "intercept + slope * x - y AS bias",
+        "slope * slope * xx - 2 * slope * xy + yy AS spread",
     )
     # A spread this small beside the target's variance is what cancellation leaves of a zero.
     rmse = "sqrt(bias * bias + if(spread > 1e-13 * yy, spread, 0)) AS held_out_rmse"

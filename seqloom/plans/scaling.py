@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqloom.config import BUNDLED, DatasetSpec
@@ -13,15 +13,15 @@ from seqloom.operators.readings import STATION_YEAR, select_readings, station_po
 from seqloom.operators.scaling import (
     STATISTICS_DDL,
     Transform,
-    feature_values,
+    aggregate_features,
     fit,
     moments_of,
     pool,
 )
-from seqloom.operators.splits import ANALYSIS, TESTING, VALIDATION, in_mode, route
+from seqloom.operators.splits import ANALYSIS, TESTING, VALIDATION, in_mode, per_mode, with_mode_set
 from seqloom.operators.validation import Validator
 from seqloom.plans.defaults import new_run
-from seqloom.schema import WEATHER_FEATURES
+from seqloom.schema import WEATHER_FEATURES, Feature
 from seqloom.session import small_table
 from seqloom.sources.archive import Archive
 from seqloom.sources.tables import read_table
@@ -118,14 +118,14 @@ def scaled_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     examples = Validator(WEATHER_FEATURES).accepted(read_table(spark, data_dir, "examples"))
     transform = fit(examples.where(in_mode(ANALYSIS)), WEATHER_FEATURES)
-    scores = [
-        F.when(F.col("feature") == f.name, transform.scale_of(f).standardize(F.col("value")))
-        for f in WEATHER_FEATURES
-    ]
-    return (
-        feature_values(route(examples, [VALIDATION, TESTING]), WEATHER_FEATURES, ["mode"])
-        .withColumn("z", F.coalesce(*scores))
-        .groupBy("mode", "feature")
-        .agg(*moments_of("z"), F.expr("count_if(abs(z) > 3) AS beyond_three"))
-        .withColumnsRenamed({"mean": "z_mean", "variance": "z_variance"})
-    )
+
+    def drift(feature: Feature, value: Column) -> list[Column]:
+        score = transform.scale_of(feature).standardize(value)
+        return [*moments_of(score), F.count_if(F.abs(score) > 3).alias("outliers")]
+
+    modes = [VALIDATION, TESTING]
+    held_out = with_mode_set(examples, modes)
+    parts = aggregate_features(held_out, WEATHER_FEATURES.features, drift, ["mode_set"])
+    beyond_three = F.sum("outliers").alias("beyond_three")
+    pooled = pool(per_mode(parts.where("n > 0"), modes), ["mode", "feature"], beyond_three)
+    return pooled.withColumnsRenamed({"mean": "z_mean", "variance": "z_variance"})

@@ -18,7 +18,7 @@ from seqloom.operators.readings import (
 )
 from seqloom.operators.sequences import fold, gather, number_steps, tally, unroll
 from seqloom.schema import Feature
-from seqloom.session import small_table, work_folder
+from seqloom.session import small_table, store, work_folder
 from seqloom.sources.shards import scan_shards, write_shards
 from seqloom.sources.tables import read_table
 
@@ -130,6 +130,4 @@ def all_element_sequences(
     sequences = fold(rows, keys, "date", ["amount"]).selectExpr(
         *keys, "date", "size(amount) AS steps", "duration", "amount"
     )
-    table = work_folder(spark, "sequences", output)
-    sequences.write.parquet(table.path)
-    return spark.read.schema(sequences.schema).parquet(table.path)
+    return store(sequences, work_folder(spark, "sequences", output))

@@ -14,8 +14,8 @@ from seqloom.jobs.writer import write_run
 from seqloom.operators.splits import DATASET_MODES
 from seqloom.plans.defaults import dataset_spec, feed_config, new_run
 from seqloom.schema import WEATHER_FEATURES, Feature, FeatureSchema
-from seqloom.session import work_folder
-from seqloom.sources.archive import Archive
+from seqloom.session import store, work_folder
+from seqloom.sources.archive import Archive, folder_name
 from seqloom.sources.runs import RECORDS, RunFolder, read_record_examples
 from seqloom.sources.tables import read_table
 
@@ -35,24 +35,23 @@ def decode_records(spark: SparkSession, data_dir: str, output: str | None = None
             "if(example.status = 'ok', 'accepted', 'quarantine') AS outcome",
         )
     )
-    folder = work_folder(spark, "decoded", output)
-    decoded.write.partitionBy("outcome").parquet(folder.path)
-    return spark.read.schema(decoded.schema).parquet(folder.path).drop("payload", "outcome")
+    stored = store(decoded, work_folder(spark, "decoded", output), "outcome")
+    return stored.drop("payload", "outcome")
 
 
 def record_file_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the latest archived run as record files, and read every frame back, verified."""
     source = Archive(spark, data_dir).latest_run()
-    run = RunFolder(work_folder(spark, "export", output) / source.name, RECORDS)
+    run = RunFolder(work_folder(spark, "export", output) / folder_name(source.name), RECORDS)
     run.start(f"export-{source.name}")
-    modes, datasets = source.modes(), []
-    for mode in modes:
-        run.write_examples(mode, source.examples(mode, WEATHER_FEATURES), WEATHER_FEATURES)
-        frames = read_record_examples(run.examples_folder(mode), WEATHER_FEATURES)
-        datasets.append(frames.withColumn("mode", F.lit(mode)))
+    schema, modes = WEATHER_FEATURES, [folder_name(mode) for mode in source.modes()]
+    run.write_together({mode: source.examples(mode, schema) for mode in modes}, schema)
     run.finish({"modes": modes})
-    frames = reduce(DataFrame.union, datasets)
-    return frames.select("mode", "payload", "checksum", *WEATHER_FEATURES.names)
+    frames = [
+        read_record_examples(run.examples_folder(mode), schema).withColumn("mode", F.lit(mode))
+        for mode in modes
+    ]
+    return reduce(DataFrame.union, frames).select("mode", "payload", "checksum", *schema.names)
 
 
 def record_file_datasets(

@@ -1,6 +1,13 @@
 """What comes back from record files in :mod:`seqloom.plans.serialized`, in DuckDB SQL."""
 
-from seqloom.plans.shared_sql import DATASETS, WHOLE_EXAMPLES, all_mapped, fitted, routed, with_state
+from seqloom.plans.shared_sql import (
+    DATASETS,
+    WHOLE_EXAMPLES,
+    all_mapped,
+    fitted,
+    routed,
+    with_state,
+)
 
 # Testing values are rounded to float on their way into the files, and scaled only afterwards.
 _AS_FED = "((if(mode = 'testing', $x::FLOAT::DOUBLE, $x) - s.$f_mean) / s.$f_deviation)::FLOAT"

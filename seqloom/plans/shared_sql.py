@@ -48,8 +48,8 @@ def fingerprints(table: str) -> str:
     word, prime = "18446744073709551616::UHUGEINT", "11160318154034397263::UHUGEINT"
 
     def load(start: str) -> str:
-        digits = " || ".join(f"substr(hex(id), 2 * ({start} + {i}) - 1, 2)" for i in range(8, 0, -1))
-        return f"('0x' || {digits})::UBIGINT::UHUGEINT"
+        digits = [f"substr(hex(id), 2 * ({start} + {i}) - 1, 2)" for i in range(8, 0, -1)]
+        return f"concat('0x', {', '.join(digits)})::UBIGINT::UHUGEINT"
 
     def rotate(value: str, bits: int) -> str:
         low, high = f"{2**bits}::UHUGEINT", f"{2 ** (64 - bits)}::UHUGEINT"
@@ -128,8 +128,9 @@ RECORDS_WITH_SCALES = f"""with_scales AS (
 
 
 def with_state(table: str) -> str:
-    """A subquery of ``table`` in which every row has the scales of ``state`` as the struct ``s``."""
-    return f"(SELECT *, (SELECT s FROM (SELECT {_SCALE_COLUMNS} FROM state) AS s) AS s FROM {table})"
+    """A subquery of ``table`` whose rows have the scales of ``state`` as the struct ``s``."""
+    scales = f"SELECT s FROM (SELECT {_SCALE_COLUMNS} FROM state) AS s"
+    return f"(SELECT *, ({scales}) AS s FROM {table})"
 
 
 def mapped(name: str, formula: str) -> str:

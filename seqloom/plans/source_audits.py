@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqloom.functions.arrays import gaps
@@ -48,7 +48,7 @@ def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         counts.join(placed.withColumn("placed", F.lit(True)), "id", "left")
         .groupBy("shard", F.expr("coalesce(rule, if(placed, 'kept', 'station')) AS outcome"))
         .agg(F.sum("count").alias("row_count"))
-        .withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("shard")))
+        .withColumn("share", F.expr("row_count / sum(row_count) OVER (PARTITION BY shard)"))
     )
 
 

@@ -40,7 +40,8 @@ FROM readings GROUP BY id, date HAVING count(*) > 1
 SEQUENCE_COVERAGE = f"""
 WITH {STEPS}, streaks AS (
     SELECT *, count(DISTINCT date) OVER (PARTITION BY id, year, anchor) AS streak FROM (
-        SELECT *, date - (dense_rank() OVER (PARTITION BY id, year ORDER BY date))::INTEGER AS anchor
+        SELECT *,
+            date - (dense_rank() OVER (PARTITION BY id, year ORDER BY date))::INTEGER AS anchor
         FROM steps
     )
 )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seqloom.functions.numeric import is_finite
 from seqloom.operators.joins import join_lookup
-from seqloom.operators.scaling import feature_values, moments_of
+from seqloom.operators.scaling import aggregate_features, deviation_of, moments_of, pool
 from seqloom.operators.splits import ANALYSIS, DATASET_MODES, TESTING, TRAINING, VALIDATION
 from seqloom.plans.defaults import new_run
 from seqloom.schema import WEATHER_FEATURES, Feature
@@ -81,31 +81,46 @@ def rescale_runs_to_latest_transform(
     archive = Archive(spark, data_dir)
     fitted_run = archive.latest_fitted_run()
     target = fitted_run.transform(ANALYSIS, WEATHER_FEATURES)
-    restored = _with_own_scales(archive).where("complete").withColumns(
-        {feature.name: feature.map(own_scale(feature).restore) for feature in WEATHER_FEATURES}
-    )
+
+    def moved(feature: Feature) -> Column:
+        own, new = own_scale(feature), target.scale_of(feature)
+        return feature.map(lambda score: new.standardize(own.restore(score)).cast("float"))
+
+    records = _with_own_scales(archive).where("complete")
+    rescaled = records.withColumns({feature.name: moved(feature) for feature in WEATHER_FEATURES})
     schema = WEATHER_FEATURES.carrying(record_id="bigint", run="string")
     run, modes = new_run(spark, output), [TRAINING, VALIDATION]
     run.write_transform(ANALYSIS, target)
-    for mode in modes:
-        run.write_examples(mode, target.apply(restored.where(F.col("mode") == mode), schema), schema)
+    datasets = {mode: schema.project(rescaled.where(F.col("mode") == mode)) for mode in modes}
+    run.write_together(datasets, schema)
     run.finish({"modes": [ANALYSIS, *modes], "transform_from": fitted_run.name})
     return run.datasets(modes, schema).select("record_id", "run", "mode", *schema.names)
 
 
 def run_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each run's features in their original units, beside the mean of the run before."""
-
-    def original(feature: Feature) -> Column:
-        restored = feature.map(own_scale(feature).restore)
-        return F.when(_stored_raw(), F.col(feature.name)).otherwise(restored)
+    """Describe each run's features in their original units, beside the mean of the run before.
 
-    records = _with_own_scales(Archive(spark, data_dir)).where("complete")
-    records = records.withColumns({feature.name: original(feature) for feature in WEATHER_FEATURES})
-    values = feature_values(records, WEATHER_FEATURES, ["run"]).where(is_finite("value"))
+    Scaling is linear, so the moments of the stored values are converted instead of every value.
+    """
+    archive = Archive(spark, data_dir)
+    stored = aggregate_features(
+        archive.records.withColumn("raw", _stored_raw()),
+        WEATHER_FEATURES.features,
+        lambda _, value: moments_of(F.when(is_finite(value), value)),
+        ["run", "raw"],
+    )
+    fitted_runs = archive.scales_by_run(WEATHER_FEATURES).where("complete")
+    shift, unit = F.col("mean").alias("shift"), deviation_of(F.col("variance")).alias("unit")
+    states = archive.transforms.where(F.col("name") == ANALYSIS)
+    scales = states.join(fitted_runs, "run", "semi").select("run", "feature", shift, unit)
+    original = {
+        "mean": F.expr("if(raw, mean, mean * unit + shift)"),
+        "variance": F.expr("if(raw, variance, variance * unit * unit)"),
+    }
+    parts = stored.where("n > 0").join(scales, ["run", "feature"])
     by_run = Window.partitionBy("feature").orderBy("run")
     previous = {f"previous_{name}": F.lag(name).over(by_run) for name in ("run", "mean")}
-    return values.groupBy("run", "feature").agg(*moments_of("value")).withColumns(previous)
+    return pool(parts.withColumns(original), ["run", "feature"]).withColumns(previous)
 
 
 def sentinel_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

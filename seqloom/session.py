@@ -18,20 +18,32 @@ from pyspark.sql.types import StructType
 from seqloom.errors import ConfigError
 from seqloom.sources.location import Location
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Recording a call site costs several JVM calls for every column expression that is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    # Epochs and micro-batches repeat their plans; these two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# These apply unless the cluster or the launch has set them.
+FALLBACK_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Readings compress to a few bytes a row, so even a small file or shuffle is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing come from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in FALLBACK_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -61,7 +73,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Only a single-machine session may leave it unset; it then gets a temporary folder.
@@ -75,14 +87,14 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="seqloom-")
     if active is None:
         context.setCheckpointDir(folder)
-    return folder
+    return Location(spark, folder)
 
 
 def work_folder(spark: SparkSession, purpose: str, path: str | None = None) -> Location:
     """``path`` if one is given, else a new folder under the shared one."""
     if path is not None:
         return Location(spark, path)
-    return Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -91,11 +103,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, folder: Location, *partition_by: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet table, and return them as read from there."""
+    rows.write.parquet(folder.path, partitionBy=list(partition_by))
+    return folder.spark.read.schema(rows.schema).parquet(folder.path).to(rows.schema.toNullable())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table, so that later passes prune and push down."""
-    folder = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    """Compute ``rows`` once into a table in the shared folder, where it outlives any executor."""
+    return store(rows, work_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a table that is needed only until the block ends."""
+    with shared_folder(rows.sparkSession).scratch() as folder:
+        yield store(rows, folder / "rows", *partition_by)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the block. What one of them loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

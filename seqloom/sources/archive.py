@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqloom.errors import RunNotFoundError
+from seqloom.errors import RunNotFoundError, SchemaError
 from seqloom.operators.scaling import Scale, Transform, deviation_of
 from seqloom.operators.splits import ANALYSIS, DATASET_MODES
 from seqloom.schema import Feature, FeatureSchema
@@ -85,30 +85,33 @@ class Archive:
             for part, value in parts.items()
         ]
         covered = F.count_if(F.col("feature").isin([feature.name for feature in schema.scaled]))
-        return states.groupBy("run").agg((covered == len(schema.scaled)).alias("complete"), *columns)
+        complete = (covered == len(schema.scaled)).alias("complete")
+        return states.groupBy("run").agg(complete, *columns)
 
-    def restore(self, root: Location) -> None:
-        """Lay all records out as finished ``<root>/<run>/<mode>/examples`` folders.
+    def restore(self, root: Location, modes: Sequence[str] = DATASET_MODES) -> None:
+        """Lay every run's datasets of the given modes out as ``<root>/<run>/<mode>/examples``.
 
-        One pass without a shuffle writes every dataset; then each folder is renamed into place.
-        A usual mode that a run has no records of becomes an empty dataset.
+        One pass without a shuffle writes them all; then each folder is renamed into place. A mode
+        that a run has no records of becomes an empty dataset, so the latest run stays the latest.
         """
-        draft = (root / "runs").new_draft()
-        self.records.write.partitionBy("run", "mode").parquet(draft.path)
-        for run_partition in (draft / "run=*").matches():
-            run = RunFolder(root / _folder_name(run_partition))
-            for dataset in (run_partition / "mode=*").matches():
-                dataset.move_to(run.examples_folder(_folder_name(dataset)))
-            for mode in DATASET_MODES:
-                run.examples_folder(mode).make_folder()
-            run.finish({"restored_from": self.data_dir})
-
-
-def _folder_name(partition: Location) -> str:
-    """The value of a ``column=value`` folder, left escaped if it could lead to another folder."""
-    escaped = partition.name.partition("=")[2]
-    value = unquote(escaped)
-    return escaped.replace(".", "%2E") if value in (".", "..") or "/" in value else value
+        with root.scratch() as folder:
+            wanted = self.records.where(F.col("mode").isin(*modes))
+            coded = wanted.withColumn("run", F.hex("run"))
+            coded.write.partitionBy("run", "mode").parquet((folder / "records").path)
+            for (name,) in self.records.select("run").distinct().collect():
+                run = RunFolder(root / folder_name(name))
+                for mode in modes:
+                    written = folder / f"records/run={name.encode().hex().upper()}/mode={mode}"
+                    written.make_folder()
+                    written.move_to(run.examples_folder(mode))
+                run.finish({"modes": list(modes), "restored_from": self.data_dir})
+
+
+def folder_name(name: str) -> str:
+    """A run's or mode's name from the archive, refused if it could lead out of its folder."""
+    if name in ("", ".", "..") or "/" in name:
+        raise SchemaError(f"{name!r} cannot name a folder")
+    return name
 
 
 def own_scale(feature: Feature) -> Scale:

@@ -17,9 +17,9 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, reached through the session's Hadoop file systems.
 
-    Nothing here deletes or overwrites. New content is drafted under a hidden name and renamed
-    into place, so a path that exists is complete. Like Spark's own streaming checkpoints, this
-    needs a file system with atomic renames.
+    Nothing that exists is overwritten or deleted. New content is drafted under a hidden name and
+    renamed into place, so a path that exists is complete. Like Spark's own streaming checkpoints,
+    this needs a file system with atomic renames.
     """
 
     def __init__(self, spark: SparkSession, path: object) -> None:
@@ -61,23 +61,32 @@ class Location:
         self._fs.mkdirs(self._hadoop_path)
 
     def move_to(self, target: Location) -> None:
-        if target.exists():
-            raise FileExistsError(f"{target} exists already")
+        target._require_absent()
         target.parent.make_folder()
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
-    def new_draft(self) -> Location:
-        """An unused hidden path beside this one; Spark's readers skip such names."""
-        return self.parent / f"_draft-{uuid.uuid4().hex}"
-
     @contextmanager
     def publishing(self) -> Iterator[Location]:
-        """Yield a draft path to fill, and rename it to this path if the block succeeds."""
-        draft = self.new_draft()
+        """Yield a draft path to fill, and rename it to this path if the block succeeds.
+
+        Spark's readers skip names that start with an underscore, so they never see a draft.
+        """
+        self._require_absent()
+        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         yield draft
         draft.move_to(self)
 
+    @contextmanager
+    def scratch(self) -> Iterator[Location]:
+        """Make a new, uniquely named folder inside this one, and remove it when the block ends."""
+        made = self / f"scratch-{uuid.uuid4().hex}"
+        made.make_folder()
+        try:
+            yield made
+        finally:
+            made._fs.delete(made._hadoop_path, True)
+
     def read_json(self) -> Any:
         with closing(self._fs.open(self._hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
@@ -87,6 +96,10 @@ class Location:
             with closing(self._fs.create(draft._hadoop_path, False)) as stream:
                 stream.write(json.dumps(content).encode() + b"\n")
 
+    def _require_absent(self) -> None:
+        if self.exists():
+            raise FileExistsError(f"{self} exists already")
+
     @cached_property
     def _hadoop_path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

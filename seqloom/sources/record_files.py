@@ -45,12 +45,14 @@ def read_payloads(folder: Location) -> DataFrame:
     """Every frame's ``payload``, ``checksum`` and place, with both checksums verified.
 
     Spark lists the files and packs them into tasks by size; their content is left to the tasks.
+    ``file_name`` is the path inside ``folder``, which tells apart the files of its subfolders.
     """
     files = folder.spark.read.load(
         folder.path, "binaryFile", pathGlobFilter="part-*", recursiveFileLookup=True
     )
     return files.select("path").mapInArrow(
-        _read_files, "file_name string, file_pos bigint, payload binary, checksum bigint"
+        partial(_read_files, folder.qualified),
+        "file_name string, file_pos bigint, payload binary, checksum bigint",
     )
 
 
@@ -114,9 +116,9 @@ def _unframe(data: bytes, path: str) -> tuple[list[bytes], np.ndarray, bytes]:
     return payloads, _verify(data, starts, lengths, path), data[at:]
 
 
-def _read_file(path: str) -> Iterator[pa.RecordBatch]:
+def _read_file(path: str, name: str) -> Iterator[pa.RecordBatch]:
     filesystem, inner = _resolve(path)
-    name, count, pending = path.rpartition("/")[2], 0, b""
+    count, pending = 0, b""
     with filesystem.open_input_stream(inner, compression=None) as stream:
         while chunk := stream.read(max(READ_BYTES, len(pending))):
             payloads, checksums, pending = _unframe(pending + chunk, path)
@@ -133,7 +135,7 @@ def _read_file(path: str) -> Iterator[pa.RecordBatch]:
         raise CorruptFileError(f"{path} ends inside a frame")
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for files in batches:
         for path in files["path"].to_pylist():
-            yield from _read_file(path)
+            yield from _read_file(path, path.removeprefix(f"{folder}/"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import time
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from seqloom.errors import RunNotFoundError, TransformError
 from seqloom.functions.example_codec import decode_example, encode_example
 from seqloom.operators.scaling import Transform
 from seqloom.schema import FeatureSchema
+from seqloom.session import run_together
 from seqloom.sources.location import Location
 from seqloom.sources.record_files import read_payloads, write_payloads
 
@@ -106,6 +107,11 @@ class RunFolder:
         with (self.examples_folder(mode) / part).publishing() as draft:
             self.write_files(examples, schema, draft)
 
+    def write_together(self, datasets: Mapping[str, DataFrame], schema: FeatureSchema) -> None:
+        """Publish the datasets of several modes, side by side."""
+        writes = [partial(self.write_examples, *dataset, schema) for dataset in datasets.items()]
+        run_together(self.spark, writes)
+
     def write_files(self, examples: DataFrame, schema: FeatureSchema, folder: Location) -> None:
         """Write examples to a new folder, in this run's file format."""
         if self.file_format == RECORDS:

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seqloom.config import DatasetSpec
 from seqloom.jobs.writer import stored_transforms, write_datasets
-from seqloom.operators.scaling import STATISTICS_DDL, describe
-from seqloom.operators.splits import ALL_MODES, route
+from seqloom.operators.scaling import STATISTICS_DDL, describe, pool
+from seqloom.operators.splits import ALL_MODES, per_mode, with_mode_set
 from seqloom.operators.validation import Validator
 from seqloom.schema import WEATHER_FEATURES, FeatureSchema
 from seqloom.sources.location import Location
@@ -30,11 +30,16 @@ def track_statistics(
 ) -> StreamingQuery:
     """Publish each mode's feature means and variances after every delivery.
 
-    The state is a few running moments per mode and feature; no delivery is read twice.
+    The state is a few running moments for each combination of modes; no delivery is read twice.
     """
-    routed = route(Validator(schema).accepted(examples), ALL_MODES)
-    writer = describe(routed, schema.scaled, ["mode"]).writeStream.outputMode("complete")
-    return start(writer.foreachBatch(statistics_table(output).replace), output, interval)
+    table = statistics_table(output)
+
+    def publish(moments: DataFrame, number: int) -> None:
+        table.replace(pool(per_mode(moments, ALL_MODES), ["mode", "feature"]), number)
+
+    labelled = with_mode_set(Validator(schema).accepted(examples), ALL_MODES)
+    writer = describe(labelled, schema.scaled, ["mode_set"]).writeStream.outputMode("complete")
+    return start(writer.foreachBatch(publish), output, interval)
 
 
 def append_datasets(
@@ -43,7 +48,7 @@ def append_datasets(
     """Scale arriving examples with the run's stored transforms and append them to its datasets.
 
     Each micro-batch adds one folder to every dataset and to the quarantine. A folder appears
-    whole or not at all, and is skipped if it is there, so a replayed micro-batch adds nothing twice.
+    whole or not at all, and is skipped if it is there, so a replay adds nothing twice.
     """
     spec.check(examples)
     transforms = stored_transforms(spec, run)

@@ -47,7 +47,10 @@ def stored_readings(output: Location) -> DataFrame:
 
 
 def upsert_examples(
-    measurements: DataFrame, stations: DataFrame, examples: ExampleTable, interval: str | None = None
+    measurements: DataFrame,
+    stations: DataFrame,
+    examples: ExampleTable,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the station-year examples current, rebuilding those that each delivery touches.
 
