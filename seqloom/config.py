@@ -24,6 +24,26 @@ IDENTITY_NAME = "identity"
 RESERVED_NAMES = (IDENTITY_NAME, "rejected")
 DEFAULT_SEED = 42
 
+# What a mode of the feed may list, in the order in which it applies.
+FEED_STAGES = (
+    "transform",
+    "transformed",
+    "shuffle_macro",
+    "interleave",
+    "shuffle_micro",
+    "map",
+    "batch",
+    "prefetch",
+    "repeat",
+)
+
+
+def _load(path: Path | str) -> dict[str, Any]:
+    try:
+        return json.loads(Path(path).read_text())
+    except json.JSONDecodeError as error:
+        raise ConfigError(f"{path} is not valid JSON: {error}") from error
+
 
 def _entry(config: Mapping[str, Any], dotted: str) -> Any:
     for key in dotted.split("."):
@@ -89,7 +109,7 @@ class DatasetSpec:
 
     @classmethod
     def load(cls, path: Path | str) -> DatasetSpec:
-        return cls.from_dict(json.loads(Path(path).read_text()))
+        return cls.from_dict(_load(path))
 
     def check(self, examples: DataFrame) -> None:
         """Fail unless ``examples`` has the declared columns and a ``mode`` label."""
@@ -128,7 +148,7 @@ class PreprocessingConfig:
     @classmethod
     def load(cls, path: Path | str) -> PreprocessingConfig:
         """Read a configuration and its query, looked for beside it and then from where we run."""
-        config = json.loads(Path(path).read_text())
+        config = _load(path)
         named = Path(_entry(config, "data.path"))
         query = next((file for file in (Path(path).parent / named, named) if file.is_file()), None)
         if query is None:
@@ -165,7 +185,13 @@ class FeedMode:
 
     @classmethod
     def from_dict(cls, stages: Mapping[str, Any]) -> FeedMode:
-        """Read a mode's stages. Buffer sizes and thread counts have no meaning here."""
+        """Read a mode's stages.
+
+        ``map``, ``prefetch``, buffer sizes and thread counts tune a loader on one machine. They are
+        accepted and have no effect, so that such a loader can share the file.
+        """
+        if unknown := sorted(stages.keys() - FEED_STAGES):
+            raise ConfigError(f"unknown stage {unknown[0]!r}; use {', '.join(FEED_STAGES)}")
         interleaved = "interleave" in stages
         return cls(
             transform=stages.get("transform", IDENTITY_NAME),
@@ -210,7 +236,7 @@ class FeedConfig:
 
     @classmethod
     def load(cls, path: Path | str) -> FeedConfig:
-        return cls.from_dict(json.loads(Path(path).read_text()))
+        return cls.from_dict(_load(path))
 
     def stages(self, mode: str) -> FeedMode:
         if mode not in self.modes:

@@ -18,17 +18,10 @@ def is_finite(value: Column | str) -> Column:
 
 
 def none_null(values: Column) -> Column:
-    """Whether a list of any type is present and holds no null.
-
-    Unlike ``forall``, this stays inside generated code: looking for a value that was removed
-    gives null, rather than false, exactly when the list holds a null.
-    """
-    first = F.get(values, 0)
-    search = F.array_contains(F.array_remove(values, first), first)
-    return F.size(values).eqNullSafe(0) | search.isNotNull()
+    """Whether a list of any type is present and holds no null."""
+    return F.forall(values, F.isnotnull).eqNullSafe(True)
 
 
 def all_finite(values: Column, sql_type: str = "double") -> Column:
     """Whether a list of numbers is present and each is finite as a ``sql_type``."""
-    lowest, highest = F.array_min(values).cast(sql_type), F.array_max(values).cast(sql_type)
-    return none_null(values) & F.coalesce((lowest > -math.inf) & (highest < math.inf), F.lit(True))
+    return F.forall(values, lambda value: F.abs(value.cast(sql_type)) < math.inf).eqNullSafe(True)

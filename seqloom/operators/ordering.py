@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seqloom.session import checkpoint, shuffle_partitions
 
 RANGES_PER_TASK = 16
+BROADCAST_RANGES = 100_000
 
 
 def random_key(seed: int, *identity: Column | str) -> Column:
@@ -41,7 +42,7 @@ def number_sorted(
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(local)
     ranged = checkpoint(ranged)
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_serial").alias("base"))
-    return _add_offsets(ranged, sizes, within, name)
+    return _add_offsets(ranged, _broadcast_if_few(_offsets(sizes, within)), name)
 
 
 def number_shuffled(
@@ -61,7 +62,7 @@ def number_shuffled(
     ranged = rows.withColumn("_range", _range(F.shiftright(key, 64 - bits), within))
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.lit(1).alias("base"))
     serial = F.row_number().over(Window.partitionBy("_range").orderBy(key, *identity))
-    return _add_offsets(ranged.withColumn("_serial", serial), sizes, within, name)
+    return _add_offsets(ranged.withColumn("_serial", serial), _offsets(sizes, within), name)
 
 
 def number_stored(
@@ -77,7 +78,7 @@ def number_stored(
     }
     ranged = files.withColumns(place)
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.lit(0).alias("base"))
-    return _add_offsets(ranged, sizes, within, name)
+    return _add_offsets(ranged, _broadcast_if_few(_offsets(sizes, within)), name)
 
 
 def _range(index: Column, within: Sequence[str]) -> Column:
@@ -85,12 +86,21 @@ def _range(index: Column, within: Sequence[str]) -> Column:
     return F.struct(index.alias("_index"), *within)
 
 
-def _add_offsets(
-    ranged: DataFrame, sizes: DataFrame, within: Sequence[str], name: str
-) -> DataFrame:
-    """Turn ``_serial``, which counts from ``base`` in each range, into a place in the group."""
+def _offsets(sizes: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Per range, what turns its ``_serial``, which counts from ``base``, into a place."""
     earlier = Window.partitionBy(*(f"_range.{key}" for key in within)).orderBy("_range._index")
     offset = F.sum("size").over(earlier) - F.expr("size + base")
-    offsets = sizes.select("_range", offset.alias("_offset"))
+    return sizes.select("_range", offset.alias("_offset"))
+
+
+def _broadcast_if_few(offsets: DataFrame) -> DataFrame:
+    """Few ranges are large ones, best left where they lie; many spread evenly in a shuffle."""
+    few = offsets.limit(BROADCAST_RANGES + 1).toArrow()
+    if len(few) > BROADCAST_RANGES:
+        return offsets
+    return F.broadcast(offsets.sparkSession.createDataFrame(few, offsets.schema))
+
+
+def _add_offsets(ranged: DataFrame, offsets: DataFrame, name: str) -> DataFrame:
     numbered = ranged.join(offsets, "_range").withColumn(name, F.expr("_serial + _offset"))
     return numbered.drop("_range", "_serial", "_offset")

@@ -73,5 +73,5 @@ def with_mode_set(examples: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def per_mode(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each row once for every ``mode`` in its ``mode_set``, which was made from the same names."""
-    named = rows.select(F.posexplode(F.lit(list(names))).alias("_bit", "mode"), "*")
+    named = rows.drop("mode").select(F.posexplode(F.lit(list(names))).alias("_bit", "mode"), "*")
     return named.where("bit_get(mode_set, _bit) = 1").drop("_bit", "mode_set")

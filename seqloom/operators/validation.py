@@ -39,20 +39,19 @@ class Validator:
 
     def accepts(self) -> Column:
         """True or false, never null: the same as a verdict of 'ok', but cheaper."""
-        checks = [self._is_whole(feature) for feature in self.schema]
-        return _all([*checks, lists_align(self.schema)] if self.aligned else checks)
+        return self._is_whole() & self._is_aligned()
 
     def verdict(self) -> Column:
         """'ok', or the name of the example's first fault."""
         scalars = [F.col(feature.name) for feature in self.schema.contextual]
         lists = [F.col(feature.name) for feature in self.schema.sequential]
         return (
-            F.when(self.accepts(), OK)
-            .when(~_all([scalar.isNotNull() for scalar in scalars]), "missing_scalar")
+            F.when(~_all([scalar.isNotNull() for scalar in scalars]), "missing_scalar")
             .when(~_all([values.isNotNull() for values in lists]), "missing_list")
             .when(~_all([none_null(values) for values in lists]), "null_element")
-            .when(~_all([self._is_whole(feature) for feature in self.schema]), "not_finite")
-            .otherwise("unequal_lengths")
+            .when(~self._is_whole(), "not_finite")
+            .when(~self._is_aligned(), "unequal_lengths")
+            .otherwise(OK)
         )
 
     def accepted(self, examples: DataFrame) -> DataFrame:
@@ -64,7 +63,13 @@ class Validator:
         """The other examples, unchanged, with their ``verdict``."""
         return examples.where(~self.accepts()).withColumn("verdict", self.verdict())
 
-    def _is_whole(self, feature: Feature) -> Column:
+    def _is_aligned(self) -> Column:
+        return lists_align(self.schema) if self.aligned else F.lit(True)
+
+    def _is_whole(self) -> Column:
+        return _all([self._has_usable_values(feature) for feature in self.schema])
+
+    def _has_usable_values(self, feature: Feature) -> Column:
         column, judged_as = F.col(feature.name), "float" if self.rounded else "double"
         if feature.kind != "float32":
             return none_null(column) if feature.sequential else column.isNotNull()

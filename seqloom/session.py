@@ -20,6 +20,7 @@ from seqloom.sources.location import Location
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site costs several JVM calls for every column expression that is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Epochs and micro-batches repeat their plans; these two let them reuse the compiled code.
