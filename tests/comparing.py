@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -65,3 +66,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = _in_canonical_order(actual), _in_canonical_order(expected)
     for name in actual.column_names:
         _assert_same_column(actual[name], expected[name], name)
+
+
+def records_of(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
+
+
+def tuples_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, sorted."""
+    chosen = rows.select(*(columns or rows.columns))
+    return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+
+
+def rank_correlation(first: list, second: list) -> float:
+    return pd.Series(first).rank().corr(pd.Series(second).rank())
