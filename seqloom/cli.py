@@ -45,7 +45,8 @@ def write_batches(arguments: argparse.Namespace) -> None:
     spark = create_session("seqloom-batching")
     feed = Feed.of_latest_run(spark, config)
     with Location(spark, arguments.output).publishing() as draft:
-        FORMS[arguments.form](feed, arguments.mode, arguments.epochs).write.parquet(draft.path)
+        batches = FORMS[arguments.form](feed, arguments.mode, arguments.epochs)
+        batches.write.partitionBy("epoch").parquet(draft.path)
     print(arguments.output)
 
 

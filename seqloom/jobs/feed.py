@@ -56,11 +56,14 @@ class Feed:
         return self._transforms[name]
 
     def schema(self, mode: str) -> FeatureSchema:
-        """The schema of the mode's records as the model gets them."""
+        """The schema of the mode's records as the model gets them.
+
+        Scaling makes floats of integers, so for those the stored transform has the last word.
+        """
         declared = self.config.schema
-        if self.config.stages(mode).stored_scaled:
-            return declared.after_scaling(feature.name for feature in declared.scaled)
-        return self.transform(mode).output_schema(declared)
+        if any(feature.kind == "int64" for feature in declared):
+            return self.transform(mode).output_schema(declared)
+        return declared
 
     def records(self, mode: str) -> DataFrame:
         """The mode's records, scaled here if they were stored raw."""
@@ -69,10 +72,14 @@ class Feed:
         raw = self.run.examples(mode, self.config.schema)
         return self.transform(mode).apply(raw, self.config.schema, "file_name", "file_pos")
 
+    def unpadded_batches(self, mode: str, epochs: Epochs = None) -> DataFrame:
+        """One row per epoch and record, with ``batch``, ``slot`` and the shape of the batch."""
+        batched = self._batched(self.records(mode), mode, epochs)
+        return batching.with_shapes(batched, self.schema(mode), PER_EPOCH)
+
     def batches(self, mode: str, epochs: Epochs = None) -> DataFrame:
         """One row per epoch and record, with ``batch``, ``slot`` and padded lists."""
-        batched = self._batched(self.records(mode), mode, epochs)
-        return batching.pad_batches(batched, self.schema(mode), PER_EPOCH)
+        return batching.pad_lists(self.unpadded_batches(mode, epochs), self.schema(mode))
 
     def sparse_batches(self, mode: str, epochs: Epochs = None) -> DataFrame:
         """One row per epoch and batch, with its lists as sparse matrices."""

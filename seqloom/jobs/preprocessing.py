@@ -13,7 +13,6 @@ from seqloom.jobs.writer import write_run
 from seqloom.session import job_description, staged
 from seqloom.sources.location import Location
 from seqloom.sources.runs import RunFolder, start_run
-from seqloom.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +20,7 @@ log = logging.getLogger(__name__)
 def select_examples(spark: SparkSession, config: PreprocessingConfig) -> DataFrame:
     """The result of the selection query, which may also call ``farm_fingerprint``."""
     register_fingerprint(spark)
-    tables = {name: read_parquet(spark, path, name) for name, path in config.tables.items()}
+    tables = {name: spark.read.parquet(path) for name, path in config.tables.items()}
     return spark.sql(config.query, dict(config.parameters), **tables)
 
 

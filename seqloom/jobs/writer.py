@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,7 @@ def write_run(examples: DataFrame, spec: DatasetSpec, run: RunFolder) -> None:
         log.info("run %s is finished already", run.name)
         return
     spec.check(examples)
+    run.pin(asdict(spec))
     for mode in spec.analysis_modes:
         if not run.transform_folder(mode.name).exists():
             run.write_transform(mode.name, fit(_members(examples, spec, mode), spec.schema))

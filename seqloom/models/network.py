@@ -26,7 +26,7 @@ from seqloom.models import recurrent
 from seqloom.models.recurrent import Steps
 from seqloom.operators.splits import TESTING, TRAINING, VALIDATION
 from seqloom.schema import WEATHER_FEATURES
-from seqloom.session import cached, small_table
+from seqloom.session import checkpoint, small_table
 from seqloom.sources.location import Location
 
 BATCH_COLUMNS = ["batch", "duration_length", "temperature_length", *WEATHER_FEATURES.names]
@@ -83,12 +83,12 @@ def train_network(
     degrees_per_unit = feed.transform(TRAINING).moments["temperature"].scale.deviation
     history = [NetworkEpoch.load(file) for file in (folder / "epoch-*.json").matches()]
     weights = history[-1].weights if history else recurrent.initial_weights(feed.config.seed)
-    with cached(feed.batches(VALIDATION, 1).select(*BATCH_COLUMNS)) as validation:
-        for epoch in range(len(history), epochs):
-            batches = feed.batches(TRAINING, range(epoch, epoch + 1))
-            weights, fitted = _train_epoch(batches, weights, learning_rate / (1 + epoch / 2))
-            history.append(NetworkEpoch(epoch, weights, fitted, score(validation, weights)))
-            (folder / f"epoch-{epoch:06d}.json").write_json(asdict(history[-1]))
+    validation = checkpoint(feed.batches(VALIDATION, 1).select(*BATCH_COLUMNS))
+    for epoch in range(len(history), epochs):
+        batches = feed.batches(TRAINING, range(epoch, epoch + 1))
+        weights, fitted = _train_epoch(batches, weights, learning_rate / (1 + epoch / 2))
+        history.append(NetworkEpoch(epoch, weights, fitted, score(validation, weights)))
+        (folder / f"epoch-{epoch:06d}.json").write_json(asdict(history[-1]))
     best = min(reversed(history), key=lambda epoch: epoch.validation.rmse or 0)
     testing = score(feed.batches(TESTING, 1), best.weights)
     return TrainedNetwork(history, best, testing, degrees_per_unit)

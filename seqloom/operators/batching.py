@@ -44,15 +44,17 @@ def with_shapes(batched: DataFrame, schema: FeatureSchema, within: Sequence[str]
     return batched.withColumns({"batch_rows": F.count("*").over(batch).cast("int"), **widths})
 
 
-def pad_batches(batched: DataFrame, schema: FeatureSchema, within: Sequence[str] = ()) -> DataFrame:
-    """Pad each list on the right to its batch's width.
-
-    Adds the columns of :func:`with_shapes` and, from before padding, of :func:`with_lengths`.
-    """
+def pad_lists(shaped: DataFrame, schema: FeatureSchema) -> DataFrame:
+    """Pad each list of :func:`with_shapes` on the right, noting first how long it was."""
     padded = {
         f.name: pad(F.col(f.name), F.col(width_column(f)), f.padding) for f in schema.sequential
     }
-    return with_lengths(with_shapes(batched, schema, within), schema).withColumns(padded)
+    return with_lengths(shaped, schema).withColumns(padded)
+
+
+def pad_batches(batched: DataFrame, schema: FeatureSchema, within: Sequence[str] = ()) -> DataFrame:
+    """Pad each list to its batch's width. Padding comes after the shuffle, so it is never sent."""
+    return pad_lists(with_shapes(batched, schema, within), schema)
 
 
 def summarize_shapes(

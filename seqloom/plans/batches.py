@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqloom.config import DEFAULT_SEED
-from seqloom.errors import RunNotFoundError
 from seqloom.functions.arrays import present_steps, present_values
 from seqloom.jobs.feed import Feed, create_dataset
 from seqloom.operators import batching, reading_order
@@ -16,7 +15,7 @@ from seqloom.operators.sequences import fold
 from seqloom.operators.splits import TESTING, TRAINING, VALIDATION
 from seqloom.plans.defaults import feed_config
 from seqloom.schema import WEATHER_FEATURES, Feature, FeatureSchema
-from seqloom.session import small_table, work_folder
+from seqloom.session import shuffle_partitions, work_folder
 from seqloom.sources.archive import Archive
 from seqloom.sources.tables import read_table
 
@@ -32,10 +31,10 @@ def archive_feed(spark: SparkSession, data_dir: str) -> Feed:
 def training_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the latest run's training dataset as padded batches, shuffled anew for each epoch.
 
-    The archived training datasets are first restored to run folders, where the feed looks for them.
+    The archived dataset is first restored to a run folder, where the feed finds it by name.
     """
     root = work_folder(spark, "runs", output)
-    Archive(spark, data_dir).restore(root, [TRAINING])
+    Archive(spark, data_dir).latest_run().restore(root, [TRAINING], ARCHIVED)
     batches = create_dataset(spark, feed_config(root, **ARCHIVED.carried), TRAINING)
     return batches.select("epoch", "record_id", "batch", "slot", *ARCHIVED.names)
 
@@ -45,7 +44,8 @@ def validation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each epoch has its own order of files; the records of one file keep theirs.
     """
-    batches = archive_feed(spark, data_dir).batches(VALIDATION)
+    run = Archive(spark, data_dir).latest_run().required()
+    batches = Feed(feed_config(**ARCHIVED.carried), run).batches(VALIDATION)
     return batches.selectExpr(
         "epoch", "record_id", "int(file_rank) AS file_rank", "batch", "slot", *ARCHIVED.names
     )
@@ -57,15 +57,24 @@ def testing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.select("record_id", "batch", "slot", *ARCHIVED.names)
 
 
-def sparse_testing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the testing dataset as a trainer takes it: one row per batch, with sparse lists."""
-    batches = archive_feed(spark, data_dir).sparse_batches(TESTING)
+def _flat_sparse_batches(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+    batches = archive_feed(spark, data_dir).sparse_batches(mode)
     parts = [
         f"{feature.name}.{part} AS {feature.name}_{part}"
         for feature in ARCHIVED.sequential
         for part in ("slots", "steps", "values", "shape")
     ]
-    return batches.selectExpr("batch", "record_id", "latitude", "longitude", *parts)
+    return batches.selectExpr("epoch", "batch", "record_id", "latitude", "longitude", *parts)
+
+
+def sparse_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the shuffled training epochs as a trainer takes them: one sparse row per batch."""
+    return _flat_sparse_batches(spark, data_dir, TRAINING)
+
+
+def sparse_testing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the testing dataset as a trainer takes it: one row per batch, with sparse lists."""
+    return _flat_sparse_batches(spark, data_dir, TESTING).drop("epoch")
 
 
 def training_feed_progress(spark: SparkSession, data_dir: str, epochs: int = 3) -> DataFrame:
@@ -74,11 +83,7 @@ def training_feed_progress(spark: SparkSession, data_dir: str, epochs: int = 3)
     Only an epoch's last batch is short, so the total follows from the batch's number and needs
     no window over all batches.
     """
-    try:
-        feed = archive_feed(spark, data_dir)
-    except RunNotFoundError:
-        ddl = "epoch int, batch bigint, examples int, examples_so_far bigint"
-        return small_table(spark, [], ddl)
+    feed = archive_feed(spark, data_dir)
     per_epoch, size = feed.records(TRAINING).count(), feed.config.stages(TRAINING).batch_size
     counts = feed.batches(TRAINING, epochs).groupBy("epoch", "batch").count()
     return counts.selectExpr(
@@ -145,14 +150,18 @@ def dense_from_sparse_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_sequence_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch a list of texts, each summer's source flags, padded with '' and made sparse.
 
-    A null flag is written as the missing marker '-1', so it leaves a hole in ``steps``.
+    A null flag is written as the missing marker '-1', so it leaves a hole in ``steps``. One very
+    long summer makes every row of its batch as long, so rows are spread out before they are padded.
     """
     flags = Feature("flags", "string", sequential=True)
+    schema = FeatureSchema((flags,))
     readings = select_readings(read_table(spark, data_dir, "measurements"))
     flagged = readings.withColumn(flags.name, F.coalesce("sflag", flags.missing))
     examples = fold(flagged, STATION_YEAR, "date", [flags.name]).select(*STATION_YEAR, flags.name)
     batched = batching.cut_batches(number_sorted(examples, STATION_YEAR))
-    return batching.pad_batches(batched, FeatureSchema((flags,))).select(
+    shaped = batching.with_shapes(batched, schema)
+    spread = shaped.repartition(shuffle_partitions(spark), *STATION_YEAR)
+    return batching.pad_lists(spread, schema).select(
         *STATION_YEAR,
         "batch",
         "slot",

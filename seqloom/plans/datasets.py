@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seqloom.config import BUNDLED, DEFAULT_SEED, DatasetSpec
 from seqloom.functions.arrays import seconds_between
 from seqloom.functions.numeric import is_finite
-from seqloom.jobs.feed import create_dataset
+from seqloom.jobs.feed import Feed
 from seqloom.jobs.preprocessing import run_preprocessing
 from seqloom.jobs.writer import write_run
 from seqloom.operators.ordering import number_stored, random_key
@@ -53,14 +53,9 @@ def measurements_to_test_batches(
     root = work_folder(spark, "runs", output)
     carried = {"id": "string", "year": "int"}
     run_preprocessing(spark, preprocessing_config(data_dir, root, **carried))
-    return create_dataset(spark, feed_config(root, **carried), TESTING).selectExpr(
-        *carried,
-        "batch",
-        "temperature_width AS width",
-        "latitude",
-        "longitude",
-        "slice(duration, 1, duration_length) AS duration",
-        "slice(temperature, 1, temperature_length) AS temperature",
+    feed = Feed.of_latest_run(spark, feed_config(root, **carried))
+    return feed.unpadded_batches(TESTING).selectExpr(
+        *carried, "batch", "temperature_width AS width", *feed.config.schema.names
     )
 
 

@@ -92,12 +92,13 @@ def approx_heavy_sequences(spark: SparkSession, data_dir: str, share: float = 0.
         .groupBy(_merge_group())
         .agg(F.count("*").alias("readings"), F.expr(sketch).alias("sketch"))
     )
-    merged = parts.selectExpr(
-        "sum(readings) AS total", f"approx_top_k_combine(sketch, {TRACKED_SEQUENCES}) AS sketch"
+    # Spark cannot combine zero sketches; grouping by a constant gives no row in that case.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.sum("readings").alias("total"),
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_SEQUENCES})").alias("sketch"),
     )
     return (
-        merged.where("total > 0")
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {TRACKED_SEQUENCES}))")
+        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {TRACKED_SEQUENCES}))")
         .where(F.col("count") >= share * F.col("total"))
         .selectExpr(
             "substring(item, instr(item, ' ') + 1) AS id",

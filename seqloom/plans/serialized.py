@@ -15,8 +15,8 @@ from seqloom.operators.splits import DATASET_MODES
 from seqloom.plans.defaults import dataset_spec, feed_config, new_run
 from seqloom.schema import WEATHER_FEATURES, Feature, FeatureSchema
 from seqloom.session import store, work_folder
-from seqloom.sources.archive import Archive, folder_name
-from seqloom.sources.runs import RECORDS, RunFolder, read_record_examples
+from seqloom.sources.archive import Archive
+from seqloom.sources.runs import RECORDS, read_record_examples
 from seqloom.sources.tables import read_table
 
 
@@ -42,11 +42,8 @@ def decode_records(spark: SparkSession, data_dir: str, output: str | None = None
 def record_file_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the latest archived run as record files, and read every frame back, verified."""
     source = Archive(spark, data_dir).latest_run()
-    run = RunFolder(work_folder(spark, "export", output) / folder_name(source.name), RECORDS)
-    run.start(f"export-{source.name}")
-    schema, modes = WEATHER_FEATURES, [folder_name(mode) for mode in source.modes()]
-    run.write_together({mode: source.examples(mode, schema) for mode in modes}, schema)
-    run.finish({"modes": modes})
+    schema, modes = WEATHER_FEATURES, source.modes()
+    run = source.restore(work_folder(spark, "export", output), modes, schema, RECORDS)
     frames = [
         read_record_examples(run.examples_folder(mode), schema).withColumn("mode", F.lit(mode))
         for mode in modes

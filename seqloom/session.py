@@ -47,6 +47,22 @@ def create_session(name: str, settings: Mapping[str, str] | None = None) -> Spar
     return spark
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the block, and then put them back as they were."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def job_description(spark: SparkSession, description: str) -> Iterator[None]:
     """Name the Spark jobs that the block starts."""

@@ -10,26 +10,25 @@ from pyspark.sql import functions as F
 
 from seqloom.errors import RunNotFoundError, SchemaError
 from seqloom.operators.scaling import Scale, Transform, deviation_of
-from seqloom.operators.splits import ANALYSIS, DATASET_MODES
+from seqloom.operators.splits import ANALYSIS
 from seqloom.schema import Feature, FeatureSchema
 from seqloom.sources.location import Location
-from seqloom.sources.runs import RunFolder
+from seqloom.sources.runs import PARQUET, RunFolder
 from seqloom.sources.tables import read_table
 
 
-def _greatest_run(table: DataFrame, content: str) -> str:
-    (name,) = table.agg(F.max("run")).first()
-    if name is None:
-        raise RunNotFoundError(f"the archive holds no run with {content}")
-    return name
-
-
 @dataclass(frozen=True)
 class ArchivedRun:
-    """One run of the archive; it reads like a run folder."""
+    """One run of the archive; it reads like a run folder. Without a name it holds nothing."""
 
     archive: Archive
-    name: str
+    name: str | None
+
+    def required(self) -> ArchivedRun:
+        """This run, if there is one."""
+        if self.name is None:
+            raise RunNotFoundError(f"the archive in {self.archive.data_dir} holds no run to read")
+        return self
 
     def records(self) -> DataFrame:
         return self.archive.records.where(F.col("run") == self.name)
@@ -41,13 +40,33 @@ class ArchivedRun:
     def examples(self, mode: str, schema: FeatureSchema) -> DataFrame:
         records = self.records().where(F.col("mode") == mode)
         schema.check(records)
-        return schema.project(records, "file_name", "file_pos")
+        placed = records.withColumn("file_pos", F.col("file_pos").cast("bigint"))
+        return schema.project(placed, "file_name", "file_pos")
 
     def transform(self, name: str, schema: FeatureSchema) -> Transform:
-        rows = self.archive.transforms.where((F.col("run") == self.name) & (F.col("name") == name))
+        of_run = self.archive.transforms.where(F.col("run") == self.required().name)
+        rows = of_run.where(F.col("name") == name)
         stored = Transform.from_frame(rows, schema.names)
         return stored.require(schema.scaled, f"transform {name!r} of run {self.name}")
 
+    def restore(
+        self,
+        root: Location,
+        modes: Sequence[str],
+        schema: FeatureSchema,
+        file_format: str = PARQUET,
+    ) -> RunFolder:
+        """Lay datasets out as ``<root>/<run>/<mode>/examples``, but for those that are there.
+
+        Nothing is shuffled. In Parquet files, records keep the places that they first had.
+        """
+        run = RunFolder(root / _folder_name(self.required().name), file_format)
+        missing = [mode for mode in modes if not run.examples_folder(_folder_name(mode)).exists()]
+        run.write_together({mode: self.examples(mode, schema) for mode in missing}, schema)
+        if not run.is_finished():
+            run.finish({"restored_from": self.archive.data_dir})
+        return run
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -66,48 +85,30 @@ class Archive:
 
     def latest_run(self) -> ArchivedRun:
         """The run with the greatest name among those that have records."""
-        return ArchivedRun(self, _greatest_run(self.records, "records"))
+        return ArchivedRun(self, self.records.agg(F.max("run")).first()[0])
 
     def latest_fitted_run(self) -> ArchivedRun:
         """The run with the greatest name among those that have a transform."""
-        return ArchivedRun(self, _greatest_run(self.transforms, "a transform"))
+        return ArchivedRun(self, self.transforms.agg(F.max("run")).first()[0])
 
     def scales_by_run(self, schema: FeatureSchema, name: str = ANALYSIS) -> DataFrame:
-        """One row per run, to join to its records and to read with :func:`own_scale`.
+        """One row per run with any transform, to join to records and read with :func:`own_scale`.
 
-        ``complete`` says whether the run's transform covers every feature that is scaled.
+        ``complete`` says whether the run's transform ``name`` covers every feature that is scaled.
         """
-        states = self.transforms.where(F.col("name") == name)
+        named = F.when(F.col("name") == name, F.col("feature"))
         parts = {"mean": F.col("mean"), "deviation": deviation_of(F.col("variance"))}
         columns = [
-            F.max(F.when(F.col("feature") == feature.name, value)).alias(f"{feature.name}_{part}")
+            F.max(F.when(named == feature.name, value)).alias(f"{feature.name}_{part}")
             for feature in schema.scaled
             for part, value in parts.items()
         ]
-        covered = F.count_if(F.col("feature").isin([feature.name for feature in schema.scaled]))
+        covered = F.count_if(named.isin([feature.name for feature in schema.scaled]))
         complete = (covered == len(schema.scaled)).alias("complete")
-        return states.groupBy("run").agg(complete, *columns)
+        return self.transforms.groupBy("run").agg(complete, *columns)
 
-    def restore(self, root: Location, modes: Sequence[str] = DATASET_MODES) -> None:
-        """Lay every run's datasets of the given modes out as ``<root>/<run>/<mode>/examples``.
 
-        One pass without a shuffle writes them all; then each folder is renamed into place. A mode
-        that a run has no records of becomes an empty dataset, so the latest run stays the latest.
-        """
-        with root.scratch() as folder:
-            wanted = self.records.where(F.col("mode").isin(*modes))
-            coded = wanted.withColumn("run", F.hex("run"))
-            coded.write.partitionBy("run", "mode").parquet((folder / "records").path)
-            for (name,) in self.records.select("run").distinct().collect():
-                run = RunFolder(root / folder_name(name))
-                for mode in modes:
-                    written = folder / f"records/run={name.encode().hex().upper()}/mode={mode}"
-                    written.make_folder()
-                    written.move_to(run.examples_folder(mode))
-                run.finish({"modes": list(modes), "restored_from": self.data_dir})
-
-
-def folder_name(name: str) -> str:
+def _folder_name(name: str) -> str:
     """A run's or mode's name from the archive, refused if it could lead out of its folder."""
     if name in ("", ".", "..") or "/" in name:
         raise SchemaError(f"{name!r} cannot name a folder")

@@ -1,6 +1,7 @@
 """Run folders: where a preprocessing run stores its transforms and datasets.
 
     <run>/_started.json               claims the folder for one launch
+    <run>/_settings.json              the schema, modes and format that the run is written with
     <run>/<analysis mode>/transform/  fitted statistics, as JSON that a trainer can load too
     <run>/<mode>/examples/part-*      one dataset, as Parquet or as record files
     <run>/rejected/                   examples that failed the schema check
@@ -11,6 +12,7 @@ Each part is drafted under a hidden name and renamed into place, so a part that
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
@@ -20,7 +22,7 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqloom.errors import RunNotFoundError, TransformError
+from seqloom.errors import ConfigError, RunNotFoundError, TransformError
 from seqloom.functions.example_codec import decode_example, encode_example
 from seqloom.operators.scaling import Transform
 from seqloom.schema import FeatureSchema
@@ -42,7 +44,7 @@ class Run(Protocol):
     def name(self) -> str: ...
 
     def examples(self, mode: str, schema: FeatureSchema) -> DataFrame:
-        """The declared columns of one dataset, with ``file_name`` and ``file_pos``."""
+        """The declared columns of one dataset, with ``file_name`` and a bigint ``file_pos``."""
 
     def transform(self, name: str, schema: FeatureSchema) -> Transform:
         """The transform fitted on the analysis mode ``name``; fails if it is incomplete."""
@@ -71,7 +73,16 @@ class RunFolder:
     def job_name(self) -> str:
         return (self.location / "_started.json").read_json()["job_name"]
 
+    def pin(self, settings: Mapping[str, Any]) -> None:
+        """Record what the run is written with, or fail if an earlier attempt recorded otherwise."""
+        file, wanted = self.location / "_settings.json", {**settings, "format": self.file_format}
+        if not file.exists():
+            file.write_json(wanted)
+        elif file.read_json() != json.loads(json.dumps(wanted)):
+            raise ConfigError(f"run {self.name} was begun with other settings; see {file}")
+
     def finish(self, report: Mapping[str, Any]) -> None:
+        """Make the run visible to readers, with a ``report`` of what was done."""
         (self.location / "_finished.json").write_json(report)
 
     def is_finished(self) -> bool:
@@ -126,7 +137,7 @@ class RunFolder:
         if self.file_format == RECORDS:
             return read_record_examples(folder, schema).drop("payload", "checksum")
         # Datasets restored from an archive state the places that their records first had.
-        reader = self.spark.read.schema(f"{schema.ddl}, file_name string, file_pos int")
+        reader = self.spark.read.schema(f"{schema.ddl}, file_name string, file_pos bigint")
         stored = reader.parquet(folder.path, pathGlobFilter="part-*", recursiveFileLookup=True)
         return stored.selectExpr(
             *(f"`{name}`" for name in schema.types),

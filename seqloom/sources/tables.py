@@ -35,12 +35,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the table at ``path``, with the schema declared for ``name`` if there is one."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(path)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return read_parquet(spark, table_path(data_dir, name), name)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

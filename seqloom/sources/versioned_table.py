@@ -14,36 +14,41 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqloom.session import small_table
 from seqloom.sources.location import Location
 
+SEGMENTS = 1024
+
 
 class Version(NamedTuple):
-    """A state of the table. ``position`` says how far into its input the updating job had got."""
+    """A state of the table.
+
+    ``position`` says how far into its input the updating job had got, and ``layout`` is the SQL
+    expression that gives a row's segment.
+    """
 
     number: int
     position: int | None
+    layout: str
     folders: dict[str, str]
 
 
 class VersionedTable:
-    """Rows that agree in the ``cluster_by`` expressions share one of ``segments`` segments.
+    """Rows that agree in the ``cluster_by`` expressions share one of at most ``SEGMENTS`` segments.
 
     Segments only decide what an update rewrites. Rows are never shuffled by segment, so a large
-    one is written and read by as many tasks as its size calls for.
+    one is written and read by as many tasks as its size calls for. A stored table keeps the layout
+    that it was written with, whatever it is opened with, until :meth:`replace` rewrites it.
     """
 
-    def __init__(
-        self, location: Location, ddl: str, cluster_by: Sequence[str] = (), segments: int = 1024
-    ) -> None:
+    def __init__(self, location: Location, ddl: str, cluster_by: Sequence[str] = ()) -> None:
         self.location = location
         self.ddl = ddl
-        self.cluster_by = cluster_by
-        self.segments = segments
-        self._known = Version(0, None, {})
+        self.layout = f"pmod(xxhash64({', '.join(cluster_by) or 0}), {SEGMENTS})"
+        self._known = Version(0, None, self.layout, {})
 
     def current(self) -> Version:
         """The latest version. Numbers are consecutive, so it is found without listing them all."""
@@ -63,11 +68,12 @@ class VersionedTable:
         return reached is not None and reached >= position
 
     def read(self) -> DataFrame:
+        """The rows of the latest version; none if there is no version yet."""
         return self._read(self.current().folders.values())
 
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Publish a version that holds just ``rows``."""
-        self._publish(rows, Version(self.current().number + 1, position, {}))
+        self._publish(rows, self.current()._replace(layout=self.layout, folders={}), position)
 
     def update(
         self,
@@ -79,35 +85,41 @@ class VersionedTable:
         version = self.current()
         kept, touched = dict(version.folders), []
         if kept:
-            segments = changes.select(self._segment().cast("string")).distinct().collect()
+            segments = changes.selectExpr(f"string({version.layout})").distinct().collect()
             touched = [kept.pop(segment) for (segment,) in segments if segment in kept]
-        self._publish(merge(self._read(touched)), Version(version.number + 1, position, kept))
+        self._publish(merge(self._read(touched)), version._replace(folders=kept), position)
 
     def superseded(self) -> list[Location]:
-        """The folders that the current version no longer uses, for an operator to clear away."""
-        used = {(self.location / folder).qualified for folder in self.current().folders.values()}
-        written = (self.location / "data" / "*" / "segment=*").matches()
-        return [folder for folder in written if folder.path not in used]
+        """The folders that the current version no longer uses, for an operator to clear away.
+
+        Those of an update that is still under way are not among them.
+        """
+        version = self.current()
+        used = {(self.location / folder).qualified for folder in version.folders.values()}
+        return [
+            folder
+            for folder in (self.location / "data" / "*" / "segment=*").matches()
+            if folder.path not in used and int(folder.parent.name.split("-")[0]) <= version.number
+        ]
 
     def _version_file(self, number: int) -> Location:
         return self.location / "versions" / f"{number:010d}.json"
 
-    def _segment(self) -> Column:
-        return F.expr(f"pmod(xxhash64({', '.join(self.cluster_by) or 0}), {self.segments})")
-
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [(self.location / folder).path for folder in folders]
         if not paths:
             return small_table(self.location.spark, [], self.ddl)
         return self.location.spark.read.schema(self.ddl).parquet(*paths, recursiveFileLookup=True)
 
-    def _publish(self, rows: DataFrame, version: Version) -> None:
-        data = f"data/{version.number:010d}-{uuid.uuid4().hex}"
-        writer = rows.withColumn("segment", self._segment()).write.partitionBy("segment")
-        writer.parquet((self.location / data).path)
+    def _publish(self, rows: DataFrame, base: Version, position: int | None) -> None:
+        """Write ``rows``, and then the version after ``base``, which adds them to its folders."""
+        number = base.number + 1
+        data = f"data/{number:010d}-{uuid.uuid4().hex}"
+        segmented = rows.withColumn("segment", F.expr(base.layout))
+        segmented.write.partitionBy("segment").parquet((self.location / data).path)
         written = {
             folder.name.removeprefix("segment="): f"{data}/{folder.name}"
             for folder in (self.location / data / "segment=*").matches()
         }
-        version = version._replace(folders={**version.folders, **written})
-        self._version_file(version.number).write_json(version._asdict())
+        version = Version(number, position, base.layout, base.folders | written)
+        self._version_file(number).write_json(version._asdict())

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from seqloom.session import overriding
 from seqloom.sources.location import Location
 from seqloom.sources.tables import SCHEMAS
 
+SUMMARY_PARTITIONS = 4
+
 
 def read_deliveries(inbox: Location, table: str, max_bytes: int | None = None) -> DataFrame:
     """The Parquet files that appear anywhere under ``inbox``, with the table's declared schema.
@@ -28,3 +33,19 @@ def start(writer: DataStreamWriter, output: Location, interval: str | None) -> S
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return writer.trigger(**trigger).start(checkpointLocation=(output / "_progress").path)
+
+
+def start_summary(
+    summary: DataFrame,
+    publish: Callable[[DataFrame, int], None],
+    output: Location,
+    interval: str | None,
+) -> StreamingQuery:
+    """Start an aggregation with few groups, handing all of them to ``publish`` after each delivery.
+
+    A stream commits one state store per shuffle partition and never coalesces them. The input is
+    combined before the shuffle, so a few stores do, however many partitions the cluster is set to.
+    """
+    writer = summary.writeStream.outputMode("complete").foreachBatch(publish)
+    with overriding(output.spark, {"spark.sql.shuffle.partitions": str(SUMMARY_PARTITIONS)}):
+        return start(writer, output, interval)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +16,7 @@ from seqloom.schema import WEATHER_FEATURES, FeatureSchema
 from seqloom.sources.location import Location
 from seqloom.sources.runs import RunFolder
 from seqloom.sources.versioned_table import VersionedTable
-from seqloom.streaming.deliveries import start
+from seqloom.streaming.deliveries import start, start_summary
 
 
 def statistics_table(output: Location) -> VersionedTable:
@@ -38,8 +40,7 @@ def track_statistics(
         table.replace(pool(per_mode(moments, ALL_MODES), ["mode", "feature"]), number)
 
     labelled = with_mode_set(Validator(schema).accepted(examples), ALL_MODES)
-    writer = describe(labelled, schema.scaled, ["mode_set"]).writeStream.outputMode("complete")
-    return start(writer.foreachBatch(publish), output, interval)
+    return start_summary(describe(labelled, schema.scaled, ["mode_set"]), publish, output, interval)
 
 
 def append_datasets(
@@ -51,6 +52,7 @@ def append_datasets(
     whole or not at all, and is skipped if it is there, so a replay adds nothing twice.
     """
     spec.check(examples)
+    run.pin(asdict(spec))
     transforms = stored_transforms(spec, run)
     for mode in spec.dataset_modes:
         run.examples_folder(mode.name).make_folder()

@@ -17,7 +17,7 @@ from seqloom.operators.readings import (
 from seqloom.session import materialize
 from seqloom.sources.location import Location
 from seqloom.sources.versioned_table import VersionedTable
-from seqloom.streaming.deliveries import start
+from seqloom.streaming.deliveries import start, start_summary
 
 READING_DDL = (
     "id string, date date, latitude double, longitude double, temperature double, "
@@ -90,5 +90,4 @@ def monitor_loads(
     measurements: DataFrame, output: Location, interval: str | None = None
 ) -> StreamingQuery:
     """Publish :func:`daily_loads` after each delivery. The state is one row per calendar day."""
-    writer = daily_loads(measurements).writeStream.outputMode("complete")
-    return start(writer.foreachBatch(load_table(output).replace), output, interval)
+    return start_summary(daily_loads(measurements), load_table(output).replace, output, interval)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from seqloom.session import overriding
 from seqloom.sources.location import Location
 from tests import tables
-from tests.sessions import MANY_TASKS, settings, start_session
+from tests.sessions import MANY_TASKS, start_session
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +29,7 @@ def rough_dir(tmp_path_factory):
 @pytest.fixture
 def many_tasks(spark):
     """Plan small inputs as large ones are planned: every shuffle split, and nothing broadcast."""
-    with settings(spark, MANY_TASKS):
+    with overriding(spark, MANY_TASKS):
         yield
 
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +25,7 @@ def start_session() -> SparkSession:
         {
             "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
@@ -37,18 +35,6 @@ def start_session() -> SparkSession:
     return spark
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt dies after it has handed them all on."""
 

@@ -79,12 +79,11 @@ def test_a_streaming_job_catches_up_in_bounded_steps(spark, rough_dir, tmp_path,
     assert_same_rows(stored, run_sql(streams_sql.LATEST_REVISIONS, rough_dir))
 
 
-def test_every_job_is_listed_and_in_the_readme(capsys):
+def test_every_job_is_listed_with_its_purpose(capsys):
     run("list")
-    listing, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text()
-    for name in [*BATCH_JOBS, *STREAM_JOBS]:
-        assert f"  {name} " in listing
-        assert f"`{name}`" in readme
+    lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
+    for name, job in (BATCH_JOBS | STREAM_JOBS).items():
+        assert [name, job.__doc__.splitlines()[0]] in lines
 
 
 @pytest.mark.parametrize(

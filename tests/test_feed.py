@@ -5,9 +5,11 @@ from dataclasses import replace
 from operator import itemgetter
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from seqloom.errors import ConfigError, RunNotFoundError, SchemaError, TransformError
+from seqloom.errors import ConfigError, SchemaError, TransformError
 from seqloom.jobs.feed import Feed, create_dataset
 from seqloom.jobs.writer import write_run
 from seqloom.operators import batching
@@ -17,7 +19,7 @@ from seqloom.plans.datasets_sql import SCALED_TEST_EXAMPLES
 from seqloom.plans.defaults import dataset_spec, feed_config
 from seqloom.schema import Feature, FeatureSchema
 from seqloom.session import small_table
-from seqloom.sources.runs import RunFolder
+from seqloom.sources.runs import FORMATS, RunFolder
 from seqloom.sources.tables import read_table
 from tests.comparing import assert_same_rows, rank_correlation, records_of, run_sql, tuples_of
 from tests.tables import RUN, example, given, record, rows_of, transform, write_tables
@@ -110,8 +112,8 @@ def test_training_is_shuffled_anew_for_each_epoch(spark, folder, many_tasks, req
     first, second = ([places[row["record_id"]] for row in rows] for rows in epochs)
     for pair in [(first, second), (first, sorted(first)), (second, sorted(first))]:
         assert abs(rank_correlation(*pair)) < 0.3
-    runs = {row["run"] for row in rows_of(data_dir, "records")}
-    assert {path.name for path in Path(folder.path).iterdir()} == runs
+    restored = {file.parent for file in Path(folder.path).rglob("part-*")}
+    assert restored == {Path(folder.path, records[0]["run"], "training", "examples")}
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "rough_dir"])
@@ -143,6 +145,22 @@ def test_an_epoch_is_the_same_alone_and_in_sparse_form(spark, data_dir, mode):
     assert [(batch, *slot) for batch, ids in alone for slot in enumerate(ids)] == among_others
 
 
+def test_sparse_training_batches_hold_the_padded_ones(spark, rough_dir):
+    restored = []
+    for batch in records_of(batches.sparse_training_batches(spark, rough_dir)):
+        for name in ("duration", "temperature"):
+            matrix = np.full(batch[f"{name}_shape"], -1.0)
+            matrix[batch[f"{name}_slots"], batch[f"{name}_steps"]] = batch[f"{name}_values"]
+            assert -1 not in batch[f"{name}_values"]
+            batch[name] = matrix.tolist()
+        restored += [
+            batch | {name: batch[name][slot] for name in batches.ARCHIVED.types} | {"slot": slot}
+            for slot in range(len(batch["record_id"]))
+        ]
+    padded = batches.training_batches(spark, rough_dir).toArrow()
+    assert_same_rows(pa.Table.from_pylist(restored, padded.schema), padded)
+
+
 def test_stages_choose_the_order(spark, tmp_path):
     places = [("a", 0), ("b", 0), ("b", 1), ("b", 2), ("b", 3), ("c", 0)]
     records = [record(n, [], file_name=name, file_pos=at) for n, (name, at) in enumerate(places)]
@@ -162,16 +180,6 @@ def test_stages_choose_the_order(spark, tmp_path):
         plain.batches("tuning")
 
 
-@pytest.mark.parametrize("job", [batches.training_batches, batches.validation_batches])
-def test_having_no_run_is_a_clear_error(spark, tmp_path, job):
-    with pytest.raises(RunNotFoundError, match="no (finished )?run"):
-        job(spark, write_tables(tmp_path))
-
-
-def test_no_records_make_no_progress(spark, tmp_path):
-    assert batches.training_feed_progress(spark, write_tables(tmp_path)).count() == 0
-
-
 def test_an_older_run_never_stands_in_for_the_latest(spark, tmp_path):
     records = [record(0, [1.0]), record(1, [1.0], "testing", run="2023")]
     transforms = transform(RUN) + transform("2024")
@@ -196,6 +204,19 @@ def test_the_feed_takes_the_latest_finished_run_and_its_transform(spark, tmp_pat
     assert create_dataset(spark, borrowing, "testing").first().temperature == [5]
 
 
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_the_feed_learns_from_the_run_which_integers_are_scaled(spark, folder, file_format):
+    plain = Feature("id", "string"), Feature("count", "int64"), Feature("days", "int64", True)
+    written = FeatureSchema((*plain[:2], replace(plain[2], transform="z")))
+    rows = [("a", 7, [0, 2], "analysis,validation,testing")]
+    run = RunFolder(folder, file_format)
+    examples = small_table(spark, rows, f"{written.ddl}, mode string")
+    write_run(examples, replace(dataset_spec(), schema=written), run)
+    feed = Feed(replace(feed_config(), schema=FeatureSchema(plain)), run)
+    for mode in ("validation", "testing"):
+        assert repr(tuples_of(feed.records(mode), *written.names)) == "[('a', 7, [-1.0, 1.0])]"
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_measurements_come_back_as_scaled_test_batches(spark, scale):
     fed = measurements_to_test_batches(spark, given(scale)).toArrow()

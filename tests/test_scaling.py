@@ -128,6 +128,16 @@ def test_an_incomplete_latest_transform_is_not_passed_over(spark, tmp_path, job)
         job(spark, data_dir)
 
 
+def test_the_catalog_lists_runs_with_any_records_or_any_transform(spark, tmp_path):
+    records = [record(number, [], mode) for number, mode in enumerate(ALL_MODES)]
+    others = [state | {"name": "recent"} for state in transform(LATER_RUN)]
+    data_dir = write_tables(tmp_path, records=records, transforms=transform() + others)
+    assert tuples_of(stored_runs.run_catalog(spark, data_dir)) == [
+        (RUN, 4, 1, 1, 1, True, True, True, False),
+        (LATER_RUN, 0, 0, 0, 0, False, False, False, True),
+    ]
+
+
 def test_raw_datasets_without_a_transform_are_reported(spark, tmp_path, caplog):
     records = [record(0, [-1.0], "testing"), record(1, [-1.0, -0.0])]
     data_dir = write_tables(tmp_path, records=records, transforms=transform()[:3])

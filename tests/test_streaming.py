@@ -8,7 +8,9 @@ import pytest
 
 from seqloom.errors import TransformError
 from seqloom.plans import streams, streams_sql
+from seqloom.session import overriding, shuffle_partitions
 from seqloom.sources.location import Location
+from seqloom.streaming.deliveries import SUMMARY_PARTITIONS
 from tests.comparing import assert_same_rows, run_sql, tuples_of
 from tests.tables import example, measurement, rows_of, transform, write_rows, write_tables
 
@@ -62,6 +64,13 @@ def test_statistics_are_current_after_each_delivery_without_rereading(tmp_path,
     assert temperature() == [("testing", 4, 4, 5), ("validation", 2, 6, 1)]
 
 
+def test_a_summary_keeps_few_state_stores_on_a_wide_cluster(spark, tmp_path, inbox, folder):
+    with overriding(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        deliver(streams.mode_statistics(write_tables(tmp_path), folder), inbox, 0, [example(0, [])])
+        assert shuffle_partitions(spark) == 5000
+    assert len(list(Path(folder.path).glob("_progress/state/0/[0-9]*"))) == SUMMARY_PARTITIONS
+
+
 def test_datasets_keep_their_first_transform_and_a_quarantine(spark, tmp_path, inbox, folder):
     first = write_tables(tmp_path / "first", transforms=transform("1", mean=1.0))
     later = write_tables(tmp_path / "later", transforms=transform("2", mean=100.0))

@@ -65,6 +65,21 @@ def test_an_update_rewrites_only_the_segments_it_touches(spark, folder):
     assert table.has_reached(7) and not table.has_reached(8)
 
 
+def test_a_table_keeps_the_layout_that_it_was_written_with(spark, folder):
+    VersionedTable(folder, "id bigint", ["id % 3"]).replace(spark.range(6))
+    reopened, changes = VersionedTable(folder, "id bigint", ["id"]), spark.range(4, 8)
+    reopened.update(changes, lambda stored: stored.union(changes).distinct())
+    assert tuples_of(reopened.read()) == tuples_of(spark.range(8))
+
+
+def test_an_unpublished_update_is_neither_read_nor_offered_for_clearing(spark, folder):
+    table = VersionedTable(folder, "id bigint")
+    table.replace(spark.range(1))
+    with stopping_before_version(2), pytest.raises(Stopped):
+        table.replace(spark.range(5))
+    assert (table.read().count(), table.superseded()) == (1, [])
+
+
 def test_the_last_issued_revision_wins_and_unusable_ones_are_set_aside(spark, small_dir, folder):
     for _ in range(2):
         merged = upkeep.merge_revisions(spark, small_dir, folder.path)

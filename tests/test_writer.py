@@ -88,6 +88,8 @@ def test_a_stopped_run_is_finished_without_redoing_anything(spark, rough_dir, fo
         run.examples("validation", SPEC.schema)
 
     stopped = snapshot(folder)
+    with pytest.raises(ConfigError, match="begun with other settings"):
+        write_run(examples, dataset_spec(), run)
     write_run(examples, SPEC, run)
     finished = snapshot(folder)
     assert stopped.items() < finished.items()
