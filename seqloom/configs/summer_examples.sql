@@ -4,12 +4,13 @@
 WITH tallies AS (
   SELECT id, date, value / 10 AS temperature, count(*) AS copies
   FROM {measurements}
-  WHERE shard BETWEEN :first_shard AND :last_shard
-    AND shard RLIKE '\\A[0-9][0-9][0-9][0-9]\\z'
-    AND month(date) BETWEEN :first_month AND :last_month
-    AND element = :element
+  WHERE element = :element
     AND qflag IS NULL
     AND value > double('-inf') AND value < double('inf')
+    AND month(date) BETWEEN :first_month AND :last_month
+    -- The range reaches the scan; the list then leaves out strays such as '2016_old'.
+    AND shard BETWEEN :first_shard AND :last_shard
+    AND array_contains(sequence(int(:first_shard), int(:last_shard))::array<string>, string(shard))
   GROUP BY ALL
 ),
 

@@ -10,7 +10,7 @@ from seqloom.config import PreprocessingConfig
 from seqloom.errors import RunNotFoundError
 from seqloom.functions.fingerprint import register_fingerprint
 from seqloom.jobs.writer import write_run
-from seqloom.session import job_description, staged
+from seqloom.session import job_description
 from seqloom.sources.location import Location
 from seqloom.sources.runs import RunFolder, start_run
 
@@ -29,8 +29,8 @@ def run_preprocessing(
 ) -> RunFolder:
     """Write a new time-stamped run, or finish the stopped run in the folder ``resume``.
 
-    The query is checked against the schema before a folder is claimed. It then runs once, into
-    a table partitioned by label, of which the fit and each dataset read only their own part.
+    The query is checked against the schema before a folder is claimed. It then runs once,
+    however many modes there are.
     """
     examples = select_examples(spark, config)
     config.datasets.check(examples)
@@ -38,10 +38,9 @@ def run_preprocessing(
         run = start_run(Location(spark, config.output), config.job_name, config.file_format)
     else:
         run = RunFolder(Location(spark, resume), config.file_format)
-        if not run.location.exists():
+        if not run.is_started():
             raise RunNotFoundError(f"there is no run to resume in {resume}")
-    if not run.is_finished():
-        with job_description(spark, run.job_name()), staged(examples, "mode") as selected:
-            write_run(selected, config.datasets, run)
+    with job_description(spark, run.job_name()):
+        write_run(examples, config.datasets, run, stage=True)
     log.info("run %s is in %s", run.name, run.location)
     return run

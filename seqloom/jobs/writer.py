@@ -3,74 +3,102 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seqloom.config import IDENTITY_NAME, DatasetSpec, Mode
 from seqloom.operators.ordering import random_key
 from seqloom.operators.scaling import IDENTITY, Transform, fit
 from seqloom.operators.splits import in_mode
-from seqloom.operators.validation import Validator
-from seqloom.session import run_together
+from seqloom.operators.validation import OK, Validator
+from seqloom.session import run_together, staged
 from seqloom.sources.quarantine import quarantine
 from seqloom.sources.runs import RunFolder
 
 log = logging.getLogger(__name__)
 
 
-def write_run(examples: DataFrame, spec: DatasetSpec, run: RunFolder) -> None:
+def write_run(examples: DataFrame, spec: DatasetSpec, run: RunFolder, stage: bool = False) -> None:
     """Fit every analysis mode, write every other mode's dataset, and mark the run finished.
 
     Examples with a missing or non-finite value go to the run's quarantine, and their number to
     its report. Whatever the run holds already is kept, so calling this again after a stop does
-    just the rest, and calling it for a finished run does nothing. ``examples`` is scanned once
-    per mode; materialize it first if it is costly to compute.
+    just the rest, and calling it for a finished run does nothing.
+
+    Each mode scans ``examples``, which suits a stored table. With ``stage`` they are computed and
+    checked just once, into a table of which each mode reads only its own partitions.
     """
     if run.is_finished():
         log.info("run %s is finished already", run.name)
         return
     spec.check(examples)
-    run.pin(asdict(spec))
-    for mode in spec.analysis_modes:
-        if not run.transform_folder(mode.name).exists():
-            run.write_transform(mode.name, fit(_members(examples, spec, mode), spec.schema))
-    rejected = write_datasets(examples, spec, stored_transforms(spec, run), run)
+    writer = DatasetWriter(spec, run)
+    judged = writer.judge(examples)
+    with staged(judged, "verdict", "mode") if stage else nullcontext(judged) as rows:
+        writer.write_transforms(rows)
+        rejected = writer.write_datasets(rows)
     run.finish({"modes": [mode.name for mode in spec.modes], "rejected": rejected})
 
 
-def stored_transforms(spec: DatasetSpec, run: RunFolder) -> dict[str, Transform]:
-    """Every transform that a mode may name, loaded from the run."""
-    fitted = {mode.name: run.transform(mode.name, spec.schema) for mode in spec.analysis_modes}
-    return {IDENTITY_NAME: IDENTITY, **fitted}
-
-
-def write_datasets(
-    examples: DataFrame,
-    spec: DatasetSpec,
-    transforms: Mapping[str, Transform],
-    run: RunFolder,
-    part: str = "",
-) -> int:
-    """Write the datasets and the quarantine that are not there yet; return the number rejected.
-
-    With a ``part``, each is written as a subfolder of that name, beside those of other parts.
-    """
-
-    def write(mode: Mode) -> None:
-        transform = transforms[mode.transform]
-        dataset = transform.apply(_members(examples, spec, mode), spec.schema)
+class DatasetWriter:
+    """Writes those parts of a run that are not there yet, from examples that it has judged."""
+
+    def __init__(self, spec: DatasetSpec, run: RunFolder) -> None:
+        run.pin(asdict(spec))
+        self.spec = spec
+        self.run = run
+
+    def judge(self, examples: DataFrame) -> DataFrame:
+        """Add each example's ``verdict``."""
+        return examples.withColumn("verdict", Validator(self.spec.schema).verdict)
+
+    def transform(self, mode: Mode) -> Transform:
+        """The transform that a mode names, as stored in the run."""
+        if mode.transform == IDENTITY_NAME:
+            return IDENTITY
+        return self.run.transform(mode.transform, self.spec.schema)
+
+    def write_transforms(self, judged: DataFrame) -> None:
+        """Fit and store the transform of each analysis mode."""
+        fits = [
+            partial(self._write_transform, judged, mode)
+            for mode in self.spec.analysis_modes
+            if not self.run.transform_folder(mode.name).exists()
+        ]
+        run_together(self.run.spark, fits)
+
+    def write_datasets(self, judged: DataFrame, part: str = "") -> int:
+        """Write the datasets and the quarantine, and return the number of rejected examples.
+
+        With a ``part``, each is written as a subfolder of that name, beside those of other parts.
+        """
+        writes = [
+            partial(self._write_dataset, judged, mode, part)
+            for mode in self.spec.dataset_modes
+            if not (self.run.examples_folder(mode.name) / part).exists()
+        ]
+        rejects = judged.where(F.col("verdict") != OK)
+        set_aside = partial(quarantine, rejects, self.run.rejected_folder() / part)
+        *_, rejected = run_together(self.run.spark, [*writes, set_aside])
+        return rejected
+
+    def _members(self, judged: DataFrame, mode: Mode) -> DataFrame:
+        labelled = in_mode(mode.name, strict=self.spec.strict_labels)
+        return judged.where(labelled & (F.col("verdict") == OK))
+
+    def _write_transform(self, judged: DataFrame, mode: Mode) -> None:
+        self.run.write_transform(mode.name, fit(self._members(judged, mode), self.spec.schema))
+
+    def _write_dataset(self, judged: DataFrame, mode: Mode, part: str) -> None:
+        transform, schema = self.transform(mode), self.spec.schema
+        dataset = transform.apply(self._members(judged, mode), schema)
         if mode.shuffle:
-            dataset = redistribute(dataset, spec.seed)
-        run.write_examples(mode.name, dataset, transform.output_schema(spec.schema), part)
-
-    missing = [m for m in spec.dataset_modes if not (run.examples_folder(m.name) / part).exists()]
-    rejects = Validator(spec.schema).rejected(examples)
-    set_aside = partial(quarantine, rejects, run.rejected_folder() / part)
-    rejected, *_ = run_together(run.spark, [set_aside, *(partial(write, m) for m in missing)])
-    return rejected
+            dataset = redistribute(dataset, self.spec.seed)
+        self.run.write_examples(mode.name, dataset, transform.output_schema(schema), part)
 
 
 def redistribute(examples: DataFrame, seed: int) -> DataFrame:
@@ -80,8 +108,3 @@ def redistribute(examples: DataFrame, seed: int) -> DataFrame:
     """
     keyed = examples.withColumn("_key", random_key(seed, *examples.columns))
     return keyed.hint("rebalance", "_key").sortWithinPartitions("_key").drop("_key")
-
-
-def _members(examples: DataFrame, spec: DatasetSpec, mode: Mode) -> DataFrame:
-    labelled = examples.where(in_mode(mode.name, strict=spec.strict_labels))
-    return Validator(spec.schema).accepted(labelled)

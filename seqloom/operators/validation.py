@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,35 +37,38 @@ class Validator:
     aligned: bool = False
     rounded: bool = False
 
+    @cached_property
     def accepts(self) -> Column:
-        """True or false, never null: the same as a verdict of 'ok', but cheaper."""
-        return self._is_whole() & self._is_aligned()
+        """Whether an example is usable: true or false, never null."""
+        return self._is_whole & lists_align(self.schema) if self.aligned else self._is_whole
 
+    @cached_property
     def verdict(self) -> Column:
-        """'ok', or the name of the example's first fault."""
+        """'ok', or the name of the example's first fault, which is sought only if it has one."""
         scalars = [F.col(feature.name) for feature in self.schema.contextual]
         lists = [F.col(feature.name) for feature in self.schema.sequential]
         return (
-            F.when(~_all([scalar.isNotNull() for scalar in scalars]), "missing_scalar")
+            F.when(self.accepts, OK)
+            .when(~_all([scalar.isNotNull() for scalar in scalars]), "missing_scalar")
             .when(~_all([values.isNotNull() for values in lists]), "missing_list")
             .when(~_all([none_null(values) for values in lists]), "null_element")
-            .when(~self._is_whole(), "not_finite")
-            .when(~self._is_aligned(), "unequal_lengths")
-            .otherwise(OK)
+            .when(~self._is_whole, "not_finite")
+            .otherwise("unequal_lengths")
         )
 
     def accepted(self, examples: DataFrame) -> DataFrame:
-        """The usable examples. Fails if the columns themselves do not fit the schema."""
+        """The usable examples. Fails if the columns themselves do not fit the schema.
+
+        This looks at every list element, so apply any cheaper filter before it.
+        """
         self.schema.check(examples)
-        return examples.where(self.accepts())
+        return examples.where(self.accepts)
 
     def rejected(self, examples: DataFrame) -> DataFrame:
         """The other examples, unchanged, with their ``verdict``."""
-        return examples.where(~self.accepts()).withColumn("verdict", self.verdict())
-
-    def _is_aligned(self) -> Column:
-        return lists_align(self.schema) if self.aligned else F.lit(True)
+        return examples.where(~self.accepts).withColumn("verdict", self.verdict)
 
+    @cached_property
     def _is_whole(self) -> Column:
         return _all([self._has_usable_values(feature) for feature in self.schema])
 

@@ -27,10 +27,14 @@ from seqloom.sources.archive import Archive
 from seqloom.sources.tables import read_table
 
 
+def _fit_on_analysis(examples: DataFrame, validator: Validator) -> Transform:
+    return fit(validator.accepted(examples.where(in_mode(ANALYSIS))), validator.schema)
+
+
 def zscore_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit every feature's mean and variance on the analysis examples, store them, and load them."""
-    examples = Validator(WEATHER_FEATURES).accepted(read_table(spark, data_dir, "examples"))
-    transform = fit(examples.where(in_mode(ANALYSIS)), WEATHER_FEATURES)
+    examples = read_table(spark, data_dir, "examples")
+    transform = _fit_on_analysis(examples, Validator(WEATHER_FEATURES))
     run = new_run(spark, output)
     run.write_transform(ANALYSIS, transform)
     run.finish({"modes": [ANALYSIS]})
@@ -107,8 +111,8 @@ def apply_stored_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_column_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a schema of integers, texts and floats in which only some features are scaled."""
     schema = DatasetSpec.load(BUNDLED / "mixed_kinds.json").schema
-    examples = Validator(schema).accepted(read_table(spark, data_dir, "examples"))
-    return fit(examples.where(in_mode(ANALYSIS)), schema).apply(examples, schema)
+    examples, validator = read_table(spark, data_dir, "examples"), Validator(schema)
+    return _fit_on_analysis(examples, validator).apply(validator.accepted(examples), schema)
 
 
 def scaled_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,15 +120,15 @@ def scaled_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Without drift, ``z_mean`` is near 0, ``z_variance`` near 1, and few values are ``beyond_three``.
     """
-    examples = Validator(WEATHER_FEATURES).accepted(read_table(spark, data_dir, "examples"))
-    transform = fit(examples.where(in_mode(ANALYSIS)), WEATHER_FEATURES)
+    examples, validator = read_table(spark, data_dir, "examples"), Validator(WEATHER_FEATURES)
+    transform = _fit_on_analysis(examples, validator)
 
     def drift(feature: Feature, value: Column) -> list[Column]:
         score = transform.scale_of(feature).standardize(value)
         return [*moments_of(score), F.count_if(F.abs(score) > 3).alias("outliers")]
 
     modes = [VALIDATION, TESTING]
-    held_out = with_mode_set(examples, modes)
+    held_out = validator.accepted(with_mode_set(examples, modes))
     parts = aggregate_features(held_out, WEATHER_FEATURES.features, drift, ["mode_set"])
     beyond_three = F.sum("outliers").alias("beyond_three")
     pooled = pool(per_mode(parts.where("n > 0"), modes), ["mode", "feature"], beyond_three)

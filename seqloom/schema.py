@@ -31,6 +31,12 @@ KINDS = {
 
 Z_SCORE = "z"
 
+# Columns that the writer and the feed add to an example, and would overwrite.
+RESERVED_COLUMNS = frozenset(
+    "mode verdict status payload checksum file_name file_pos file_rank lane position "
+    "epoch batch slot batch_rows".split()
+)
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -105,6 +111,8 @@ class FeatureSchema:
             raise ConfigError("a schema needs at least one feature")
         if len(self.types) < len(self.features) + len(self.carried):
             raise ConfigError(f"column names repeat in {[*self.carried, *self.names]}")
+        if taken := sorted(RESERVED_COLUMNS.intersection(map(str.lower, self.types))):
+            raise ConfigError(f"these column names are reserved: {', '.join(taken)}")
 
     @classmethod
     def from_config(

@@ -70,6 +70,9 @@ class RunFolder:
         with self.location.publishing() as draft:
             (draft / "_started.json").write_json({"job_name": job_name})
 
+    def is_started(self) -> bool:
+        return (self.location / "_started.json").exists()
+
     def job_name(self) -> str:
         return (self.location / "_started.json").read_json()["job_name"]
 

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from seqloom.config import DatasetSpec
-from seqloom.jobs.writer import stored_transforms, write_datasets
+from seqloom.jobs.writer import DatasetWriter
 from seqloom.operators.scaling import STATISTICS_DDL, describe, pool
 from seqloom.operators.splits import ALL_MODES, per_mode, with_mode_set
 from seqloom.operators.validation import Validator
 from seqloom.schema import WEATHER_FEATURES, FeatureSchema
+from seqloom.session import cached
 from seqloom.sources.location import Location
 from seqloom.sources.runs import RunFolder
 from seqloom.sources.versioned_table import VersionedTable
@@ -52,12 +51,12 @@ def append_datasets(
     whole or not at all, and is skipped if it is there, so a replay adds nothing twice.
     """
     spec.check(examples)
-    run.pin(asdict(spec))
-    transforms = stored_transforms(spec, run)
+    writer = DatasetWriter(spec, run)
     for mode in spec.dataset_modes:
         run.examples_folder(mode.name).make_folder()
 
     def append(delivery: DataFrame, number: int) -> None:
-        write_datasets(delivery, spec, transforms, run, f"delivery-{number:010d}")
+        with cached(delivery):
+            writer.write_datasets(delivery, f"delivery-{number:010d}")
 
-    return start(examples.writeStream.foreachBatch(append), run.location, interval)
+    return start(writer.judge(examples).writeStream.foreachBatch(append), run.location, interval)

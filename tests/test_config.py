@@ -35,6 +35,7 @@ def test_a_kind_in_brackets_declares_a_list():
         ([SCALAR | {"kind": "string", "transform": "z"}], "cannot be scaled"),
         ([SCALAR | {"name": "a.b"}], "not a plain column name"),
         ([SCALAR, SCALAR], "names repeat"),
+        ([SCALAR | {"name": "Position"}], "reserved: position"),
     ],
 )
 def test_a_faulty_schema_is_refused(entries, complaint):
