@@ -90,7 +90,7 @@ def list_jobs(arguments: argparse.Namespace) -> None:
     for action, jobs in {"job": BATCH_JOBS, "streaming": STREAM_JOBS}.items():
         print(f"--action {action} --name")
         for name, job in jobs.items():
-            print(f"  {name:34}{purpose(job)}")
+            print(f"  {name:36} {purpose(job)}")
 
 
 ACTIONS = {

@@ -91,7 +91,8 @@ class DatasetWriter:
         return judged.where(labelled & (F.col("verdict") == OK))
 
     def _write_transform(self, judged: DataFrame, mode: Mode) -> None:
-        self.run.write_transform(mode.name, fit(self._members(judged, mode), self.spec.schema))
+        fitted = fit(self._members(judged, mode), self.spec.schema, f"mode {mode.name!r}")
+        self.run.write_transform(mode.name, fitted)
 
     def _write_dataset(self, judged: DataFrame, mode: Mode, part: str) -> None:
         transform, schema = self.transform(mode), self.spec.schema

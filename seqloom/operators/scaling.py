@@ -149,9 +149,9 @@ def pool(moments: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFram
     )
 
 
-def fit(examples: DataFrame, schema: FeatureSchema) -> Transform:
+def fit(examples: DataFrame, schema: FeatureSchema, origin: str = "the analysis data") -> Transform:
     """Fit the features that the schema marks for scaling; fail if one has no values."""
     if not schema.scaled:
         return IDENTITY
     fitted = Transform.from_frame(describe(examples, schema.scaled), schema.names)
-    return fitted.require(schema.scaled, "the analysis data")
+    return fitted.require(schema.scaled, origin)

@@ -57,6 +57,16 @@ def testing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.select("record_id", "batch", "slot", *ARCHIVED.names)
 
 
+def testing_batches_on_latest_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the latest raw testing dataset as batches, scaled with the latest transform of any run.
+
+    This is the input for scoring a model that was trained with a newer transform than the data's.
+    """
+    archive = Archive(spark, data_dir)
+    feed = Feed(feed_config(**ARCHIVED.carried), archive.latest_run(), archive.latest_fitted_run())
+    return feed.batches(TESTING).select("record_id", "batch", "slot", *ARCHIVED.names)
+
+
 def _flat_sparse_batches(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     batches = archive_feed(spark, data_dir).sparse_batches(mode)
     parts = [

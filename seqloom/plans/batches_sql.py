@@ -38,11 +38,18 @@ _PER_FEATURE = " UNION ALL ".join(
     for name in LISTS
 )
 
-TESTING_BATCHES = f"""
-WITH {stored("records")}, {_batched(_latest("testing"), _INTERLEAVED)}
-SELECT record_id, batch, slot, latitude, longitude, {_PADDED}
-FROM (SELECT * REPLACE ({all_mapped(SCALED)}) FROM {with_state("batched")})
-"""
+
+def _testing_batches(latest_in: str) -> str:
+    return f"""
+    WITH {stored(latest_in)}, {_batched(_latest("testing"), _INTERLEAVED)}
+    SELECT record_id, batch, slot, latitude, longitude, {_PADDED}
+    FROM (SELECT * REPLACE ({all_mapped(SCALED)}) FROM {with_state("batched")})
+    """
+
+
+TESTING_BATCHES = _testing_batches(latest_in="records")
+
+TESTING_BATCHES_ON_LATEST_TRANSFORM = _testing_batches(latest_in="transforms")
 
 _SPARSE_PARTS = ", ".join(
     f"""flatten(list([slot FOR x IN {name} IF x <> -1] ORDER BY slot)) AS {name}_slots,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqloom.config import BUNDLED, DEFAULT_SEED, DatasetSpec
+from seqloom.config import BUNDLED, DEFAULT_SEED, DatasetSpec, Mode
 from seqloom.functions.arrays import seconds_between
 from seqloom.functions.numeric import is_finite
 from seqloom.jobs.feed import Feed
@@ -17,6 +18,7 @@ from seqloom.jobs.writer import write_run
 from seqloom.operators.ordering import number_stored, random_key
 from seqloom.operators.sequences import fold
 from seqloom.operators.splits import (
+    ANALYSIS,
     DATASET_MODES,
     TESTING,
     TRAINING,
@@ -66,6 +68,29 @@ def mode_datasets_job(spark: SparkSession, data_dir: str, output: str | None = N
     return run.datasets(DATASET_MODES, spec.schema)
 
 
+def backtest_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoffs: Sequence[int] = (2018, 2019),
+) -> DataFrame:
+    """Write one run with a transform, a training and a validation dataset per cutoff year.
+
+    Delivered examples are labelled anew by their date. ``training_<cutoff>`` holds the years before
+    the cutoff, on which its own transform is fitted, and ``validation_<cutoff>`` that year itself.
+    """
+    year, labels, modes = F.year("date"), [], []
+    for cutoff in cutoffs:
+        fitted, trained, held = (f"{name}_{cutoff}" for name in (ANALYSIS, TRAINING, VALIDATION))
+        labels.append(F.when(year < cutoff, f"{fitted},{trained}").when(year == cutoff, held))
+        modes += [Mode(fitted), Mode(trained, fitted, shuffle=True), Mode(held, fitted)]
+    examples = read_table(spark, data_dir, "examples").withColumn("mode", F.concat_ws(",", *labels))
+    spec = replace(dataset_spec(example_id="bigint"), modes=tuple(modes), strict_labels=True)
+    run = new_run(spark, output)
+    write_run(examples, spec, run)
+    return run.datasets([mode.name for mode in spec.dataset_modes], spec.schema)
+
+
 def dataset_totals(run: RunFolder, modes: Iterable[str], schema: FeatureSchema) -> DataFrame:
     """Control totals per dataset, which show an example that was lost or written twice."""
     squares = "aggregate(temperature, 0D, (total, value) -> total + double(value) * value)"

@@ -3,6 +3,7 @@
 from seqloom.plans.shared_sql import (
     DATASETS,
     LABELLED_SUMMERS,
+    SCALED,
     SCALED_UNLESS_TESTING,
     WHOLE_EXAMPLES,
     all_mapped,
@@ -28,6 +29,19 @@ WITH {WHOLE_EXAMPLES}, {fitted("whole")}, {routed("whole", *DATASETS)}
 SELECT mode, example_id, {all_mapped(SCALED_UNLESS_TESTING)} FROM {with_state("routed")}
 """
 
+
+def _backtest(cutoff: int) -> str:
+    return f"""(
+    WITH {WHOLE_EXAMPLES}, dated AS (
+        SELECT * REPLACE (if(year(date) < {cutoff}, 'analysis,training', 'validation') AS mode)
+        FROM whole WHERE year(date) <= {cutoff}
+    ), {fitted("dated")}, {routed("dated", "training", "validation")}
+    SELECT mode || '_{cutoff}' AS mode, example_id, {all_mapped(SCALED)} FROM {with_state("routed")}
+    )"""
+
+
+BACKTEST_DATASETS = f"{_backtest(2018)} UNION ALL {_backtest(2019)}"
+
 EXAMPLE_VERDICTS = f"""
 WITH judged AS (
     SELECT *, CASE

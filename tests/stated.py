@@ -26,6 +26,7 @@ from seqloom.plans import (
 STATED = {
     datasets.preprocessing_job: datasets_sql.PREPROCESSED_DATASETS,
     datasets.mode_datasets_job: datasets_sql.MODE_DATASETS,
+    datasets.backtest_datasets: datasets_sql.BACKTEST_DATASETS,
     datasets.example_validation: datasets_sql.EXAMPLE_VERDICTS,
     datasets.event_sequence_datasets: datasets_sql.EVENT_SEQUENCE_DATASETS,
     sequences.station_year_examples: sequences_sql.STATION_YEAR_EXAMPLES,
@@ -54,6 +55,7 @@ STATED = {
     stored_runs.run_feature_comparison: stored_runs_sql.RUN_FEATURE_COMPARISON,
     stored_runs.sentinel_loss_audit: stored_runs_sql.SENTINEL_LOSS_AUDIT,
     batches.testing_batches: batches_sql.TESTING_BATCHES,
+    batches.testing_batches_on_latest_transform: batches_sql.TESTING_BATCHES_ON_LATEST_TRANSFORM,
     batches.sparse_testing_batches: batches_sql.SPARSE_TESTING_BATCHES,
     batches.training_feed_progress: batches_sql.TRAINING_FEED_PROGRESS,
     batches.model_inputs: batches_sql.MODEL_INPUTS,

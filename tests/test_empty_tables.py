@@ -9,6 +9,7 @@ from tests.tables import write_tables
 FAILURES = {
     "preprocessing_job": TransformError,
     "mode_datasets_job": TransformError,
+    "backtest_datasets": TransformError,
     "measurements_to_test_batches": TransformError,
     "event_sequence_datasets": TransformError,
     "record_file_datasets": TransformError,
@@ -20,6 +21,7 @@ FAILURES = {
     "training_batches": RunNotFoundError,
     "validation_batches": RunNotFoundError,
     "testing_batches": RunNotFoundError,
+    "testing_batches_on_latest_transform": RunNotFoundError,
     "sparse_testing_batches": RunNotFoundError,
     "record_file_export": RunNotFoundError,
     "sequence_network_training": RunNotFoundError,
