@@ -39,7 +39,7 @@ def in_file_order(
     place = place_columns(records)
     order = place if file_seed is None else [random_key(file_seed, *within, "file_name"), *place]
     positions = number_sorted(records.select(*within, *place), order, within)
-    return records.join(positions, [*within, *place])
+    return _join_positions(records, positions, within)
 
 
 def in_random_order(records: DataFrame, seed: int, within: Sequence[str] = ()) -> DataFrame:
@@ -63,7 +63,7 @@ def interleave_in_groups(
         ranks = number_shuffled(files, ["file_name"], file_seed, within, "file_rank")
     order = [F.expr(f"file_rank DIV {width}"), "file_pos", "file_rank", *place[2:]]
     positions = number_sorted(_join_files(places, ranks, within), order, within)
-    return records.join(positions, [*within, *place])
+    return _join_positions(records, positions, within)
 
 
 def interleave_with_refill(
@@ -73,8 +73,7 @@ def interleave_with_refill(
 
     A lane spends one turn on finding that its file has ended. Also adds the record's ``lane``.
     """
-    turns = refill_turns(records, width, within, file_seed)
-    return records.join(turns, [*within, *place_columns(records)])
+    return _join_positions(records, refill_turns(records, width, within, file_seed), within)
 
 
 def refill_turns(
@@ -101,6 +100,11 @@ def refill_turns(
     return number_sorted(turns, ["_turn", "lane"], within).drop("_turn")
 
 
+def _join_positions(records: DataFrame, positions: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Lists compress so well that Spark, going by file size, might otherwise broadcast them."""
+    return records.join(positions.hint("merge"), [*place_columns(records)[::-1], *within])
+
+
 def _block() -> Column:
     return F.expr(f"file_pos DIV {RECORDS_PER_BLOCK}")
 

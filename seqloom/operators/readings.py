@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqloom.functions.arrays import gaps
+from seqloom.functions.day_sets import day_set, days_in
 from seqloom.functions.numeric import is_finite
 from seqloom.operators.sequences import fold
 from seqloom.operators.splits import Split, hash_bucket
@@ -81,6 +83,18 @@ def select_readings(measurements: DataFrame, selection: Selection = SUMMER_MAXIM
     return readings.withColumns({"year": F.year("date"), "temperature": in_units()})
 
 
+def summarize_seasons(readings: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per station-year: ``first_date``, ``last_date``, the ``gaps`` of its days, and aggregates.
+
+    There is one gap for each day with a reading. No reading is gathered, so a busy station
+    shuffles no more than any other.
+    """
+    span = F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    seasons = readings.groupBy(*STATION_YEAR).agg(day_set("date").alias("_set"), *span, *aggregates)
+    days = days_in(F.col("_set"), F.col("first_date"), F.col("last_date"))
+    return seasons.withColumn("gaps", gaps(days, operator.sub)).drop("_set")
+
+
 def has_position() -> Column:
     return is_finite("latitude") & is_finite("longitude")
 

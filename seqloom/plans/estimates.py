@@ -33,7 +33,7 @@ def _merge_group() -> Column:
 
 def _quantile_sketch(feature: Feature, value: Column) -> list[Column]:
     sketch = F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)
-    return [F.count(value).alias("n"), sketch.alias("sketch")]
+    return [F.kll_sketch_get_n_double(sketch).alias("n"), sketch.alias("sketch")]
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

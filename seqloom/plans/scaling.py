@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqloom.config import BUNDLED, DatasetSpec
-from seqloom.functions.arrays import gaps
-from seqloom.operators.readings import STATION_YEAR, select_readings, station_positions
+from seqloom.operators.readings import select_readings, station_positions, summarize_seasons
 from seqloom.operators.scaling import (
     STATISTICS_DDL,
     Transform,
@@ -48,13 +47,11 @@ def _station_year_moments(measurements: DataFrame, stations: DataFrame) -> DataF
     say all there is to know about the durations.
     """
     summers = (
-        select_readings(measurements)
-        .groupBy(*STATION_YEAR)
-        .agg(*moments_of("temperature"), gaps(F.sort_array(F.collect_set("date"))).alias("gaps"))
+        summarize_seasons(select_readings(measurements), *moments_of("temperature"))
         .join(station_positions(stations), "id")
         .selectExpr(
             "*",
-            "aggregate(gaps, 0D, (total, gap) -> total + gap) / n AS gap",
+            "date_diff(last_date, first_date) / n AS gap",
             "aggregate(gaps, 0D, (total, gap) -> total + gap * gap) / n AS squared_gap",
         )
     )

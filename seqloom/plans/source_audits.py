@@ -7,7 +7,6 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqloom.functions.arrays import gaps
 from seqloom.operators.readings import (
     STATION_YEAR,
     SUMMER_MAXIMA,
@@ -15,6 +14,7 @@ from seqloom.operators.readings import (
     in_units,
     placed_stations,
     select_readings,
+    summarize_seasons,
 )
 from seqloom.operators.sequences import tally
 from seqloom.sources.tables import read_table
@@ -101,24 +101,17 @@ def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe how complete each station's summer is: days covered, longest gap and streak.
-
-    Only the set of dates is gathered, which the length of the season bounds.
-    """
-    summers = (
-        select_readings(read_table(spark, data_dir, "measurements"))
-        .groupBy(*STATION_YEAR)
-        .agg(F.count("*").alias("steps"), F.sort_array(F.collect_set("date")).alias("dates"))
-        .join(placed_stations(read_table(spark, data_dir, "stations")), "id")
-        .withColumn("gaps", gaps(F.col("dates")))
-    )
+    """Describe how complete each station's summer is: days covered, longest gap and streak."""
+    readings = select_readings(read_table(spark, data_dir, "measurements"))
+    placed = placed_stations(read_table(spark, data_dir, "stations"))
+    summers = summarize_seasons(readings, F.count("*").alias("steps")).join(placed, "id")
     return summers.select(
         *STATION_YEAR,
         "steps",
-        F.size("dates").alias("days"),
-        F.array_min("dates").alias("first_date"),
-        F.array_max("dates").alias("last_date"),
-        (F.size("dates") / SUMMER_MAXIMA.season_days(F.col("year"))).alias("coverage"),
+        F.size("gaps").alias("days"),
+        "first_date",
+        "last_date",
+        (F.size("gaps") / SUMMER_MAXIMA.season_days(F.col("year"))).alias("coverage"),
         F.array_max("gaps").alias("longest_gap"),
         F.expr(LONGEST_STREAK).alias("longest_streak"),
     )

@@ -2,15 +2,17 @@
 
 import math
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from seqloom.functions import arrays
 from seqloom.functions.checksum import crc32c, masked_crc32c
+from seqloom.functions.day_sets import day_set, days_in
 from seqloom.functions.fingerprint import fingerprint64, register_fingerprint
 from seqloom.functions.numeric import all_finite, is_finite, none_null
 from seqloom.session import small_table
@@ -50,6 +52,14 @@ def test_a_list_is_cut_into_rows(spark):
     assert rows == [[[1, 2], [3, 4]], [[], []]]
 
 
+@pytest.mark.parametrize("first", [date(1968, 1, 1), date(2016, 1, 1)], ids=str)
+def test_a_day_set_tells_apart_all_days_of_a_leap_year(spark, first):
+    days = [first + timedelta(n) for n in [0, 365, *random.Random(2).choices(range(366), k=250)]]
+    seen = small_table(spark, zip([*days, None]), f"{X} date").agg(day_set(X).alias(X))
+    (members,) = seen.select(days_in(F.col(X), F.lit(min(days)), F.lit(max(days)))).first()
+    assert [date(1970, 1, 1) + timedelta(day) for day in members] == sorted(set(days))
+
+
 def test_finite_scalars(spark):
     verdicts = evaluate(spark, is_finite(X), [0.0, -1e308, NAN, INF, -INF, None], "double")
     assert verdicts == [True, True, False, False, False, None]

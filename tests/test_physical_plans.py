@@ -56,6 +56,11 @@ def test_lists_are_not_read_where_they_are_not_needed(plan_of, job):
     assert "temperature" not in plan_of(job)
 
 
+def test_records_are_not_broadcast_even_if_their_file_is_small(spark, rough_dir, capsys):
+    batches.testing_batches(spark, rough_dir).explain()
+    assert re.search(r"SortMergeJoin \[record_id", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("job", [batches.training_batches, batches.shuffle_records])
 def test_a_shuffled_order_passes_through_no_single_task(plan_of, job):
     assert {kind for kind, _ in shuffles(plan_of(job))} == {"hashpartitioning"}
