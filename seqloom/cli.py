@@ -7,6 +7,8 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
+
 from seqloom.config import FeedConfig, PreprocessingConfig
 from seqloom.errors import ConfigError, SeqloomError
 from seqloom.jobs.feed import Feed
@@ -134,5 +136,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("seqloom").setLevel(logging.INFO)
     try:
         ACTIONS[arguments.action](arguments)
-    except (SeqloomError, FileExistsError, FileNotFoundError) as error:
+    except (SeqloomError, AnalysisException, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"seqloom: {error}\n")

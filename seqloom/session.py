@@ -100,9 +100,12 @@ def work_folder(spark: SparkSession, purpose: str, path: str | None = None) -> L
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and pin them, partition by partition, in the shared folder."""
+    """Compute ``rows`` once and pin them, partition by partition, in the shared folder.
+
+    The columns are aliased anew, so that the result can be joined to what it was computed from.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def store(rows: DataFrame, folder: Location, *partition_by: str) -> DataFrame:

@@ -91,11 +91,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     [
         ("batching", {"config": "feed.json"}, "needs --mode and --output"),
         ("preprocessing", {"config": "absent.json"}, "absent.json"),
+        ("job", {"name": "run_catalog", "data": "absent"}, "absent/records.parquet"),
         ("job", {"name": "nothing", "data": "tables"}, "no such job"),
         ("job", {"name": "run_catalog", "data": "tables", "output": "out"}, "use --result"),
     ],
 )
-def test_a_mistake_ends_with_one_plain_line(capsys, action, options, complaint):
+def test_a_mistake_ends_with_one_plain_line(spark, capsys, action, options, complaint):
     with pytest.raises(SystemExit) as ended:
         run(action, **options)
     assert ended.value.code == 1

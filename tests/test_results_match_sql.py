@@ -2,6 +2,8 @@
 
 import pytest
 
+from seqloom.plans import batches, datasets
+from seqloom.session import overriding
 from tests.comparing import assert_same_rows, run_sql
 from tests.stated import STATED
 
@@ -20,3 +22,12 @@ def test_on_rough_tables_in_many_tasks(spark, rough_dir, many_tasks, job):
     expected = run_sql(STATED[job], rough_dir)
     assert expected.num_rows > 0
     assert_same_rows(job(spark, rough_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "job", [batches.testing_batches, datasets.mode_datasets_job], ids=lambda job: job.__name__
+)
+def test_without_adaptive_execution_or_ansi_mode(spark, rough_dir, job):
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"}
+    with overriding(spark, plain):
+        assert_same_rows(job(spark, rough_dir), run_sql(STATED[job], rough_dir))
