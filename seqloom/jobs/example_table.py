@@ -97,12 +97,10 @@ class ExampleTable:
         return gather(tallies, STATION_YEAR, STEP, *_load_span())
 
     def _upsert(self, fresh: DataFrame, register: DataFrame, position: int) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            touched = fresh.select(*STATION_YEAR)
-            earlier = stored.join(touched, STATION_YEAR, "semi").select(*fresh.columns)
+        def rebuilt(stored: DataFrame) -> DataFrame:
             tallies = F.sort_array(F.flatten(F.collect_list("tallies"))).alias("tallies")
-            pairs = earlier.union(fresh).groupBy(*STATION_YEAR).agg(tallies, *_load_span())
-            rebuilt = place_and_label(unroll(pairs, "date", ["temperature"]), register, self.split)
-            return stored.join(touched, STATION_YEAR, "anti").unionByName(rebuilt)
+            old_and_new = stored.select(*fresh.columns).union(fresh).groupBy(*STATION_YEAR)
+            sequences = unroll(old_and_new.agg(tallies, *_load_span()), "date", ["temperature"])
+            return place_and_label(sequences, register, self.split)
 
-        self.table.update(fresh, merged, position)
+        self.table.upsert(fresh, STATION_YEAR, rebuilt, position)

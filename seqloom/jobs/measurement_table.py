@@ -24,12 +24,10 @@ REVISION_DDL = "revision_id bigint, issued_at timestamp_ntz, change string"
 STORED_DDL = f"{SCHEMAS['measurements']}, {REVISION_DDL}"
 
 
-def _merged(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows after ``incoming``, which has one revision per key, has competed for them."""
+def _winners(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """What takes the place of the stored rows: per key, the incoming or the stored revision."""
     applied = stored.where("revision_id IS NOT NULL").select(*REVISION_COLUMNS)
-    winners = winning_revisions(incoming.union(applied)).withColumn("loaded_at", F.col("issued_at"))
-    unrevised = stored.where("revision_id IS NULL").join(incoming, MEASUREMENT_KEY, "anti")
-    return unrevised.unionByName(winners, allowMissingColumns=True)
+    return winning_revisions(incoming.union(applied)).withColumn("loaded_at", F.col("issued_at"))
 
 
 class MeasurementTable:
@@ -56,7 +54,7 @@ class MeasurementTable:
         """Apply revisions, rewriting only the shards they name, and set unusable ones aside."""
         self._set_aside(unusable_revisions(revisions))
         with staged(winning_revisions(revisions)) as incoming:
-            self.table.update(incoming, partial(_merged, incoming))
+            self.table.upsert(incoming, MEASUREMENT_KEY, partial(_winners, incoming))
 
     def _set_aside(self, unusable: DataFrame) -> None:
         """Quarantine the revisions that an earlier merge has not quarantined."""

@@ -75,19 +75,27 @@ class VersionedTable:
         """Publish a version that holds just ``rows``."""
         self._publish(rows, self.current()._replace(layout=self.layout, folders={}), position)
 
-    def update(
+    def upsert(
         self,
         changes: DataFrame,
+        key: list[str],
         merge: Callable[[DataFrame], DataFrame],
         position: int | None = None,
     ) -> None:
-        """Replace the segments that ``changes`` fall in by ``merge`` of their stored rows."""
-        version = self.current()
+        """Replace the stored rows whose ``key`` is in ``changes`` by what ``merge`` makes of them.
+
+        ``changes`` should be a stored table with one row per key, and the key must decide the
+        segment. Only the segments that it touches are read; their other rows are just copied.
+        """
+        version, keys = self.current(), changes.select(*key)
         kept, touched = dict(version.folders), []
         if kept:
-            segments = changes.selectExpr(f"string({version.layout})").distinct().collect()
+            segments = keys.selectExpr(f"string({version.layout})").distinct().collect()
             touched = [kept.pop(segment) for (segment,) in segments if segment in kept]
-        self._publish(merge(self._read(touched)), version._replace(folders=kept), position)
+        stored = self._read(touched)
+        merged = merge(stored.join(keys, key, "semi"))
+        rows = stored.join(keys, key, "anti").unionByName(merged, allowMissingColumns=True)
+        self._publish(rows, version._replace(folders=kept), position)
 
     def superseded(self) -> list[Location]:
         """The folders that the current version no longer uses, for an operator to clear away.

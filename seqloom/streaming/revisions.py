@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from seqloom.operators.revisions import revision_fault, winning_revisions
+from seqloom.operators.revisions import MEASUREMENT_KEY, winning_revisions
+from seqloom.session import staged
 from seqloom.sources.location import Location
 from seqloom.sources.versioned_table import VersionedTable
 from seqloom.streaming.deliveries import start
@@ -26,15 +27,19 @@ def upsert_winners(
 ) -> StreamingQuery:
     """Keep the winning revision of each measurement, withdrawals included.
 
-    Each delivery competes with the stored winners of the segments that it touches, so an older
+    Each delivery's winners compete with the stored winners of the same measurements, so an older
     revision that arrives late loses, and a resent one changes nothing.
     """
 
     def upsert(delivery: DataFrame, number: int) -> None:
-        if not winners.has_reached(number):
-            winners.update(
-                delivery, lambda stored: winning_revisions(stored.unionByName(delivery)), number
+        if winners.has_reached(number):
+            return
+        with staged(winning_revisions(delivery)) as incoming:
+            winners.upsert(
+                incoming,
+                MEASUREMENT_KEY,
+                lambda stored: winning_revisions(stored.unionByName(incoming)),
+                number,
             )
 
-    usable = revisions.where(revision_fault().isNull())
-    return start(usable.writeStream.foreachBatch(upsert), winners.location, interval)
+    return start(revisions.writeStream.foreachBatch(upsert), winners.location, interval)

@@ -53,11 +53,11 @@ def stopping_before_version(number):
     return patch.object(Location, "write_json", write_or_stop)
 
 
-def test_an_update_rewrites_only_the_segments_it_touches(spark, folder):
+def test_an_upsert_rewrites_only_the_segments_it_touches(spark, folder):
     table = VersionedTable(folder, "id bigint", ["id % 3"])
     table.replace(spark.range(6))
     before, old_reader = table.current(), table.read()
-    table.update(spark.range(2), lambda stored: stored.where("id = 4"), position=7)
+    table.upsert(spark.range(5).where("id != 2"), ["id"], lambda rows: rows.where("id = 4"), 7)
     assert tuples_of(VersionedTable(folder, "id bigint").read()) == [(2,), (4,), (5,)]
     assert len(before.folders.items() & table.current().folders.items()) == 1
     assert len(table.superseded()) == 2
@@ -68,7 +68,7 @@ def test_an_update_rewrites_only_the_segments_it_touches(spark, folder):
 def test_a_table_keeps_the_layout_that_it_was_written_with(spark, folder):
     VersionedTable(folder, "id bigint", ["id % 3"]).replace(spark.range(6))
     reopened, changes = VersionedTable(folder, "id bigint", ["id"]), spark.range(4, 8)
-    reopened.update(changes, lambda stored: stored.union(changes).distinct())
+    reopened.upsert(changes, ["id"], lambda stored: changes)
     assert tuples_of(reopened.read()) == tuples_of(spark.range(8))
 
 
