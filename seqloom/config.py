@@ -100,6 +100,7 @@ class DatasetSpec:
 
     @classmethod
     def from_dict(cls, config: Mapping[str, Any]) -> DatasetSpec:
+        """Read ``data.schema``, ``data.carry``, ``modes``, ``strict_labels`` and ``seed``."""
         modes = [
             Mode(_entry(mode, "name"), mode.get("transform"), mode.get("shuffle", False))
             for mode in _entry(config, "modes")
@@ -119,10 +120,12 @@ class DatasetSpec:
 
     @property
     def analysis_modes(self) -> list[Mode]:
+        """The modes that a transform is fitted on."""
         return [mode for mode in self.modes if mode.transform is None]
 
     @property
     def dataset_modes(self) -> list[Mode]:
+        """The modes whose examples are written."""
         return [mode for mode in self.modes if mode.transform is not None]
 
 
@@ -239,6 +242,7 @@ class FeedConfig:
         return cls.from_dict(_load(path))
 
     def stages(self, mode: str) -> FeedMode:
+        """How the named mode is read; fails if the configuration does not say."""
         if mode not in self.modes:
             raise ConfigError(f"unknown mode {mode!r}; there are {', '.join(self.modes)}")
         return self.modes[mode]

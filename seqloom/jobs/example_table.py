@@ -55,6 +55,7 @@ class ExampleTable:
         self.split = split
 
     def read(self) -> DataFrame:
+        """The current examples, as a build from all readings at once would give them."""
         return self.table.read().select(*EXAMPLE_COLUMNS, "mode")
 
     def changes_since(self, moment: Column) -> DataFrame:

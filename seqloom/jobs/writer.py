@@ -37,22 +37,22 @@ def write_run(examples: DataFrame, spec: DatasetSpec, run: RunFolder, stage: boo
         return
     spec.check(examples)
     writer = DatasetWriter(spec, run)
-    judged = writer.judge(examples)
-    with staged(judged, "verdict", "mode") if stage else nullcontext(judged) as rows:
+    checked = writer.with_verdicts(examples)
+    with staged(checked, "verdict", "mode") if stage else nullcontext(checked) as rows:
         writer.write_transforms(rows)
         rejected = writer.write_datasets(rows)
     run.finish({"modes": [mode.name for mode in spec.modes], "rejected": rejected})
 
 
 class DatasetWriter:
-    """Writes those parts of a run that are not there yet, from examples that it has judged."""
+    """Writes those parts of a run that are not there yet, from examples that it has checked."""
 
     def __init__(self, spec: DatasetSpec, run: RunFolder) -> None:
         run.pin(asdict(spec))
         self.spec = spec
         self.run = run
 
-    def judge(self, examples: DataFrame) -> DataFrame:
+    def with_verdicts(self, examples: DataFrame) -> DataFrame:
         """Add each example's ``verdict``."""
         return examples.withColumn("verdict", Validator(self.spec.schema).verdict)
 
@@ -62,41 +62,41 @@ class DatasetWriter:
             return IDENTITY
         return self.run.transform(mode.transform, self.spec.schema)
 
-    def write_transforms(self, judged: DataFrame) -> None:
+    def write_transforms(self, checked: DataFrame) -> None:
         """Fit and store the transform of each analysis mode."""
         fits = [
-            partial(self._write_transform, judged, mode)
+            partial(self._write_transform, checked, mode)
             for mode in self.spec.analysis_modes
             if not self.run.transform_folder(mode.name).exists()
         ]
         run_together(self.run.spark, fits)
 
-    def write_datasets(self, judged: DataFrame, part: str = "") -> int:
+    def write_datasets(self, checked: DataFrame, part: str = "") -> int:
         """Write the datasets and the quarantine, and return the number of rejected examples.
 
         With a ``part``, each is written as a subfolder of that name, beside those of other parts.
         """
         writes = [
-            partial(self._write_dataset, judged, mode, part)
+            partial(self._write_dataset, checked, mode, part)
             for mode in self.spec.dataset_modes
             if not (self.run.examples_folder(mode.name) / part).exists()
         ]
-        rejects = judged.where(F.col("verdict") != OK)
+        rejects = checked.where(F.col("verdict") != OK)
         set_aside = partial(quarantine, rejects, self.run.rejected_folder() / part)
         *_, rejected = run_together(self.run.spark, [*writes, set_aside])
         return rejected
 
-    def _members(self, judged: DataFrame, mode: Mode) -> DataFrame:
+    def _members(self, checked: DataFrame, mode: Mode) -> DataFrame:
         labelled = in_mode(mode.name, strict=self.spec.strict_labels)
-        return judged.where(labelled & (F.col("verdict") == OK))
+        return checked.where(labelled & (F.col("verdict") == OK))
 
-    def _write_transform(self, judged: DataFrame, mode: Mode) -> None:
-        fitted = fit(self._members(judged, mode), self.spec.schema, f"mode {mode.name!r}")
+    def _write_transform(self, checked: DataFrame, mode: Mode) -> None:
+        fitted = fit(self._members(checked, mode), self.spec.schema, f"mode {mode.name!r}")
         self.run.write_transform(mode.name, fitted)
 
-    def _write_dataset(self, judged: DataFrame, mode: Mode, part: str) -> None:
+    def _write_dataset(self, checked: DataFrame, mode: Mode, part: str) -> None:
         transform, schema = self.transform(mode), self.spec.schema
-        dataset = transform.apply(self._members(judged, mode), schema)
+        dataset = transform.apply(self._members(checked, mode), schema)
         if mode.shuffle:
             dataset = redistribute(dataset, self.spec.seed)
         self.run.write_examples(mode.name, dataset, transform.output_schema(schema), part)

@@ -30,6 +30,7 @@ class LinearModel:
     intercept: float
 
     def forecast(self) -> Column:
+        """The forecast for each row of a table of cases."""
         terms = (F.expr(sql) * self.weights[name] for name, sql in self.predictors.items())
         return sum(terms, F.lit(self.intercept))
 

@@ -29,6 +29,7 @@ class Steps(NamedTuple):
     def from_padded(
         cls, context: np.ndarray, duration: np.ndarray, temperature: np.ndarray, lengths: np.ndarray
     ) -> Steps:
+        """The cases of a batch's matrices. The gap is squashed, as it has a very long tail."""
         longest_first = np.argsort(-lengths, kind="stable")
         targets = np.arange(1, temperature.shape[1])
         step, rank = np.nonzero(targets[:, None] < lengths[longest_first])
@@ -44,6 +45,7 @@ class Steps(NamedTuple):
 
 
 def initial_weights(seed: int) -> list[float]:
+    """Random weights, but for the last layer's, which are zero."""
     random = np.random.default_rng(seed)
     layers = [random.normal(0, shape[0] ** -0.5, shape).ravel() for shape in SHAPES[:-1]]
     return np.concatenate([*layers, np.zeros(HIDDEN)]).tolist()

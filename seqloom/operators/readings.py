@@ -67,9 +67,11 @@ class Selection:
         return reduce(operator.and_, reversed(self.rules().values()))
 
     def season_start(self, year: Column) -> Column:
+        """The first day of the season in that year."""
         return F.make_date(year, F.lit(self.first_month), F.lit(1))
 
     def season_days(self, year: Column) -> Column:
+        """How many days the season has in that year."""
         start = self.season_start(year)
         return F.date_diff(F.add_months(start, self.last_month - self.first_month + 1), start)
 
@@ -96,6 +98,7 @@ def summarize_seasons(readings: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def has_position() -> Column:
+    """Whether a row of the station register has both coordinates."""
     return is_finite("latitude") & is_finite("longitude")
 
 

@@ -24,9 +24,11 @@ class Scale(NamedTuple):
     deviation: Column | float
 
     def standardize(self, value: Column) -> Column:
+        """A value as a z-score, in double precision."""
         return (value.cast("double") - self.mean) / self.deviation
 
     def restore(self, score: Column) -> Column:
+        """A z-score back in the feature's own unit."""
         return score.cast("double") * self.deviation + self.mean
 
     def apply(self, feature: Feature) -> Column:
@@ -48,6 +50,7 @@ class Moments(NamedTuple):
 
     @property
     def scale(self) -> Scale:
+        """A constant feature is only centred: it divides by 1."""
         return Scale(self.mean, math.sqrt(self.variance) or 1.0)
 
 
@@ -71,6 +74,7 @@ class Transform:
         return [{"feature": name, **moments._asdict()} for name, moments in self.moments.items()]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per fitted feature."""
         rows = [(name, *moments) for name, moments in self.moments.items()]
         return small_table(spark, rows, STATISTICS_DDL)
 
@@ -84,6 +88,7 @@ class Transform:
         return self.moments[feature.name].scale
 
     def output_schema(self, schema: FeatureSchema) -> FeatureSchema:
+        """The schema of the rows that :meth:`apply` returns."""
         return schema.after_scaling(self.moments)
 
     def apply(self, examples: DataFrame, schema: FeatureSchema, *keep: str) -> DataFrame:

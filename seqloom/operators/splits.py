@@ -39,9 +39,11 @@ class Split:
         return year < self.cutoff_year
 
     def holdout(self, bucket: Column) -> Column:
+        """The held-out mode of a hash bucket; a null bucket is never validation."""
         return F.when(bucket < self.validation_percent, VALIDATION).otherwise(TESTING)
 
     def label(self, year: Column, bucket: Column) -> Column:
+        """An example's label; a null year is never trained on."""
         return F.when(self.trains_on(year), TRAINING_LABEL).otherwise(self.holdout(bucket))
 
 

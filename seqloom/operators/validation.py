@@ -29,7 +29,7 @@ def lists_align(schema: FeatureSchema) -> Column:
 class Validator:
     """Tells usable examples from those with a missing or non-finite value.
 
-    With ``aligned`` the lists must also be equally long. With ``rounded`` numbers are judged as
+    With ``aligned`` the lists must also be equally long. With ``rounded`` numbers are checked as
     32-bit floats, in which a very large double is infinite.
     """
 
@@ -73,9 +73,9 @@ class Validator:
         return _all([self._has_usable_values(feature) for feature in self.schema])
 
     def _has_usable_values(self, feature: Feature) -> Column:
-        column, judged_as = F.col(feature.name), "float" if self.rounded else "double"
+        column, checked_as = F.col(feature.name), "float" if self.rounded else "double"
         if feature.kind != "float32":
             return none_null(column) if feature.sequential else column.isNotNull()
         if feature.sequential:
-            return all_finite(column, judged_as)
-        return is_finite(column.cast(judged_as)).eqNullSafe(True)
+            return all_finite(column, checked_as)
+        return is_finite(column.cast(checked_as)).eqNullSafe(True)

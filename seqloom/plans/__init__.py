@@ -2,5 +2,6 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that write files take
 an optional ``output`` folder and otherwise use a new one under ``spark.checkpoint.dir``. The
-``*_sql`` modules state the same results in DuckDB SQL, as an independent check.
+streaming jobs are in ``streams``. The ``*_sql`` modules state the same results in DuckDB SQL, as
+an independent check.
 """

@@ -43,7 +43,7 @@ def _backtest(cutoff: int) -> str:
 BACKTEST_DATASETS = f"{_backtest(2018)} UNION ALL {_backtest(2019)}"
 
 EXAMPLE_VERDICTS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE
         WHEN latitude IS NULL OR longitude IS NULL THEN 'missing_scalar'
         WHEN list_count(duration) < len(duration) OR list_count(temperature) < len(temperature)
@@ -55,9 +55,9 @@ WITH judged AS (
         ELSE 'ok' END AS verdict
     FROM examples
 )
-SELECT example_id, verdict, {all_mapped("$x::FLOAT")} FROM judged WHERE verdict = 'ok'
+SELECT example_id, verdict, {all_mapped("$x::FLOAT")} FROM checked WHERE verdict = 'ok'
 UNION ALL BY NAME
-SELECT example_id, verdict FROM judged WHERE verdict <> 'ok'
+SELECT example_id, verdict FROM checked WHERE verdict <> 'ok'
 """
 
 EVENT_SEQUENCE_DATASETS = """

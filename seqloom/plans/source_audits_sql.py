@@ -3,7 +3,7 @@
 from seqloom.plans.shared_sql import IN_SHARDS, POSITIONS, READINGS, STEPS
 
 SELECTION_FUNNEL = f"""
-WITH {POSITIONS}, judged AS (
+WITH {POSITIONS}, checked AS (
     SELECT shard, CASE
         WHEN NOT {IN_SHARDS} THEN 'shard'
         WHEN date IS NULL OR month(date) NOT IN (6, 7, 8) THEN 'season'
@@ -16,7 +16,7 @@ WITH {POSITIONS}, judged AS (
 )
 SELECT shard, outcome, count(*) AS row_count,
     count(*) / sum(count(*)) OVER (PARTITION BY shard) AS share
-FROM judged GROUP BY shard, outcome
+FROM checked GROUP BY shard, outcome
 """
 
 UNMATCHED_STATION_IDS = f"""

@@ -56,7 +56,7 @@ def run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_on_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every run's datasets in scaled form, scaling raw ones with their own run's transform.
 
-    A raw dataset whose run has no complete transform is left out, with a warning.
+    A raw dataset whose run has no complete transform is left out, with one warning per dataset.
     """
     records = _with_own_scales(Archive(spark, data_dir))
     readable = F.col("complete") | ~_stored_raw()

@@ -77,10 +77,12 @@ class Feature:
 
     @property
     def padding(self) -> Column:
+        """What lengthens a list to its batch's width."""
         return F.lit(KINDS[self.kind].padding).cast(self.element_type)
 
     @property
     def missing(self) -> Column:
+        """What marks a hole in a dense list, and is left out of a sparse one."""
         return F.lit(KINDS[self.kind].missing).cast(self.element_type)
 
     def as_list(self) -> Column:
@@ -129,14 +131,17 @@ class FeatureSchema:
 
     @property
     def contextual(self) -> list[Feature]:
+        """The features with one value per example."""
         return [feature for feature in self if not feature.sequential]
 
     @property
     def sequential(self) -> list[Feature]:
+        """The features with a list of steps per example."""
         return [feature for feature in self if feature.sequential]
 
     @property
     def scaled(self) -> list[Feature]:
+        """The features that a transform is fitted for."""
         return [feature for feature in self if feature.transform == Z_SCORE]
 
     @property
@@ -149,6 +154,7 @@ class FeatureSchema:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.types.items())
 
     def carrying(self, **carried: str) -> FeatureSchema:
+        """The same features, with these columns, given with their Spark types, carried along."""
         return replace(self, carried=carried)
 
     def after_scaling(self, names: Iterable[str]) -> FeatureSchema:

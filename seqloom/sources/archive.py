@@ -38,12 +38,14 @@ class ArchivedRun:
         return sorted(row["mode"] for row in self.records().select("mode").distinct().collect())
 
     def examples(self, mode: str, schema: FeatureSchema) -> DataFrame:
+        """The declared columns of one dataset, with their places; no rows if it is absent."""
         records = self.records().where(F.col("mode") == mode)
         schema.check(records)
         placed = records.withColumn("file_pos", F.col("file_pos").cast("bigint"))
         return schema.project(placed, "file_name", "file_pos")
 
     def transform(self, name: str, schema: FeatureSchema) -> Transform:
+        """The stored transform ``name``; fails unless it covers every feature that is scaled."""
         of_run = self.archive.transforms.where(F.col("run") == self.required().name)
         rows = of_run.where(F.col("name") == name)
         stored = Transform.from_frame(rows, schema.names)

@@ -61,6 +61,7 @@ class Location:
         self._fs.mkdirs(self._hadoop_path)
 
     def move_to(self, target: Location) -> None:
+        """Rename this to ``target``, which must not exist yet."""
         target._require_absent()
         target.parent.make_folder()
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
@@ -92,6 +93,7 @@ class Location:
             return json.loads(bytes(stream.readAllBytes()))
 
     def write_json(self, content: Any) -> None:
+        """Publish a new small file."""
         with self.publishing() as draft:
             with closing(self._fs.create(draft._hadoop_path, False)) as stream:
                 stream.write(json.dumps(content).encode() + b"\n")

@@ -104,10 +104,12 @@ class RunFolder:
         return self.location / "rejected"
 
     def write_transform(self, name: str, transform: Transform) -> None:
+        """Publish the transform that was fitted on the analysis mode ``name``."""
         with self.transform_folder(name).publishing() as draft:
             (draft / "statistics.json").write_json(transform.to_records())
 
     def transform(self, name: str, schema: FeatureSchema) -> Transform:
+        """The stored transform ``name``; fails unless it covers every feature that is scaled."""
         folder = self.transform_folder(name)
         if not folder.exists():
             raise TransformError(f"run {self.name} has no transform {name!r}")
@@ -134,6 +136,7 @@ class RunFolder:
             examples.write.parquet(folder.path)
 
     def examples(self, mode: str, schema: FeatureSchema) -> DataFrame:
+        """One dataset, read with the declared schema, with ``file_name`` and ``file_pos``."""
         folder = self.examples_folder(mode)
         if not folder.exists():
             raise RunNotFoundError(f"run {self.name} has no dataset {mode!r}")

@@ -59,4 +59,5 @@ def append_datasets(
         with cached(delivery):
             writer.write_datasets(delivery, f"delivery-{number:010d}")
 
-    return start(writer.judge(examples).writeStream.foreachBatch(append), run.location, interval)
+    checked = writer.with_verdicts(examples)
+    return start(checked.writeStream.foreachBatch(append), run.location, interval)

@@ -25,7 +25,6 @@ def start_session() -> SparkSession:
         {
             "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",

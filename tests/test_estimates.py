@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seqloom.plans import estimates, estimates_sql
-from tests.comparing import records_of, run_sql
+from seqloom.sources.tables import read_table, table_path
+from tests.comparing import records_of, run_sql, tuples_of
 from tests.tables import given, measurement, write_tables
 
 
@@ -57,6 +59,15 @@ def test_station_counts_are_within_five_percent(spark, tables):
             assert found[key][name] == pytest.approx(row[name], rel=0.05)
 
 
+def test_repeating_rows_changes_only_the_row_count(spark, tmp_path):
+    rows = read_table(spark, given("sf0.1"), "measurements").where("shard = '2019'")
+    rows.union(rows).repartition(7).write.parquet(table_path(str(tmp_path), "measurements"))
+    once = estimates.approx_station_counts(spark, given("sf0.1")).where("shard = '2019'")
+    twice = estimates.approx_station_counts(spark, str(tmp_path))
+    assert once.where(F.col("station_days") > 2**estimates.DISTINCT_SKETCH_BITS).count() > 0
+    assert tuples_of(twice) == tuples_of(once.withColumn("row_count", 2 * F.col("row_count")))
+
+
 def test_heavy_sequences_are_found(spark, tables):
     assert_heavy_sequences_found(spark, tables)
 

@@ -65,7 +65,7 @@ def test_finite_scalars(spark):
     assert verdicts == [True, True, False, False, False, None]
 
 
-def test_finite_lists_are_never_judged_null(spark):
+def test_a_list_is_finite_or_not_but_never_unknown(spark):
     good = [[], [0.0], [1.0, 1.0], [1e300, -0.0]]
     bad = [None, [None], [1.0, None], [None, 1.0], [NAN], [1.0, NAN], [2.0, -INF], [INF, 2.0]]
     verdicts = evaluate(spark, all_finite(F.col(X)), good + bad, "array<double>")

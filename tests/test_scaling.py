@@ -51,9 +51,9 @@ def test_each_example_gets_the_first_verdict_that_applies(spark, tmp_path, folde
         example(3, [1e39, 1.0], duration=[]),
         example(4, [1.0], duration=[]),
     ]
-    judged = example_validation(spark, write_tables(tmp_path, examples=examples), folder.path)
+    checked = example_validation(spark, write_tables(tmp_path, examples=examples), folder.path)
     verdicts = ["ok", "missing_scalar", "null_element", "not_finite", "unequal_lengths"]
-    assert tuples_of(judged, "example_id", "verdict") == list(enumerate(verdicts))
+    assert tuples_of(checked, "example_id", "verdict") == list(enumerate(verdicts))
     too_large = spark.read.parquet(f"{folder}/rejected").where("example_id = 3").first()
     assert too_large.asDict() == examples[3] | {"verdict": "not_finite"}
 

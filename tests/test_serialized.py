@@ -80,7 +80,7 @@ def test_each_kind_of_payload_gets_its_status(spark):
     assert assert_decoded_as_by_protobuf(spark, list(statuses)) == list(statuses.values())
 
 
-def test_damaged_payloads_are_judged_as_protobuf_judges_them(spark):
+def test_damaged_payloads_are_read_as_protobuf_reads_them(spark):
     lists = [("duration", "floats", [0, 1]), ("n", "integers", [-1, 300]), ("s", "bytes", [b"ab"])]
     whole, chance = serialize(*lists, *POSITION), random.Random(3)
     # Every cut, and random damage to single bytes, made up for the test.

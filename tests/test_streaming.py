@@ -2,15 +2,21 @@
 
 import math
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from seqloom.errors import TransformError
+from seqloom.jobs.feed import Feed
+from seqloom.operators.scaling import Transform
 from seqloom.plans import streams, streams_sql
+from seqloom.plans.defaults import dataset_spec, feed_config
 from seqloom.session import overriding, shuffle_partitions
 from seqloom.sources.location import Location
+from seqloom.sources.runs import RECORDS, RunFolder
 from seqloom.streaming.deliveries import SUMMARY_PARTITIONS
+from seqloom.streaming.examples import append_datasets
 from tests.comparing import assert_same_rows, run_sql, tuples_of
 from tests.tables import example, measurement, rows_of, transform, write_rows, write_tables
 
@@ -82,6 +88,16 @@ def test_datasets_keep_their_first_transform_and_a_quarantine(spark, tmp_path, i
     assert tuples_of(rejects, "example_id", "verdict") == [(1, "null_element"), (3, "not_finite")]
 
 
+def test_record_files_that_grew_by_deliveries_can_be_fed(inbox, folder):
+    spec, run = dataset_spec(), RunFolder(folder, RECORDS)
+    run.write_transform("analysis", Transform.from_records(transform()))
+    job = streams.StreamJob("examples", partial(append_datasets, spec=spec, run=run), None)
+    for number in range(2):
+        deliver(job, inbox, number, [example(number, [5.0] * (number + 1), "testing")])
+    fed = Feed(feed_config(), run).batches("testing")
+    assert tuples_of(fed, "slot", "temperature") == [(0, [5, 0]), (1, [5, 5])]
+
+
 def test_datasets_need_a_complete_transform(tmp_path, folder):
     with pytest.raises(TransformError, match="temperature"):
         streams.mode_datasets(write_tables(tmp_path, transforms=transform()[:3]), folder)
