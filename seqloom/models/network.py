@@ -158,11 +158,9 @@ def _score_partition(
 def _train_partition(
     weights: np.ndarray, rate: float, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sums, mean, square = np.zeros(3), 0.0, 0.0
-    for count, steps in enumerate(_padded_batches(chunks), start=1):
+    sums, descent = np.zeros(3), recurrent.Adam(rate)
+    for steps in _padded_batches(chunks):
         errors, gradient = recurrent.errors_and_gradient(weights, steps)
         sums += _error_sums(errors, steps)
-        mean, square = 0.8 * mean + 0.2 * gradient, 0.99 * square + 0.01 * gradient**2
-        spread = np.sqrt(square / (1 - 0.99**count)) + 1e-8
-        weights = weights - rate * mean / (1 - 0.8**count) / spread
+        weights = weights - descent.step(gradient)
     yield pa.record_batch({"sums": [np.concatenate([sums, sums[0] * weights])]})

@@ -7,6 +7,7 @@ untrained network repeats that temperature. The weights are one flat vector.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,13 @@ import numpy as np
 INPUTS, STATE, HIDDEN = 5, 12, 16
 SHAPES = ((INPUTS, STATE), (INPUTS, STATE), (STATE + INPUTS, HIDDEN), (HIDDEN,))
 
+# How much of its running mean and running square of the gradients Adam keeps at each step.
+MEAN_KEPT, SQUARE_KEPT = 0.8, 0.99
+
+# After this many steps a task slows down. At full rate, tasks with thousands of batches would
+# drift so far apart that the average of their weights is worse than any one of them.
+FULL_RATE_STEPS = 100
+
 
 class Steps(NamedTuple):
     """A batch's cases without its padding: step after step, longest record first.
@@ -92,3 +100,22 @@ def errors_and_gradient(weights: np.ndarray, steps: Steps) -> tuple[np.ndarray,
         hidden.T @ at_output,
     ]
     return error, np.concatenate([layer.ravel() for layer in layers])
+
+
+@dataclass
+class Adam:
+    """The steps of one task in one epoch."""
+
+    rate: float
+    count: int = 0
+    mean: np.ndarray | float = 0.0
+    square: np.ndarray | float = 0.0
+
+    def step(self, gradient: np.ndarray) -> np.ndarray:
+        """What to subtract from the weights, given the next batch's gradient."""
+        self.count += 1
+        self.mean = MEAN_KEPT * self.mean + (1 - MEAN_KEPT) * gradient
+        self.square = SQUARE_KEPT * self.square + (1 - SQUARE_KEPT) * gradient**2
+        heading = self.mean / (1 - MEAN_KEPT**self.count)
+        spread = np.sqrt(self.square / (1 - SQUARE_KEPT**self.count)) + 1e-8
+        return self.rate * min(1, FULL_RATE_STEPS / self.count) * heading / spread

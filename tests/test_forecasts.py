@@ -125,6 +125,24 @@ def test_the_networks_gradient_equals_finite_differences():
     assert recurrent.errors_and_gradient(weights, steps)[1] == pytest.approx(slopes, abs=1e-7)
 
 
+def test_averaged_weights_stay_good_after_thousands_of_steps_per_task():
+    chance = np.random.default_rng(0)
+
+    def batch(size):
+        context, duration, noise = (chance.normal(size=(size, width)) for width in (2, 8, 8))
+        return recurrent.Steps.from_padded(context, duration, noise, np.full(size, 8))
+
+    def train_alone():
+        weights, descent = np.array(recurrent.initial_weights(0)), recurrent.Adam(0.03)
+        for _ in range(4000):
+            weights -= descent.step(recurrent.errors_and_gradient(weights, batch(16))[1])
+        return weights
+
+    tasks, held_out = [train_alone() for _ in range(3)], batch(2000)
+    alone = [rmse(recurrent.errors(weights, held_out)) for weights in tasks]
+    assert rmse(recurrent.errors(np.mean(tasks, axis=0), held_out)) <= 1.01 * max(alone)
+
+
 def test_the_network_beats_persistence_on_every_held_out_case(spark, many_tasks):
     scores = records_of(forecasts.sequence_network_training(spark, given("sf0.1")))
     records = rows_of(given("sf0.1"), "records")
