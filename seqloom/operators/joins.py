@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
-SALTS = 64
+
+# Salting copies the lookup: at most this often, and only as far as makes this many rows.
+SALTS, SALTED_ROWS = 64, 16_000_000
 
 
 def join_lookup(
@@ -19,10 +21,13 @@ def join_lookup(
     """Inner- or left-join ``rows``, which may be a stream, to a table of narrow rows.
 
     The lookup is counted and broadcast only if it has at most ``broadcast_rows`` rows. A larger
-    one is joined by a shuffle in which each key is salted, so that a hot key fills many tasks.
+    one is joined by a shuffle in which each key is salted, so that a hot key fills many tasks. The
+    larger it is, the fewer the salts; Spark's adaptive skew join splits whatever stays too large.
     """
-    if lookup.count() <= broadcast_rows:
+    size = lookup.count()
+    if size <= broadcast_rows:
         return rows.join(F.broadcast(lookup), key, how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    replicas = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = max(1, min(SALTS, SALTED_ROWS // size))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    replicas = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(replicas.hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from seqloom.operators import ordering, reading_order
+from seqloom.operators import joins, ordering, reading_order
 from seqloom.operators.joins import join_lookup
 from seqloom.operators.ordering import number_shuffled, number_sorted
 from seqloom.plans.batches import interleave_files, shuffle_records
 from seqloom.plans.datasets import shuffled_training_shards
+from seqloom.session import overriding
 from seqloom.sources.tables import read_table
+from seqloom.streaming.deliveries import start
 from tests.comparing import rank_correlation, records_of, tuples_of
 from tests.sessions import failing_once
 from tests.tables import rows_of, write_tables
@@ -85,6 +87,24 @@ def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, many_tasks,
     assert largest_share(salted) < 0.6
 
 
+def test_a_streams_hot_key_is_split_even_if_the_lookup_is_too_large_to_salt(
+    spark, folder, monkeypatch
+):
+    monkeypatch.setattr(joins, "SALTED_ROWS", 1)
+    rows = spark.range(200_000, numPartitions=4).selectExpr("if(id % 50 = 0, id, 0) AS k", "id")
+    rows.write.parquet(f"{folder}/inbox")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox")
+    joined = join_lookup(stream, rows.selectExpr("id AS k"), "k", broadcast_rows=0)
+    thresholds = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with overriding(spark, {f"spark.sql.adaptive.{name}": "64k" for name in thresholds}):
+        writer = joined.writeStream.option("path", f"{folder}/joined")
+        start(writer, folder, None).awaitTermination()
+    files = spark.read.parquet(f"{folder}/joined").groupBy("_metadata.file_name").count()
+    sizes = [size for _, size in files.collect()]
+    assert sum(sizes) == 200_000
+    assert max(sizes) < 0.4 * sum(sizes)
+
+
 @pytest.mark.parametrize("tables, lanes", [("data_dir", 3), ("rough_dir", 100)])
 def test_lanes_take_turns_and_refill(spark, many_tasks, request, tables, lanes):
     data_dir = request.getfixturevalue(tables)
