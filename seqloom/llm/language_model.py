@@ -143,7 +143,7 @@ def _estimates(
 
 
 def _counts_within_texts(block: Block, numbers: np.ndarray) -> np.ndarray:
-    ordered = np.sort(numbers << 32 | np.arange(len(numbers)))
+    ordered = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(numbers)))
     places = ordered & 0xFFFFFFFF
     texts = block.per_token(np.arange(len(block.lengths), dtype=np.int32))
     sizes = np.diff(run_offsets(ordered - places + texts[places]))

@@ -21,17 +21,18 @@ from seqloom.llm.vectors import (
     GOLDEN,
     from_cells,
     mix,
+    number_hashes,
     offsets_of,
     portions,
     run_offsets,
     to_cells,
 )
-from seqloom.llm.words import WHITE_SPACE, hash_words, split_words
+from seqloom.llm.words import WHITE_SPACE, Words
 
 BLOCK_BYTES = 4 << 20
 
 # What stands in an n-gram for the places before a text, and for its end.
-_START, _END = np.uint64(1), np.uint64(2)
+_START, _END = np.uint64(2), np.uint64(4)
 _LARGE_COUNT = 255
 
 _BLOCKS = (
@@ -73,7 +74,7 @@ class Block:
 
     def ngrams(self, order: int) -> np.ndarray:
         """The key of the n-gram that ends in each token."""
-        keys = mix(self.tokens)
+        keys = self.tokens
         for _ in range(1, order):
             keys = mix(self.previous(keys, _START) * GOLDEN + self.tokens)
         return keys >> 1
@@ -84,14 +85,15 @@ def encode_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text", block_bytes):
-            words = split_words(batch["text"], WHITE_SPACE)
-            numbers = np.insert(words.numbers, words.offsets[1:], len(words.vocabulary))
+            words = Words(pc.ascii_lower(batch["text"]), WHITE_SPACE)
+            vocabulary = np.append(words.distinct_hashes, _END)
+            numbers = np.insert(words.numbers, words.offsets[1:], len(vocabulary) - 1)
             lengths, training = np.diff(words.offsets) + 1, np.asarray(batch["training"])
             block = {
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                 "training": [training],
                 "lengths": [lengths],
-                "vocabulary": to_cells(np.append(hash_words(words.vocabulary), _END)),
+                "vocabulary": to_cells(vocabulary),
                 # Bytes of equal significance lie together, where they compress better.
                 "tokens": to_cells(numbers.view(np.uint8).reshape(-1, 4).T.ravel()),
                 "n_tokens": [len(numbers)],
@@ -121,7 +123,7 @@ def exchange_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
 
 def read_answers(block: Block, answers: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Per token: its n-gram's number among those of the block, and its count in the corpus."""
-    numbers = np.unique(block.ngrams(order), return_inverse=True)[1]
+    numbers = number_hashes(block.ngrams(order))[0]
     counts = _unpack_counts(answers.filter(pc.equal(answers["order"], order)).sort_by("shard"))
     return numbers, counts[numbers]
 
@@ -144,7 +146,7 @@ def _requests(row: pa.RecordBatch, order: int, shards: int) -> pa.RecordBatch:
 
 def _answers(requests: pa.Table) -> pa.Table:
     keys, offsets = from_cells(requests["keys"], np.uint64)
-    numbers = np.unique(keys, return_inverse=True)[1]
+    numbers = number_hashes(keys * GOLDEN)[0]
     totals = np.bincount(numbers, _unpack_counts(requests)).astype(np.int64)
     n_types = np.zeros(len(requests), np.int64)
     n_types[0] = np.count_nonzero(totals)

@@ -15,11 +15,12 @@ from tokenizers import Tokenizer
 
 from seqloom.llm.tables import id_and_text
 from seqloom.llm.vectors import offsets_of, portions, ranges, to_cells
-from seqloom.llm.words import WHITE_SPACE, split_words
+from seqloom.llm.words import WHITE_SPACE, Words
 
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
 REMEMBERED_WORDS = 2_000_000
 
+_TEXTS_PER_CALL = 256
 _PROBE = "Tell  me,\tplease:\nit's 12 .5\r\n\v\fcafé \u0301 ΟΔΟΣ ! "
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -49,6 +50,7 @@ def token_pieces(
         # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
         state = shared.value
         if "encoder" not in state:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["encoder"] = Encoder(state["definition"])
         for batch in portions(batches, "text", PORTION_BYTES):
             ids, offsets = state["encoder"].encode(batch["text"])
@@ -79,7 +81,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), self._encode_each([])
+        self._hashes, self._ids = np.empty(0, np.uint64), self._encode_each([])
         by_word, whole = self._encode_each(_PROBE.split()), self._encode_each([_PROBE])
         self._by_word = by_word.values.equals(whole.values)
 
@@ -88,24 +90,31 @@ class Encoder:
         if not self._by_word:
             ids = self._encode_each(texts.to_pylist())
             return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-        words = split_words(texts, WHITE_SPACE, lower=False)
-        ids = self._look_up(words.vocabulary).take(words.numbers)
+        words = Words(texts, WHITE_SPACE)
+        ids = self._look_up(words).take(words.numbers)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64)
 
-    def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(vocabulary), -1)
-        places[wanted_as[known]] = known
-        new = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_each(np.asarray(new))])
+    def _look_up(self, words: Words) -> pa.ListArray:
+        """The ids of each distinct word. Remembered words are kept in the order of their hashes."""
+        hashes = words.distinct_hashes
+        places = np.searchsorted(self._hashes, hashes)
+        new = places == np.searchsorted(self._hashes, hashes, "right")
+        fresh = self._encode_each(words.vocabulary.filter(new).to_pylist())
+        ids = pa.concat_arrays([self._ids, fresh])
+        old, added = np.split(np.arange(len(ids)), [len(self._ids)])
         if len(ids) <= REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._ids = ids.take(np.insert(old, places[new], added))
+        places[new] = added
         return ids.take(places)
 
-    def _encode_each(self, texts: Iterable[str]) -> pa.ListArray:
-        encode = self._tokenizer.encode
-        ids = [encode(text, add_special_tokens=False).ids for text in texts]
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        ids = [
+            encoding.ids
+            for first in range(0, len(texts), _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(
+                texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False
+            )
+        ]
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
         return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))

@@ -48,6 +48,25 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's rank among the distinct ones, and one place at which each of those occurs.
+
+    Sorting values is several times faster than sorting places, so the places ride in the low bits.
+    The few hashes that differ only there are put right afterwards.
+    """
+    bits = len(hashes).bit_length()
+    packed = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    order = (np.sort(packed) & (1 << bits) - 1).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    offsets = run_offsets(ordered)
+    numbers = np.empty(len(hashes), np.int32)
+    numbers[order] = row_numbers(offsets)
+    return numbers, order[offsets[:-1]]
+
+
 def slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Cut rows into slices of about ``size`` elements. A row is never split."""
     total = max(1, offsets[-1])

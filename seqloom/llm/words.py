@@ -3,44 +3,74 @@
 from __future__ import annotations
 
 import string
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from seqloom.llm.vectors import from_cells, offsets_of, to_cells
+from seqloom.llm.vectors import GOLDEN, from_cells, mix, number_hashes, offsets_of, ranges, to_cells
 
 # Sets of separators. They are ASCII, so splitting bytes never cuts a UTF-8 character.
 WHITE_SPACE = string.whitespace.encode()
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
-_LOWER_CASE = bytes(range(256)).lower()
+# Words up to this length are hashed together, eight bytes at a time; longer ones one by one.
+_SHORT_WORD = 64
+_CACHED_WORDS = 1 << 15
 
 
-class Words(NamedTuple):
-    """The words of several texts, as numbers into a list of the distinct ones."""
+class Words:
+    """The longest runs without a separator in several texts.
 
-    vocabulary: pa.StringArray
-    numbers: np.ndarray
-    offsets: np.ndarray
+    ``hashes`` has a 64-bit hash of each word, the same in every task, by which words are told
+    apart. ``offsets`` says where each text's words begin.
+    """
 
+    def __init__(self, texts: pa.Array, separators: bytes) -> None:
+        content, bounds = from_cells(texts)
+        content = content.tobytes()
+        in_word = bytes(code not in separators for code in range(256))
+        inside = np.frombuffer(b"\0" + content.translate(in_word) + b"\0", bool)
+        edges = inside[1:] != inside[:-1]
+        edges[bounds] = True
+        self._content = np.frombuffer(content + bytes(8), np.uint8)
+        self._starts = np.flatnonzero(edges & inside[1:])
+        self._lengths = np.flatnonzero(edges & inside[:-1]) - self._starts
+        self.offsets = np.searchsorted(self._starts, bounds)
+        self.hashes = self._lengths.view(np.uint64) * GOLDEN
+        for first in range(0, len(self.hashes), _CACHED_WORDS):
+            self._hash(slice(first, first + _CACHED_WORDS))
 
-def split_words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words:
-    """Words are the longest runs without a separator. ``lower`` turns A-Z, only, into a-z."""
-    content, bounds = from_cells(texts)
-    content = content.tobytes()
-    in_word = bytes(code not in separators for code in range(256))
-    inside = np.frombuffer(b"\0" + content.translate(in_word) + b"\0", bool)
-    edges = inside[1:] != inside[:-1]
-    edges[bounds] = True
-    starts, ends = np.flatnonzero(edges & inside[1:]), np.flatnonzero(edges & inside[:-1])
-    letters = np.frombuffer(content.translate(_LOWER_CASE if lower else None, separators), np.uint8)
-    coded = to_cells(letters, offsets_of(ends - starts)).view(pa.string()).dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, bounds))
+    @property
+    def numbers(self) -> np.ndarray:
+        """Each word's number among the distinct ones."""
+        return self._numbered[0]
 
+    @property
+    def distinct_hashes(self) -> np.ndarray:
+        return self.hashes[self._numbered[1]]
 
-def hash_words(vocabulary: pa.StringArray) -> np.ndarray:
-    """A 64-bit hash of each word, the same in every task."""
-    words = vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    @cached_property
+    def vocabulary(self) -> pa.StringArray:
+        """The distinct words."""
+        starts, lengths = self._starts[self._numbered[1]], self._lengths[self._numbered[1]]
+        letters = self._content[ranges(starts, lengths)]
+        return to_cells(letters, offsets_of(lengths)).view(pa.string())
+
+    @cached_property
+    def _numbered(self) -> tuple[np.ndarray, np.ndarray]:
+        return number_hashes(self.hashes)
+
+    def _hash(self, words: slice) -> None:
+        eights = np.ndarray(len(self._content) - 7, "<u8", self._content, strides=(1,))
+        starts, lengths, hashes = self._starts[words], self._lengths[words], self.hashes[words]
+        unfinished = np.arange(len(hashes))
+        for depth in range(0, _SHORT_WORD, 8):
+            rest = lengths[unfinished] - depth
+            beyond = (8 * np.maximum(8 - rest, 0)).view(np.uint64)
+            part = eights[starts[unfinished] + depth] << beyond
+            hashes[unfinished] = mix(hashes[unfinished] ^ part)
+            unfinished = unfinished.compress(rest > 8)
+        for word in unfinished:
+            hashes[word] = xxhash.xxh3_64_intdigest(self._content[starts[word] :][: lengths[word]])
