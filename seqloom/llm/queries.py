@@ -6,31 +6,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqloom.llm import reports
+from seqloom.llm.capture_index import capture_histories
+from seqloom.llm.decontamination import contamination
 from seqloom.llm.hash_index import HashIndex
 from seqloom.llm.language_model import score_texts
 from seqloom.llm.main_text import extract_main_text
+from seqloom.llm.near_duplicates import near_duplicate_classes
+from seqloom.llm.repeated_passages import remove_repeats
 from seqloom.llm.tables import fold_of, read_spread, read_table
+from seqloom.llm.toxicity import train_toxicity
+from seqloom.llm.warc import read_archives, write_archives
 from seqloom.session import work_folder
 
+LABEL_FOLDS, MODEL_FOLDS = 5, 7
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model that six sevenths of them have trained."""
     documents = read_spread(spark, data_dir, "documents")
-    scores = score_texts(documents, training=fold_of(7) != 2).scores
+    scores = score_texts(documents, training=fold_of(MODEL_FOLDS) != 2).scores
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
+def archived_captures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages at ``output``, and index what the archives hold by address and time."""
+    folder = work_folder(spark, "archives", output)
+    write_archives(read_spread(spark, data_dir, "pages"), folder)
+    return capture_histories(read_archives(folder)).select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "date", "position", "version", "archive", "offset", "length"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece lies."""
     return reports.packing_report(read_spread(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every document into its class of near copies."""
+    return near_duplicate_classes(read_spread(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page, without its menus, adverts and markup."""
     return extract_main_text(read_spread(spark, data_dir, "pages"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut all repeated passages of 400 bytes or more, and report what each document loses."""
+    return remove_repeats(read_spread(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of every document is quoted from the benchmark."""
+    documents = read_spread(spark, data_dir, "documents")
+    return contamination(documents, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Insert all documents into the index at ``output``, and name the copy of each that stays."""
     index = HashIndex(work_folder(spark, "text-index", output))
     return index.insert(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, holding the labels of one fifth out."""
+    documents = read_spread(spark, data_dir, "documents")
+    scores = train_toxicity(documents, training_labels(spark, data_dir)).score(documents)
+    held_out = (fold_of(LABEL_FOLDS) == 0).alias("held_out")
+    return scores.select("doc_id", held_out, "score", "predicted")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learned from. The others are kept for evaluation."""
+    return read_table(spark, data_dir, "labels").where(fold_of(LABEL_FOLDS) != 0)
