@@ -117,7 +117,7 @@ def _joined(*parts: _Processes) -> _Processes:
 
 
 def _octaves(bags: Bags) -> _Processes:
-    """The first points over the weights (0, 1], (1, 2], (2, 4] and so on that an element reaches."""
+    """The first points over each element's weights (0, 1], (1, 2], (2, 4] and so on."""
     reached = np.frexp(bags.weights - 1)[1] + 1
     element = np.repeat(np.arange(len(reached)), reached)
     top = 1 << ranges(0, reached)

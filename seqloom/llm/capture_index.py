@@ -132,7 +132,7 @@ def _splitters(runs: DataFrame, range_captures: int) -> list[str]:
 def _merged(runs: DataFrame, splitters: list[str]) -> DataFrame:
     """All captures, numbered within their ranges."""
     entry = runs.schema["run"].dataType.elementType
-    schema = StructType([*entry]).add("position", "long").add("version", "long").add("_range", "long")
+    schema = StructType([*entry, *StructType.fromDDL("position long, version long, _range long")])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in (cell.values for batch in batches for cell in batch["run"]):

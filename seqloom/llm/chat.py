@@ -40,12 +40,13 @@ def expand_conversations(
     role, text = _escaped("role", _ESCAPED_IN_ROLE), _escaped("text", _ESCAPED_IN_TEXT)
     conversation = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = conversation.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    line = F.concat(F.lit(OPENING), role, F.lit(SEPARATOR), "body", F.lit(CLOSING))
     placed = (
         turns.select("conv_id", "turn", filled("role"), filled("text"))
         .withColumn("n_turns", F.row_number().over(conversation))
         .withColumn("last", F.lead("role").over(conversation).isNull())
         .withColumns({"body": text, "trained": F.col("role") == trained_role})
-        .withColumn("line", F.concat(F.lit(OPENING), role, F.lit(SEPARATOR), "body", F.lit(CLOSING)))
+        .withColumn("line", line)
         .withColumn("loss_end", F.sum(F.length("line")).over(so_far) - len(CLOSING))
         .withColumn("loss_start", F.expr("loss_end - if(trained, length(body), 0)"))
     )

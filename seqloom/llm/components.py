@@ -18,18 +18,18 @@ TASK_LINKS = 1_000_000
 def connected_components(
     links: DataFrame, stage: Stage, task_links: int = TASK_LINKS, seed: int = 0
 ) -> DataFrame:
-    """Give each ``node`` of the links ``a, b`` its ``component``: the smallest node connected to it.
+    """Give each ``node`` of the links ``a, b`` its ``component``: the smallest node it reaches.
 
     Every node joins whichever of itself and its neighbours comes first in a random order, which
     shrinks the graph by a constant factor (Łącki, Mirrokni and Włodarczyk, 2018). A hub's links are
-    reduced in the tasks that hold them. The last ``task_links`` links or fewer are resolved at once.
+    reduced in the tasks that hold them. Once at most ``task_links`` are left, one task ends it.
     """
     links = stage(links)
     if links.count() <= task_links:
         return stage(links.coalesce(1).mapInArrow(_labelled, "node bigint, component bigint"))
 
     ends = F.array(*(F.struct(random_key(seed, end), F.col(end).alias("id")) for end in "ab"))
-    choices = links.select(F.explode(F.array("a", "b")).alias("node"), F.array_min(ends).alias("to"))
+    choices = links.select(F.expr("explode(array(a, b)) AS node"), F.array_min(ends).alias("to"))
     leaders = stage(choices.groupBy("node").agg(F.min("to")["id"].alias("leader")))
     renamed = links.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
     contracted = renamed.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")

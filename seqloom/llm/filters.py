@@ -41,7 +41,7 @@ def drop_near_copies(documents: DataFrame, rule: Similarity = Similarity()) -> D
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Drop what quotes too much of a benchmark. Rows that share an id, null included, go together."""
+    """Drop what is contaminated. Rows that share an id, null included, go together."""
     return _without(documents, contamination(documents, items).where("contaminated"))
 
 

@@ -94,7 +94,7 @@ class HashIndex:
         return self._read("directory", (self.folder / "generation-*").matches()[-1:])
 
     def entries(self) -> DataFrame:
-        """Each distinct text once: ``key``, ``link`` (its place in the key's chain), id and text."""
+        """Each distinct text once: ``key``, ``link`` (its place in the chain), id and text."""
         pages = self._read("pages", (self.folder / "generation-*").matches())
         return pages.where("kept").select("key", "link", "doc_id", "text")
 

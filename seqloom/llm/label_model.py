@@ -1,7 +1,7 @@
 """A generative model of votes, which turns them into the probability of a hidden label.
 
-Given the label, voters depend on each other along a tree: the one that keeps the most mutual
-information (Chow and Liu, 1968). So voters that repeat each other are not counted twice.
+Given the label, voters depend on each other along the strong edges of the tree that keeps the most
+mutual information (Chow and Liu, 1968). So voters that repeat each other are not counted twice.
 """
 
 from __future__ import annotations
@@ -10,7 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-EM_ROUNDS = 25
+EM_ROUNDS = 100
+
+# Weaker edges are cut. They would explain away the very agreement that reveals the label.
+MIN_CORRELATION = 0.4
 
 # How many imagined votes smooth each estimate, and the share of them that are right.
 _PRIOR_VOTES, _PRIOR_ACCURACY = 0.5, 0.9
@@ -18,10 +21,10 @@ _PRIOR_VOTES, _PRIOR_ACCURACY = 0.5, 0.9
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[label, voter, parent fired]`` is the chance that a voter fires; the root has no parent.
+    """``rates[label, voter, parent fired]`` is the chance that a voter fires.
 
-    ``accuracies`` are the chances that a voter is right when it fires. ``correlations`` are those
-    between all voters within a label.
+    A voter that depends on no other has the parent -1. ``accuracies`` are the chances that a voter
+    is right when it fires, and ``correlations`` those between all voters within a label.
     """
 
     balance: np.ndarray
@@ -64,8 +67,8 @@ class LabelModel:
         """The likeliest model if pattern p stood for ``weights[label, p]`` documents."""
         states = np.stack([1 - votes, votes], axis=2).astype(float)
         totals = weights.sum(axis=1) + 1
-        imagined = _PRIOR_VOTES * np.where(sides == [[0], [1]], _PRIOR_ACCURACY, 1 - _PRIOR_ACCURACY)
-        fired = weights @ votes + imagined
+        imagined = np.where(sides == [[0], [1]], _PRIOR_ACCURACY, 1 - _PRIOR_ACCURACY)
+        fired = weights @ votes + _PRIOR_VOTES * imagined
         alone = fired / totals[:, None]
 
         joint = np.einsum("lp,pia,pjb->lijab", weights, states, states, optimize=True) + 1e-9
@@ -74,6 +77,8 @@ class LabelModel:
         parents = _spanning_tree((joint * np.log(joint / apart)).sum((0, 3, 4)))
         covariance = (joint - apart)[..., 1, 1].sum(axis=0)
         spread = np.sqrt(np.maximum(np.diag(covariance), 1e-6))
+        correlations = covariance / np.outer(spread, spread)
+        parents[np.abs(correlations[np.arange(len(sides)), parents]) < MIN_CORRELATION] = -1
 
         given = _of_parents(votes, parents)
         given = np.stack([1 - given, given], axis=2)
@@ -84,7 +89,7 @@ class LabelModel:
             parents=parents,
             rates=(both + alone[:, :, None]) / (seen + 1),
             accuracies=fired[sides, np.arange(len(sides))] / fired.sum(axis=0),
-            correlations=covariance / np.outer(spread, spread),
+            correlations=correlations,
         )
 
 

@@ -85,7 +85,7 @@ def _occurrences(texts: DataFrame, candidates: pa.Array) -> tuple[np.ndarray, np
 
 
 def _cover(texts: np.ndarray, terms: np.ndarray, reasons: int) -> list[int]:
-    """Take terms in order, each if two of its texts still have fewer than ``reasons`` taken ones."""
+    """Take terms in order, each if two of its texts have fewer than ``reasons`` taken ones."""
     by_term = np.argsort(terms)
     explained, taken = np.zeros(texts.max(initial=0) + 1, int), []
     for low, high in pairwise(run_offsets(terms[by_term])):

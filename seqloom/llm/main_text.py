@@ -49,6 +49,8 @@ _FURNITURE_NAMES = frozenset(
 )
 # Class names such as "has-sidebar" describe a layout, not the element that bears them.
 _NAME_WORDS = re.compile(r"\b(?:has|no|with)[-_]\S+|([a-z]+)")
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
+_ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -107,7 +109,14 @@ class _LineParser(HTMLParser):
         if not (element.furniture or element.link):
             self._prose += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment; the standard parser would fail on most."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
+        """Markup that the end of the page cuts off is dropped, not taken for text."""
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
 
@@ -152,7 +161,7 @@ def _is_furniture(attributes: dict[str, str | None]) -> bool:
 
 def lines_of(html: str) -> list[Line]:
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     return parser.lines
 

@@ -141,8 +141,8 @@ def _unsettled(
     members = members.join(broadcast_if_small(mixed), "bucket", "left_semi")
 
     nodes = broadcast_if_small(stage(members.select("node", "component").distinct()))
-    shingles = bags.join(nodes, "node").select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    shingles = bags.join(nodes, "node").selectExpr(
+        "node", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
     shared = broadcast_if_small(stage(shingles.groupBy("shingle").agg(several).where("mixed")))
     reach = shingles.join(shared, "shingle", "left_semi").groupBy("node", "size").count()
@@ -157,7 +157,8 @@ def _tiled(members: DataFrame, rule: Similarity, stage: Stage) -> DataFrame:
     in one. Of buckets with the same members, one stands for all.
     """
     loads = members.groupBy("bucket", "component").agg(
-        F.sum(F.col("size") + _MEMBER_LOAD).alias("load"), F.bit_xor(F.xxhash64("node")).alias("who")
+        F.sum(F.col("size") + _MEMBER_LOAD).alias("load"),
+        F.bit_xor(F.xxhash64("node")).alias("who"),
     )
     total, largest, limit = F.sum("load"), F.max("load"), rule.slice_shingles
     plans = loads.groupBy("bucket").agg(

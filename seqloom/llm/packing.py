@@ -98,10 +98,11 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
     )
     used = F.col("n_tokens").cast("int")
     padding = F.when(F.bit_count(used) == 1, 0).otherwise(capacity - used)
+    padded = F.concat(F.flatten("pieces.ids"), F.array_repeat(F.lit(pad_id), padding))
     return sequences.select(
         "sequence_id",
         "n_tokens",
-        F.concat(F.flatten("pieces.ids"), F.array_repeat(F.lit(pad_id), padding)).alias("input_ids"),
+        padded.alias("input_ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
     )

@@ -75,7 +75,8 @@ def _repeats(texts: DataFrame, search: _Search, stage: Stage) -> DataFrame:
     """The repeated spans, which may overlap, of texts given as ``owner, data, copies``."""
     uses = stage(_segmented(texts, search))
     company = uses.groupBy("anchor").agg(F.expr("sum(copies + int(recurs)) > 1 AS shared"))
-    uses = stage(uses.join(broadcast_if_small(stage(company.where("shared"))), "anchor", "left_semi"))
+    shared = broadcast_if_small(stage(company.where("shared")))
+    uses = stage(uses.join(shared, "anchor", "left_semi"))
     segments = stage(_fetched(uses, texts))
 
     loads = stage(segments.groupBy("anchor").agg(F.sum("size").alias("load")))
@@ -136,10 +137,12 @@ def _segmented(texts: DataFrame, search: _Search) -> DataFrame:
             starts, windows, anchors, recurs = map(np.concatenate, runs)
             rows = np.searchsorted(bounds, starts, "right") - 1
             pieces = -(-windows // _SEGMENT_WINDOWS) * (starts + search.window <= bounds[rows + 1])
-            run, skipped = np.repeat(np.arange(len(rows)), pieces), ranges(0, pieces) * _SEGMENT_WINDOWS
+            run = np.repeat(np.arange(len(rows)), pieces)
+            skipped = ranges(0, pieces) * _SEGMENT_WINDOWS
             rows, starts = rows[run], starts[run] + skipped
             sizes = np.minimum(windows[run] - skipped, _SEGMENT_WINDOWS) + search.window - 1
-            content, places = memoryview(data), map(slice, starts.tolist(), (starts + sizes).tolist())
+            content = memoryview(data)
+            places = map(slice, starts.tolist(), (starts + sizes).tolist())
             columns = {
                 "owner": batch["owner"].take(rows),
                 "copies": batch["copies"].take(rows),
@@ -167,11 +170,12 @@ def _fetched(uses: DataFrame, texts: DataFrame) -> DataFrame:
     wish = F.struct("segment", "anchor", "size", "copies", "source.offset")
     wishes = distinct.groupBy("source.owner").agg(F.collect_list(wish).alias("wishes"))
     wanted = texts.join(wishes, "owner").select("data", F.inline("wishes"))
-    return wanted.withColumn("data", F.expr("substr(data, int(offset) + 1, int(size))")).drop("offset")
+    cut = F.expr("substr(data, int(offset) + 1, int(size))")
+    return wanted.withColumn("data", cut).drop("offset")
 
 
 def _sorted_repeats(segments: DataFrame, window: int, tasks: int) -> DataFrame:
-    """The spans of each segment whose windows have an equal neighbour in suffix order, or a copy."""
+    """The spans of each segment whose windows have a copy, or an equal neighbour in order."""
 
     def repeats(dealt: pa.Table) -> pa.Table:
         dealt = dealt.take(np.unique(dealt["segment"].to_numpy(), return_index=True)[1])
@@ -203,7 +207,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     runs = spans.withColumn("run", F.count_if("opens").over(in_order)).groupBy("owner", "run")
-    runs = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+    runs = runs.agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
     return runs.groupBy("owner").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 

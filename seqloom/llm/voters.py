@@ -75,7 +75,8 @@ def words_of(texts: pa.Array) -> Words:
 
 def stems_of(vocabulary: pa.Array, length: int) -> pa.Array:
     """Each word's stem as a lexicon entry; null if the word is no longer."""
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), STEM_MARK, "")
+    beginnings = pc.utf8_slice_codeunits(vocabulary, 0, length)
+    stems = pc.binary_join_element_wise(beginnings, STEM_MARK, "")
     return pc.if_else(pc.greater(pc.utf8_length(vocabulary), length), stems, None)
 
 
@@ -88,7 +89,8 @@ def count_cues(texts: pa.Array, words: Words, lexicons: Mapping[str, Sequence[st
     cues = {name: np.bincount(rows, hit[numbers], len(texts)) for name, hit in listed.items()}
 
     # One scan for all patterns leaves few texts to be scanned for each.
-    notable = np.asarray(pc.match_substring_regex(texts, "|".join(PATTERNS.values()), ignore_case=True))
+    any_pattern = "|".join(PATTERNS.values())
+    notable = np.asarray(pc.match_substring_regex(texts, any_pattern, ignore_case=True))
     few = texts.filter(notable)
     for name, pattern in PATTERNS.items():
         cues[name] = np.zeros(len(texts))

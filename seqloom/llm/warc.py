@@ -61,7 +61,7 @@ def write_archives(
     ``captured_at`` time a record bears ``NO_DATE``. Other columns are ignored, and an empty table
     gives a folder without records.
     """
-    seconds = F.unix_seconds((F.lit(None) if captured_at is None else captured_at).cast("timestamp"))
+    seconds = F.unix_seconds(F.lit(captured_at).cast("timestamp"))
     in_utc = F.timestamp_add("SECOND", seconds, F.expr("timestamp_ntz'1970-01-01'"))
     pages = pages.select(
         F.col("page_id").cast("bigint"),
@@ -125,7 +125,9 @@ def _split_message(message: bytes) -> tuple[dict[str, str], bytes]:
     return {name.lower(): value.strip(" \t") for name, _, value in fields}, body
 
 
-def _record(page_id: int | None, url: str, date: str, payload: bytes, original: int | None) -> bytes:
+def _record(
+    page_id: int | None, url: str, date: str, payload: bytes, original: int | None
+) -> bytes:
     revisit = original not in (None, page_id)
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _message("HTTP/1.1 200 OK", http, b"" if revisit else payload)

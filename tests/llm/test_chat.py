@@ -50,7 +50,8 @@ def test_hostile_and_odd_conversations_are_read_back_whole(spark):
     rows += [*rows[:40], (99, 0, "assistant", "long " * 200_000), (98, 0, "user", "unanswered")]
 
     def expected(conv_id):
-        own = [(t is None, t or 0, role or "", text or "") for c, t, role, text in rows if c == conv_id]
+        own = [row for row in rows if row[0] == conv_id]
+        own = [(turn is None, turn or 0, role or "", text or "") for _, turn, role, text in own]
         own = [turn[2:] for turn in sorted(own)]
         listed = "".join(f"{role}\n{text}\n" for role, text in own)
         replies = [text for role, text in own if role == "assistant"]

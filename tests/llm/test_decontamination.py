@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from seqloom.llm import queries, queries_sql
 from seqloom.llm.decontamination import contamination
@@ -60,8 +61,8 @@ def test_odd_rows_and_the_bound_of_one_word_in_twenty(spark):
         (7, question[9:], 12, 0, "", False),
     ]
     found = contamination(documents(spark, [case[:2] for case in cases]), items(spark, sought))
-    found = found.selectExpr("doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated")
-    assert Counter(map(tuple, found.collect())) == Counter((case[0], *case[2:]) for case in cases)
+    found = found.withColumn("item_ids", F.array_join("item_ids", ","))
+    assert bag_of(found) == Counter((case[0], *case[2:]) for case in cases)
 
 
 def test_the_job_matches_its_sql(spark, data_dir):

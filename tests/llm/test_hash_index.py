@@ -24,7 +24,8 @@ def by_grouping(*insertions):
     groups = defaultdict(list)
     for age, rows in enumerate(insertions):
         for doc_id, text in rows:
-            groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append((age, doc_id is None, doc_id))
+            normalised = re.sub(r"[\x20\x09-\x0D]+", " ", text or "")
+            groups[normalised].append((age, doc_id is None, doc_id))
     return Counter(
         (doc_id, min(group)[2], len(group), place == 0, hashlib.sha256(text.encode()).hexdigest())
         for text, group in groups.items()

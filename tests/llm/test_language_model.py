@@ -11,7 +11,7 @@ from seqloom.llm.language_model import mixture_weights, score_texts
 from tests.llm.corpora import documents, odd_rows, prose
 
 ROWS = [
-    (number, " ".join(prose((number * k) % 40, 5, 60) for k in range(1, 9)) + " " + prose(number, 9))
+    (number, " ".join(prose(number * k % 40, 5, 60) for k in range(1, 9)) + " " + prose(number, 9))
     for number in range(120)
 ] + odd_rows(3000)
 TRAINING = [text for doc_id, text in ROWS if doc_id is not None and doc_id % 7]

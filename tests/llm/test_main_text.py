@@ -34,7 +34,7 @@ def test_the_story_is_found_among_boilerplate(page):
 
 
 def test_references_are_decoded_and_inline_markup_leaves_no_trace():
-    page = "<p>\n Caf&eacute; <b>a</b>u <a href=x>lait</a>\t&amp;lt; &#x1F600;<script>x</script> </p>"
+    page = "<p>\n Caf&eacute; <b>a</b>u <a href=x>lait</a>\t&amp;lt; &#x1F600;<script>x</script> "
     assert main_text(page) == "Café au lait &lt; 😀"
 
 
@@ -53,6 +53,7 @@ def test_odd_pages_each_get_a_result(spark):
         (2, "u", f"<ul>{MENU}</ul>", ""),
         *[(3, "u", "bare 😀", "bare 😀")] * 2,
         (4, "u", "<div>" * 5000 + "deep<![odd[ <", "deep"),
+        (6, "u", f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
         (5, "u", "<article><p>" + "<p>".join(long), "\n".join(long)),
     ]
     found = extract_main_text(table(spark, [case[:3] for case in cases], SCHEMAS["pages"]))

@@ -54,7 +54,8 @@ def test_the_buckets_make_up_the_suffix_array(text):
 def test_exactly_the_bytes_of_repeated_windows_go(spark):
     passage, long = prose("passage", 400), prose("long", 30_000)
     texts = [
-        *(f"<{passage[:400]}>", f"[{passage[:400]}]", f"<{passage[500:899]}>", f"[{passage[500:899]}]"),
+        *(f"<{passage[:400]}>", f"[{passage[:400]}]"),
+        *(f"<{passage[500:899]}>", f"[{passage[500:899]}]"),
         *(passage[1000:1200], passage[1200:1400], passage[1000:1400]),
         *("=" * 400, "-" * 401, "ab" * 200 + "a", "xyz" * 3000, prose(3, 130) * 2),
         *(f"é{prose(4, 150)}é", f"©{prose(4, 150)}è", f"{long[-900:]}|{long[32_500:33_100]}"),

@@ -1,4 +1,4 @@
-"""Weak supervision, by simulated votes and held-out accuracy. The abuse is made up for the tests."""
+"""Weak supervision, by simulation and held-out accuracy. The abuse is made up for the tests."""
 
 import zlib
 

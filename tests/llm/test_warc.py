@@ -45,7 +45,8 @@ def test_every_page_comes_back_as_a_response_or_a_revisit_of_the_last_equal_one(
         payload = (html or "").encode()
         last = max(row[0] or 0 for row in BUSY + ODD if (row[2] or "") == (html or ""))
         described = page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        return described + (("response", None, payload) if page_id == last else ("revisit", last, None))
+        role = ("response", None, payload) if page_id == last else ("revisit", last, None)
+        return described + role
 
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"
     records = bag_of(read_archives(archives, payloads=True), *columns)
@@ -66,7 +67,7 @@ def test_a_record_can_be_fetched_by_its_offset_with_plain_gzip(archives):
 
 def test_histories_are_ordered_across_ranges_that_split_a_busy_address(archives):
     captures = read_archives(archives).withColumn("position", F.lit("clashes"))
-    index = sorted(capture_histories(captures, range_captures=9).collect(), key=lambda r: r.position)
+    index = capture_histories(captures, range_captures=9).orderBy("position").collect()
     keys = [(row.url_key, row.date, row.page_id is not None, row.page_id) for row in index]
     assert [row.position for row in index] == list(range(len(BUSY + ODD)))
     assert keys == sorted(keys)
@@ -75,7 +76,8 @@ def test_histories_are_ordered_across_ranges_that_split_a_busy_address(archives)
 
 
 def test_small_payloads_are_not_revisits_and_damage_is_reported(spark, folder):
-    write_archives(pages(spark, [(1, "u", "same", 0), (2, "u", "same", 0)]), folder, revisit_bytes=5)
+    twins = pages(spark, [(1, "u", "same", 0), (2, "u", "same", 0)])
+    write_archives(twins, folder, revisit_bytes=5)
     assert bag_of(read_archives(folder), "record_type") == {("response",): 2}
     whole = max((file.read_bytes() for file in Path(folder.path).glob("*.warc.gz")), key=len)
     # This archive is cut off on purpose.
