@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,86 +20,96 @@ from seqloom.sources.location import Location
 from seqloom.sources.versioned_table import VersionedTable
 
 STORED_DDL = (
-    "id string, year int, date date, latitude double, longitude double, duration array<bigint>, "
-    "temperature array<double>, mode string, first_load timestamp_ntz, last_load timestamp_ntz, "
-    "tallies array<struct<date: date, temperature: double, copies: bigint>>"
+    "id string, year int, date date, duration array<int>, temperature array<double>, "
+    "tallies array<struct<date: date, temperature: double, copies: bigint>>, "
+    "readings bigint, checksum bigint, first_load timestamp_ntz, last_load timestamp_ntz"
 )
 STEP = ["date", "temperature"]
-EPOCH, MICROSECOND = datetime(1970, 1, 1), timedelta(microseconds=1)
+LOADS = ["first_load", "last_load"]
 
 
 def _load_span() -> list[Column]:
     return [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
 
 
+def _intake() -> list[Column]:
+    """What a station-year has taken in. It is the same over readings and over their tallies."""
+    checksum = F.sum(F.shiftright(F.xxhash64(*STEP), 32) * F.col("copies"))
+    return [F.sum("copies").alias("readings"), checksum.alias("checksum"), *_load_span()]
+
+
+def _sequences(readings: DataFrame) -> DataFrame:
+    """The rows to store for some readings or tallies. Equal ones are merged."""
+    copies = F.sum("copies").alias("copies")
+    tallies = readings.groupBy(*STATION_YEAR, *STEP).agg(copies, *_load_span())
+    return unroll(gather(tallies, STATION_YEAR, STEP, *_intake()), "date", ["temperature"])
+
+
 class ExampleTable:
-    """Labelled examples, each stored with the tallies of its readings.
+    """The sequence of every station-year, with the tallies and a checksum of its readings.
 
-    A late reading is added to the tallies of its own station-year, so earlier measurements are
-    never read again. The table is rewritten by year, each year in ``station_groups`` parts; more
-    parts mean that a few late readings rewrite less.
+    Sequences are stored whether or not their station is registered. Positions and labels are
+    attached on reading, so a station that is registered or moved later needs no rebuild.
     """
 
     def __init__(
-        self,
-        location: Location,
-        selection: Selection = SUMMER_MAXIMA,
-        split: Split = Split(),
-        station_groups: int = 1,
+        self, location: Location, selection: Selection = SUMMER_MAXIMA, split: Split = Split()
     ) -> None:
-        cluster_by = ["year", f"pmod(xxhash64(id), {station_groups})"]
-        self.table = VersionedTable(location, STORED_DDL, cluster_by)
+        self.table = VersionedTable(location, STORED_DDL, STATION_YEAR, cluster_by=["year"])
         self.selection = selection
         self.split = split
 
-    def read(self) -> DataFrame:
+    def read(self, register: DataFrame) -> DataFrame:
         """The current examples, as a build from all readings at once would give them."""
-        return self.table.read().select(*EXAMPLE_COLUMNS, "mode")
+        return self._examples(register).select(*EXAMPLE_COLUMNS, "mode")
 
-    def changes_since(self, moment: Column) -> DataFrame:
+    def changes_since(self, moment: Column, register: DataFrame) -> DataFrame:
         """The examples with their ``outcome``: what the loads from ``moment`` on did to them."""
         outcome = (
             F.when(F.col("last_load") < moment, "kept")
             .when(F.col("first_load") < moment, "updated")
             .otherwise("inserted")
         )
-        return self.table.read().select(*EXAMPLE_COLUMNS, "mode", outcome.alias("outcome"))
+        return self._examples(register).select(*EXAMPLE_COLUMNS, "mode", outcome.alias("outcome"))
 
-    def refresh(self, measurements: DataFrame, register: DataFrame) -> None:
-        """Take in the measurements loaded since the last refresh, however old their dates.
+    def refresh(self, measurements: DataFrame) -> None:
+        """Bring the table in line with the whole source, whenever its rows were loaded.
 
-        The table remembers the latest ``loaded_at`` that it holds, in the same step as it takes
-        the rows, so a repeated or restarted refresh counts nothing twice. Rows that share a
-        ``loaded_at`` must therefore become visible together.
+        Each station-year's count and checksum, which combine before the shuffle, are compared with
+        the stored ones. Only those that differ are rebuilt, so a repeated refresh writes nothing.
+        """
+        readings = self._readings(measurements)
+        if not self.table.current().number:
+            self.table.replace(_sequences(readings))
+            return
+        source = readings.groupBy(*STATION_YEAR).agg(F.struct(*_intake()).alias("wanted"))
+        held = F.struct("readings", "checksum", *LOADS).alias("held")
+        both = source.join(self._stored().select(*STATION_YEAR, held), STATION_YEAR, "full")
+        with staged(both.where("NOT wanted <=> held")) as stale:
+            if not stale.isEmpty():
+                rebuilt = _sequences(readings.join(stale, STATION_YEAR, "semi"))
+                emptied = stale.where("wanted IS NULL").select(*STATION_YEAR)
+                self.table.upsert(rebuilt.unionByName(emptied, allowMissingColumns=True))
+
+    def add_delivery(self, measurements: DataFrame, number: int) -> None:
+        """Take in one numbered delivery of measurements, unless the table has it already.
+
+        Its readings are added to the stored tallies, so earlier deliveries are never read again.
         """
-        reached = self.table.current().position
-        if reached is not None:
-            since = F.lit(str(EPOCH + reached * MICROSECOND)).cast("timestamp_ntz")
-            measurements = measurements.where(F.col("loaded_at") > since)
-        with staged(self._gather(measurements)) as fresh:
-            (latest,) = fresh.agg(F.max("last_load")).first()
-            if latest is not None:
-                self._upsert(fresh, register, (latest - EPOCH) // MICROSECOND)
-
-    def add_delivery(self, measurements: DataFrame, register: DataFrame, number: int) -> None:
-        """Take in one numbered delivery of measurements, unless the table has it already."""
         if not self.table.has_reached(number):
-            with staged(self._gather(measurements)) as fresh:
-                self._upsert(fresh, register, number)
-
-    def _gather(self, measurements: DataFrame) -> DataFrame:
-        """One row per station-year of the measurements, with the tallies of its readings."""
-        loads = {"first_load": F.col("loaded_at"), "last_load": F.col("loaded_at")}
-        readings = select_readings(measurements, self.selection).withColumns(loads)
-        copies = F.count("*").alias("copies")
-        tallies = readings.groupBy(*STATION_YEAR, *STEP).agg(copies, *_load_span())
-        return gather(tallies, STATION_YEAR, STEP, *_load_span())
-
-    def _upsert(self, fresh: DataFrame, register: DataFrame, position: int) -> None:
-        def rebuilt(stored: DataFrame) -> DataFrame:
-            tallies = F.sort_array(F.flatten(F.collect_list("tallies"))).alias("tallies")
-            old_and_new = stored.select(*fresh.columns).union(fresh).groupBy(*STATION_YEAR)
-            sequences = unroll(old_and_new.agg(tallies, *_load_span()), "date", ["temperature"])
-            return place_and_label(sequences, register, self.split)
-
-        self.table.upsert(fresh, STATION_YEAR, rebuilt, position)
+            with staged(self._readings(measurements)) as fresh:
+                stored = self.table.lookup(fresh.select(*STATION_YEAR).distinct())
+                earlier = stored.select(*STATION_YEAR, F.inline("tallies"), *LOADS)
+                self.table.upsert(_sequences(earlier.unionByName(fresh)), number)
+
+    def _readings(self, measurements: DataFrame) -> DataFrame:
+        loads = [F.col("loaded_at").alias(name) for name in LOADS]
+        readings = select_readings(measurements, self.selection)
+        return readings.select(*STATION_YEAR, *STEP, F.lit(1).alias("copies"), *loads)
+
+    def _stored(self) -> DataFrame:
+        """A station-year that has lost all its readings stays as a row of nulls, and is hidden."""
+        return self.table.read().where("readings IS NOT NULL")
+
+    def _examples(self, register: DataFrame) -> DataFrame:
+        return place_and_label(self._stored(), register, self.split)

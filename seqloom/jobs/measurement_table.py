@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqloom.operators.revisions import (
     MEASUREMENT_KEY,
-    REVISION_COLUMNS,
+    newer_revisions,
     unusable_revisions,
     winning_revisions,
 )
@@ -24,12 +23,6 @@ REVISION_DDL = "revision_id bigint, issued_at timestamp_ntz, change string"
 STORED_DDL = f"{SCHEMAS['measurements']}, {REVISION_DDL}"
 
 
-def _winners(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """What takes the place of the stored rows: per key, the incoming or the stored revision."""
-    applied = stored.where("revision_id IS NOT NULL").select(*REVISION_COLUMNS)
-    return winning_revisions(incoming.union(applied)).withColumn("loaded_at", F.col("issued_at"))
-
-
 class MeasurementTable:
     """Measurements by shard, together with the revision that last won for each revised key.
 
@@ -38,7 +31,7 @@ class MeasurementTable:
     """
 
     def __init__(self, location: Location) -> None:
-        self.table = VersionedTable(location, STORED_DDL, cluster_by=["shard"])
+        self.table = VersionedTable(location, STORED_DDL, MEASUREMENT_KEY, cluster_by=["shard"])
         self.quarantine = location / "quarantine"
 
     def create(self, measurements: DataFrame) -> None:
@@ -51,10 +44,11 @@ class MeasurementTable:
         return self.table.read().where("NOT change <=> 'delete'").drop("issued_at", "change")
 
     def merge(self, revisions: DataFrame) -> None:
-        """Apply revisions, rewriting only the shards they name, and set unusable ones aside."""
+        """Apply revisions, writing only those that win, and set unusable ones aside."""
         self._set_aside(unusable_revisions(revisions))
         with staged(winning_revisions(revisions)) as incoming:
-            self.table.upsert(incoming, MEASUREMENT_KEY, partial(_winners, incoming))
+            winners = newer_revisions(incoming, self.table.lookup(incoming))
+            self.table.upsert(winners.withColumn("loaded_at", F.col("issued_at")))
 
     def _set_aside(self, unusable: DataFrame) -> None:
         """Quarantine the revisions that an earlier merge has not quarantined."""

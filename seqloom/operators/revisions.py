@@ -36,6 +36,14 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return winners.select(*MEASUREMENT_KEY, "winner.*").select(*REVISION_COLUMNS)
 
 
+def newer_revisions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming winners that beat the stored winner of their measurement, if it has one."""
+    applied = F.struct("issued_at", "revision_id").alias("applied")
+    rivals = stored.where("revision_id IS NOT NULL").select(*MEASUREMENT_KEY, applied)
+    compared = incoming.join(rivals, MEASUREMENT_KEY, "left")
+    return compared.where("((issued_at, revision_id) <= applied) IS NOT TRUE").drop("applied")
+
+
 def revised_sequences(
     measurements: DataFrame, revisions: DataFrame, selection: Selection = SUMMER_MAXIMA
 ) -> DataFrame:

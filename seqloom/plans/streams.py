@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from seqloom.jobs.example_table import ExampleTable
+from seqloom.operators.readings import station_register
 from seqloom.operators.splits import ANALYSIS, DATASET_MODES
 from seqloom.plans.defaults import dataset_spec
 from seqloom.sources.archive import Archive
@@ -45,8 +46,8 @@ def summer_readings(data_dir: str, output: Location) -> StreamJob:
 def current_examples(data_dir: str, output: Location) -> StreamJob:
     """Keep the labelled station-year examples current while readings arrive in any order."""
     stations, table = read_table(output.spark, data_dir, "stations"), ExampleTable(output)
-    start = partial(measurements.upsert_examples, stations=stations, examples=table)
-    return StreamJob("measurements", start, table.read)
+    start = partial(measurements.upsert_examples, examples=table)
+    return StreamJob("measurements", start, lambda: table.read(station_register(stations)))
 
 
 def load_monitor(data_dir: str, output: Location) -> StreamJob:

@@ -9,7 +9,7 @@ from seqloom.jobs.example_table import ExampleTable
 from seqloom.jobs.measurement_table import MeasurementTable
 from seqloom.operators.readings import station_register
 from seqloom.operators.revisions import MEASUREMENT_KEY, revised_sequences
-from seqloom.session import materialize, work_folder
+from seqloom.session import work_folder
 from seqloom.sources.tables import read_table
 
 
@@ -41,9 +41,10 @@ def refresh_examples_late_rows(
     The result equals a build from all rows at once; ``outcome`` says what the refresh did.
     """
     measurements = read_table(spark, data_dir, "measurements")
-    register = materialize(station_register(read_table(spark, data_dir, "stations")))
+    register = station_register(read_table(spark, data_dir, "stations"))
     table = ExampleTable(work_folder(spark, "examples", output))
     boundary = F.lit(first_load_ends).cast("timestamp_ntz")
-    table.refresh(measurements.where(F.col("loaded_at") < boundary), register)
-    table.refresh(measurements, register)
-    return table.changes_since(boundary).drop("mode")
+    if not table.table.current().number:
+        table.refresh(measurements.where(F.col("loaded_at") < boundary))
+    table.refresh(measurements)
+    return table.changes_since(boundary, register).drop("mode")

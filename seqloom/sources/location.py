@@ -78,15 +78,20 @@ class Location:
         yield draft
         draft.move_to(self)
 
+    def new_folder(self, prefix: str) -> OwnFolder:
+        """Make a new, uniquely named folder inside this one."""
+        made = OwnFolder(self.spark, self / f"{prefix}-{uuid.uuid4().hex}")
+        made.make_folder()
+        return made
+
     @contextmanager
     def scratch(self) -> Iterator[Location]:
-        """Make a new, uniquely named folder inside this one, and remove it when the block ends."""
-        made = self / f"scratch-{uuid.uuid4().hex}"
-        made.make_folder()
+        """Make a new folder inside this one, and remove it when the block ends."""
+        made = self.new_folder("scratch")
         try:
             yield made
         finally:
-            made._fs.delete(made._hadoop_path, True)
+            made.remove()
 
     def read_json(self) -> Any:
         with closing(self._fs.open(self._hadoop_path)) as stream:
@@ -109,3 +114,10 @@ class Location:
     @cached_property
     def _fs(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Location):
+    """A folder from :meth:`Location.new_folder`: the only kind of path that is ever removed."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path, True)

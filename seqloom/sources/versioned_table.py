@@ -1,54 +1,64 @@
-"""A partitioned Parquet table that is updated all at once or not at all.
+"""A keyed Parquet table whose updates cost what they change, and happen wholly or not at all.
 
-    <table>/data/<write>/segment=<n>/   the rows of one segment, as one update wrote them
-    <table>/versions/<number>.json      the folder that holds each segment in this version
+    <table>/data/<write>/segment=<n>/   the base rows of one segment
+    <table>/data/<write>/               a delta: one new row for each key that an update changed
+    <table>/versions/<number>.json      the base and the deltas that make up this version
 
-An update writes new folders for the segments that it touches and then publishes the next version.
-A job that stops in between has changed nothing, and readers of an older version are undisturbed.
-One job at a time may update a table.
+An update writes a delta and then publishes the next version; readers let each key's latest delta
+row stand for all its earlier rows. A job that stops in between has changed nothing, and readers of
+an older version are undisturbed. One job at a time may update a table.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from seqloom.session import small_table
-from seqloom.sources.location import Location
+from seqloom.sources.location import Location, OwnFolder
 
 SEGMENTS = 1024
 
+# This many deltas are folded into one, or into the base if they have this share of its rows.
+MAX_DELTAS, MAX_DELTA_SHARE = 32, 0.25
+
 
 class Version(NamedTuple):
     """A state of the table.
 
-    ``position`` says how far into its input the updating job had got, and ``layout`` is the SQL
-    expression that gives a row's segment.
+    ``position`` says how far into its input the updating job had got, ``layout`` is the SQL
+    expression that gives a row's segment, and ``folders`` has the base folder of each segment.
     """
 
     number: int
     position: int | None
     layout: str
     folders: dict[str, str]
+    base_rows: int = 0
+    deltas: Sequence[str] = ()
+    delta_rows: int = 0
 
 
 class VersionedTable:
     """Rows that agree in the ``cluster_by`` expressions share one of at most ``SEGMENTS`` segments.
 
-    Segments only decide what an update rewrites. Rows are never shuffled by segment, so a large
-    one is written and read by as many tasks as its size calls for. A stored table keeps the layout
-    that it was written with, whatever it is opened with, until :meth:`replace` rewrites it.
+    The ``key`` must decide the segment. Segments only limit what a lookup reads. Rows are never
+    shuffled by segment, so a large one is written and read by as many tasks as its size calls for.
+    A stored table keeps its layout, whatever it is opened with, until :meth:`replace` rewrites it.
     """
 
-    def __init__(self, location: Location, ddl: str, cluster_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, location: Location, ddl: str, key: Sequence[str] = (), cluster_by: Sequence[str] = ()
+    ) -> None:
         self.location = location
         self.ddl = ddl
+        self.key = list(key)
         self.layout = f"pmod(xxhash64({', '.join(cluster_by) or 0}), {SEGMENTS})"
         self._known = Version(0, None, self.layout, {})
+        self._written: dict[str, OwnFolder] = {}
 
     def current(self) -> Version:
         """The latest version. Numbers are consecutive, so it is found without listing them all."""
@@ -69,33 +79,40 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows of the latest version; none if there is no version yet."""
-        return self._read(self.current().folders.values())
+        version = self.current()
+        return self._resolved(version.folders.values(), version.deltas)
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of the given stored ones. Other segments are not read."""
+        version, keys, touched = self.current(), rows.select(*self.key), []
+        if version.folders:
+            segments = keys.selectExpr(f"string({version.layout})").distinct().collect()
+            touched = [version.folders[name] for (name,) in segments if name in version.folders]
+        return self._resolved(touched, version.deltas).join(keys, self.key, "semi")
 
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Publish a version that holds just ``rows``."""
-        self._publish(rows, self.current()._replace(layout=self.layout, folders={}), position)
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        key: list[str],
-        merge: Callable[[DataFrame], DataFrame],
-        position: int | None = None,
-    ) -> None:
-        """Replace the stored rows whose ``key`` is in ``changes`` by what ``merge`` makes of them.
+        data, count = self._write(rows.withColumn("segment", F.expr(self.layout)), "segment")
+        folders = {
+            folder.name.removeprefix("segment="): f"{data}/{folder.name}"
+            for folder in (self.location / data / "segment=*").matches()
+        }
+        self._publish(Version(self.current().number, position, self.layout, folders, count))
 
-        ``changes`` should be a stored table with one row per key, and the key must decide the
-        segment. Only the segments that it touches are read; their other rows are just copied.
-        """
-        version, keys = self.current(), changes.select(*key)
-        kept, touched = dict(version.folders), []
-        if kept:
-            segments = keys.selectExpr(f"string({version.layout})").distinct().collect()
-            touched = [kept.pop(segment) for (segment,) in segments if segment in kept]
-        stored = self._read(touched)
-        merged = merge(stored.join(keys, key, "semi"))
-        rows = stored.join(keys, key, "anti").unionByName(merged, allowMissingColumns=True)
-        self._publish(rows, version._replace(folders=kept), position)
+    def upsert(self, rows: DataFrame, position: int | None = None) -> None:
+        """Let each of ``rows``, which have distinct keys, replace the stored rows of its key."""
+        self._add_delta(rows, self.current()._replace(position=position))
+        version = self.current()
+        if len(version.deltas) < MAX_DELTAS:
+            return
+        if version.delta_rows >= MAX_DELTA_SHARE * version.base_rows:
+            self.compact()
+        else:
+            self._add_delta(self._latest(version.deltas), version._replace(deltas=(), delta_rows=0))
+
+    def compact(self) -> None:
+        """Rewrite the table without deltas, which makes reading it a plain scan again."""
+        self.replace(self.read(), self.current().position)
 
     def superseded(self) -> list[Location]:
         """The folders that the current version no longer uses, for an operator to clear away.
@@ -103,31 +120,56 @@ class VersionedTable:
         Those of an update that is still under way are not among them.
         """
         version = self.current()
-        used = {(self.location / folder).qualified for folder in version.folders.values()}
+        used = {folder.split("/")[1] for folder in (*version.folders.values(), *version.deltas)}
         return [
             folder
-            for folder in (self.location / "data" / "*" / "segment=*").matches()
-            if folder.path not in used and int(folder.parent.name.split("-")[0]) <= version.number
+            for folder in (self.location / "data" / "*").matches()
+            if folder.name not in used and int(folder.name.split("-")[0]) <= version.number
         ]
 
+    def remove_superseded(self) -> None:
+        """Remove the superseded folders that this object wrote. Older readers will then fail."""
+        for folder in self.superseded():
+            if folder.name in self._written:
+                self._written.pop(folder.name).remove()
+
     def _version_file(self, number: int) -> Location:
         return self.location / "versions" / f"{number:010d}.json"
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str], ddl: str) -> DataFrame:
         paths = [(self.location / folder).path for folder in folders]
         if not paths:
-            return small_table(self.location.spark, [], self.ddl)
-        return self.location.spark.read.schema(self.ddl).parquet(*paths, recursiveFileLookup=True)
-
-    def _publish(self, rows: DataFrame, base: Version, position: int | None) -> None:
-        """Write ``rows``, and then the version after ``base``, which adds them to its folders."""
-        number = base.number + 1
-        data = f"data/{number:010d}-{uuid.uuid4().hex}"
-        segmented = rows.withColumn("segment", F.expr(base.layout))
-        segmented.write.partitionBy("segment").parquet((self.location / data).path)
-        written = {
-            folder.name.removeprefix("segment="): f"{data}/{folder.name}"
-            for folder in (self.location / data / "segment=*").matches()
-        }
-        version = Version(number, position, base.layout, base.folders | written)
-        self._version_file(number).write_json(version._asdict())
+            return small_table(self.location.spark, [], ddl)
+        return self.location.spark.read.schema(ddl).parquet(*paths, recursiveFileLookup=True)
+
+    def _latest(self, deltas: Sequence[str]) -> DataFrame:
+        rows = self._scan(deltas, f"{self.ddl}, _version bigint")
+        if len(deltas) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+            rows = rows.withColumn("_version", F.row_number().over(newest_first))
+            rows = rows.where("_version = 1")
+        return rows.drop("_version")
+
+    def _resolved(self, folders: Iterable[str], deltas: Sequence[str]) -> DataFrame:
+        base = self._scan(folders, self.ddl)
+        if not deltas:
+            return base
+        unchanged = base.join(self._scan(deltas, self.ddl), self.key, "anti")
+        return self._latest(deltas).unionByName(unchanged)
+
+    def _write(self, rows: DataFrame, *partition_by: str) -> tuple[str, int]:
+        """Write rows for the next version; return their folder in the table, and their number."""
+        folder = (self.location / "data").new_folder(f"{self.current().number + 1:010d}")
+        self._written[folder.name], counted = folder, Observation()
+        writer = rows.observe(counted, F.count("*").alias("rows")).write
+        writer.parquet(folder.path, "append", list(partition_by))
+        return f"data/{folder.name}", counted.get["rows"]
+
+    def _add_delta(self, rows: DataFrame, onto: Version) -> None:
+        data, count = self._write(rows.withColumn("_version", F.lit(onto.number + 1).cast("long")))
+        deltas = [*onto.deltas, data] if count else onto.deltas
+        self._publish(onto._replace(deltas=deltas, delta_rows=onto.delta_rows + count))
+
+    def _publish(self, changed: Version) -> None:
+        version = changed._replace(number=changed.number + 1)
+        self._version_file(version.number).write_json(version._asdict())

@@ -8,12 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seqloom.jobs.example_table import ExampleTable
 from seqloom.operators.joins import join_lookup
-from seqloom.operators.readings import (
-    SUMMER_MAXIMA,
-    select_readings,
-    station_positions,
-    station_register,
-)
+from seqloom.operators.readings import SUMMER_MAXIMA, select_readings, station_positions
 from seqloom.session import materialize
 from seqloom.sources.location import Location
 from seqloom.sources.versioned_table import VersionedTable
@@ -47,20 +42,15 @@ def stored_readings(output: Location) -> DataFrame:
 
 
 def upsert_examples(
-    measurements: DataFrame,
-    stations: DataFrame,
-    examples: ExampleTable,
-    interval: str | None = None,
+    measurements: DataFrame, examples: ExampleTable, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the station-year examples current, rebuilding those that each delivery touches.
 
     The table itself is the state. It records the last micro-batch it holds, so one that is
     replayed after a stop is not counted twice.
     """
-    register = materialize(station_register(stations))
-    writer = measurements.where(examples.selection.accepts()).writeStream.foreachBatch(
-        lambda delivery, number: examples.add_delivery(delivery, register, number)
-    )
+    readings = measurements.where(examples.selection.accepts())
+    writer = readings.writeStream.foreachBatch(examples.add_delivery)
     return start(writer, examples.table.location, interval)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from seqloom.operators.revisions import MEASUREMENT_KEY, winning_revisions
+from seqloom.operators.revisions import MEASUREMENT_KEY, newer_revisions, winning_revisions
 from seqloom.session import staged
 from seqloom.sources.location import Location
 from seqloom.sources.versioned_table import VersionedTable
@@ -17,9 +17,9 @@ WINNER_DDL = (
 )
 
 
-def winner_table(output: Location, station_groups: int = 1) -> VersionedTable:
-    """A table for :func:`upsert_winners`, rewritten by shard, each in ``station_groups`` parts."""
-    return VersionedTable(output, WINNER_DDL, ["shard", f"pmod(xxhash64(id), {station_groups})"])
+def winner_table(output: Location) -> VersionedTable:
+    """The table that :func:`upsert_winners` keeps in ``output``."""
+    return VersionedTable(output, WINNER_DDL, MEASUREMENT_KEY, cluster_by=["shard"])
 
 
 def upsert_winners(
@@ -35,11 +35,6 @@ def upsert_winners(
         if winners.has_reached(number):
             return
         with staged(winning_revisions(delivery)) as incoming:
-            winners.upsert(
-                incoming,
-                MEASUREMENT_KEY,
-                lambda stored: winning_revisions(stored.unionByName(incoming)),
-                number,
-            )
+            winners.upsert(newer_revisions(incoming, winners.lookup(incoming)), number)
 
     return start(revisions.writeStream.foreachBatch(upsert), winners.location, interval)

@@ -1,14 +1,16 @@
 """Stored tables that are kept current: merges and refreshes, repeated and stopped."""
 
-from datetime import datetime
+from datetime import date, datetime
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from seqloom.jobs.example_table import ExampleTable
 from seqloom.jobs.measurement_table import MeasurementTable
-from seqloom.operators.readings import station_register
+from seqloom.operators.readings import build_examples, station_register
 from seqloom.plans import upkeep, upkeep_sql
+from seqloom.sources import versioned_table
 from seqloom.sources.location import Location
 from seqloom.sources.tables import read_table
 from seqloom.sources.versioned_table import VersionedTable
@@ -34,6 +36,7 @@ REVISIONS = [
     revision(8, "2012-06-01", change="DELETE"),
 ]
 MERGED = [(12, 1), (30, 5), (31, None), (40, 6)]
+NUMBERS, NIGHT = "id bigint, value int", "timestamp_ntz'2016-06-02'"
 
 
 @pytest.fixture
@@ -53,25 +56,62 @@ def stopping_before_version(number):
     return patch.object(Location, "write_json", write_or_stop)
 
 
-def test_an_upsert_rewrites_only_the_segments_it_touches(spark, folder):
-    table = VersionedTable(folder, "id bigint", ["id % 3"])
-    table.replace(spark.range(6))
-    before, old_reader = table.current(), table.read()
-    table.upsert(spark.range(5).where("id != 2"), ["id"], lambda rows: rows.where("id = 4"), 7)
-    assert tuples_of(VersionedTable(folder, "id bigint").read()) == [(2,), (4,), (5,)]
-    assert len(before.folders.items() & table.current().folders.items()) == 1
-    assert len(table.superseded()) == 2
-    assert old_reader.count() == 6
+def numbers(spark, rows, value):
+    return spark.range(rows.start, rows.stop).withColumn("value", F.lit(value))
+
+
+def test_the_latest_delta_stands_for_its_key_until_compaction(spark, folder):
+    table = VersionedTable(folder, NUMBERS, ["id"], ["id % 3"])
+    table.replace(numbers(spark, range(4), 0))
+    old_reader, base = table.read(), snapshot(folder / "data")
+    table.upsert(numbers(spark, range(2, 5), 1))
+    table.upsert(numbers(spark, range(3, 4), 2), 7)
+    expected = [(0, 0), (1, 0), (2, 1), (3, 2), (4, 1)]
+    assert tuples_of(VersionedTable(folder, NUMBERS, ["id"]).read()) == expected
+    assert base.items() < snapshot(folder / "data").items()
+    assert (table.superseded(), old_reader.count()) == ([], 4)
+    table.compact()
     assert table.has_reached(7) and not table.has_reached(8)
+    VersionedTable(folder, NUMBERS).remove_superseded()
+    assert len(table.superseded()) == 3
+    table.remove_superseded()
+    assert (table.superseded(), tuples_of(table.read())) == ([], expected)
+
+
+@pytest.mark.parametrize("base_rows, deltas_left", [(100, 1), (4, 0)])
+def test_deltas_do_not_pile_up(spark, folder, monkeypatch, base_rows, deltas_left):
+    monkeypatch.setattr(versioned_table, "MAX_DELTAS", 2)
+    table = VersionedTable(folder, NUMBERS, ["id"])
+    table.replace(numbers(spark, range(base_rows), 0))
+    for value in (1, 2):
+        table.upsert(numbers(spark, range(value, 3), value))
+    assert len(table.current().deltas) == deltas_left
+    assert tuples_of(table.read().where("id < 4")) == [(0, 0), (1, 1), (2, 2), (3, 0)]
 
 
 def test_a_table_keeps_the_layout_that_it_was_written_with(spark, folder):
-    VersionedTable(folder, "id bigint", ["id % 3"]).replace(spark.range(6))
-    reopened, changes = VersionedTable(folder, "id bigint", ["id"]), spark.range(4, 8)
-    reopened.upsert(changes, ["id"], lambda stored: changes)
+    VersionedTable(folder, "id bigint", ["id"], ["id % 3"]).replace(spark.range(6))
+    reopened, changes = VersionedTable(folder, "id bigint", ["id"], ["id"]), spark.range(4, 8)
+    assert tuples_of(reopened.lookup(changes)) == [(4,), (5,)]
+    reopened.upsert(changes)
     assert tuples_of(reopened.read()) == tuples_of(spark.range(8))
 
 
+def test_scattered_revisions_write_only_themselves_and_only_once(spark, data_dir, folder):
+    revisions = read_table(spark, data_dir, "revisions").orderBy(F.hash("revision_id")).limit(100)
+    table = MeasurementTable(folder)
+
+    def rows_on_disk():
+        return spark.read.parquet(f"{folder}/data", recursiveFileLookup=True).count()
+
+    table.create(read_table(spark, data_dir, "measurements"))
+    created = rows_on_disk()
+    table.merge(revisions)
+    merged = rows_on_disk()
+    table.merge(revisions)
+    assert created < merged == rows_on_disk() <= created + 100
+
+
 def test_an_unpublished_update_is_neither_read_nor_offered_for_clearing(spark, folder):
     table = VersionedTable(folder, "id bigint")
     table.replace(spark.range(1))
@@ -127,14 +167,52 @@ def test_a_late_reading_takes_its_place_and_leaves_other_years_alone(spark, tmp_
     measurements, table = read_table(spark, data_dir, "measurements"), ExampleTable(folder)
     register = station_register(read_table(spark, data_dir, "stations"))
 
-    table.refresh(measurements.where("value = 10"), register)
-    table.refresh(measurements, register)
-    assert tuples_of(table.read(), "year", "duration", "temperature") == [
+    table.refresh(measurements.where("value = 10"))
+    table.refresh(measurements)
+    assert tuples_of(table.read(register), "year", "duration", "temperature") == [
         (2010, [0, 2, 5], [1, 2, 1]),
         (2011, [0], [1]),
     ]
-    assert len(table.table.superseded()) == 1
+    assert table.table.current().delta_rows == 1
 
     refreshed = snapshot(folder)
-    table.refresh(measurements, register)
+    table.refresh(measurements)
     assert snapshot(folder) == refreshed
+
+
+@pytest.mark.parametrize(
+    "earlier, later",
+    [
+        ("shard != '2015'", "true"),
+        (f"loaded_at < {NIGHT} OR loaded_at = {NIGHT} AND value = 1", "true"),
+        ("value != 2", "shard != '2015' AND value != 1"),
+    ],
+    ids=["backfilled shard", "one load in two refreshes", "withdrawn and exchanged readings"],
+)
+def test_a_refresh_equals_a_full_build(spark, tmp_path, folder, earlier, later):
+    days = {"2014-06-01": [5], "2015-06-01": [6], "2016-06-01": [7], "2016-06-02": [1, 2]}
+    rows = [measurement(day, value) for day, values in days.items() for value in values]
+    data_dir = write_tables(tmp_path, measurements=rows, stations=[station()])
+    measurements, stations = (read_table(spark, data_dir, n) for n in ("measurements", "stations"))
+    table = ExampleTable(folder)
+    table.refresh(measurements.where(earlier))
+    table.refresh(measurements.where(later))
+    expected = build_examples(measurements.where(later), stations)
+    assert_same_rows(table.read(station_register(stations)), expected)
+    assert table.table.current().delta_rows == (1 if later == "true" else 2)
+
+
+def test_a_station_that_is_registered_or_moved_later_has_all_its_readings(spark, data_dir, folder):
+    measurements, stations = (read_table(spark, data_dir, n) for n in ("measurements", "stations"))
+    table, elsewhere = ExampleTable(folder), stations.withColumn("latitude", F.lit(0.0)).limit(50)
+    table.refresh(measurements.where("shard < '2018'"))
+    assert table.read(station_register(elsewhere)).where("latitude != 0").isEmpty()
+    table.refresh(measurements)
+    assert_same_rows(table.read(station_register(stations)), build_examples(measurements, stations))
+
+
+def test_equal_tallies_of_several_deliveries_are_merged(spark, small_dir, folder):
+    table, measurements = ExampleTable(folder), read_table(spark, small_dir, "measurements")
+    for number in (0, 1, 1):
+        table.add_delivery(measurements.where("value = 20"), number)
+    assert tuples_of(table.table.read(), "tallies") == [([(date(2011, 6, 1), 2, 2)],)]
