@@ -85,18 +85,29 @@ def fold(
 
 
 def number_steps(
-    tallies: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]
+    tallies: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    values: Sequence[str],
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Turn tallies back into rows, with ``step`` from 0 and ``previous``, the time before.
 
-    The window sees tallies only. They are then cut into blocks of bounded size and spread out,
-    so the rows of a hot key are also produced by many tasks.
+    Only one count per time meets in a key's task, and ``lookup`` is inner-joined to those by the
+    first key. Tallies are numbered within their own time, and then cut into blocks of bounded size
+    and spread out, so the rows of a hot key are sorted and produced by many tasks.
     """
-    ordered = Window.partitionBy(*keys).orderBy(time, *values)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = tallies.withColumns(
-        {"_end": F.sum("copies").over(so_far), "_before": F.lag(time).over(ordered)}
-    )
+    moment, by_time = [*keys, time], Window.partitionBy(*keys).orderBy(time)
+    times = tallies.groupBy(*moment).agg(F.sum("copies").alias("_size"))
+    if lookup is not None:
+        times = times.join(lookup, keys[0])
+    earlier = F.sum("_size").over(by_time) - F.col("_size")
+    times = times.withColumns({"_end": earlier, "_before": F.lag(time).over(by_time)}).drop("_size")
+    by_value = Window.partitionBy(*moment).orderBy(time, *values)
+    so_far = F.sum("copies").over(by_value)
+    before = F.when(so_far == F.col("copies"), F.col("_before")).otherwise(F.col(time))
+    placed = tallies.join(times, moment)
+    placed = placed.withColumns({"_end": F.col("_end") + so_far, "_before": before})
     blocks = placed.selectExpr(
         "*", f"explode(sequence(_end - copies, _end - 1, {COPIES_PER_BLOCK})) AS _start"
     ).repartition(*keys, "_start")

@@ -37,8 +37,8 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every summer maximum with its station's position and the days since the last one."""
     readings = select_readings(read_table(spark, data_dir, "measurements"))
     positions = station_positions(read_table(spark, data_dir, "stations"))
-    tallies = tally(readings, *STATION_YEAR, "date", "temperature").join(positions, "id")
-    return number_steps(tallies, STATION_YEAR, "date", ["temperature"]).selectExpr(
+    tallies = tally(readings, *STATION_YEAR, "date", "temperature")
+    return number_steps(tallies, STATION_YEAR, "date", ["temperature"], positions).selectExpr(
         *STATION_YEAR,
         "int(step) AS step",
         "date",

@@ -121,6 +121,16 @@ def test_steps_are_numbered_across_blocks(spark, many_tasks):
     assert steps == list(enumerate([None, first, first] + [second] * (copies - 1)))
 
 
+def test_one_station_year_of_distinct_values_is_numbered_by_many_tasks(spark, tmp_path, many_tasks):
+    rows = [measurement(f"2010-07-{1 + 2 * (n // 200):02d}", n + 0.5) for n in range(3000)]
+    data_dir = write_tables(tmp_path, measurements=rows[::-1], stations=[station()])
+    gaps = sequences.reading_gaps(spark, data_dir)
+    assert tuples_of(gaps, "step", "temperature", "duration") == [
+        (n, (n + 0.5) / 10, 2 * (n > 0 and n % 200 == 0)) for n in range(3000)
+    ]
+    assert gaps.select(F.spark_partition_id()).distinct().count() == 4
+
+
 def test_shards_outside_the_range_are_never_opened(spark, small_dir, folder):
     write_shards(read_table(spark, small_dir, "measurements"), folder)
     for shard in ("2016_old", "2019"):
