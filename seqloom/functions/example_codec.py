@@ -3,126 +3,122 @@
 An Example's field 1 holds, in its repeated field 1, entries of (1: name, 2: feature). A feature
 holds one list, whose field number tells its kind, and a list keeps its values in field 1.
 
-Python walks only the dozen headers of a message. Float values, which are nearly all of its
-bytes, move between payloads and Arrow arrays as whole slices and so keep their exact bits.
+A batch is parsed one level of nesting at a time, all messages together. Float values move between
+payloads and Arrow arrays as whole slices, and so keep their exact bits.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seqloom.functions import wire
 from seqloom.schema import FeatureSchema
 
-# The wire types, and the sizes in bytes of the fixed ones.
-VARINT, FIXED64, DELIMITED, GROUP_START, GROUP_END, FIXED32 = range(6)
-FIXED_SIZES = {FIXED64: 8, FIXED32: 4}
-
-# For each kind: the field of a feature that holds its list, and the wire type of a single value.
+# The field of a feature that holds each kind of list, and the kinds' names in the format.
 LIST_FIELDS = {"string": 1, "float32": 2, "int64": 3}
-UNPACKED = {"string": DELIMITED, "float32": FIXED32, "int64": VARINT}
-LIST_KINDS = {number: kind for kind, number in LIST_FIELDS.items()}
-
+BYTES, FLOATS, INTEGERS = LIST_FIELDS.values()
+STORED_KINDS = ["none", "bytes", "float", "int64"]
 
-class _Malformed(Exception):
-    """The bytes are not valid wire format."""
+# By that field: the wire type of a single value.
+UNPACKED = np.array([-1, wire.DELIMITED, wire.FIXED32, wire.VARINT])
 
 
-def _read_varint(data: bytes, at: int) -> tuple[int, int]:
-    value = 0
-    for count, byte in enumerate(data[at : at + 10]):
-        value |= (byte & 0x7F) << (7 * count)
-        if byte < 0x80:
-            return value % 2**64, at + count + 1
-    raise _Malformed
+def _last(owners: np.ndarray, count: int, among: np.ndarray | None = None) -> np.ndarray:
+    """For each of ``count`` owners, the place of its last item, or -1 if it has none."""
+    places = np.arange(len(owners)) if among is None else np.flatnonzero(among)
+    last = np.full(count, -1)
+    np.maximum.at(last, owners[places], places)
+    return last
 
 
-def _fields(data: bytes, also: int = DELIMITED) -> list[tuple[int, bytes]]:
-    """The number and bytes of each field that is delimited or of the wire type ``also``.
+class _Entries:
+    """All entries of a batch: each one's ``message``, ``name``, ``kind`` and ``length``.
 
-    Other fields, and groups, which no example uses, are checked and skipped.
+    Several lists of one kind in an entry add up, and a list of another kind replaces them.
     """
-    fields, groups, at, end = [], [], 0, len(data)
-    while at < end:
-        tag, start = (data[at], at + 1) if data[at] < 0x80 else _read_varint(data, at)
-        number, wire = tag >> 3, tag & 7
-        if wire == DELIMITED:
-            short = start < end and data[start] < 0x80
-            length, start = (data[start], start + 1) if short else _read_varint(data, start)
-            at = start + length
-        elif wire == VARINT:
-            at = _read_varint(data, start)[1]
-        else:
-            at = start + FIXED_SIZES.get(wire, 0)
-        if at > end or wire > FIXED32 or not 0 < number < 2**29:
-            raise _Malformed
-        if (wire == DELIMITED or wire == also) and not groups:
-            fields.append((number, data[start:at]))
-        elif wire == GROUP_START:
-            groups.append(number)
-        elif wire == GROUP_END and (not groups or groups.pop() != number):
-            raise _Malformed
-    if groups:
-        raise _Malformed
-    return fields
-
-
-def _read_list(kind: str, data: bytes) -> list:
-    """A list's texts or integers, or the runs of bytes that hold its floats."""
-    parts = [body for number, body in _fields(data, UNPACKED[kind]) if number == 1]
-    if kind == "float32" and [part for part in parts if len(part) % 4]:
-        raise _Malformed
-    if kind != "int64":
-        return parts
-    integers = []
-    for part in parts:
-        at = 0
-        while at < len(part):
-            value, at = _read_varint(part, at)
-            integers.append(value - 2**64 if value >= 2**63 else value)
-    return integers
-
-
-def _read_entry(entry: bytes) -> tuple[bytes, tuple[str | None, list]]:
-    """A feature's name, kind and list. Lists of one kind add up; another kind replaces them."""
-    name, kind, values = b"", None, []
-    for field, body in _fields(entry):
-        if field == 1:
-            name = body
-        elif field == 2:
-            for number, content in _fields(body):
-                if found := LIST_KINDS.get(number):
-                    values = (values if found == kind else []) + _read_list(found, content)
-                    kind = found
-    return name, (kind, values)
-
-
-def _read_example(payload: bytes | None, features: list[tuple]) -> tuple[str, list]:
-    """The payload's status and, if that is 'ok', each declared feature's list."""
-    nothing = [None] * len(features)
-    if payload is None:
-        return "malformed", nothing
-    try:
-        maps = [body for number, body in _fields(payload) if number == 1]
-        stored = dict(_read_entry(entry) for m in maps for n, entry in _fields(m) if n == 1)
-    except _Malformed:
-        return "malformed", nothing
-    lists = []
+
+    def __init__(self, payloads: pa.Array) -> None:
+        self._data, offsets = wire.unpack(payloads)
+        fields, self.malformed = wire.read_fields(self._data, offsets[:-1], offsets[1:])
+        self.malformed |= np.asarray(payloads.is_null())
+        maps = fields.delimited(1)
+        entries = self._inside(maps, maps.parent).delimited(1)
+        self.message = maps.parent[entries.parent]
+
+        halves = self._inside(entries, self.message)
+        names, features = halves.delimited(1), halves.delimited(2)
+        named = _last(names.parent, len(self.message))
+        names = wire.cut_out(self._data, names.start, names.end)
+        self.name = names.take(pa.array(named, mask=named < 0)).fill_null(b"")
+
+        lists = self._inside(features, self.message[features.parent])
+        lists = lists.delimited(BYTES, FLOATS, INTEGERS)
+        entry = features.parent[lists.parent]
+        parts = self._inside(lists, self.message[entry])
+        fits = (parts.wire == wire.DELIMITED) | (parts.wire == UNPACKED[lists.number[parts.parent]])
+        parts = parts.where(fits & (parts.number == 1))
+        counts = self._count(parts, lists.number[parts.parent], self.message[entry[parts.parent]])
+
+        last = _last(entry, len(self.message))
+        streak = np.cumsum(np.diff(4 * entry + lists.number, prepend=0) != 0)
+        live = (streak == streak[last[entry]])[parts.parent]
+        self._parts = parts._replace(parent=entry[parts.parent]).where(live)
+        self.kind = np.append(lists.number, 0)[last]
+        self.length = np.bincount(self._parts.parent, counts[live], len(last)).astype(np.int32)
+
+    def values(self, entries: np.ndarray, kind: int) -> pa.Array:
+        """The values of some ascending entries of one kind, one after another."""
+        parts = self._parts.where(np.isin(self._parts.parent, entries))
+        cells = wire.cut_out(self._data, parts.start, parts.end)
+        data, offsets = wire.unpack(cells)
+        if kind == BYTES:
+            return cells.cast(pa.binary())
+        if kind == FLOATS:
+            return pa.array(data[: offsets[-1]].view("<f4"))
+        starts = np.append(0, np.flatnonzero(data[: offsets[-1]] < 0x80) + 1)[:-1]
+        return pa.array(wire.read_varints(data, starts)[0])
+
+    def _inside(self, outer: wire.Fields, messages: np.ndarray) -> wire.Fields:
+        fields, malformed = wire.read_fields(self._data, outer.start, outer.end)
+        self.malformed[messages[malformed]] = True
+        return fields
+
+    def _count(self, parts: wire.Fields, kinds: np.ndarray, messages: np.ndarray) -> np.ndarray:
+        """The number of values in each part. One that ends inside a number is malformed."""
+        sizes, packed = parts.end - parts.start, np.flatnonzero(kinds == INTEGERS)
+        counts = np.where(kinds == FLOATS, sizes // 4, 1)
+        broken = (kinds == FLOATS) & (sizes % 4 != 0)
+        varints = wire.cut_out(self._data, parts.start[packed], parts.end[packed])
+        digits, offsets = wire.unpack(varints)
+        finals = np.flatnonzero(digits[: offsets[-1]] < 0x80)
+        counts[packed] = np.diff(np.searchsorted(finals, offsets))
+        holder = np.repeat(np.arange(len(packed)), counts[packed])
+        widths = np.minimum(np.diff(finals, prepend=-1), finals - offsets[holder] + 1)
+        broken[packed] = (sizes[packed] > 0) & (self._data[parts.end[packed] - 1] >= 0x80)
+        broken[packed[holder[widths > wire.LONGEST_VARINT]]] = True
+        self.malformed[messages[broken]] = True
+        return counts
+
+
+def _decoded(payloads: pa.Array, features: list[tuple[str, int, bool]]) -> pa.Array:
+    entries = _Entries(payloads)
+    kinds, lengths = np.append(entries.kind, 0), np.append(entries.length, 0)
+    chosen, ok = {}, ~entries.malformed
+    for name, kind, sequential in features:
+        named = np.asarray(pc.equal(entries.name, name.encode()))
+        chosen[name] = entry = _last(entries.message, len(payloads), named)
+        ok &= np.isin(kinds[entry], (0, kind)) & (sequential | (lengths[entry] == 1))
+    columns = [pa.array(["mismatch", "ok", "malformed"]).take(ok + 2 * entries.malformed)]
     for name, kind, sequential in features:
-        stored_kind, values = stored.get(name.encode(), (None, []))
-        if stored_kind not in (kind, None):
-            return "mismatch", nothing
-        if kind == "float32":
-            values = np.frombuffer(b"".join(values), "<f4")
-        if not sequential and len(values) != 1:
-            return "mismatch", nothing
-        lists.append(values)
-    return "ok", lists
+        offsets = np.append(0, np.cumsum(lengths[chosen[name]] * ok))
+        values = entries.values(chosen[name][ok], kind)
+        lists = pa.ListArray.from_arrays(offsets, values, mask=pa.array(~ok))
+        columns.append(lists if sequential else values.take(pa.array(offsets[:-1], mask=~ok)))
+    return pa.StructArray.from_arrays(columns, ["status", *chosen])
 
 
 def decode_example(payload: Column | str, schema: FeatureSchema) -> Column:
@@ -132,17 +128,10 @@ def decode_example(payload: Column | str, schema: FeatureSchema) -> Column:
     another kind or a scalar does not have exactly one value. An absent list is empty, undeclared
     features are ignored, and of a repeated name the last entry counts.
     """
-    features = [(feature.name, feature.kind, feature.sequential) for feature in schema]
-    names = ["status", *schema.names]
+    features = [(f.name, LIST_FIELDS[f.kind], f.sequential) for f in schema]
 
     def decode(payloads: pa.Array) -> pa.Array:
-        elements = {"string": pa.binary(), "float32": pa.float32(), "int64": pa.int64()}
-        rows = [_read_example(message, features) for message in payloads.to_pylist()]
-        columns = [pa.array([status for status, _ in rows], pa.string())]
-        for index, (_, kind, sequential) in enumerate(features):
-            column = pa.array([lists[index] for _, lists in rows], pa.list_(elements[kind]))
-            columns.append(column if sequential else pc.list_element(column, 0))
-        return pa.StructArray.from_arrays(columns, names)
+        return _decoded(payloads, features)
 
     def struct_type(text: str) -> str:
         fields = [f"`{f.name}`: {f.sql_type.replace('string', text)}" for f in schema]
@@ -152,48 +141,57 @@ def decode_example(payload: Column | str, schema: FeatureSchema) -> Column:
     return F.arrow_udf(decode, struct_type("binary"))(payload).cast(struct_type("string"))
 
 
-def _varint(value: int) -> bytes:
-    digits = bytearray()
-    while value >= 0x80:
-        digits.append(value & 0x7F | 0x80)
-        value >>= 7
-    digits.append(value)
-    return bytes(digits)
+def stored_features(payload: Column | str) -> Column:
+    """The ``feature``, ``kind`` and ``length`` of all that a payload holds; null if malformed.
 
+    The kind is one of ``STORED_KINDS``. Of a repeated name the last entry counts.
+    """
+
+    def describe(payloads: pa.Array) -> pa.Array:
+        entries = _Entries(payloads)
+        keys = entries.message << 32 | entries.name.dictionary_encode().indices.to_numpy()
+        last = len(keys) - 1 - np.unique(keys[::-1], return_index=True)[1]
+        columns = [entries.name, pa.array(STORED_KINDS).take(entries.kind), entries.length]
+        described = pa.StructArray.from_arrays(columns, ["feature", "kind", "length"]).take(last)
+        offsets = np.searchsorted(entries.message[last], np.arange(len(payloads) + 1))
+        return pa.ListArray.from_arrays(offsets, described, mask=pa.array(entries.malformed))
 
-def _field(number: int, body: bytes) -> bytes:
-    return b"%c%b%b" % (number << 3 | DELIMITED, _varint(len(body)), body)
+    listed = "array<struct<feature: {}, kind: string, length: int>>"
+    return F.arrow_udf(describe, listed.format("binary"))(payload).cast(listed.format("string"))
 
 
-def _write_lists(kind: str, lists: pa.ListArray) -> list[bytes]:
+def _write_lists(kind: int, lists: pa.ListArray) -> pa.Array:
     """Each row's list message. Numbers are packed, and a null list is written as an empty one."""
-    values = lists.flatten()
+    values, lengths = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
     if values.null_count:
         raise ValueError("a serialized example cannot hold a null")
-    bounds = pairwise([0, *np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()])
-    if kind == "string":
-        fields = [_field(1, text) for text in values.cast(pa.large_binary()).to_pylist()]
-        return [b"".join(fields[start:end]) for start, end in bounds]
-    if kind == "int64":
-        varints = [_varint(integer % 2**64) for integer in values.to_pylist()]
-        packed = [b"".join(varints[start:end]) for start, end in bounds]
+    bounds = np.append(0, np.cumsum(lengths))
+    if kind == BYTES:
+        data, offsets = wire.unpack(wire.write_field(1, values.cast(pa.large_binary())))
+        return wire.pack(data, offsets[bounds])
+    if kind == INTEGERS:
+        data, offsets = wire.unpack(wire.write_varints(values.to_numpy()))
+        packed = wire.pack(data, offsets[bounds])
     else:
-        floats = values.to_numpy().astype("<f4", copy=False).tobytes()
-        packed = [floats[4 * start : 4 * end] for start, end in bounds]
-    return [_field(1, numbers) if numbers else b"" for numbers in packed]
+        packed = wire.pack(values.to_numpy().astype("<f4", copy=False), 4 * bounds)
+    return pc.if_else(lengths > 0, wire.write_field(1, packed), packed)
+
+
+def _encoded(columns: tuple[pa.Array, ...], features: list[tuple[str, int]]) -> pa.Array:
+    entries = []
+    for (name, kind), column in zip(features, columns, strict=True):
+        key = wire.write_field(1, pa.array([name], pa.large_binary()))[0].as_py()
+        feature = wire.write_field(2, wire.write_field(kind, _write_lists(kind, column)))
+        entries.append(wire.write_field(1, wire.joined(key, feature)))
+    return wire.write_field(1, wire.joined(*entries)).cast(pa.binary())
 
 
 def encode_example(schema: FeatureSchema) -> Column:
     """The row's declared features as one serialized example."""
-    features = [(feature.name, feature.kind) for feature in schema]
+    features = [(feature.name, LIST_FIELDS[feature.kind]) for feature in schema]
 
     def encode(*columns: pa.Array) -> pa.Array:
-        entries = []
-        for (name, kind), column in zip(features, columns):
-            key, number = _field(1, name.encode()), LIST_FIELDS[kind]
-            lists = _write_lists(kind, column)
-            entries.append([_field(1, key + _field(2, _field(number, body))) for body in lists])
-        return pa.array([_field(1, b"".join(row)) for row in zip(*entries)], pa.binary())
+        return _encoded(columns, features)
 
     lists = [feature.as_list().cast(f"array<{feature.element_type}>") for feature in schema]
     return F.arrow_udf(encode, "binary")(*lists)
