@@ -169,16 +169,19 @@ class PreprocessingConfig:
 
 @dataclass(frozen=True)
 class FeedMode:
-    """The stages that one mode's records pass through; each applies only if it is listed."""
+    """The stages that one mode's records pass through; each applies only if it is listed.
+
+    A mode that repeats has its number of ``epochs``, or is ``endless`` and must be told one.
+    """
 
     transform: str = IDENTITY_NAME
     stored_scaled: bool = False
     shuffle_files: bool = False
     interleave: int | None = None
-    refill: bool = False
     shuffle_records: bool = False
     batch_size: int = BATCH_SIZE
     epochs: int | None = None
+    endless: bool = False
 
     def __post_init__(self) -> None:
         for name in ("interleave", "batch_size", "epochs"):
@@ -195,16 +198,16 @@ class FeedMode:
         """
         if unknown := sorted(stages.keys() - FEED_STAGES):
             raise ConfigError(f"unknown stage {unknown[0]!r}; use {', '.join(FEED_STAGES)}")
-        interleaved = "interleave" in stages
+        interleaved, count = "interleave" in stages, stages.get("repeat", {}).get("count")
         return cls(
             transform=stages.get("transform", IDENTITY_NAME),
             stored_scaled=stages.get("transformed", False),
             shuffle_files="shuffle_macro" in stages,
             interleave=_entry(stages, "interleave.cycle_length") if interleaved else None,
-            refill=interleaved and stages["interleave"].get("refill", False),
             shuffle_records="shuffle_micro" in stages,
             batch_size=_entry(stages, "batch.batch_size"),
-            epochs=stages["repeat"].get("count", 1) if "repeat" in stages else None,
+            epochs=count,
+            endless="repeat" in stages and count is None,
         )
 
 

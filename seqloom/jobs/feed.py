@@ -5,16 +5,17 @@ from __future__ import annotations
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seqloom.config import IDENTITY_NAME, FeedConfig, FeedMode
 from seqloom.errors import ConfigError
 from seqloom.operators import batching, reading_order
 from seqloom.operators.scaling import IDENTITY, Transform
-from seqloom.operators.validation import lists_align
 from seqloom.schema import FeatureSchema
+from seqloom.session import materialize
 from seqloom.sources.location import Location
-from seqloom.sources.runs import Run, latest_run
+from seqloom.sources.runs import RECORDS, Run, latest_run
 
 PER_EPOCH = ["epoch"]
 
@@ -41,7 +42,8 @@ class Feed:
         run = latest_run(Location(spark, config.path), config.file_format)
         if config.transform_path in (None, config.path):
             return cls(config, run)
-        return cls(config, run, latest_run(Location(spark, config.transform_path)))
+        fitted_run = latest_run(Location(spark, config.transform_path), holding="transform")
+        return cls(config, run, fitted_run)
 
     def with_stages(self, mode: str, **changes: Any) -> Feed:
         """A feed of the same run with some of one mode's stages changed."""
@@ -74,8 +76,7 @@ class Feed:
 
     def unpadded_batches(self, mode: str, epochs: Epochs = None) -> DataFrame:
         """One row per epoch and record, with ``batch``, ``slot`` and the shape of the batch."""
-        batched = self._batched(self.records(mode), mode, epochs)
-        return batching.with_shapes(batched, self.schema(mode), PER_EPOCH)
+        return self._batched(mode, epochs)
 
     def batches(self, mode: str, epochs: Epochs = None) -> DataFrame:
         """One row per epoch and record, with ``batch``, ``slot`` and padded lists."""
@@ -87,31 +88,50 @@ class Feed:
 
     def model_inputs(self, mode: str, epochs: Epochs = None) -> DataFrame:
         """Context vectors and step matrices; records whose lists do not align take no slot."""
-        aligned = self.records(mode).where(lists_align(self.config.schema))
-        batched = self._batched(aligned, mode, epochs)
+        lengths = F.array(*map(batching.length_column, self.config.schema.sequential))
+        batched = self._batched(mode, epochs, F.size(F.array_distinct(lengths)) <= 1)
         return batching.assemble_inputs(batched, self.schema(mode), PER_EPOCH)
 
-    def _batched(self, records: DataFrame, mode: str, epochs: Epochs) -> DataFrame:
+    def _batched(self, mode: str, epochs: Epochs, wanted: Column | str = "true") -> DataFrame:
+        """Batches are formed of places and lengths alone; the lists are then shuffled just once."""
+        stages, schema, records = self.config.stages(mode), self.schema(mode), self.records(mode)
+        epochs = self._epochs(mode, epochs)
+        if self.run.file_format == RECORDS:
+            # Record files give up no column without being parsed whole, so that is done only once.
+            records = materialize(records)
+        place = reading_order.place_columns(records)
+        lengths = [batching.length_column(feature) for feature in schema.sequential]
+        places = batching.with_lengths(records, schema).select(*place, *lengths)
+        ordered = self._ordered(reading_order.repeat(places, epochs), stages, wanted).drop("turn")
+        slots = batching.cut_batches(ordered, stages.batch_size)
+        slots = batching.with_widths(slots, schema, PER_EPOCH).drop(*lengths)
+        # Lists compress so well that Spark, going by file size, might otherwise broadcast them.
+        return slots.hint("merge").join(records, place[::-1])
+
+    def _epochs(self, mode: str, epochs: Epochs) -> range:
         stages = self.config.stages(mode)
+        if epochs is None and stages.endless:
+            raise ConfigError(f"mode {mode!r} repeats without a count; give one, or --epochs")
         if epochs is None:
             epochs = stages.epochs or 1
         if isinstance(epochs, int):
             epochs = range(epochs)
-        if not epochs or (len(epochs) > 1 and stages.epochs is None):
+        if not epochs or (len(epochs) > 1 and stages.epochs is None and not stages.endless):
             raise ConfigError(f"mode {mode!r} cannot be read for {len(epochs)} epochs")
-        ordered = self._ordered(reading_order.repeat(records, epochs), stages)
-        return batching.cut_batches(ordered, stages.batch_size)
+        return epochs
 
-    def _ordered(self, records: DataFrame, stages: FeedMode) -> DataFrame:
-        if stages.shuffle_records:
-            # A uniform shuffle mixes the files too; no order before it could show through.
-            return reading_order.in_random_order(records, self.config.seed, PER_EPOCH)
+    def _ordered(self, places: DataFrame, stages: FeedMode, wanted: Column | str) -> DataFrame:
+        """Records that are not ``wanted`` use up their lane's turn, but get no position."""
         seed = self.config.seed if stages.shuffle_files else None
-        if stages.interleave is None:
-            return reading_order.in_file_order(records, PER_EPOCH, seed)
-        if stages.refill:
-            return reading_order.interleave_with_refill(records, stages.interleave, PER_EPOCH, seed)
-        return reading_order.interleave_in_groups(records, stages.interleave, PER_EPOCH, seed)
+        if stages.interleave:
+            places = reading_order.take_turns(places, stages.interleave, PER_EPOCH, seed)
+        places = places.where(wanted)
+        if stages.shuffle_records:
+            # No earlier order could show through a uniform shuffle, so none is numbered.
+            return reading_order.in_random_order(places, self.config.seed, PER_EPOCH)
+        if stages.interleave:
+            return reading_order.in_turn_order(places, PER_EPOCH)
+        return reading_order.in_file_order(places, PER_EPOCH, seed)
 
 
 def create_dataset(

@@ -38,7 +38,7 @@ def write_run(examples: DataFrame, spec: DatasetSpec, run: RunFolder, stage: boo
     spec.check(examples)
     writer = DatasetWriter(spec, run)
     checked = writer.with_verdicts(examples)
-    with staged(checked, "verdict", "mode") if stage else nullcontext(checked) as rows:
+    with staged(checked, "verdict", "_routes") if stage else nullcontext(checked) as rows:
         writer.write_transforms(rows)
         rejected = writer.write_datasets(rows)
     run.finish({"modes": [mode.name for mode in spec.modes], "rejected": rejected})
@@ -53,8 +53,11 @@ class DatasetWriter:
         self.run = run
 
     def with_verdicts(self, examples: DataFrame) -> DataFrame:
-        """Add each example's ``verdict``."""
-        return examples.withColumn("verdict", Validator(self.spec.schema).verdict)
+        """Add each example's ``verdict``, and a digit per mode that says if it belongs there."""
+        labelled = (in_mode(mode.name, strict=self.spec.strict_labels) for mode in self.spec.modes)
+        routes = F.concat(*(F.when(belongs, "1").otherwise("0") for belongs in labelled))
+        verdict = Validator(self.spec.schema).verdict
+        return examples.withColumns({"verdict": verdict, "_routes": routes})
 
     def transform(self, mode: Mode) -> Transform:
         """The transform that a mode names, as stored in the run."""
@@ -81,13 +84,13 @@ class DatasetWriter:
             for mode in self.spec.dataset_modes
             if not (self.run.examples_folder(mode.name) / part).exists()
         ]
-        rejects = checked.where(F.col("verdict") != OK)
+        rejects = checked.where(F.col("verdict") != OK).drop("_routes")
         set_aside = partial(quarantine, rejects, self.run.rejected_folder() / part)
         *_, rejected = run_together(self.run.spark, [*writes, set_aside])
         return rejected
 
     def _members(self, checked: DataFrame, mode: Mode) -> DataFrame:
-        labelled = in_mode(mode.name, strict=self.spec.strict_labels)
+        labelled = F.substring("_routes", self.spec.modes.index(mode) + 1, 1) == "1"
         return checked.where(labelled & (F.col("verdict") == OK))
 
     def _write_transform(self, checked: DataFrame, mode: Mode) -> None:

@@ -37,11 +37,16 @@ def with_lengths(records: DataFrame, schema: FeatureSchema) -> DataFrame:
     return records.withColumns({length_column(f): F.size(f.name) for f in schema.sequential})
 
 
-def with_shapes(batched: DataFrame, schema: FeatureSchema, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``batch_rows`` and, for each list, ``<name>_width``: its longest in the batch."""
+def with_widths(lengths: DataFrame, schema: FeatureSchema, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``batch_rows`` and each list's ``<name>_width``: its greatest length in the batch."""
     batch = Window.partitionBy(*within, "batch")
-    widths = {width_column(f): F.max(F.size(f.name)).over(batch) for f in schema.sequential}
-    return batched.withColumns({"batch_rows": F.count("*").over(batch).cast("int"), **widths})
+    widths = {width_column(f): F.max(length_column(f)).over(batch) for f in schema.sequential}
+    return lengths.withColumns({"batch_rows": F.count("*").over(batch).cast("int"), **widths})
+
+
+def with_shapes(batched: DataFrame, schema: FeatureSchema, within: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`with_widths`, for records that have their lists instead of their lengths."""
+    return with_widths(with_lengths(batched, schema), schema, within)
 
 
 def pad_lists(shaped: DataFrame, schema: FeatureSchema) -> DataFrame:
@@ -161,9 +166,9 @@ def to_dense_batches(sparse: DataFrame, schema: FeatureSchema) -> DataFrame:
 
 
 def assemble_inputs(
-    batched: DataFrame, schema: FeatureSchema, within: Sequence[str] = ()
+    shaped: DataFrame, schema: FeatureSchema, within: Sequence[str] = ()
 ) -> DataFrame:
-    """What a model takes per record, for records whose lists are equally long.
+    """What a model takes per record, for records of :func:`with_shapes` whose lists align.
 
     ``context`` holds the scalars. ``sequence`` holds one vector of the list features per step,
     then zero vectors up to the batch's longest record. ``sequence_length`` is the number of real
@@ -180,13 +185,12 @@ def assemble_inputs(
         F.arrays_zip(*names), lambda step: F.array(*(step[name].cast("float") for name in names))
     )
     zeros = F.array_repeat(F.lit(0).cast("float"), len(names))
-    width = F.max(length).over(Window.partitionBy(*within, "batch"))
-    return batched.withColumn("_width", width).select(
+    return shaped.select(
         *within,
         *schema.carried,
         "batch",
         "slot",
         F.array(*scalars).cast("array<float>").alias("context"),
-        pad(steps, F.col("_width"), zeros).alias("sequence"),
+        pad(steps, F.col(width_column(schema.sequential[0])), zeros).alias("sequence"),
         length.alias("sequence_length"),
     )

@@ -1,9 +1,8 @@
 """The orders in which the records of a stored dataset can be read.
 
-Records name their place by ``file_name`` and ``file_pos``. Each function adds ``position``, the
-place from 0 in the reading order of the record's ``within`` group, such as a dataset or an epoch.
-Sorted orders are worked out on the places alone and then joined to the records, so the feature
-lists are neither sampled nor checkpointed.
+Records name their place by ``file_name`` and ``file_pos``. Each order adds ``position``, the place
+from 0 in the reading order of the record's ``within`` group, such as a dataset or an epoch. All
+given columns are shuffled along, so orders are worked out on rows without the feature lists.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqloom.operators.ordering import number_shuffled, number_sorted, random_key
@@ -33,109 +32,67 @@ def repeat(records: DataFrame, epochs: range) -> DataFrame:
 
 
 def in_file_order(
-    records: DataFrame, within: Sequence[str] = (), file_seed: int | None = None
+    places: DataFrame, within: Sequence[str] = (), file_seed: int | None = None
 ) -> DataFrame:
     """One file after another: by name, or at random if a ``file_seed`` is given."""
-    place = place_columns(records)
+    place = place_columns(places)
     order = place if file_seed is None else [random_key(file_seed, *within, "file_name"), *place]
-    positions = number_sorted(records.select(*within, *place), order, within)
-    return _join_positions(records, positions, within)
+    return number_sorted(places, order, within)
 
 
-def in_random_order(records: DataFrame, seed: int, within: Sequence[str] = ()) -> DataFrame:
+def in_random_order(places: DataFrame, seed: int, within: Sequence[str] = ()) -> DataFrame:
     """A uniform shuffle of all records, which differs from group to group."""
-    return number_shuffled(records, place_columns(records), seed, within)
+    return number_shuffled(places, place_columns(places), seed, within)
 
 
-def interleave_in_groups(
-    records: DataFrame, width: int, within: Sequence[str] = (), file_seed: int | None = None
-) -> DataFrame:
-    """Open ``width`` files, take records from them in turn until all end, then open the next.
+def in_turn_order(turns: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The order in which the lanes of :func:`take_turns` yield their records."""
+    return number_sorted(turns, ["turn", "lane"], within)
 
-    Also adds ``file_rank``, the file's place by name, or at random if a ``file_seed`` is given.
-    """
-    place = place_columns(records)
-    places = records.select(*within, *place)
-    files = _files(places, within)
-    if file_seed is None:
-        ranks = number_sorted(files, ["file_name"], within, "file_rank")
-    else:
-        ranks = number_shuffled(files, ["file_name"], file_seed, within, "file_rank")
-    order = [F.expr(f"file_rank DIV {width}"), "file_pos", "file_rank", *place[2:]]
-    positions = number_sorted(_join_files(places, ranks, within), order, within)
-    return _join_positions(records, positions, within)
-
-
-def interleave_with_refill(
-    records: DataFrame, width: int, within: Sequence[str] = (), file_seed: int | None = None
+
+def take_turns(
+    places: DataFrame, width: int, within: Sequence[str] = (), file_seed: int | None = None
 ) -> DataFrame:
     """Let ``width`` lanes take turns, each opening the next waiting file when its own has ended.
 
-    A lane spends one turn on finding that its file has ended. Also adds the record's ``lane``.
-    """
-    return _join_positions(records, refill_turns(records, width, within, file_seed), within)
-
-
-def refill_turns(
-    records: DataFrame, width: int, within: Sequence[str] = (), file_seed: int | None = None
-) -> DataFrame:
-    """The ``lane`` and ``position`` of :func:`interleave_with_refill`, with the places only.
+    Adds each record's ``lane`` and ``turn``, and ``file_rank``: its file's place in the queue, by
+    name or at random if a ``file_seed`` is given. A lane spends one turn on finding that its file
+    has ended.
 
-    Which lane gets a file depends on the sizes of all files before it, so that step is serial
-    for each group. It streams over one row per file and remembers only ``width`` numbers; from
-    its result every record finds its own turn in parallel.
+    Which lane gets a file depends on the sizes of all files before it, so that step is serial for
+    each group. It streams over one row per block of records and remembers only ``width`` numbers.
+    Records then find their turns block by block, so that a huge file is no hot key.
     """
-    place = place_columns(records)
-    places = records.select(*within, *place)
-    file = [*within, "file_name"]
+    places = places.withColumn("_block", F.expr(f"file_pos DIV {RECORDS_PER_BLOCK}"))
+    file, block = [*within, "file_name"], [*within, "file_name", "_block"]
     waiting = F.col("file_name") if file_seed is None else random_key(file_seed, *file)
-    files = _files(places, within, F.count("*").alias("_size"))
-    queues = files.withColumn("_group", F.to_json(F.struct(*within))).repartition("_group")
-    opened = files.selectExpr(*file, "_blocks", "int(0) AS lane", "bigint(0) AS opened").schema
-    openings = queues.sortWithinPartitions("_group", waiting, "file_name").mapInArrow(
+    sizes = places.groupBy(*block).agg(F.count("*").alias("_size"))
+    queues = sizes.withColumn("_group", F.to_json(F.struct(*within))).repartition("_group")
+    opened = sizes.selectExpr(*block, "0 AS file_rank", "0 AS lane", "0L AS turn").schema
+    openings = queues.sortWithinPartitions("_group", waiting, "file_name", "_block").mapInArrow(
         partial(_open_files, width), opened
     )
-    turns = _join_files(number_sorted(places, place[1:], file, "_taken"), openings, within)
-    turns = turns.selectExpr(*within, *place, "lane", "opened + _taken AS _turn")
-    return number_sorted(turns, ["_turn", "lane"], within).drop("_turn")
-
-
-def _join_positions(records: DataFrame, positions: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Lists compress so well that Spark, going by file size, might otherwise broadcast them."""
-    return records.join(positions.hint("merge"), [*place_columns(records)[::-1], *within])
-
-
-def _block() -> Column:
-    return F.expr(f"file_pos DIV {RECORDS_PER_BLOCK}")
-
-
-def _files(places: DataFrame, within: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per file, with the ``_blocks`` of places that its records lie in."""
-    blocks = F.collect_set(_block()).alias("_blocks")
-    return places.groupBy(*within, "file_name").agg(blocks, *aggregates)
-
-
-def _join_files(places: DataFrame, files: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Join each place to its file's row, block by block so that a huge file is no hot key."""
-    blocks = files.withColumn("_block", F.explode("_blocks")).drop("_blocks")
-    joined = places.withColumn("_block", _block()).join(blocks, [*within, "file_name", "_block"])
-    return joined.drop("_block")
+    taken = F.row_number().over(Window.partitionBy(*block).orderBy(*place_columns(places)[1:]))
+    return places.join(openings, block).withColumn("turn", F.col("turn") + taken - 1).drop("_block")
 
 
 def _open_files(width: int, sizes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each waiting file to the lane that is free first, and note the turn it opens on."""
-    current, free = None, []
-    for files in sizes:
-        lanes, turns = [], []
-        for group, size in zip(files["_group"].to_pylist(), files["_size"].to_pylist()):
-            if group != current:
-                current, free = group, [(0, lane) for lane in range(width)]
-            turn, lane = free[0]
-            heapq.heapreplace(free, (turn + size + 1, lane))
-            lanes.append(lane)
-            turns.append(turn)
-        yield (
-            files.drop_columns(["_size", "_group"])
-            .append_column("lane", pa.array(lanes, pa.int32()))
-            .append_column("opened", pa.array(turns, pa.int64()))
+    """Give each waiting file to the lane that is free first, and each block its first turn."""
+    current_group = current_file = None
+    for blocks in sizes:
+        openings = []
+        columns = (blocks[name].to_pylist() for name in ("_group", "file_name", "_size"))
+        for group, file, size in zip(*columns, strict=True):
+            if group != current_group:
+                rank, lanes = 0, [[0, lane] for lane in range(width)]
+            elif file != current_file:
+                rank += 1
+                heapq.heapreplace(lanes, [lanes[0][0] + 1, lanes[0][1]])
+            current_group, current_file, (turn, lane) = group, file, lanes[0]
+            lanes[0][0] += size
+            openings.append((rank, lane, turn))
+        kind = pa.struct({"file_rank": pa.int32(), "lane": pa.int32(), "turn": pa.int64()})
+        kept = blocks.drop_columns(["_size", "_group"])
+        yield pa.record_batch(
+            [*kept.columns, *pa.array(openings, kind).flatten()], [*kept.column_names, *kind.names]
         )

@@ -39,16 +39,26 @@ def training_batches(spark: SparkSession, data_dir: str, output: str | None = No
     return batches.select("epoch", "record_id", "batch", "slot", *ARCHIVED.names)
 
 
+def _interleaved_validation(archive: Archive) -> DataFrame:
+    feed = Feed(feed_config(**ARCHIVED.carried), archive.latest_run().required())
+    place = "file_rank", "lane", "batch", "slot"
+    return feed.batches(VALIDATION).select("epoch", "record_id", *place, *ARCHIVED.names)
+
+
 def validation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the validation dataset as padded batches, with files shuffled and interleaved.
 
     Each epoch has its own order of files; the records of one file keep theirs.
     """
-    run = Archive(spark, data_dir).latest_run().required()
-    batches = Feed(feed_config(**ARCHIVED.carried), run).batches(VALIDATION)
-    return batches.selectExpr(
-        "epoch", "record_id", "int(file_rank) AS file_rank", "batch", "slot", *ARCHIVED.names
-    )
+    return _interleaved_validation(Archive(spark, data_dir)).drop("lane")
+
+
+def refilled_validation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch a validation dataset of hundreds of uneven files, showing the lane of each record.
+
+    A hundred lanes read in turn, and each takes the next waiting file as soon as its own ends.
+    """
+    return _interleaved_validation(Archive(spark, data_dir, "scattered_records"))
 
 
 def testing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +134,14 @@ def shuffle_records(
 
 def interleave_files(spark: SparkSession, data_dir: str, lanes: int = 100) -> DataFrame:
     """Merge each dataset's files into one order, replacing every open file as soon as it ends."""
-    records = read_table(spark, data_dir, "records")
-    turns = reading_order.refill_turns(records, lanes, DATASET)
+    places = read_table(spark, data_dir, "records").drop(*ARCHIVED.names)
+    turns = reading_order.in_turn_order(reading_order.take_turns(places, lanes, DATASET), DATASET)
     return turns.select("record_id", *DATASET, "lane", "position")
 
 
 def _latest_in_file_order(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
-    records = Archive(spark, data_dir).latest_run().examples(mode, ARCHIVED)
-    return batching.cut_batches(reading_order.in_file_order(records))
+    plain = {"shuffle_files": False, "interleave": None, "shuffle_records": False}
+    return archive_feed(spark, data_dir).with_stages(mode, **plain).unpadded_batches(mode, 1)
 
 
 def sparse_batch_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,19 +149,19 @@ def sparse_batch_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Padding zeros are entries, and a true -1 is not.
     """
-    padded = batching.pad_batches(_latest_in_file_order(spark, data_dir, VALIDATION), ARCHIVED)
+    padded = batching.pad_lists(_latest_in_file_order(spark, data_dir, VALIDATION), ARCHIVED)
     return batching.sparse_entries(padded, ARCHIVED.sequential)
 
 
 def sparse_entries_without_padding(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries of the training batches that are real steps, whatever their values."""
-    shaped = batching.with_shapes(_latest_in_file_order(spark, data_dir, TRAINING), ARCHIVED)
+    shaped = _latest_in_file_order(spark, data_dir, TRAINING)
     return batching.list_cells(shaped, ARCHIVED.sequential)
 
 
 def dense_from_sparse_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the validation batches sparse and dense again, which restores the padded lists."""
-    padded = batching.pad_batches(_latest_in_file_order(spark, data_dir, VALIDATION), ARCHIVED)
+    padded = batching.pad_lists(_latest_in_file_order(spark, data_dir, VALIDATION), ARCHIVED)
     dense = batching.to_dense_batches(batching.to_sparse_batches(padded, ARCHIVED), ARCHIVED)
     rows = F.posexplode(F.arrays_zip(*ARCHIVED.types)).alias("slot", "record")
     return dense.select("batch", rows).select("batch", "slot", "record.*")

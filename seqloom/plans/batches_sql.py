@@ -3,15 +3,33 @@
 from seqloom.plans.shared_sql import LISTS, READINGS, SCALED, all_mapped, stored, with_state
 
 _FILE_ORDER = "file_name, file_pos, record_id"
-_INTERLEAVED = "file_rank // 100, file_pos, file_name, record_id"
+_INTERLEAVED = "turn, lane"
 
 
 def _latest(mode: str) -> str:
-    return f"mode = '{mode}' AND run = (SELECT max(run) FROM records)"
+    return f"FROM records WHERE mode = '{mode}' AND run = (SELECT max(run) FROM records)"
+
+
+def _in_lanes(records: str) -> str:
+    """The records with their lane and turn. ``free`` lists the turn on which each lane is free."""
+    return f"""WITH RECURSIVE chosen AS ({records}), files AS (
+        SELECT file_name, count(*) AS size, row_number() OVER (ORDER BY file_name) AS rank
+        FROM chosen GROUP BY file_name
+    ), queue(rank, free) AS (
+        SELECT 1::BIGINT, list_resize([]::BIGINT[], 100, 0)
+        UNION ALL
+        SELECT rank + 1, list_transform(
+            free, lambda turn, i: turn + if(i = list_position(free, list_min(free)), size + 1, 0)
+        )
+        FROM queue JOIN files USING (rank)
+    )
+    SELECT chosen.*, list_position(free, list_min(free)) AS lane,
+        list_min(free) + row_number() OVER (PARTITION BY file_name ORDER BY {_FILE_ORDER}) AS turn
+    FROM chosen JOIN files USING (file_name) JOIN queue USING (rank)"""
 
 
-def _batched(condition: str, order: str) -> str:
-    """``batched``: the records that meet the condition, with their batch, slot and its shape."""
+def _batched(records: str, order: str) -> str:
+    """``batched``: the records of a query, with their batch, slot and its shape."""
     widths = ", ".join(
         f"(max(len({name})) OVER batches)::INTEGER AS {name}_width" for name in LISTS
     )
@@ -20,11 +38,7 @@ def _batched(condition: str, order: str) -> str:
             (count(*) OVER batches)::INTEGER AS batch_rows, {widths}
         FROM (
             SELECT *, row_number() OVER (PARTITION BY run, mode ORDER BY {order}) - 1 AS place
-            FROM (
-                SELECT *,
-                    dense_rank() OVER (PARTITION BY run, mode ORDER BY file_name) - 1 AS file_rank
-                FROM records WHERE {condition}
-            )
+            FROM ({records})
         )
         WINDOW batches AS (PARTITION BY run, mode, place // 128)
     )"""
@@ -41,7 +55,7 @@ _PER_FEATURE = " UNION ALL ".join(
 
 def _testing_batches(latest_in: str) -> str:
     return f"""
-    WITH {stored(latest_in)}, {_batched(_latest("testing"), _INTERLEAVED)}
+    WITH {stored(latest_in)}, {_batched(_in_lanes(_latest("testing")), _INTERLEAVED)}
     SELECT record_id, batch, slot, latitude, longitude, {_PADDED}
     FROM (SELECT * REPLACE ({all_mapped(SCALED)}) FROM {with_state("batched")})
     """
@@ -75,8 +89,10 @@ FROM (
 )
 """
 
+_ALIGNED = _in_lanes(_latest("validation")) + " WHERE len(duration) = len(temperature)"
+
 MODEL_INPUTS = f"""
-WITH {_batched(_latest("validation") + " AND len(duration) = len(temperature)", _INTERLEAVED)}
+WITH {_batched(_ALIGNED, _INTERLEAVED)}
 SELECT record_id, batch, slot, [latitude, longitude] AS context,
     list_transform(
         range(1, duration_width + 1),
@@ -124,7 +140,7 @@ FROM padded
 """
 
 BATCH_SHAPES = f"""
-WITH {_batched("true", _FILE_ORDER)}, shapes AS (
+WITH {_batched("FROM records", _FILE_ORDER)}, shapes AS (
     SELECT run, mode, batch, feature, batch_rows, batch_width, sum(len(cells))::BIGINT AS real_cells
     FROM ({_PER_FEATURE}) GROUP BY ALL
 )

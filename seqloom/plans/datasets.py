@@ -64,7 +64,7 @@ def measurements_to_test_batches(
 def mode_datasets_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a run from delivered examples: route by label, fit, scale, one dataset per mode."""
     spec, run = dataset_spec(example_id="bigint"), new_run(spark, output)
-    write_run(read_table(spark, data_dir, "examples"), spec, run)
+    write_run(read_table(spark, data_dir, "examples"), spec, run, stage=True)
     return run.datasets(DATASET_MODES, spec.schema)
 
 
@@ -87,7 +87,7 @@ def backtest_datasets(
     examples = read_table(spark, data_dir, "examples").withColumn("mode", F.concat_ws(",", *labels))
     spec = replace(dataset_spec(example_id="bigint"), modes=tuple(modes), strict_labels=True)
     run = new_run(spark, output)
-    write_run(examples, spec, run)
+    write_run(examples, spec, run, stage=True)
     return run.datasets([mode.name for mode in spec.dataset_modes], spec.schema)
 
 

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqloom.functions.example_codec import decode_example
+from seqloom.config import BUNDLED, FeedConfig
+from seqloom.functions.arrays import present_steps, present_values
+from seqloom.functions.example_codec import decode_example, stored_features
 from seqloom.jobs.feed import Feed
 from seqloom.jobs.writer import write_run
-from seqloom.operators.splits import DATASET_MODES
+from seqloom.operators.splits import ANALYSIS, DATASET_MODES
 from seqloom.plans.defaults import dataset_spec, feed_config, new_run
 from seqloom.schema import WEATHER_FEATURES, Feature, FeatureSchema
-from seqloom.session import store, work_folder
+from seqloom.session import checkpoint, run_together, store, work_folder
 from seqloom.sources.archive import Archive
 from seqloom.sources.runs import RECORDS, read_record_examples
 from seqloom.sources.tables import read_table
@@ -39,11 +41,67 @@ def decode_records(spark: SparkSession, data_dir: str, output: str | None = None
     return stored.drop("payload", "outcome")
 
 
+def record_feature_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the features, kinds and lengths that serialized examples hold, to declare a schema by.
+
+    Payloads that are not messages are skipped. ``absent`` counts the messages that lack a feature
+    in every kind.
+    """
+    messages = read_table(spark, data_dir, "encoded_records").select(stored_features("payload"))
+    # Each message also gives a row without a name, so that the same pass counts the messages.
+    entries = messages.toDF("held").select(F.inline(F.expr("array_append(held, NULL)")))
+    census = checkpoint(
+        entries.groupBy("feature", "kind").agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.col("length") == 1).alias("single_valued"),
+            F.min("length").alias("shortest"),
+            F.max("length").alias("longest"),
+        )
+    )
+    total = sum(row.messages for row in census.where("feature IS NULL").collect())
+    present = F.sum("messages").over(Window.partitionBy("feature"))
+    return census.where("feature IS NOT NULL").withColumn("absent", total - present)
+
+
+def record_file_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Go a trainer's whole way: from record files to sparse batches of all three datasets.
+
+    The latest scattered run is restored file by file, and the feed then knows only that folder.
+    Each record has a row per list, with the ``steps`` and ``entries`` of its padded cells that are
+    not the missing marker. :meth:`Feed.sparse_batches` gives the same as one row per batch.
+    """
+    root = work_folder(spark, "runs", output)
+    config = replace(FeedConfig.load(BUNDLED / "record_feed.json"), path=f"{root}/*")
+    source = Archive(spark, data_dir, "scattered_records").latest_run()
+    source.restore(root, DATASET_MODES, config.schema, RECORDS, transforms=[ANALYSIS])
+    feed = Feed.of_latest_run(spark, config)
+    lists = [
+        F.struct(
+            F.lit(feature.name).alias("feature"),
+            F.size(feature.name).alias("width"),
+            present_steps(F.col(feature.name), feature.missing).alias("steps"),
+            present_values(F.col(feature.name), feature.missing).alias("entries"),
+        )
+        for feature in config.schema.sequential
+    ]
+
+    def sparse_rows(mode: str) -> DataFrame:
+        rows = feed.batches(mode).select("*", F.lit(mode).alias("mode"), F.inline(F.array(*lists)))
+        return rows.select(
+            *("record_id", "feature", "mode", "file_rank", "batch", "slot"),
+            *("latitude", "longitude", "width", "steps", "entries"),
+        )
+
+    datasets = run_together(spark, [partial(sparse_rows, mode) for mode in DATASET_MODES])
+    return reduce(DataFrame.union, datasets)
+
+
 def record_file_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the latest archived run as record files, and read every frame back, verified."""
     source = Archive(spark, data_dir).latest_run()
     schema, modes = WEATHER_FEATURES, source.modes()
-    run = source.restore(work_folder(spark, "export", output), modes, schema, RECORDS)
+    root = work_folder(spark, "export", output)
+    run = source.restore(root, modes, schema, RECORDS, keep_places=False)
     frames = [
         read_record_examples(run.examples_folder(mode), schema).withColumn("mode", F.lit(mode))
         for mode in modes

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seqloom.errors import RunNotFoundError, SchemaError
 from seqloom.operators.scaling import Scale, Transform, deviation_of
 from seqloom.operators.splits import ANALYSIS
-from seqloom.schema import Feature, FeatureSchema
+from seqloom.schema import WEATHER_FEATURES, Feature, FeatureSchema
 from seqloom.sources.location import Location
 from seqloom.sources.runs import PARQUET, RunFolder
 from seqloom.sources.tables import read_table
@@ -23,6 +23,7 @@ class ArchivedRun:
 
     archive: Archive
     name: str | None
+    file_format = PARQUET
 
     def required(self) -> ArchivedRun:
         """This run, if there is one."""
@@ -45,11 +46,11 @@ class ArchivedRun:
         return schema.project(placed, "file_name", "file_pos")
 
     def transform(self, name: str, schema: FeatureSchema) -> Transform:
-        """The stored transform ``name``; fails unless it covers every feature that is scaled."""
+        """The stored transform ``name``; fails unless it covers all the archive's features."""
         of_run = self.archive.transforms.where(F.col("run") == self.required().name)
         rows = of_run.where(F.col("name") == name)
-        stored = Transform.from_frame(rows, schema.names)
-        return stored.require(schema.scaled, f"transform {name!r} of run {self.name}")
+        stored = Transform.from_frame(rows, WEATHER_FEATURES.names)
+        return stored.require(WEATHER_FEATURES, f"transform {name!r} of run {self.name}")
 
     def restore(
         self,
@@ -57,14 +58,22 @@ class ArchivedRun:
         modes: Sequence[str],
         schema: FeatureSchema,
         file_format: str = PARQUET,
+        transforms: Sequence[str] = (),
+        keep_places: bool = True,
     ) -> RunFolder:
-        """Lay datasets out as ``<root>/<run>/<mode>/examples``, but for those that are there.
+        """Lay datasets and transforms out as a run in ``root``, but for those that are there.
 
-        Nothing is shuffled. In Parquet files, records keep the places that they first had.
+        With ``keep_places``, records keep the ``file_name`` and ``file_pos`` that they first had.
+        For record files, and only for them, that takes a shuffle.
         """
         run = RunFolder(root / _folder_name(self.required().name), file_format)
+        for name in transforms:
+            if not run.transform_folder(name).exists():
+                run.write_transform(name, self.transform(name, schema))
+        places = () if keep_places else ("file_name", "file_pos")
         missing = [mode for mode in modes if not run.examples_folder(_folder_name(mode)).exists()]
-        run.write_together({mode: self.examples(mode, schema) for mode in missing}, schema)
+        datasets = {mode: self.examples(mode, schema).drop(*places) for mode in missing}
+        run.write_together(datasets, schema)
         if not run.is_finished():
             run.finish({"restored_from": self.archive.data_dir})
         return run
@@ -72,14 +81,15 @@ class ArchivedRun:
 
 @dataclass(frozen=True)
 class Archive:
-    """The ``records`` and ``transforms`` tables of a data folder."""
+    """A ``table`` of records in a data folder, and the ``transforms`` beside it."""
 
     spark: SparkSession
     data_dir: str
+    table: str = "records"
 
     @property
     def records(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "records")
+        return read_table(self.spark, self.data_dir, self.table)
 
     @property
     def transforms(self) -> DataFrame:

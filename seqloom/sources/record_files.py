@@ -12,16 +12,21 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seqloom.errors import CorruptFileError
+from seqloom.errors import CorruptFileError, SchemaError
+from seqloom.functions import wire
 from seqloom.functions.checksum import masked_crc32c
+from seqloom.operators.reading_order import place_columns
 from seqloom.sources.location import Location
 
 HEADER_BYTES, FOOTER_BYTES = 12, 4
@@ -29,14 +34,21 @@ READ_BYTES = 8 * 2**20
 
 
 def write_payloads(payloads: DataFrame, folder: Location) -> None:
-    """Write the ``payload`` column to ``folder``, one ``part-*`` file per non-empty partition.
+    """Write the ``payload`` column to ``part-*`` files in ``folder``.
 
-    An attempt writes under a hidden name and then renames it to the partition's file, so a
-    retried or speculative task replaces that file whole and never adds to it.
+    Rows that state a ``file_name`` go to that file, in ``file_pos`` order. Otherwise each non-empty
+    partition is one file. An attempt writes under a hidden name and then renames the file, so a
+    retried or speculative task replaces it whole and never adds to it.
     """
+    if "file_name" in payloads.columns:
+        place = place_columns(payloads)
+        payloads = payloads.repartition("file_name").sortWithinPartitions(*place)
+        name = F.col("file_name")
+    else:
+        name = F.lit("").alias("file_name")
     folder.make_folder()
-    written = payloads.select("payload").mapInArrow(
-        partial(_write_partition, folder.qualified), "file_name string"
+    written = payloads.select(name, "payload").mapInArrow(
+        partial(_write_files, folder.qualified), "file_name string"
     )
     written.write.format("noop").mode("append").save()
 
@@ -65,55 +77,63 @@ def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     return filesystem, root.rstrip("/") + rest
 
 
-def _frame(payloads: list[bytes]) -> bytes:
-    lengths = np.array([len(payload) for payload in payloads], "<i8")
+def _frame(payloads: pa.Array) -> pa.Array:
+    data, offsets = wire.unpack(payloads)
+    lengths, rows = np.diff(offsets), np.arange(len(payloads) + 1)
+    headers = np.empty(len(payloads), [("length", "<i8"), ("checksum", "<u4")])
+    headers["length"] = lengths
     eights = np.full(len(payloads), 8)
-    length_sums = masked_crc32c(lengths.view(np.uint8), eights.cumsum() - eights, eights)
-    content = np.frombuffer(b"".join(payloads), np.uint8)
-    payload_sums = masked_crc32c(content, lengths.cumsum() - lengths, lengths)
-    return b"".join(
-        struct.pack("<QI", len(payload), first) + payload + struct.pack("<I", second)
-        for payload, first, second in zip(payloads, length_sums.tolist(), payload_sums.tolist())
-    )
+    headers["checksum"] = masked_crc32c(headers.view(np.uint8), HEADER_BYTES * rows[:-1], eights)
+    footers = masked_crc32c(data, offsets[:-1], lengths).astype("<u4")
+    before, after = wire.pack(headers, HEADER_BYTES * rows), wire.pack(footers, FOOTER_BYTES * rows)
+    return wire.joined(before, wire.pack(data, offsets), after)
 
 
-def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first = next(batches, None)
-    if first is None:
-        return
-    filesystem, root = _resolve(folder)
-    draft, name = f"{root}/_draft-{uuid.uuid4().hex}", f"part-{TaskContext.get().partitionId():06d}"
-    with filesystem.open_output_stream(draft, compression=None) as stream:
-        for batch in chain([first], batches):
-            stream.write(_frame(batch["payload"].to_pylist()))
-    filesystem.move(draft, f"{root}/{name}")
-    yield pa.record_batch({"file_name": [name]})
+def _framed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+    """The frames of each run of rows that name the same file."""
+    for batch in batches:
+        frames, offsets = wire.unpack(_frame(batch["payload"]))
+        runs = pc.run_end_encode(batch["file_name"])
+        yield from zip(runs.values.to_pylist(), np.split(frames, offsets[runs.run_ends.to_numpy()]))
 
 
-def _verify(data: bytes, starts: list[int], lengths: list[int], path: str) -> np.ndarray:
+def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = _resolve(folder)
+    for stated, runs in groupby(_framed_runs(batches), itemgetter(0)):
+        name = stated or f"part-{TaskContext.get().partitionId():06d}"
+        if not re.fullmatch(r"part-[\w.-]*", name):
+            raise SchemaError(f"{name!r} cannot name a record file")
+        draft = f"{root}/_draft-{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(draft, compression=None) as stream:
+            for _, frames in runs:
+                stream.write(frames)
+        filesystem.move(draft, f"{root}/{name}")
+        yield pa.record_batch({"file_name": [name]})
+
+
+def _verify(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, path: str) -> np.ndarray:
     """The checksums of the given slices, each compared with the four bytes that follow it."""
-    content = np.frombuffer(data, np.uint8)
-    starts, lengths = np.array(starts, np.int64), np.array(lengths, np.int64)
-    stored = content[(starts + lengths)[:, None] + np.arange(4)].view("<u4")[:, 0]
-    if not np.array_equal(stored, masked_crc32c(content, starts, lengths)):
+    stored = data[ends[:, None] + np.arange(4)].view("<u4")[:, 0]
+    if not np.array_equal(stored, masked_crc32c(data, starts, ends - starts)):
         raise CorruptFileError(f"{path} fails a checksum")
     return stored
 
 
-def _unframe(data: bytes, path: str) -> tuple[list[bytes], np.ndarray, bytes]:
-    """The payloads and checksums of the whole frames in ``data``, and the bytes after them."""
-    at, headers, starts, lengths = 0, [], [], []
-    while at + HEADER_BYTES <= len(data):
-        headers.append(at)
-        (length,) = struct.unpack_from("<Q", data, at)
-        if at + HEADER_BYTES + length + FOOTER_BYTES > len(data):
-            break
-        starts.append(at + HEADER_BYTES)
-        lengths.append(length)
-        at += HEADER_BYTES + length + FOOTER_BYTES
-    _verify(data, headers, [8] * len(headers), path)
-    payloads = [data[start : start + length] for start, length in zip(starts, lengths)]
-    return payloads, _verify(data, starts, lengths, path), data[at:]
+def _unframe(content: bytes, path: str) -> tuple[pa.Array, np.ndarray, bytes]:
+    """The payloads and checksums of the whole frames in ``content``, and the bytes after them.
+
+    A frame is found only by the length of the one before, so that much is done frame by frame.
+    """
+    at, bounds, last_header = 0, [], len(content) - HEADER_BYTES
+    length_at = struct.Struct("<Q").unpack_from
+    while at <= last_header:
+        bounds.append(at)
+        at += HEADER_BYTES + length_at(content, at)[0] + FOOTER_BYTES
+    data, headers = np.frombuffer(content, np.uint8), np.array(bounds, np.int64)
+    bounds = np.append(headers, at) if at <= len(content) else headers
+    starts, ends = bounds[:-1] + HEADER_BYTES, bounds[1:] - FOOTER_BYTES
+    checksums = _verify(data, np.append(starts, headers), np.append(ends, headers + 8), path)
+    return wire.cut_out(data, starts, ends), checksums[: len(starts)], content[bounds[-1] :]
 
 
 def _read_file(path: str, name: str) -> Iterator[pa.RecordBatch]:
@@ -126,7 +146,7 @@ def _read_file(path: str, name: str) -> Iterator[pa.RecordBatch]:
                 {
                     "file_name": pa.repeat(name, len(payloads)),
                     "file_pos": np.arange(count, count + len(payloads)),
-                    "payload": pa.array(payloads, pa.binary()),
+                    "payload": payloads.cast(pa.binary()),
                     "checksum": checksums.astype(np.int64),
                 }
             )

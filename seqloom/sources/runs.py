@@ -40,6 +40,8 @@ RUN_NAME_FORMAT = "%Y-%m-%d-%H-%M-%S"
 class Run(Protocol):
     """What the training feed needs of a stored run."""
 
+    file_format: str
+
     @property
     def name(self) -> str: ...
 
@@ -109,12 +111,19 @@ class RunFolder:
             (draft / "statistics.json").write_json(transform.to_records())
 
     def transform(self, name: str, schema: FeatureSchema) -> Transform:
-        """The stored transform ``name``; fails unless it covers every feature that is scaled."""
+        """The stored transform ``name``.
+
+        It must cover every feature that is scaled by ``schema`` or was when the run was written.
+        """
         folder = self.transform_folder(name)
         if not folder.exists():
             raise TransformError(f"run {self.name} has no transform {name!r}")
         stored = Transform.from_records((folder / "statistics.json").read_json())
-        return stored.require(schema.scaled, f"transform {name!r} of run {self.name}")
+        settings = self.location / "_settings.json"
+        written = settings.read_json()["schema"]["features"] if settings.exists() else []
+        fitted = {feature["name"] for feature in written if feature["transform"]}
+        scaled = [feature for feature in schema if feature.transform or feature.name in fitted]
+        return stored.require(scaled, f"transform {name!r} of run {self.name}")
 
     def write_examples(
         self, mode: str, examples: DataFrame, schema: FeatureSchema, part: str = ""
@@ -129,9 +138,9 @@ class RunFolder:
         run_together(self.spark, writes)
 
     def write_files(self, examples: DataFrame, schema: FeatureSchema, folder: Location) -> None:
-        """Write examples to a new folder, in this run's file format."""
+        """Write examples to a new folder, in this run's format, keeping any places they state."""
         if self.file_format == RECORDS:
-            write_payloads(examples.select(encode_example(schema).alias("payload")), folder)
+            write_payloads(examples.withColumn("payload", encode_example(schema)), folder)
         else:
             examples.write.parquet(folder.path)
 
@@ -191,10 +200,16 @@ def start_run(
     return run
 
 
-def latest_run(pattern: Location, file_format: str = PARQUET) -> RunFolder:
-    """The finished run with the greatest name among the folders that match ``pattern``."""
-    for location in reversed(pattern.matches()):
-        run = RunFolder(location, file_format)
+def latest_run(
+    pattern: Location, file_format: str = PARQUET, holding: str = "examples"
+) -> RunFolder:
+    """The finished run with the greatest name among the folders that match ``pattern``.
+
+    Runs without any 'examples', or any 'transform' if that is what is sought, are passed over.
+    """
+    holders = {part.parent.parent.path for part in (pattern / "*" / holding).matches()}
+    for path in sorted(holders, reverse=True):
+        run = RunFolder(Location(pattern.spark, path), file_format)
         if run.is_finished():
             return run
-    raise RunNotFoundError(f"no finished run matches {pattern}")
+    raise RunNotFoundError(f"no finished run matches {pattern} and holds any {holding}")

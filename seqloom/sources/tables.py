@@ -29,6 +29,7 @@ SCHEMAS = {
         "props string"
     ),
 }
+SCHEMAS["scattered_records"] = SCHEMAS["records"]
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -48,7 +48,8 @@ def append_datasets(
     """Scale arriving examples with the run's stored transforms and append them to its datasets.
 
     Each micro-batch adds one folder to every dataset and to the quarantine. A folder appears
-    whole or not at all, and is skipped if it is there, so a replay adds nothing twice.
+    whole or not at all, and is skipped if it is there, so a replay adds nothing twice. After the
+    first whole delivery, the feed can find the run.
     """
     spec.check(examples)
     writer = DatasetWriter(spec, run)
@@ -58,6 +59,8 @@ def append_datasets(
     def append(delivery: DataFrame, number: int) -> None:
         with cached(delivery):
             writer.write_datasets(delivery, f"delivery-{number:010d}")
+        if not run.is_finished():
+            run.finish({"modes": [mode.name for mode in spec.modes], "growing": True})
 
     checked = writer.with_verdicts(examples)
     return start(checked.writeStream.foreachBatch(append), run.location, interval)

@@ -95,7 +95,7 @@ def test_a_loaders_buffer_and_thread_settings_are_accepted():
         "prefetch": {"buffer_size": 2},
         "repeat": {},
     }
-    expected = FeedMode(interleave=3, shuffle_records=True, batch_size=4, epochs=1)
+    expected = FeedMode(interleave=3, shuffle_records=True, batch_size=4, endless=True)
     assert FeedMode.from_dict(stages) == expected
 
 

@@ -20,6 +20,8 @@ FAILURES = {
     "rescale_runs_to_latest_transform": RunNotFoundError,
     "training_batches": RunNotFoundError,
     "validation_batches": RunNotFoundError,
+    "refilled_validation_batches": RunNotFoundError,
+    "record_file_batches": RunNotFoundError,
     "testing_batches": RunNotFoundError,
     "testing_batches_on_latest_transform": RunNotFoundError,
     "sparse_testing_batches": RunNotFoundError,

@@ -11,18 +11,22 @@ import pytest
 
 from seqloom.errors import ConfigError, SchemaError, TransformError
 from seqloom.jobs.feed import Feed, create_dataset
-from seqloom.jobs.writer import write_run
+from seqloom.jobs.writer import DatasetWriter, write_run
 from seqloom.operators import batching
-from seqloom.plans import batches
-from seqloom.plans.datasets import measurements_to_test_batches
+from seqloom.operators.scaling import Transform
+from seqloom.plans import batches, scaling
+from seqloom.plans.datasets import measurements_to_test_batches, mode_datasets_job
 from seqloom.plans.datasets_sql import SCALED_TEST_EXAMPLES
 from seqloom.plans.defaults import dataset_spec, feed_config
-from seqloom.schema import Feature, FeatureSchema
+from seqloom.plans.serialized import record_file_batches
+from seqloom.schema import WEATHER_FEATURES, Feature, FeatureSchema
 from seqloom.session import small_table
 from seqloom.sources.runs import FORMATS, RunFolder
 from seqloom.sources.tables import read_table
 from tests.comparing import assert_same_rows, rank_correlation, records_of, run_sql, tuples_of
+from tests.lanes import take_turns
 from tests.tables import RUN, example, given, record, rows_of, transform, write_tables
+from tests.wire import frame, serialize
 
 NUMBERS = FeatureSchema((Feature("size"), Feature("x", sequential=True)))
 TEXTS = FeatureSchema((Feature("x", "string", sequential=True),))
@@ -34,8 +38,8 @@ def batched(spark):
     return batching.cut_batches(small_table(spark, rows, f"position bigint, {NUMBERS.ddl}"), 2)
 
 
-def latest_records(data_dir, mode):
-    records = rows_of(data_dir, "records")
+def latest_records(data_dir, mode, table="records"):
+    records = rows_of(data_dir, table)
     latest = max(row["run"] for row in records)
     chosen = [row for row in records if (row["run"], row["mode"]) == (latest, mode)]
     return sorted(chosen, key=itemgetter("file_name", "file_pos", "record_id"))
@@ -97,7 +101,7 @@ def test_model_inputs_are_in_the_order_of_the_names(spark):
     schema = FeatureSchema((Feature("b"), Feature("a"), *lists))
     rows = [(0, 0, 1, 2, [-1], [4]), (0, 1, 5, 6, [], [])]
     batched = small_table(spark, rows, f"batch int, slot int, {schema.ddl}")
-    assert tuples_of(batching.assemble_inputs(batched, schema)) == [
+    assert tuples_of(batching.assemble_inputs(batching.with_shapes(batched, schema), schema)) == [
         (0, 0, [2, 1], [[4, -1]], 1),
         (0, 1, [6, 5], [[0, 0]], 0),
     ]
@@ -116,14 +120,22 @@ def test_training_is_shuffled_anew_for_each_epoch(spark, folder, many_tasks, req
     assert restored == {Path(folder.path, records[0]["run"], "training", "examples")}
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "rough_dir"])
-def test_validation_interleaves_shuffled_files(spark, many_tasks, request, tables):
+@pytest.mark.parametrize(
+    "job, table, tables",
+    [
+        (batches.validation_batches, "records", "data_dir"),
+        (batches.validation_batches, "records", "rough_dir"),
+        (batches.refilled_validation_batches, "scattered_records", "data_dir"),
+    ],
+)
+def test_validation_interleaves_shuffled_files(spark, many_tasks, request, job, table, tables):
     data_dir = request.getfixturevalue(tables)
-    records = latest_records(data_dir, "validation")
+    records = latest_records(data_dir, "validation", table)
     orders = [sorted({row["file_name"] for row in records})]
-    for rows in epochs_of(batches.validation_batches(spark, data_dir), records):
-        keys = [(row["file_rank"] // 100, row["file_pos"], row["file_rank"]) for row in rows]
-        assert keys == sorted(keys)
+    for rows in epochs_of(job(spark, data_dir), records):
+        waiting = sorted(rows, key=itemgetter("file_rank", "file_pos", "record_id"))
+        for row, (record_id, lane) in zip(rows, take_turns(waiting, 100), strict=True):
+            assert (row["record_id"], row.get("lane", lane)) == (record_id, lane)
         ranks, files = zip(*sorted({(row["file_rank"], row["file_name"]) for row in rows}))
         assert list(ranks) == list(range(len(orders[0])))
         assert list(files) not in orders
@@ -173,13 +185,79 @@ def test_stages_choose_the_order(spark, tmp_path):
 
     assert order(interleave=None) == [0, 1, 2, 3, 4, 5]
     assert order(interleave=3) == [0, 1, 5, 2, 3, 4]
-    assert order(interleave=2, refill=True) == [0, 1, 2, 5, 3, 4]
+    assert order(interleave=2) == [0, 1, 2, 5, 3, 4]
     with pytest.raises(ConfigError, match="cannot be read for 2 epochs"):
         plain.batches("training", 2)
     with pytest.raises(ConfigError, match="unknown mode"):
         plain.batches("tuning")
 
 
+def test_repeating_without_a_count_needs_a_number_of_epochs(spark, tmp_path):
+    feed = batches.archive_feed(spark, write_tables(tmp_path, records=[record(0, [1.0])]))
+    endless = feed.with_stages("training", epochs=None, endless=True)
+    with pytest.raises(ConfigError, match="repeats without a count"):
+        endless.batches("training")
+    assert endless.batches("training", 3).count() == 3
+
+
+def test_a_schema_that_marks_nothing_still_needs_the_whole_transform(spark, tmp_path, folder):
+    unmarked = FeatureSchema(tuple(replace(f, transform=None) for f in WEATHER_FEATURES))
+    written = DatasetWriter(dataset_spec(), RunFolder(folder)).run
+    written.write_transform("analysis", Transform.from_records(transform()[:3]))
+    data_dir = write_tables(tmp_path, records=[record(0, [30.0])], transforms=transform()[:3])
+    for run in (written, batches.archive_feed(spark, data_dir).run):
+        with pytest.raises(TransformError, match="no values for temperature"):
+            Feed(replace(feed_config(), schema=unmarked), run).transform("testing")
+
+
+def test_a_run_with_only_a_transform_does_not_hide_the_data(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path, examples=[example(0, [1.0, 3.0])])
+    mode_datasets_job(spark, data_dir, folder.path)
+    scaling.zscore_fit(spark, data_dir, folder.path)
+    feed = Feed.of_latest_run(spark, feed_config(folder))
+    assert tuples_of(feed.records("training"), "temperature") == [([-1, 1],)]
+
+
+def test_record_files_are_read_once_and_batched_as_by_plain_loops(spark, data_dir, folder):
+    fed = record_file_batches(spark, data_dir, folder.path)
+    files = {path: path.read_bytes() for path in Path(folder.path).glob("*/*/examples/part-*")}
+    for path in files:
+        path.write_text("made up, so that reading it again would fail")
+    fed = sorted(records_of(fed), key=itemgetter("batch", "slot"))
+    fits = {(r["run"], r["name"], r["feature"]): r for r in rows_of(data_dir, "transforms")}
+
+    def as_fed(row, name):
+        fit, values = fits[row["run"], "analysis", name], np.array(row[name], float)
+        scaled = (values - fit["mean"]) / (fit["variance"] ** 0.5 or 1)
+        return (scaled if row["mode"] == "testing" else values).astype(np.float32)
+
+    for mode in ("training", "validation", "testing"):
+        stored = {r["record_id"]: r for r in latest_records(data_dir, mode, "scattered_records")}
+        framed = defaultdict(bytes)
+        for number, row in stored.items():
+            floats = [(name, "floats", np.ravel(row[name])) for name in WEATHER_FEATURES.names]
+            path = Path(folder.path, row["run"], mode, "examples", row["file_name"])
+            framed[path] += frame(serialize(("record_id", "integers", [number]), *floats))
+        assert len(framed) > 100 and framed.items() <= files.items()
+
+        for name in ("duration", "temperature"):
+            rows = [row for row in fed if (row["mode"], row["feature"]) == (mode, name)]
+            rows = [stored[row["record_id"]] | row for row in rows]
+            waiting = sorted(rows, key=itemgetter("file_rank", "file_pos"))
+            order = [row["record_id"] for row in rows]
+            in_turns = [number for number, _ in take_turns(waiting, 100)]
+            assert sorted(order) == sorted(stored) and (order == in_turns) == (mode != "training")
+            assert ([r["record_id"] for r in waiting] == list(stored)) == (mode == "testing")
+            for place, row in enumerate(rows):
+                assert (row["batch"], row["slot"]) == divmod(place, 128)
+                assert row["width"] == max(len(r[name]) for r in rows[place - row["slot"] :][:128])
+                cells = np.pad(as_fed(row, name), (0, row["width"] - len(row[name])))
+                assert row["steps"] == np.flatnonzero(cells != -1).tolist()
+                assert np.array_equal(row["entries"], cells[cells != -1], equal_nan=True)
+                latitude = as_fed(stored[row["record_id"]], "latitude")
+                assert np.array_equal(row["latitude"], latitude, equal_nan=True)
+
+
 def test_an_older_run_never_stands_in_for_the_latest(spark, tmp_path):
     records = [record(0, [1.0]), record(1, [1.0], "testing", run="2023")]
     transforms = transform(RUN) + transform("2024")

@@ -1,6 +1,6 @@
 """Numbering rows, and the reading orders against plain loops over the same records."""
 
-from collections import defaultdict, deque
+from collections import defaultdict
 from operator import itemgetter
 from pathlib import Path
 
@@ -17,6 +17,7 @@ from seqloom.session import overriding
 from seqloom.sources.tables import read_table
 from seqloom.streaming.deliveries import start
 from tests.comparing import rank_correlation, records_of, tuples_of
+from tests.lanes import take_turns
 from tests.sessions import failing_once
 from tests.tables import rows_of, write_tables
 
@@ -30,22 +31,6 @@ def datasets_of(data_dir):
     return datasets
 
 
-def take_turns(records, width):
-    """(record_id, lane) in the order in which lanes that take turns yield them."""
-    files = defaultdict(deque)
-    for row in records:
-        files[row["file_name"]].append(row["record_id"])
-    waiting, lanes = deque(files.values()), [None] * width
-    while waiting or any(lanes):
-        for lane in range(width):
-            if lanes[lane] is None and waiting:
-                lanes[lane] = waiting.popleft()
-            if lanes[lane]:
-                yield lanes[lane].popleft(), lane
-            else:
-                lanes[lane] = None
-
-
 def largest_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

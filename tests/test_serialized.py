@@ -3,6 +3,7 @@
 import math
 import random
 import struct
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from seqloom.errors import SchemaError
 from seqloom.functions.example_codec import decode_example, encode_example
-from seqloom.plans.serialized import decode_records, record_file_export
+from seqloom.plans.serialized import decode_records, record_feature_census, record_file_export
 from seqloom.schema import WEATHER_FEATURES, Feature, FeatureSchema
 from seqloom.session import small_table
 from seqloom.sources import record_files
@@ -20,7 +21,7 @@ from seqloom.sources.runs import read_record_examples
 from tests.comparing import assert_same_rows, records_of, run_sql, tuples_of
 from tests.sessions import failing_once
 from tests.tables import record, rows_of, write_tables
-from tests.wire import frame, parse_weather, plain_masked_crc32c, serialize
+from tests.wire import Example, frame, parse_weather, plain_masked_crc32c, serialize
 
 POSITION = [("latitude", "floats", [59.5]), ("longitude", "floats", [-18.25])]
 ALL_KINDS = FeatureSchema(
@@ -126,6 +127,36 @@ def test_stored_payloads_are_decoded_or_quarantined(spark, folder, request, tabl
     assert tuples_of(quarantined, *kept) == sorted(unusable)
 
 
+def test_the_census_counts_what_protobuf_finds(spark, data_dir, tmp_path):
+    listless = nested(1, 1, body=nested(1, body=b"bare"))
+    renamed = serialize(("n", "floats", [1]), ("n", "integers", [-1, 300]), ("", "bytes", []))
+    payloads = [row["payload"] for row in rows_of(data_dir, "encoded_records")]
+    payloads += [listless, renamed, renamed, b"", None]
+    messages = [
+        {e.name.decode(): e.feature for e in Example.FromString(payload).features.entries}
+        for payload in payloads
+        if parse_weather(payload)["status"] != "malformed"
+    ]
+    kinds = {"bytes": "bytes", "floats": "float", "integers": "int64", None: "none"}
+    lengths = defaultdict(list)
+    for name, feature in (entry for message in messages for entry in message.items()):
+        kind = feature.WhichOneof("kind")
+        lengths[name, kinds[kind]].append(len(getattr(feature, kind).value) if kind else 0)
+    rows = [{"payload_id": number, "payload": payload} for number, payload in enumerate(payloads)]
+    census = record_feature_census(spark, write_tables(tmp_path, encoded_records=rows))
+    assert tuples_of(census) == sorted(
+        (name, kind, len(n), n.count(1), min(n), max(n), sum(name not in m for m in messages))
+        for (name, kind), n in lengths.items()
+    )
+
+
+def test_a_file_name_from_the_data_cannot_lead_out_of_its_folder(spark, folder):
+    ddl = "file_name string, file_pos int, payload binary"
+    rows = small_table(spark, [("../part-0", 0, b"")], ddl)
+    with pytest.raises(PySparkException, match="cannot name a record file"):
+        write_payloads(rows, folder)
+
+
 def test_a_file_is_its_frames_back_to_back(spark, folder):
     payloads = [b"", b"a", bytes(range(256)) * 3, b"a"]
     rows = small_table(spark, [(payload,) for payload in payloads], "payload binary")

@@ -1,6 +1,7 @@
 """The streaming jobs, whose stored results must not depend on deliveries, stops or replays."""
 
 import math
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -94,7 +95,8 @@ def test_record_files_that_grew_by_deliveries_can_be_fed(inbox, folder):
     job = streams.StreamJob("examples", partial(append_datasets, spec=spec, run=run), None)
     for number in range(2):
         deliver(job, inbox, number, [example(number, [5.0] * (number + 1), "testing")])
-    fed = Feed(feed_config(), run).batches("testing")
+    config = replace(feed_config(folder.parent), file_format=RECORDS)
+    fed = Feed.of_latest_run(folder.spark, config).batches("testing")
     assert tuples_of(fed, "slot", "temperature") == [(0, [5, 0]), (1, [5, 5])]
 
 
