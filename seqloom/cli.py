@@ -13,7 +13,7 @@ from seqloom.config import FeedConfig, PreprocessingConfig
 from seqloom.errors import ConfigError, SeqloomError
 from seqloom.jobs.feed import Feed
 from seqloom.jobs.preprocessing import run_preprocessing
-from seqloom.models.network import train_network
+from seqloom.models.network import Schedule, train_network
 from seqloom.plans.catalog import BATCH_JOBS, STREAM_JOBS, purpose
 from seqloom.session import create_session
 from seqloom.sources.location import Location
@@ -58,7 +58,8 @@ def train(arguments: argparse.Namespace) -> None:
     config = FeedConfig.load(arguments.config)
     spark = create_session("seqloom-training")
     feed = Feed.of_latest_run(spark, config)
-    trained = train_network(feed, Location(spark, arguments.output), arguments.epochs)
+    folder, schedule = Location(spark, arguments.output), Schedule(arguments.workers)
+    trained = train_network(feed, folder, arguments.epochs, schedule)
     trained.report(spark).show(2 * len(trained.history) + 1)
 
 
@@ -119,6 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--mode", help="the mode to read, such as training")
     add("--form", choices=FORMS, default="sparse", help="the form of the batches")
     add("--epochs", type=int, help="passes over the dataset")
+    add("--workers", type=int, default=Schedule.workers, help="tasks that train side by side")
     add("--name", help="a job, as listed by --action list")
     add("--data", help="the folder of source tables")
     add("--output", help="the folder for what the action stores")

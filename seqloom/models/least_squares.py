@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seqloom.errors import TrainingError
 from seqloom.sources.location import Location
 
-# Relative to a predictor's size, any less variation than this is noise from summing.
+# Predictors that are dependent but for this share of their variance count as dependent.
 NOISE = 1e-11
 
 
@@ -64,8 +64,7 @@ class CaseSummary:
         names = list(self.predictors if names is None else names)
         used = self._places(names)
         variances = self.covariance[used, used]
-        varies = variances > NOISE * self.means[used] ** 2
-        scale = np.where(varies, np.sqrt(np.abs(variances)), np.inf)
+        scale = np.where(variances > 0, np.sqrt(np.abs(variances)), np.inf)
         correlation = self.covariance[np.ix_(used, used)] / np.outer(scale, scale)
         solution = np.linalg.lstsq(correlation, self.covariance[used, -1] / scale, rcond=NOISE)[0]
         weights = solution / scale
@@ -87,16 +86,23 @@ class CaseSummary:
 
 
 def summarize_cases(cases: DataFrame, predictors: Mapping[str, str]) -> CaseSummary | None:
-    """Sum up cases in one pass; None if there are none."""
-    terms = ["1", *predictors.values(), "target"]
-    rows, columns = np.triu_indices(len(terms))
-    values = cases.selectExpr(*(f"double({sql}) AS x{index}" for index, sql in enumerate(terms)))
-    sums = values.selectExpr(*(f"sum(x{i} * x{j})" for i, j in zip(rows, columns))).first()
-    if sums[0] is None:
+    """Sum up cases in one pass; None if there are none.
+
+    Values are taken relative to one of the cases. A small spread around a large mean is then not
+    lost to cancellation, and a constant has a variance of exactly zero.
+    """
+    terms = [F.expr(sql).cast("double") for sql in (*predictors.values(), "target")]
+    origin = cases.select(*terms).first()
+    if origin is None:
         return None
-    products = np.empty((len(terms), len(terms)))
+    centred = [F.lit(1.0), *(term - value for term, value in zip(terms, origin, strict=True))]
+    rows, columns = np.triu_indices(len(centred))
+    values = cases.select(*(term.alias(f"x{index}") for index, term in enumerate(centred)))
+    sums = values.selectExpr(*(f"sum(x{i} * x{j})" for i, j in zip(rows, columns))).first()
+    products = np.empty((len(centred), len(centred)))
     products[rows, columns] = products[columns, rows] = np.array(sums) / sums[0]
     if not np.isfinite(products).all():
         raise TrainingError("the cases hold values too large to be squared")
-    means = products[0, 1:]
-    return CaseSummary(predictors, int(sums[0]), means, products[1:, 1:] - np.outer(means, means))
+    shifts = products[0, 1:]
+    covariance = products[1:, 1:] - np.outer(shifts, shifts)
+    return CaseSummary(predictors, int(sums[0]), shifts + origin, covariance)

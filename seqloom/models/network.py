@@ -1,8 +1,9 @@
 """Data-parallel training of the recurrent forecast on the feed's padded batches.
 
-In each epoch the task that pads some of the shuffled batches also trains on them. Every task starts
-from the same weights and takes one Adam step per batch, and Spark averages the results, weighted by
-cases. Only that average, a few hundred numbers, is collected. A lost task is simply run again.
+An epoch's batches are dealt by number to a stated number of workers and cut into rounds. In a
+round every worker starts from the same weights and takes one Adam step per batch, and Spark
+averages the results, weighted by cases. So the model depends on the seed and the number of workers,
+not on the cluster. Only the average, a few hundred numbers, is collected. A lost task is run again.
 """
 
 from __future__ import annotations
@@ -24,14 +25,37 @@ from seqloom.errors import ConfigError, TrainingError
 from seqloom.jobs.feed import Feed
 from seqloom.models import recurrent
 from seqloom.models.recurrent import Steps
+from seqloom.operators.batching import pad_lists
 from seqloom.operators.splits import TESTING, TRAINING, VALIDATION
 from seqloom.schema import WEATHER_FEATURES
-from seqloom.session import checkpoint, small_table
+from seqloom.session import checkpoint, small_table, staged
 from seqloom.sources.location import Location
 
 BATCH_COLUMNS = ["batch", "duration_length", "temperature_length", *WEATHER_FEATURES.names]
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """How an epoch is shared out.
+
+    It has ``rounds`` rounds, or as many more as keep a worker's share of one to ``local_steps``
+    batches. Left alone for longer, workers would drift too far apart to be averaged.
+    """
+
+    workers: int = 4
+    rounds: int = 2
+    local_steps: int = 100
+    rate: float = 0.03
+
+    def __post_init__(self) -> None:
+        if min(self.workers, self.rounds, self.local_steps) < 1:
+            raise ConfigError(f"workers, rounds and local steps must be positive, got {self}")
+
+    def round_batches(self, n_batches: int) -> int:
+        steps = math.ceil(n_batches / (self.workers * self.rounds))
+        return self.workers * max(1, min(steps, self.local_steps))
+
+
 class Score(NamedTuple):
     """Errors in scaled units, of the network and of repeating the previous temperature."""
 
@@ -75,7 +99,7 @@ class TrainedNetwork(NamedTuple):
 
 
 def train_network(
-    feed: Feed, folder: Location, epochs: int = 4, learning_rate: float = 0.03
+    feed: Feed, folder: Location, epochs: int = 4, schedule: Schedule = Schedule()
 ) -> TrainedNetwork:
     """Train for ``epochs``, storing each in ``folder`` and going on from those found there."""
     if epochs < 1:
@@ -83,36 +107,50 @@ def train_network(
     degrees_per_unit = feed.transform(TRAINING).moments["temperature"].scale.deviation
     history = [NetworkEpoch.load(file) for file in (folder / "epoch-*.json").matches()]
     weights = history[-1].weights if history else recurrent.initial_weights(feed.config.seed)
-    validation = checkpoint(feed.batches(VALIDATION, 1).select(*BATCH_COLUMNS))
+    validation = checkpoint(_whole_batches(feed, VALIDATION))
+    n_batches = math.ceil(feed.records(TRAINING).count() / feed.config.stages(TRAINING).batch_size)
     for epoch in range(len(history), epochs):
-        batches = feed.batches(TRAINING, range(epoch, epoch + 1))
-        weights, fitted = _train_epoch(batches, weights, learning_rate / (1 + epoch / 2))
+        weights, fitted = _train_epoch(feed, epoch, n_batches, weights, schedule)
         history.append(NetworkEpoch(epoch, weights, fitted, score(validation, weights)))
         (folder / f"epoch-{epoch:06d}.json").write_json(asdict(history[-1]))
     best = min(reversed(history), key=lambda epoch: epoch.validation.rmse or 0)
-    testing = score(feed.batches(TESTING, 1), best.weights)
+    testing = score(_whole_batches(feed, TESTING), best.weights)
     return TrainedNetwork(history, best, testing, degrees_per_unit)
 
 
 def score(batches: DataFrame, weights: list[float]) -> Score:
-    """Score the weights on every case of some padded batches."""
-    sums = batches.select(*BATCH_COLUMNS).mapInArrow(
-        partial(_score_partition, np.array(weights)), "sums array<double>"
-    )
+    """Score the weights on every case of some padded batches, each of which lies together."""
+    sums = batches.mapInArrow(partial(_score_partition, np.array(weights)), "sums array<double>")
     return _to_score(*_add_up(sums, 3))
 
 
+def _padded(dealt: DataFrame) -> DataFrame:
+    in_order = dealt.sortWithinPartitions("batch", "slot")
+    return pad_lists(in_order, WEATHER_FEATURES).select(*BATCH_COLUMNS)
+
+
+def _whole_batches(feed: Feed, mode: str) -> DataFrame:
+    return _padded(feed.unpadded_batches(mode, 1).repartition("batch"))
+
+
 def _train_epoch(
-    batches: DataFrame, weights: list[float], rate: float
+    feed: Feed, epoch: int, n_batches: int, weights: list[float], schedule: Schedule
 ) -> tuple[list[float], Score]:
-    in_order = batches.sortWithinPartitions("epoch", "batch")
-    sums = in_order.select(*BATCH_COLUMNS).mapInArrow(
-        partial(_train_partition, np.array(weights), rate), "sums array<double>"
-    )
-    cases, squares, persistence_squares, *weighted = _add_up(sums, 3 + len(weights))
-    if not cases:
+    per_round, rate = schedule.round_batches(n_batches), schedule.rate / (1 + epoch / 2)
+    batches = feed.unpadded_batches(TRAINING, range(epoch, epoch + 1))
+    worker, totals = F.expr(f"int(batch % {schedule.workers})"), np.zeros(3)
+    with staged(batches.withColumn("round", F.expr(f"batch DIV {per_round}")), "round") as rounds:
+        for number in range(math.ceil(n_batches / per_round)):
+            dealt = rounds.where(F.col("round") == number).repartitionById(schedule.workers, worker)
+            sums = _padded(dealt).mapInArrow(
+                partial(_train_partition, np.array(weights), rate), "sums array<double>"
+            )
+            errors, weighted = np.split(np.array(_add_up(sums, 3 + len(weights))), [3])
+            weights = (weighted / errors[0]).tolist() if errors[0] else weights
+            totals += errors
+    if not totals[0]:
         raise TrainingError("the training dataset has no usable record of two or more steps")
-    return [total / cases for total in weighted], _to_score(cases, squares, persistence_squares)
+    return weights, _to_score(*totals)
 
 
 def _add_up(vectors: DataFrame, size: int) -> list[float]:

@@ -18,10 +18,6 @@ SHAPES = ((INPUTS, STATE), (INPUTS, STATE), (STATE + INPUTS, HIDDEN), (HIDDEN,))
 # How much of its running mean and running square of the gradients Adam keeps at each step.
 MEAN_KEPT, SQUARE_KEPT = 0.8, 0.99
 
-# After this many steps a task slows down. At full rate, tasks with thousands of batches would
-# drift so far apart that the average of their weights is worse than any one of them.
-FULL_RATE_STEPS = 100
-
 
 class Steps(NamedTuple):
     """A batch's cases without its padding: step after step, longest record first.
@@ -104,7 +100,7 @@ def errors_and_gradient(weights: np.ndarray, steps: Steps) -> tuple[np.ndarray,
 
 @dataclass
 class Adam:
-    """The steps of one task in one epoch."""
+    """The steps of one worker in one round."""
 
     rate: float
     count: int = 0
@@ -118,4 +114,4 @@ class Adam:
         self.square = SQUARE_KEPT * self.square + (1 - SQUARE_KEPT) * gradient**2
         heading = self.mean / (1 - MEAN_KEPT**self.count)
         spread = np.sqrt(self.square / (1 - SQUARE_KEPT**self.count)) + 1e-8
-        return self.rate * min(1, FULL_RATE_STEPS / self.count) * heading / spread
+        return self.rate * heading / spread

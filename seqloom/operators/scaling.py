@@ -141,11 +141,16 @@ def describe(examples: DataFrame, features: Sequence[Feature], by: Sequence[str]
 
 
 def pool(moments: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Combine the moments of disjoint sets of values into those of their union, per ``by``."""
+    """Combine the moments of disjoint sets of values into those of their union, per ``by``.
+
+    The weighted spread of the means is taken from covariances, which Spark centres as it goes, so
+    that it does not cancel out when the means are large.
+    """
     constant = "min(mean) = max(mean)"
     mean = "try_divide(sum(n * mean), sum(n))"
     within = "try_divide(sum(n * variance), sum(n))"
-    between = f"greatest(try_divide(sum(n * mean * mean), sum(n)) - pow({mean}, 2), 0)"
+    spread = f"covar_pop(n * mean, mean) - {mean} * covar_pop(n, mean)"
+    between = f"greatest(try_divide({spread}, avg(n)), 0)"
     return moments.groupBy(*by).agg(
         F.sum("n").alias("n"),
         F.expr(f"if({constant}, min(mean), {mean})").alias("mean"),

@@ -9,8 +9,10 @@ import pytest
 from seqloom.errors import TrainingError
 from seqloom.models import recurrent
 from seqloom.models.least_squares import LinearModel
+from seqloom.models.network import Schedule
 from seqloom.plans import forecasts
-from tests.comparing import records_of, tuples_of
+from seqloom.session import overriding
+from tests.comparing import assert_same_rows, records_of, tuples_of
 from tests.tables import example, given, record, rows_of, snapshot, transform, write_tables
 
 TERMS = ["intercept", *forecasts.PLAIN_PREDICTORS]
@@ -51,6 +53,18 @@ def test_the_linear_fit_is_that_of_least_squares(spark, tables):
     )
 
 
+def test_a_predictor_with_a_tiny_spread_around_a_large_mean_is_used(spark, tmp_path):
+    noise = np.random.default_rng(0).normal(size=(200, 3))
+    examples = [
+        example(n, (20 + 5 * (n % 2) + noise[n]).tolist(), latitude=50 + n % 2 / 10_000)
+        for n in range(200)
+    ]
+    data_dir = write_tables(tmp_path, examples=examples)
+    terms, targets = cases_of(data_dir, "training")
+    least = rmse(terms @ np.linalg.lstsq(terms, targets)[0] - targets)
+    assert forecasts.linear_forecast_fit(spark, data_dir).first().rmse == pytest.approx(least)
+
+
 def test_constant_and_dependent_predictors_do_no_harm(spark, tmp_path):
     examples = [example(n, [n / 3, 2 * n / 3 + 1], latitude=0.1) for n in range(5)]
     data_dir = write_tables(tmp_path, examples=examples)
@@ -125,22 +139,34 @@ def test_the_networks_gradient_equals_finite_differences():
     assert recurrent.errors_and_gradient(weights, steps)[1] == pytest.approx(slopes, abs=1e-7)
 
 
-def test_averaged_weights_stay_good_after_thousands_of_steps_per_task():
-    chance = np.random.default_rng(0)
+def test_averaged_weights_stay_good_after_thousands_of_steps_per_worker():
+    chance, schedule = np.random.default_rng(0), Schedule(workers=3)
+    local_steps = schedule.round_batches(3 * 4000) // 3
 
     def batch(size):
         context, duration, noise = (chance.normal(size=(size, width)) for width in (2, 8, 8))
         return recurrent.Steps.from_padded(context, duration, noise, np.full(size, 8))
 
-    def train_alone():
-        weights, descent = np.array(recurrent.initial_weights(0)), recurrent.Adam(0.03)
-        for _ in range(4000):
-            weights -= descent.step(recurrent.errors_and_gradient(weights, batch(16))[1])
+    def train_alone(weights):
+        descent = recurrent.Adam(schedule.rate)
+        for _ in range(local_steps):
+            weights = weights - descent.step(recurrent.errors_and_gradient(weights, batch(16))[1])
         return weights
 
-    tasks, held_out = [train_alone() for _ in range(3)], batch(2000)
-    alone = [rmse(recurrent.errors(weights, held_out)) for weights in tasks]
-    assert rmse(recurrent.errors(np.mean(tasks, axis=0), held_out)) <= 1.01 * max(alone)
+    averaged, held_out = np.array(recurrent.initial_weights(0)), batch(2000)
+    for _ in range(4000 // local_steps):
+        workers = [train_alone(averaged) for _ in range(3)]
+        averaged = np.mean(workers, axis=0)
+    alone = [rmse(recurrent.errors(weights, held_out)) for weights in workers]
+    assert rmse(recurrent.errors(averaged, held_out)) <= 1.01 * max(alone)
+
+
+def test_the_network_is_the_same_on_a_narrow_and_a_wide_cluster(spark, data_dir, many_tasks):
+    def scores(partitions):
+        with overriding(spark, {"spark.sql.shuffle.partitions": partitions}):
+            return forecasts.sequence_network_training(spark, data_dir, epochs=2).toArrow()
+
+    assert_same_rows(scores("1"), scores("32"))
 
 
 def test_the_network_beats_persistence_on_every_held_out_case(spark, many_tasks):

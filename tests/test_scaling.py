@@ -14,6 +14,7 @@ from seqloom.plans import scaling, stored_runs
 from seqloom.plans.datasets import example_validation
 from seqloom.plans.splits import mode_routing
 from seqloom.schema import WEATHER_FEATURES, Feature, FeatureSchema
+from seqloom.session import small_table
 from seqloom.sources.runs import latest_run
 from seqloom.sources.tables import read_table
 from tests.comparing import tuples_of
@@ -157,3 +158,9 @@ def test_rescaled_datasets_are_stored_with_their_new_transform(spark, tmp_path,
     assert tuples_of(rescaled, "run", "temperature") == [(RUN, [2, 0])]
     stored = latest_run(folder / "*").transform("analysis", WEATHER_FEATURES)
     assert stored.moments["temperature"].scale == (4, 4)
+
+
+def test_pooling_keeps_a_small_spread_around_a_large_mean(spark):
+    parts = [("x", 1, 1e9, 0.0), ("x", 3, 1e9 + 4, 1.0)]
+    moments = small_table(spark, parts, "feature string, n bigint, mean double, variance double")
+    assert pool(moments, ["feature"]).first() == ("x", 4, 1e9 + 3, pytest.approx(3.75))
