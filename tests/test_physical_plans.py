@@ -7,8 +7,8 @@ import pytest
 from seqloom.plans import batches, scaling, sequences, splits
 from seqloom.plans.catalog import BATCH_JOBS
 
-# Jobs that write have run by the time they return; their results are plain scans.
 REPORTS = [job for job in BATCH_JOBS.values() if "output" not in job.__annotations__]
+WRITERS = [job for job in BATCH_JOBS.values() if job not in REPORTS]
 
 
 @pytest.fixture
@@ -61,6 +61,28 @@ def test_records_are_not_broadcast_even_if_their_file_is_small(spark, rough_dir,
     assert re.search(r"SortMergeJoin \[record_id", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize(
+    "job", [batches.training_batches, batches.testing_batches, batches.model_inputs]
+)
+def test_a_feed_shuffles_its_lists_once(plan_of, job):
+    exchanged = re.findall(r"\) Exchange\nInput.*", plan_of(job))
+    assert sum("temperature#" in columns for columns in exchanged) == 1
+
+
+def test_readings_meet_by_day_and_only_daily_counts_by_station(plan_of):
+    plan = plan_of(sequences.reading_gaps)
+    exchanges = re.findall(r"\) Exchange\nInput(.*)\nArguments: (.*)", plan)
+    assert all("date#" in keys for columns, keys in exchanges if "temperature#" in columns)
+
+
+@pytest.mark.parametrize("job", WRITERS, ids=lambda job: job.__name__)
+def test_no_write_pairs_all_rows_or_calls_python_row_by_row(plan_of, monkeypatch, spark, job):
+    frame = type(spark.range(0))
+    writer_of = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: rows.explain() or writer_of(rows)))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(job))
+
+
 @pytest.mark.parametrize("job", [batches.training_batches, batches.shuffle_records])
 def test_a_shuffled_order_passes_through_no_single_task(plan_of, job):
     assert {kind for kind, _ in shuffles(plan_of(job))} == {"hashpartitioning"}
