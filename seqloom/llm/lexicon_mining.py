@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqloom.llm.vectors import offsets_of, portions, ranges, row_numbers, run_offsets
-from seqloom.llm.voters import STEM_LENGTHS, STEM_MARK, stems_of, words_of
+from seqloom.llm.voters import STEM_LENGTHS, STEM_MARK, is_dense, stems_of, words_of
 
 MAX_CANDIDATES, CANDIDATES_PER_TEXT = 100_000, 128
 
@@ -40,14 +40,23 @@ def mine_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
 
 
 def _terms(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For words and each length of stem: the terms, and the distinct pairs of text and term."""
+    """For words and each length of stem: the terms, and the distinct pairs of text and term.
+
+    Harmless words begin like abusive ones by chance, so a text has a stem only if it is dense.
+    """
     words = words_of(texts)
     rows = row_numbers(words.offsets) << 32
     for forms in (words.vocabulary, *(stems_of(words.vocabulary, n) for n in STEM_LENGTHS)):
         coded = forms.dictionary_encode(null_encoding="encode")
         pairs = np.sort(rows | coded.indices.to_numpy()[words.numbers])
-        pairs = pairs[run_offsets(pairs)[:-1]]
-        yield coded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
+        offsets = run_offsets(pairs)
+        pairs = pairs[offsets[:-1]]
+        if forms is not words.vocabulary:
+            pairs = pairs[is_dense(np.diff(offsets), np.diff(words.offsets)[pairs >> 32])]
+        used = np.flatnonzero(np.bincount(pairs & 0xFFFFFFFF))
+        numbers = np.zeros(len(coded.dictionary), np.int64)
+        numbers[used] = np.arange(len(used))
+        yield coded.dictionary.take(used), pairs >> 32, numbers[pairs & 0xFFFFFFFF]
 
 
 def _candidates(labelled: DataFrame) -> pa.Table:
@@ -62,7 +71,7 @@ def _candidates(labelled: DataFrame) -> pa.Table:
     counts = labelled.mapInArrow(count, "term string, toxic bigint, total bigint").groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     counts = counts.where("term IS NOT NULL AND toxic >= 2 AND 5 * toxic >= 4 * total")
-    return counts.orderBy(F.desc("toxic"), "total", "term").limit(MAX_CANDIDATES).toArrow()
+    return counts.orderBy(F.desc("toxic"), "total", F.desc("term")).limit(MAX_CANDIDATES).toArrow()
 
 
 def _occurrences(texts: DataFrame, candidates: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ STEM_MARK, STEM_LENGTHS = "*", (3, 4, 5, 6, 7)
 # English words of abuse, and of the politeness that speaks against it.
 LEXICONS = {
     "insults": (
-        "bastard clown coward creep cretin dumbass fool idiot idiots imbecile jerk liar loser "
+        "bastard clown coward creep cretin dumbass fool idiot idiots imbecile jerk loser "
         "losers moron morons scumbag"
     ).split(),
     "contempt": (
@@ -53,15 +53,23 @@ class Voter(NamedTuple):
     fires: Callable[[Cues], np.ndarray]
 
 
-def _found(cue: str, toxic: bool = True, times: int = 1, share: float = 0.0) -> Voter:
-    return Voter(cue, toxic, lambda cues: cues[cue] >= np.maximum(times, share * cues["words"]))
+def is_dense(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Whether hits are more than a passing mention: two at least, and one word in 200."""
+    return (hits >= 2) & (200 * hits >= words)
+
+
+def _found(cue: str, toxic: bool = True) -> Voter:
+    return Voter(cue, toxic, lambda cues: cues[cue] > 0)
+
+
+def _dense(cue: str) -> Voter:
+    return Voter(cue, True, lambda cues: is_dense(cues[cue], cues["words"]))
 
 
 VOTERS = (
-    *map(_found, ABUSIVE),
+    *map(_found, ("insults", "contempt", "profanity", "learned_words")),
     *map(_found, ("name_calling", "threat", "dismissal", "masked_swearing", "shouting")),
-    _found("suspect_words", times=2, share=0.005),
-    _found("abuse", times=2, share=0.005),
+    *map(_dense, ("learned_stems", "suspect_words", "abuse")),
     _found("courtesy", toxic=False),
     _found("legal_notice", toxic=False),
     Voter("no_abuse", False, lambda cues: cues["abuse"] == 0),
