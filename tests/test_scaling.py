@@ -108,7 +108,7 @@ def test_only_cutoffs_with_examples_are_stored(spark, tmp_path, folder):
         (2018, 1, 10, 0),
         (2019, 2, 20, 100),
     ]
-    run = latest_run(folder / "*")
+    run = latest_run(folder / "*", holding="transform")
     assert run.report()["modes"] == ["analysis_2018", "analysis_2019"]
     assert run.transform("analysis_2019", WEATHER_FEATURES).moments["temperature"] == (2, 20, 100)
 
