@@ -1,9 +1,9 @@
 """Extracting the main text of web pages by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-The events of the standard library's parser are folded into lines, one per block of text; no tree is
-built. A line's ratio is its characters of prose per tag. The ratios are smoothed with a Gaussian
-and clustered into a low and a high group, and the high lines mark the regions that hold content.
-A region is kept whole, so that its headings and short paragraphs are not lost.
+The events of the standard library's parser are folded into lines, one per block of text, as they
+come. A line's ratio is its characters of prose per tag. The ratios are smoothed with a Gaussian
+and clustered into a low and a high group. The high, or dense, lines elect the container that holds
+the content, and that region is kept whole, so that its headings and short paragraphs are not lost.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -23,21 +24,24 @@ from seqloom.llm.tables import filled
 
 SMOOTHING_LINES = 1.0
 
+# How much more a container's dense text counts if it opens with a headline, or is in an article.
+_PREFERENCE = 10
+
 # HTML elements by the part that they play in a page.
 _PARAGRAPHS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
-    "summary table tbody td tfoot th thead tr ul".split()
+    "summary table tbody tfoot th thead tr ul".split()
 )
 _CONTAINERS = frozenset(
     "article aside body center details dialog div fieldset footer form header html main menu nav "
-    "section".split()
+    "section td".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE = frozenset("aside dialog footer form menu nav".split())
 _BREAKS = _PARAGRAPHS | _CONTAINERS | {"br", "hr"}
 
 # Words by which authors name page furniture in the attributes class, id and role.
@@ -54,13 +58,23 @@ _ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+@dataclass(eq=False)
+class _Box:
+    """A container: its tag and class, and its lines from ``first`` up to ``end``."""
+
+    kind: tuple[str, str | None] = ("", None)
+    parent: _Box | None = None
+    article: _Box | None = None
+    first: int = 0
+    end: int = 0
+
+
 class _Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
+    box: _Box
     tag: str = ""
     block: str = ""
-    container: int = 0
-    article: int = 0
     furniture: bool = False
     link: bool = False
 
@@ -71,7 +85,8 @@ class Line(NamedTuple):
     text: str
     prose: int
     tags: int
-    element: _Element
+    block: str
+    box: _Box
 
 
 class _LineParser(HTMLParser):
@@ -80,9 +95,9 @@ class _LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self._open, self._open_tags = [_Element()], Counter()
+        self._open, self._open_tags = [_Element(_Box())], Counter()
         self._parts: list[str] = []
-        self._prose = self._tags = self._containers = 0
+        self._prose = self._tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKS:
@@ -119,33 +134,35 @@ class _LineParser(HTMLParser):
             self.rawdata = ""
         super().close()
         self._end_line()
+        self._close("")
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        _, block, container, article, furniture, link = self._open[-1]
+        box, _, block, furniture, link = self._open[-1]
         if tag in _CONTAINERS:
-            container = self._containers = self._containers + 1
-        if tag in ("article", "main") or attributes.get("role") == "main":
-            article = container
+            box = _Box((tag, attributes.get("class")), box, box.article, len(self.lines))
+            box.article = box if tag == "article" else box.article
         furniture = (
             furniture
             or tag in _UNSEEN
-            or (tag in _FURNITURE and not (tag == "header" and article))
+            or tag in _FURNITURE
+            or (tag == "header" and not (box.article or self._open_tags["main"]))
             or (bool(attributes) and tag not in ("html", "body") and _is_furniture(attributes))
         )
         block = tag if tag in _BREAKS else block
-        return _Element(tag, block, container, article, furniture, link or "href" in attributes)
+        return _Element(box, tag, block, furniture, link or "href" in attributes)
 
     def _close(self, tag: str) -> None:
         """Close the innermost element of that name, and those left open inside it."""
         closed = None
         while closed != tag:
-            closed = self._open.pop().tag
+            box, closed, *_ = self._open.pop()
+            box.end = len(self.lines)
             self._open_tags[closed] -= 1
 
     def _end_line(self) -> None:
         if self._parts:
-            text = " ".join("".join(self._parts).split())
-            self.lines.append(Line(text, self._prose, self._tags, self._open[-1]))
+            text, element = " ".join("".join(self._parts).split()), self._open[-1]
+            self.lines.append(Line(text, self._prose, self._tags, element.block, element.box))
             self._parts, self._prose, self._tags = [], 0, 0
 
 
@@ -183,11 +200,7 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
-    """The blocks of a page's content regions, in order, one per line.
-
-    A region is the container of a dense line. If dense lines lie in declared articles, those are
-    the regions instead. Outside articles, lines that are mostly links are menus and are left out.
-    """
+    """The blocks of a page's content, in order, one per line."""
     lines = lines_of(html)
     ratios = np.array([line.prose / max(1, line.tags) for line in lines])
     prose = np.flatnonzero(ratios)
@@ -195,14 +208,54 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
         return ""
     # On a log scale, one huge paragraph does not make all the others look like boilerplate.
     density = smoothed(np.log1p(ratios), sigma)[prose]
-    dense = [lines[at].element for at in prose[density >= cluster_threshold(density)]]
-    if articles := {element.article for element in dense} - {0}:
-        kept = (line for line in lines if line.element.article in articles)
-    else:
-        regions = {element.container for element in dense}
-        kept = (line for line in lines if line.element.container in regions)
-        kept = (line for line in kept if 2 * line.prose >= len(line.text))
-    return "\n".join(line.text for line in kept if line.text)
+    dense = [lines[at] for at in prose[density >= cluster_threshold(density)]]
+    region = _region(lines, dense, _elected(lines, dense))
+    return "\n".join(line.text for line in region if line.text and not _is_menu(line))
+
+
+def _around(box: _Box, lines: int) -> _Box:
+    """The nearest box, from this one outwards, that holds more than so many lines."""
+    while box.parent and box.end - box.first <= lines and box.article is not box:
+        box = box.parent
+    return box
+
+
+def _elected(lines: list[Line], dense: list[Line]) -> _Box:
+    """The box with the most dense prose. A line counts by half for the next larger one too."""
+    headlines = {at: line for at, line in enumerate(lines) if line.block == "h1" and line.prose}
+    votes = Counter()
+    for line in (*dense, *headlines.values()):
+        box = _around(line.box, 1)
+        votes[box] += line.prose
+        votes[_around(box, box.end - box.first)] += line.prose / 2
+
+    def merit(box: _Box) -> float:
+        headed = any(box.first + step in headlines for step in range(-2, 2))
+        return votes[box] * _PREFERENCE ** (headed + bool(box.article))
+
+    return max(votes, key=merit)
+
+
+def _region(lines: list[Line], dense: list[Line], box: _Box) -> list[Line]:
+    """The lines of the elected box's article, less those nested in it, which are comments.
+
+    Without an article, they are those of the box and its like siblings, from the first to the last
+    that is in a box of a kind with dense lines, and a headline just before.
+    """
+    if box.article:
+        return [line for line in lines if line.box.article is box.article]
+    holders = (_around(line.box, 1) for line in dense)
+    alike = [box, *(b for b in holders if b.parent is box.parent and b.kind == box.kind)]
+    inside = range(min(other.first for other in alike), max(other.end for other in alike))
+    kinds = {box.kind, *(line.box.kind for line in dense if line.box.first in inside)}
+    content = [at for at in inside if lines[at].box.kind in kinds] or inside
+    before = range(max(0, content[0] - 2), content[0])
+    first = min((at for at in before if lines[at].block == "h1"), default=content[0])
+    return lines[first : content[-1] + 1]
+
+
+def _is_menu(line: Line) -> bool:
+    return 2 * line.prose < len(line.text) and line.block not in ("p", "h1")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataFrame:

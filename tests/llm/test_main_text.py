@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from seqloom.llm import queries
+from seqloom.llm.__main__ import main
 from seqloom.llm.main_text import cluster_threshold, extract_main_text, main_text, smoothed
 from seqloom.llm.tables import SCHEMAS
 from tests.llm.corpora import bag_of, prose, table
@@ -15,6 +15,8 @@ from tests.tables import rows_of
 ONE, TWO = prose(1, 60), prose(2, 80)
 MENU = "".join(f"<li><a href='/{n}'>Item {n}</a>" for n in range(6))
 STORY, TEXT = f"<h1>Title</h1><p>{ONE}<p>Short.<p>{TWO}</p>", f"Title\n{ONE}\nShort.\n{TWO}"
+DIVIDED = "".join(f"<div class=line>{line}</div>" for line in TEXT.split("\n"))
+REMARKS = "".join(f"<div class=r><b>Reader {n}</b><p>{prose(n, 50)}</p></div>" for n in range(4))
 
 
 @pytest.mark.parametrize(
@@ -27,6 +29,11 @@ STORY, TEXT = f"<h1>Title</h1><p>{ONE}<p>Short.<p>{TWO}</p>", f"Title\n{ONE}\nSh
         f"<div class='cookie-notice'>{TWO}</div><div>{STORY}<p style='display: none'>x</p></div>",
         f"<title>{ONE}</title><script>'</p>{ONE}'</script><div>{STORY}<!-- {TWO} --></span>",
         f"<article><header><h1>Title</h1></header><p>{ONE}<br>Short.<div><p>{TWO}</div></article>",
+        f"<article>{STORY}<article><b>Reader</b><p>{TWO} {TWO}</article></article>",
+        f"<div class=a>{TWO}</div><div class=b><div class=c>{STORY}</div><div>{REMARKS}</div></div>",
+        f"<ul>{MENU}</ul><div class=c>{DIVIDED}</div><div class=d>{REMARKS}</div>",
+        f"<h1>Title</h1><section><p>{ONE}<p>Short.</section><section><p>{TWO}<p>&nbsp;</section>",
+        f"<table><tr><td>{MENU}</td><td>{STORY}</td><td><p>{ONE}</p></td></table>",
     ],
 )
 def test_the_story_is_found_among_boilerplate(page):
@@ -61,13 +68,18 @@ def test_odd_pages_each_get_a_result(spark):
     assert bag_of(found) == {row: expected.count(row) for row in expected}
 
 
-def test_the_job_returns_exactly_the_blocks_of_each_article(spark, data_dir):
+def test_the_job_returns_exactly_the_blocks_of_each_article(spark, data_dir, folder):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
 
-    found = dict(queries.page_texts(spark, data_dir).select("page_id", "text").collect())
-    assert found == {row["page_id"]: article(row["html"]) for row in rows_of(data_dir, "pages")}
+    pages = {row["page_id"]: row["html"] for row in rows_of(data_dir, "pages")}
+    main(["page_texts", "--data", data_dir, "--result", folder.path])
+    found = dict(spark.read.parquet(folder.path).select("page_id", "text").collect())
+    assert found == {page_id: article(page) for page_id, page in pages.items()}
+    for page in pages.values():
+        unnamed = re.sub("<(/?)(?:nav|article|footer|div)[^>]*>", r"<\1div>", page)
+        assert main_text(unnamed) == article(page)
 
 
 def test_an_empty_table_gives_no_rows(spark):
