@@ -30,7 +30,7 @@ REMARKS = "".join(f"<div class=r><b>Reader {n}</b><p>{prose(n, 50)}</p></div>" f
         f"<title>{ONE}</title><script>'</p>{ONE}'</script><div>{STORY}<!-- {TWO} --></span>",
         f"<article><header><h1>Title</h1></header><p>{ONE}<br>Short.<div><p>{TWO}</div></article>",
         f"<article>{STORY}<article><b>Reader</b><p>{TWO} {TWO}</article></article>",
-        f"<div class=a>{TWO}</div><div class=b><div class=c>{STORY}</div><div>{REMARKS}</div></div>",
+        f"<div class=a>{TWO}</div><div class=b><div class=c>{STORY}</div><div>{REMARKS}</div>",
         f"<ul>{MENU}</ul><div class=c>{DIVIDED}</div><div class=d>{REMARKS}</div>",
         f"<h1>Title</h1><section><p>{ONE}<p>Short.</section><section><p>{TWO}<p>&nbsp;</section>",
         f"<table><tr><td>{MENU}</td><td>{STORY}</td><td><p>{ONE}</p></td></table>",
