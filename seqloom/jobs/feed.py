@@ -35,6 +35,7 @@ class Feed:
         self.run = run
         self.fitted_run = fitted_run or run
         self._transforms = {IDENTITY_NAME: IDENTITY}
+        self._parsed: dict[str, DataFrame] = {}
 
     @classmethod
     def of_latest_run(cls, spark: SparkSession, config: FeedConfig) -> Feed:
@@ -94,11 +95,8 @@ class Feed:
 
     def _batched(self, mode: str, epochs: Epochs, wanted: Column | str = "true") -> DataFrame:
         """Batches are formed of places and lengths alone; the lists are then shuffled just once."""
-        stages, schema, records = self.config.stages(mode), self.schema(mode), self.records(mode)
-        epochs = self._epochs(mode, epochs)
-        if self.run.file_format == RECORDS:
-            # Record files give up no column without being parsed whole, so that is done only once.
-            records = materialize(records)
+        stages, schema = self.config.stages(mode), self.schema(mode)
+        epochs, records = self._epochs(mode, epochs), self._columnar(mode)
         place = reading_order.place_columns(records)
         lengths = [batching.length_column(feature) for feature in schema.sequential]
         places = batching.with_lengths(records, schema).select(*place, *lengths)
@@ -108,6 +106,14 @@ class Feed:
         # Lists compress so well that Spark, going by file size, might otherwise broadcast them.
         return slots.hint("merge").join(records, place[::-1])
 
+    def _columnar(self, mode: str) -> DataFrame:
+        """Record files give up no column without being parsed whole, so that is done only once."""
+        if self.run.file_format != RECORDS:
+            return self.records(mode)
+        if mode not in self._parsed:
+            self._parsed[mode] = materialize(self.records(mode))
+        return self._parsed[mode]
+
     def _epochs(self, mode: str, epochs: Epochs) -> range:
         stages = self.config.stages(mode)
         if epochs is None and stages.endless:

@@ -72,7 +72,8 @@ def test_a_feed_shuffles_its_lists_once(plan_of, job):
 def test_readings_meet_by_day_and_only_daily_counts_by_station(plan_of):
     plan = plan_of(sequences.reading_gaps)
     exchanges = re.findall(r"\) Exchange\nInput(.*)\nArguments: (.*)", plan)
-    assert all("date#" in keys for columns, keys in exchanges if "temperature#" in columns)
+    with_values = [keys for columns, keys in exchanges if "temperature#" in columns]
+    assert with_values and all(re.search("date#|_start#", keys) for keys in with_values)
 
 
 @pytest.mark.parametrize("job", WRITERS, ids=lambda job: job.__name__)
