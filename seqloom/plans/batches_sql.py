@@ -89,7 +89,7 @@ FROM (
 )
 """
 
-_ALIGNED = _in_lanes(_latest("validation")) + " WHERE len(duration) = len(temperature)"
+_ALIGNED = f"FROM ({_in_lanes(_latest('validation'))}) WHERE len(duration) = len(temperature)"
 
 MODEL_INPUTS = f"""
 WITH {_batched(_ALIGNED, _INTERLEAVED)}

@@ -192,6 +192,16 @@ def test_stages_choose_the_order(spark, tmp_path):
         plain.batches("tuning")
 
 
+def test_a_misaligned_record_uses_up_its_turn_but_gets_no_slot(spark, tmp_path):
+    places = [("a", 0, [0, 1]), ("a", 1, [0]), ("b", 0, [0])]
+    records = [
+        record(number, [1.0], "validation", file_name=name, file_pos=at, duration=duration)
+        for number, (name, at, duration) in enumerate(places)
+    ]
+    inputs = batches.model_inputs(spark, write_tables(tmp_path, records=records))
+    assert tuples_of(inputs, "slot", "record_id") == [(0, 2), (1, 1)]
+
+
 def test_repeating_without_a_count_needs_a_number_of_epochs(spark, tmp_path):
     feed = batches.archive_feed(spark, write_tables(tmp_path, records=[record(0, [1.0])]))
     endless = feed.with_stages("training", epochs=None, endless=True)
