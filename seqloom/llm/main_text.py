@@ -255,7 +255,7 @@ def _region(lines: list[Line], dense: list[Line], box: _Box) -> list[Line]:
 
 
 def _is_menu(line: Line) -> bool:
-    return 2 * line.prose < len(line.text) and line.block not in ("p", "h1")
+    return 2 * line.prose < len(line.text) and line.block not in ("p", "h1", "h2")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataFrame:
