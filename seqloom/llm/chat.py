@@ -8,13 +8,15 @@ itself, so ``\### a</turn>`` is written ``\\#\## a<\/turn>``. No text can forge
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqloom.llm.tables import filled
 
 OPENING, SEPARATOR, CLOSING = "### ", ": ", "</turn>\n"
-EXAMPLES_PER_TASK = 32
+TURNS_PER_TASK = 64
+
+_MARKERS = OPENING + SEPARATOR + CLOSING
 
 # The characters that get a backslash after them.
 _ESCAPED_IN_TEXT = r"\\|#(?=##)|<(?=/turn>)"
@@ -37,34 +39,30 @@ def expand_conversations(
     which must fit in one row, but its examples are written by many tasks. Other columns are
     ignored, and an empty table gives no rows.
     """
-    role, text = _escaped("role", _ESCAPED_IN_ROLE), _escaped("text", _ESCAPED_IN_TEXT)
-    conversation = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = conversation.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    line = F.concat(F.lit(OPENING), role, F.lit(SEPARATOR), "body", F.lit(CLOSING))
-    placed = (
-        turns.select("conv_id", "turn", filled("role"), filled("text"))
-        .withColumn("n_turns", F.row_number().over(conversation))
-        .withColumn("last", F.lead("role").over(conversation).isNull())
-        .withColumns({"body": text, "trained": F.col("role") == trained_role})
-        .withColumn("line", line)
-        .withColumn("loss_end", F.sum(F.length("line")).over(so_far) - len(CLOSING))
-        .withColumn("loss_start", F.expr("loss_end - if(trained, length(body), 0)"))
+    turns = turns.select("conv_id", "turn", filled("role"), filled("text"))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    conversations = turns.repartition("conv_id").groupBy("conv_id").agg(in_order.alias("turns"))
+
+    def formatted(turn: Column) -> Column:
+        role, text = _escaped(turn.role, _ESCAPED_IN_ROLE), _escaped(turn.text, _ESCAPED_IN_TEXT)
+        return F.concat(F.lit(OPENING), role, F.lit(SEPARATOR), text, F.lit(CLOSING))
+
+    targets = _spread(conversations.withColumn("total", F.size("turns"))).select(
+        "conv_id", "turns.role", F.transform("turns", formatted).alias("lines"), "places", "total"
     )
-    wanted = F.col("trained") | (F.col("last") & F.lit(keep_unanswered))
-    target = F.when(wanted, F.struct("n_turns", "loss_start", "loss_end"))
-    lines = F.sort_array(F.collect_list(F.struct("n_turns", "line")))["line"]
-    transcripts = placed.groupBy("conv_id").agg(
-        F.array_join(lines, "").alias("transcript"),
-        F.sort_array(F.collect_list(target)).alias("targets"),
+    trained, last = F.expr("role[n_turns - 1]") == trained_role, F.expr("n_turns = total")
+    reply = F.expr("length(lines[n_turns - 1])") - F.length(
+        F.concat(_escaped(F.lit(trained_role), _ESCAPED_IN_ROLE), F.lit(_MARKERS))
     )
-    examples = _spread(transcripts).select("conv_id", "transcript", F.inline("targets"))
-    return examples.select(
-        "conv_id",
-        F.col("n_turns").cast("bigint"),
-        F.left("transcript", (F.col("loss_end") + len(CLOSING)).cast("int")).alias("text"),
-        "loss_start",
-        "loss_end",
+    examples = (
+        targets.withColumn("n_turns", F.explode("places"))
+        .where(trained | (last & F.lit(keep_unanswered)))
+        .withColumn("text", F.expr("array_join(slice(lines, 1, n_turns), '')"))
+        .withColumn("loss_end", F.length("text").cast("bigint") - len(CLOSING))
+        .withColumn("loss_start", F.col("loss_end") - F.when(trained, reply).otherwise(0))
     )
+    n_turns = F.col("n_turns").cast("bigint")
+    return examples.select("conv_id", n_turns, "text", "loss_start", "loss_end")
 
 
 def parsed_turns(formatted: Column | str) -> Column:
@@ -82,17 +80,23 @@ def trained_text() -> Column:
     return _unescaped(F.expr("substr(text, int(loss_start) + 1, int(loss_end - loss_start))"))
 
 
-def _escaped(column: str, pattern: str) -> Column:
-    return F.regexp_replace(column, pattern, r"$0\\")
+def _escaped(text: Column, pattern: str) -> Column:
+    return F.regexp_replace(text, pattern, r"$0\\")
 
 
 def _unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(.)", "$1")
 
 
-def _spread(transcripts: DataFrame) -> DataFrame:
-    """Deal out the targets in slices, since a conversation's examples grow with its square."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("targets"), F.lit(1)), F.lit(EXAMPLES_PER_TASK))
-    sliced = transcripts.withColumn("first", F.explode(starts))
-    sliced = sliced.withColumn("targets", F.slice("targets", "first", EXAMPLES_PER_TASK))
-    return sliced.repartition("conv_id", "first")
+def _spread(conversations: DataFrame) -> DataFrame:
+    """Add the ``places`` of the turns to make examples of, from 1.
+
+    A conversation's examples grow with its square, so a long one is dealt out in slices.
+    """
+    short = F.size("turns") <= TURNS_PER_TASK
+    firsts = F.explode(F.sequence(F.lit(1), F.size("turns"), F.lit(TURNS_PER_TASK)))
+    sliced = conversations.where(~short).withColumn("first", firsts)
+    sliced = sliced.withColumn("turns", F.slice("turns", 1, F.col("first") + TURNS_PER_TASK - 1))
+    whole = conversations.where(short).withColumn("first", F.lit(1))
+    dealt = whole.union(sliced.repartition("conv_id", "first"))
+    return dealt.withColumn("places", F.sequence("first", F.size("turns")))
