@@ -6,7 +6,9 @@ No bucket is capped and no bucket's pairs are listed. Instead the work is whittl
 2. Each member of a bucket is compared with the bucket's first. This settles most of them.
 3. Buckets that still hold several classes lose the members that share too few shingles with other
    classes to be like anything in them, as do texts that have only a passage in common.
-4. What remains is cut into tiles of bounded size, and compared across classes within each tile. The
+4. A bucket that is still crowded is cut at random into slices, each compared within itself. A text
+   that is like even a small share of the others meets one of them there.
+5. What remains is cut into tiles of bounded size, and compared across classes within each tile. The
    largest class of a bucket is never compared with itself.
 """
 
@@ -73,7 +75,13 @@ def near_duplicate_classes(documents: DataFrame, rule: Similarity = Similarity()
 
         classes = connected_components(_pivot_links(members, bags, rule), stage)
         unsettled = _unsettled(members, classes, bags, rule, stage)
-        links = _tile_links(_tiled(unsettled, rule, stage), bags, rule)
+        plans = stage(_slicing(unsettled, rule))
+        if not (crowded := plans.where("minor > 2")).isEmpty():
+            links = _tile_links(_mingled(unsettled, crowded), bags, rule)
+            classes = connected_components(links.union(classes), stage)
+            unsettled = _unsettled(members, classes, bags, rule, stage)
+            plans = stage(_slicing(unsettled, rule))
+        links = _tile_links(_tiled(unsettled, plans), bags, rule)
         classes = connected_components(links.union(classes), stage)
 
         placed = _with_component(nodes, classes).select("bag", "component", "copies")
@@ -150,11 +158,10 @@ def _unsettled(
     return stage(members.join(broadcast_if_small(viable), "node", "left_semi"))
 
 
-def _tiled(members: DataFrame, rule: Similarity, stage: Stage) -> DataFrame:
-    """Cut each bucket into slices, and send a member to every tile that its slice is a side of.
+def _slicing(members: DataFrame, rule: Similarity) -> DataFrame:
+    """How many slices each bucket needs: ``major`` for its ``main`` class, ``minor`` for the rest.
 
-    The first ``minor`` slices hold the smaller classes and the rest the largest one, unless all fit
-    in one. Of buckets with the same members, one stands for all.
+    If all fit in one, that is a minor slice. Of buckets with the same members, one stands for all.
     """
     loads = members.groupBy("bucket", "component").agg(
         F.sum(F.col("size") + _MEMBER_LOAD).alias("load"),
@@ -167,7 +174,21 @@ def _tiled(members: DataFrame, rule: Similarity, stage: Stage) -> DataFrame:
         F.when(total > limit, F.ceil(largest / limit)).otherwise(0).alias("major"),
         F.xxhash64(F.bit_xor("who"), total).alias("who"),
     )
-    plans = stage(plans.where("minor > 0").dropDuplicates(["main", "who"]))
+    return plans.where("minor > 0").dropDuplicates(["main", "who"])
+
+
+def _mingled(members: DataFrame, plans: DataFrame) -> DataFrame:
+    """Send each member of a bucket to one tile, at random."""
+    return members.join(broadcast_if_small(plans), "bucket").selectExpr(
+        "xxhash64(bucket, pmod(xxhash64(bucket, node), minor + major)) AS tile",
+        "node",
+        "component",
+        "component != main AS probes",
+    )
+
+
+def _tiled(members: DataFrame, plans: DataFrame) -> DataFrame:
+    """Send each member of a bucket to every tile that its slice is a side of."""
     side = """if(component = main AND major > 0,
         minor + pmod(xxhash64(node), major), pmod(xxhash64(node), minor))"""
     return (

@@ -3,11 +3,13 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from seqloom.llm import near_duplicates
 from seqloom.llm.bag_minhash import Bags, shingle_bags, signatures
 from seqloom.llm.components import connected_components
 from seqloom.llm.near_duplicates import Similarity, near_duplicate_classes
@@ -83,7 +85,8 @@ def test_components_are_found_by_contraction(spark):
     assert found == components({node for link in links for node in link}, links)
 
 
-def test_classes_are_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize(("slice_shingles", "crowded"), [(4000, False), (700, True)])
+def test_classes_are_those_of_comparing_all_pairs(spark, slice_shingles, crowded):
     base, passage, refrain = prose("base", 120), prose("passage", 100), prose("refrain", 8) + " "
     texts = [edited(base, 1 + number % 4, number) for number in range(150)]
     texts += [f"{passage} {prose(number, 8 + number % 20)}" for number in range(60)]
@@ -99,8 +102,10 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     sizes = Counter(label[doc_id] for doc_id, _ in named)
     expected = Counter((n, label[n], sizes[label[n]], n == label[n]) for n, _ in named)
 
-    found = near_duplicate_classes(documents(spark, rows), Similarity(slice_shingles=4000))
-    assert bag_of(found) == expected
+    rule = Similarity(slice_shingles=slice_shingles)
+    with patch.object(near_duplicates, "_mingled", wraps=near_duplicates._mingled) as mingled:
+        assert bag_of(near_duplicate_classes(documents(spark, rows), rule)) == expected
+    assert mingled.called == crowded
     assert 30 < len(sizes) < 200
 
 
