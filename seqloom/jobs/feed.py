@@ -93,18 +93,24 @@ class Feed:
         batched = self._batched(mode, epochs, F.size(F.array_distinct(lengths)) <= 1)
         return batching.assemble_inputs(batched, self.schema(mode), PER_EPOCH)
 
-    def _batched(self, mode: str, epochs: Epochs, wanted: Column | str = "true") -> DataFrame:
-        """Batches are formed of places and lengths alone; the lists are then shuffled just once."""
+    def slots(self, mode: str, epochs: Epochs = None, wanted: Column | str = "true") -> DataFrame:
+        """Per epoch and place in the files: the ``batch``, ``slot`` and shape of its record.
+
+        Batches are formed of places and lengths alone, so that the lists are shuffled just once.
+        """
         stages, schema = self.config.stages(mode), self.schema(mode)
         epochs, records = self._epochs(mode, epochs), self._columnar(mode)
         place = reading_order.place_columns(records)
         lengths = [batching.length_column(feature) for feature in schema.sequential]
         places = batching.with_lengths(records, schema).select(*place, *lengths)
         ordered = self._ordered(reading_order.repeat(places, epochs), stages, wanted).drop("turn")
-        slots = batching.cut_batches(ordered, stages.batch_size)
-        slots = batching.with_widths(slots, schema, PER_EPOCH).drop(*lengths)
+        batched = batching.cut_batches(ordered, stages.batch_size)
+        return batching.with_widths(batched, schema, PER_EPOCH).drop(*lengths)
+
+    def _batched(self, mode: str, epochs: Epochs, wanted: Column | str = "true") -> DataFrame:
+        slots, records = self.slots(mode, epochs, wanted), self._columnar(mode)
         # Lists compress so well that Spark, going by file size, might otherwise broadcast them.
-        return slots.hint("merge").join(records, place[::-1])
+        return slots.hint("merge").join(records, reading_order.place_columns(records)[::-1])
 
     def _columnar(self, mode: str) -> DataFrame:
         """Record files give up no column without being parsed whole, so that is done only once."""

@@ -105,7 +105,7 @@ def training_feed_progress(spark: SparkSession, data_dir: str, epochs: int = 3)
     """
     feed = archive_feed(spark, data_dir)
     per_epoch, size = feed.records(TRAINING).count(), feed.config.stages(TRAINING).batch_size
-    counts = feed.batches(TRAINING, epochs).groupBy("epoch", "batch").count()
+    counts = feed.slots(TRAINING, epochs).groupBy("epoch", "batch").count()
     return counts.selectExpr(
         "epoch",
         "batch",
