@@ -10,8 +10,7 @@ from seqloom.llm.hash_index import HashIndex, normalised
 from seqloom.llm.near_duplicates import Similarity, near_duplicate_classes
 from seqloom.llm.tables import filled
 from seqloom.llm.toxicity import ToxicityModel
-from seqloom.llm.workspace import broadcast_if_small
-from seqloom.session import materialize
+from seqloom.llm.workspace import broadcast_if_small, computed
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -26,7 +25,7 @@ def drop_exact_copies(documents: DataFrame, index: HashIndex) -> DataFrame:
     clear = _without(documents, dropped)
     same_id = F.expr("winner.doc_id <=> loser.doc_id")
     namesakes = verdicts.where("kept").alias("winner").join(dropped.alias("loser"), same_id, "semi")
-    namesakes = materialize(namesakes.select(F.struct("doc_id", "text_sha256").alias("key")))
+    namesakes = computed(namesakes.select(F.struct("doc_id", "text_sha256").alias("key")))
     if namesakes.isEmpty():
         return clear
     digest = F.sha2(normalised(filled("text")), 256).alias("text_sha256")
@@ -46,5 +45,5 @@ def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = broadcast_if_small(materialize(rejected.select("doc_id").distinct()))
+    ids = broadcast_if_small(computed(rejected.select("doc_id").distinct()))
     return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")

@@ -24,7 +24,7 @@ from seqloom.llm.vectors import from_cells, offsets_of, portions, ranges, slices
 from seqloom.llm.words import NON_ALPHANUMERIC, Words
 from seqloom.llm.workspace import Stage
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 3 << 20
 QUERY_BLOCK_BYTES = 2 << 20
 
 _CANDIDATES_AT_ONCE = 1 << 19

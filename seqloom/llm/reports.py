@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seqloom.llm.chat import expand_conversations, parsed_turns, trained_text
 from seqloom.llm.packing import groups_for, pack_pieces
 from seqloom.llm.token_ids import token_pieces, tokenizer_file
+from seqloom.llm.workspace import computed
 
 TOKENIZER, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 2048
 
@@ -18,7 +19,7 @@ def packing_report(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     pieces = token_pieces(documents, tokenizer, END_ID, SEQUENCE_LENGTH).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
-    return pack_pieces(pieces, SEQUENCE_LENGTH, groups_for(documents))
+    return computed(pack_pieces(pieces, SEQUENCE_LENGTH, groups_for(documents)))
 
 
 def chat_report(turns: DataFrame) -> DataFrame:

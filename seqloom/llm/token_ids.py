@@ -16,8 +16,8 @@ from seqloom.llm.tables import id_and_text
 from seqloom.llm.vectors import offsets_of, portions, ranges, to_cells
 from seqloom.llm.words import WHITE_SPACE, Words
 
-PORTION_BYTES = 4 << 20
-REMEMBERED_WORDS = 2_000_000
+PORTION_BYTES = 3 << 20
+REMEMBERED_WORDS = 1_000_000
 
 _TEXTS_PER_CALL = 256
 _PROBE = "Tell  me,\tplease:\nit's 12 .5\r\n\v\fcafé \u0301 ΟΔΟΣ ! "
@@ -100,7 +100,7 @@ class Encoder:
         new = places == np.searchsorted(self._hashes, hashes, "right")
         fresh = self._encode_each(words.vocabulary.filter(new).to_pylist())
         ids = pa.concat_arrays([self._ids, fresh])
-        old, added = np.split(np.arange(len(ids)), [len(self._ids)])
+        old, added = np.split(np.arange(len(ids), dtype=np.int32), [len(self._ids)])
         if len(ids) <= REMEMBERED_WORDS:
             self._hashes = np.insert(self._hashes, places[new], hashes[new])
             self._ids = ids.take(np.insert(old, places[new], added))

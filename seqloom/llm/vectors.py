@@ -96,7 +96,11 @@ def from_cells(
 
 
 def portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose ``column`` holds about ``size`` bytes or less."""
+    """The same rows, in batches whose ``column`` holds about ``size`` bytes or less.
+
+    Workers outlive their tasks, so the memory that Arrow has pooled is given back at the end.
+    """
     for batch in batches:
         for rows in slices(from_cells(batch[column])[1], size):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()

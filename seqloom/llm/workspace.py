@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqloom.operators.joins import BROADCAST_ROWS
-from seqloom.session import overriding, shared_folder, store
+from seqloom.session import materialize, overriding, shared_folder, store
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -26,6 +26,12 @@ SETTINGS = {
 }
 
 
+def computed(rows: DataFrame) -> DataFrame:
+    """Materialize the result of a single pass, under the settings that bound its memory."""
+    with overriding(rows.sparkSession, SETTINGS):
+        return materialize(rows)
+
+
 @contextmanager
 def workspace(like: DataFrame) -> Iterator[Stage]:
     """Yield a function that computes rows into a table and returns them as read from there.
