@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from contextlib import nullcontext
 from dataclasses import asdict
 from functools import partial
 
@@ -15,7 +14,7 @@ from seqloom.operators.ordering import random_key
 from seqloom.operators.scaling import IDENTITY, Transform, fit
 from seqloom.operators.splits import in_mode
 from seqloom.operators.validation import OK, Validator
-from seqloom.session import run_together, staged
+from seqloom.session import cached, run_together, staged
 from seqloom.sources.quarantine import quarantine
 from seqloom.sources.runs import RunFolder
 
@@ -29,8 +28,9 @@ def write_run(examples: DataFrame, spec: DatasetSpec, run: RunFolder, stage: boo
     its report. Whatever the run holds already is kept, so calling this again after a stop does
     just the rest, and calling it for a finished run does nothing.
 
-    Each mode scans ``examples``, which suits a stored table. With ``stage`` they are computed and
-    checked just once, into a table of which each mode reads only its own partitions.
+    ``examples`` are read and checked once, and kept on the executors. That suits a stored table, of
+    which a lost part is cheap to read again. With ``stage`` they go to a table in the shared folder
+    instead, of which each mode reads only its own partitions.
     """
     if run.is_finished():
         log.info("run %s is finished already", run.name)
@@ -38,7 +38,7 @@ def write_run(examples: DataFrame, spec: DatasetSpec, run: RunFolder, stage: boo
     spec.check(examples)
     writer = DatasetWriter(spec, run)
     checked = writer.with_verdicts(examples)
-    with staged(checked, "verdict", "_routes") if stage else nullcontext(checked) as rows:
+    with staged(checked, "verdict", "_routes") if stage else cached(checked) as rows:
         writer.write_transforms(rows)
         rejected = writer.write_datasets(rows)
     run.finish({"modes": [mode.name for mode in spec.modes], "rejected": rejected})
