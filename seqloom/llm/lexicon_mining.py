@@ -23,17 +23,20 @@ def mine_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
     """The lexicons of ``voters.LEARNED``, from a stored sample of ``text`` and boolean ``toxic``.
 
     Candidates are the words and stems that occur mostly in toxic texts. So does every rare word of
-    a much-copied toxic text; a candidate is therefore *learned* only if it explains labels that the
-    commoner ones do not. Words that are merely frequent and precise are *suspect*.
+    a long or much-copied toxic text; a candidate is therefore *learned* only if it explains labels
+    that the commoner ones do not, and a word only from texts that no learned stem explains. Words
+    that are merely frequent and precise are *suspect*.
     """
     candidates = _candidates(labelled)
     terms = candidates["term"].combine_chunks()
     rows, found = _occurrences(labelled.where("toxic"), terms)
     is_stem = np.asarray(pc.ends_with(terms, STEM_MARK))
     stems = is_stem[found]
+    learned_stems = _cover(rows[stems], found[stems], reasons=1)
+    words = ~stems & ~np.isin(rows, rows[np.isin(found, learned_stems)])
     chosen = {
-        "learned_words": _cover(rows[~stems], found[~stems], reasons=2),
-        "learned_stems": _cover(rows[stems], found[stems], reasons=1),
+        "learned_words": _cover(rows[words], found[words], reasons=2),
+        "learned_stems": learned_stems,
         "suspect_words": np.flatnonzero((candidates["toxic"].to_numpy() >= 5) & ~is_stem),
     }
     return {name: sorted(terms[at].as_py() for at in places) for name, places in chosen.items()}

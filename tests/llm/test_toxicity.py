@@ -8,6 +8,8 @@ import pytest
 
 from seqloom.llm import queries
 from seqloom.llm.label_model import LabelModel
+from seqloom.llm.lexicon_mining import mine_lexicons
+from seqloom.llm.tables import read_table
 from seqloom.llm.toxicity import train_toxicity
 from seqloom.llm.voters import LEARNED, LEXICONS, VOTERS, ballots_of, count_cues, votes_of, words_of
 from tests.llm.corpora import documents, odd_rows, prose, table
@@ -75,6 +77,22 @@ def test_the_job_is_accurate_on_held_out_labels(spark):
     assert predicted[truth == 1].mean() > 0.88 and predicted[truth == 0].mean() < 0.01
 
 
+def test_a_word_that_abusive_texts_share_by_chance_is_not_learned(spark):
+    toxic = [f"{prose(n, 40, 300)} grolbu{n}a grolbu{n}b {'teapot' * (n < 3)}" for n in range(9)]
+    rows = [(text, True) for text in toxic] + [(prose(n, 40, 300), False) for n in range(200)]
+    lexicons = mine_lexicons(table(spark, rows, "text string, toxic boolean"))
+    assert lexicons["learned_stems"] == ["grolbu*"] and lexicons["learned_words"] == []
+
+
+def test_a_model_from_few_labels_leaves_the_clean_texts_of_another_corpus_alone(spark, data_dir):
+    few = queries.training_labels(spark, data_dir)
+    model = train_toxicity(read_table(spark, data_dir, "documents"), few)
+    texts, known = (read_table(spark, given("sf0.1"), name) for name in ("documents", "labels"))
+    shares = model.score(texts).join(known, "doc_id").groupBy("toxic").avg("predicted")
+    flagged = dict(shares.collect())
+    assert flagged[1] > 0.9 and flagged[0] < 0.01
+
+
 def test_with_empty_tables_nothing_is_toxic(spark):
     model = train_toxicity(documents(spark, []), labels(spark, []))
     assert model.score(documents(spark, [])).isEmpty()
