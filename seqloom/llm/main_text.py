@@ -4,13 +4,16 @@ The events of the standard library's parser are folded into lines, one per block
 come. A line's ratio is its characters of prose per tag. The ratios are smoothed with a Gaussian
 and clustered into a low and a high group. The high, or dense, lines elect the container that holds
 the content, and that region is kept whole, so that its headings and short paragraphs are not lost.
+
+Menus, forms, notices and other page furniture hold no prose. But some sites wrap the whole page in
+a form, or in an element named like furniture; such a page is read again with its wrappers excused.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -27,6 +30,9 @@ SMOOTHING_LINES = 1.0
 # How much more a container's dense text counts if it opens with a headline, or is in an article.
 _PREFERENCE = 10
 
+# Fewer characters of paragraphs than this under a headline are a motto, not a wrapped story.
+_STORY_CHARS = 200
+
 # HTML elements by the part that they play in a page.
 _PARAGRAPHS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
@@ -41,7 +47,7 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-_FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
 _BREAKS = _PARAGRAPHS | _CONTAINERS | {"br", "hr"}
 
 # Words by which authors name page furniture in the attributes class, id and role.
@@ -69,6 +75,14 @@ class _Box:
     end: int = 0
 
 
+class _Suspect(NamedTuple):
+    """An element that only seems to be furniture: its place, and the page's counts up to there."""
+
+    place: tuple[int, int]
+    headlines: int
+    paragraph_chars: int
+
+
 class _Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
@@ -77,6 +91,7 @@ class _Element(NamedTuple):
     block: str = ""
     furniture: bool = False
     link: bool = False
+    suspect: _Suspect | None = None
 
 
 class Line(NamedTuple):
@@ -92,12 +107,19 @@ class Line(NamedTuple):
 class _LineParser(HTMLParser):
     """Folds parser events into lines, remembering only the open elements."""
 
-    def __init__(self) -> None:
+    def __init__(self, excused: Collection[tuple[int, int]] = ()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
+        self.wrappers: set[tuple[int, int]] = set()
+        self._excused = excused
         self._open, self._open_tags = [_Element(_Box())], Counter()
         self._parts: list[str] = []
-        self._prose = self._tags = 0
+        self._prose = self._tags = self._headlines = self._paragraph_chars = 0
+
+    def read(self, html: str) -> list[Line]:
+        self.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+        self.close()
+        return self.lines
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKS:
@@ -109,6 +131,7 @@ class _LineParser(HTMLParser):
         if tag not in _VOID:
             self._open.append(self._element(tag, dict(attrs)))
             self._open_tags[tag] += 1
+            self._headlines += tag == "h1"
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
@@ -123,6 +146,8 @@ class _LineParser(HTMLParser):
             self._parts.append("" if element.furniture else data)
         if not (element.furniture or element.link):
             self._prose += len(data.strip())
+        elif element.block == "p" and not element.link:
+            self._paragraph_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take ``<![...>`` for a comment; the standard parser would fail on most."""
@@ -137,27 +162,38 @@ class _LineParser(HTMLParser):
         self._close("")
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        box, _, block, furniture, link = self._open[-1]
+        box, _, block, furniture, link, _ = self._open[-1]
         if tag in _CONTAINERS:
             box = _Box((tag, attributes.get("class")), box, box.article, len(self.lines))
             box.article = box if tag == "article" else box.article
+        telling = bool(attributes) and tag not in ("html", "body")
+        seeming, suspect = tag == "form" or (telling and _named_as_furniture(attributes)), None
+        if seeming and self.getpos() not in self._excused:
+            suspect = _Suspect(self.getpos(), self._headlines, self._paragraph_chars)
         furniture = (
             furniture
+            or suspect is not None
             or tag in _UNSEEN
             or tag in _FURNITURE
             or (tag == "header" and not (box.article or self._open_tags["main"]))
-            or (bool(attributes) and tag not in ("html", "body") and _is_furniture(attributes))
+            or (telling and _is_hidden(attributes))
         )
         block = tag if tag in _BREAKS else block
-        return _Element(box, tag, block, furniture, link or "href" in attributes)
+        return _Element(box, tag, block, furniture, link or "href" in attributes, suspect)
 
     def _close(self, tag: str) -> None:
         """Close the innermost element of that name, and those left open inside it."""
         closed = None
         while closed != tag:
-            box, closed, *_ = self._open.pop()
+            box, closed, *_, suspect = self._open.pop()
             box.end = len(self.lines)
             self._open_tags[closed] -= 1
+            if suspect and self._held_a_story(suspect):
+                self.wrappers.add(suspect.place)
+
+    def _held_a_story(self, suspect: _Suspect) -> bool:
+        written = self._paragraph_chars - suspect.paragraph_chars
+        return self._headlines > suspect.headlines and written >= _STORY_CHARS
 
     def _end_line(self) -> None:
         if self._parts:
@@ -166,21 +202,25 @@ class _LineParser(HTMLParser):
             self._parts, self._prose, self._tags = [], 0, 0
 
 
-def _is_furniture(attributes: dict[str, str | None]) -> bool:
+def _named_as_furniture(attributes: dict[str, str | None]) -> bool:
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
+    return not _FURNITURE_NAMES.isdisjoint(_NAME_WORDS.findall(names))
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return (
-        not _FURNITURE_NAMES.isdisjoint(_NAME_WORDS.findall(names))
-        or "hidden" in attributes
+        "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     )
 
 
 def lines_of(html: str) -> list[Line]:
+    """A page's lines. Wrappers are excused only if no headline or article stands outside them."""
     parser = _LineParser()
-    parser.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    parser.close()
-    return parser.lines
+    lines = parser.read(html)
+    story = (line for line in lines if line.prose and (line.block == "h1" or line.box.article))
+    return _LineParser(parser.wrappers).read(html) if parser.wrappers and not any(story) else lines
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:

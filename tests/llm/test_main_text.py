@@ -34,6 +34,10 @@ REMARKS = "".join(f"<div class=r><b>Reader {n}</b><p>{prose(n, 50)}</p></div>" f
         f"<ul>{MENU}</ul><div class=c>{DIVIDED}</div><div class=d>{REMARKS}</div>",
         f"<h1>Title</h1><section><p>{ONE}<p>Short.</section><section><p>{TWO}<p>&nbsp;</section>",
         f"<table><tr><td>{MENU}</td><td>{STORY}</td><td><p>{ONE}</p></td></table>",
+        f"<form><nav>{MENU}</nav><div>{STORY}</div><div class=sidebar><p>{TWO}</div></form>",
+        f"<div class=content-sidebar-wrap><main>{STORY}</main><aside><p>{TWO}</aside></div>Imprint",
+        f"<article class='post comments-open'>{STORY}</article><div id=comments>{REMARKS}</div>",
+        f"<div class=modal><h1>Join us</h1><p>{TWO} {TWO} {TWO}</div><article>{STORY}</article>",
     ],
 )
 def test_the_story_is_found_among_boilerplate(page):
@@ -58,6 +62,7 @@ def test_odd_pages_each_get_a_result(spark):
         (None, None, None, ""),
         (1, "u", "", ""),
         (2, "u", f"<ul>{MENU}</ul>", ""),
+        (7, "u", f"<div class=banner><h1>Site</h1><p>Motto</div><form><p>{TWO}</form>", ""),
         *[(3, "u", "bare 😀", "bare 😀")] * 2,
         (4, "u", "<div>" * 5000 + "deep<![odd[ <", "deep"),
         (6, "u", f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
