@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from seqloom.llm.ngram_counts import (
     BLOCK_BYTES,
+    FAN_IN,
     Block,
     encode_blocks,
     exchange_counts,
@@ -63,7 +64,11 @@ class _Corpus:
 
 
 def score_texts(
-    documents: DataFrame, training: Column, order: int = 3, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    training: Column,
+    order: int = 3,
+    block_bytes: int = BLOCK_BYTES,
+    fan_in: int = FAN_IN,
 ) -> Scoring:
     """Learn from the documents for which ``training`` is true, and score all of them.
 
@@ -77,7 +82,8 @@ def score_texts(
     A null or empty text is just its end token, and a long one is scored whole. Where ``training``
     is null the row is held out. Repeated rows count as often as they occur; a null id is passed on.
     With nothing to learn from, every token is the unknown one and every score is 0. An empty table
-    gives no rows. Other columns are ignored.
+    gives no rows. Other columns are ignored. ``block_bytes`` and ``fan_in`` bound what a task
+    holds, and change no result.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}, not {order}")
@@ -86,7 +92,7 @@ def score_texts(
         blocks = stage(encode_blocks(texts, block_bytes))
         n_tokens, *learned = _totals(blocks, "n_tokens", "train_texts", "train_tokens")
         shards = max(2 * shuffle_partitions(texts.sparkSession), n_tokens // SHARD_TOKENS)
-        answers = [stage(exchange_counts(blocks, n, shards)) for n in range(1, order + 1)]
+        answers = [exchange_counts(blocks, n, shards, stage, fan_in) for n in range(1, order + 1)]
         corpus = _Corpus(order, *learned, *_totals(answers[0], "n_types"))
         counted = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
 

@@ -2,12 +2,15 @@
 
 The texts are stored as blocks of a few megabytes. Each block sends its distinct n-grams, with its
 own counts, to the shards that own them; each shard adds the counts up and answers every block with
-the totals. No table of n-grams is collected or broadcast, and the commonest n-gram reaches its
-shard once per block. N-grams are known by 63-bit hashes and travel packed in binary cells.
+the totals. No table of n-grams is collected or broadcast. Every block asks for the commonest
+n-gram, so the requests of many blocks are merged on their way by a tree of relays, and no task
+hears from more than a fixed number of senders. N-grams are known by 63-bit hashes and travel packed
+in binary cells.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -28,8 +31,10 @@ from seqloom.llm.vectors import (
     to_cells,
 )
 from seqloom.llm.words import WHITE_SPACE, Words
+from seqloom.llm.workspace import Stage
 
 BLOCK_BYTES = 4 << 20
+FAN_IN = 1 << 14
 
 # What stands in an n-gram for the places before a text, and for its end.
 _START, _END = np.uint64(2), np.uint64(4)
@@ -105,20 +110,24 @@ def encode_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     return texts.mapInArrow(encode, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
 
 
-def exchange_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """Answer each block with the training counts of its distinct n-grams of one order.
+def exchange_counts(
+    blocks: DataFrame, order: int, shards: int, stage: Stage, fan_in: int = FAN_IN
+) -> DataFrame:
+    """Answer each stored block with the training counts of its distinct n-grams of one order.
 
-    ``n_types`` adds up to the number of distinct n-grams in the training texts.
+    ``n_types`` adds up to the number of distinct n-grams in the training texts. A task adds up the
+    requests of about ``fan_in`` senders at most, which changes no answer.
     """
+    if fan_in < 2:
+        raise ValueError(f"fan_in must be at least 2, not {fan_in}")
 
     def request(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 yield _requests(batch.slice(row, 1), order, shards)
 
-    requests = blocks.mapInArrow(request, _REQUESTS)
-    answers = requests.groupBy("shard").applyInArrow(_answers, _ANSWERS)
-    return answers.withColumn("order", F.lit(order))
+    answers = _answered(blocks.mapInArrow(request, _REQUESTS), blocks.count(), fan_in, stage)
+    return stage(answers.withColumn("order", F.lit(order)))
 
 
 def read_answers(block: Block, answers: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,14 +153,50 @@ def _requests(row: pa.RecordBatch, order: int, shards: int) -> pa.RecordBatch:
     return pa.record_batch(requests | _pack_counts(counts, offsets))
 
 
-def _answers(requests: pa.Table) -> pa.Table:
-    keys, offsets = from_cells(requests["keys"], np.uint64)
-    numbers = number_hashes(keys * GOLDEN)[0]
-    totals = np.bincount(numbers, _unpack_counts(requests)).astype(np.int64)
-    n_types = np.zeros(len(requests), np.int64)
-    n_types[0] = np.count_nonzero(totals)
-    senders = {"block": requests["block"], "shard": requests["shard"]}
-    return pa.table(senders | _pack_counts(totals[numbers], offsets) | {"n_types": n_types})
+def _answered(requests: DataFrame, senders: int, fan_in: int, stage: Stage) -> DataFrame:
+    """Answer requests at their shards. A relay asks for its senders, as if it were a block."""
+    if senders <= fan_in:
+        return requests.groupBy("shard").applyInArrow(lambda own: _Inbox(own).settled(), _ANSWERS)
+    relays = math.ceil(senders / fan_in)
+    routed = stage(requests.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(relays))))
+    inboxes = routed.groupBy("shard", "relay")
+    merged = inboxes.applyInArrow(lambda own: _Inbox(own).merged(), _REQUESTS)
+    answers = stage(_answered(merged, relays, fan_in, stage).withColumnRenamed("block", "relay"))
+    return inboxes.cogroup(answers.groupBy("shard", "relay")).applyInArrow(
+        lambda own, answer: _Inbox(own).passed_on(answer), _ANSWERS
+    )
+
+
+class _Inbox:
+    """The requests for one shard that meet in a task, with their distinct keys numbered."""
+
+    def __init__(self, requests: pa.Table) -> None:
+        self._requests = requests
+        self._keys, self._offsets = from_cells(requests["keys"], np.uint64)
+        self._numbers, self._distinct = number_hashes(self._keys * GOLDEN)
+
+    def settled(self) -> pa.Table:
+        """The answers, if these are all the requests that there are."""
+        totals = self._sums()
+        return self._answers(totals, np.count_nonzero(totals))
+
+    def merged(self) -> pa.Table:
+        """One request in the name of the relay."""
+        first, keys = self._requests.slice(0, 1), self._keys[self._distinct]
+        request = {"block": first["relay"], "shard": first["shard"], "keys": to_cells(keys)}
+        return pa.table(request | _pack_counts(self._sums(), np.array([0, len(keys)])))
+
+    def passed_on(self, answer: pa.Table) -> pa.Table:
+        """The answers, given that to the merged request."""
+        return self._answers(_unpack_counts(answer), answer["n_types"][0].as_py())
+
+    def _sums(self) -> np.ndarray:
+        return np.bincount(self._numbers, _unpack_counts(self._requests)).astype(np.int64)
+
+    def _answers(self, totals: np.ndarray, n_types: int) -> pa.Table:
+        senders = {name: self._requests[name] for name in ("block", "shard")}
+        once = {"n_types": n_types * (np.arange(len(self._requests)) == 0)}
+        return pa.table(senders | _pack_counts(totals[self._numbers], self._offsets) | once)
 
 
 def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:

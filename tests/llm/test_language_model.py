@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqloom.llm.language_model import mixture_weights, score_texts
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import bag_of, documents, odd_rows, prose
 
 ROWS = [
     (number, " ".join(prose(number * k % 40, 5, 60) for k in range(1, 9)) + " " + prose(number, 9))
@@ -76,6 +76,12 @@ def test_the_weights_are_as_good_as_those_fitted_on_unrounded_deleted_events(sco
     np.testing.assert_allclose(scoring.weights.sum(axis=2), 1)
 
 
+def test_counts_that_pass_through_relays_give_the_same_scores(spark, scoring):
+    training = F.col("doc_id") % 7 != 0
+    relayed = score_texts(documents(spark, ROWS), training, block_bytes=1500, fan_in=3)
+    assert bag_of(relayed.scores) == bag_of(scoring.scores)
+
+
 def test_held_out_texts_are_likelier_than_under_unigrams(scoring):
     totals = scoring.scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert totals[0] > 0.9 * totals[1]
