@@ -1,4 +1,8 @@
-"""The masked CRC-32C that protects the frames of a record file."""
+"""The masked CRC-32C that protects the frames of a record file.
+
+A CRC is linear: each block of a slice adds an effect of its own, moved on by the bytes after it.
+So all blocks of all slices are worked out side by side, however uneven the slices are.
+"""
 
 from __future__ import annotations
 
@@ -8,44 +12,73 @@ import numpy as np
 POLYNOMIAL = 0x82F63B78
 MASK_DELTA = 0xA282EAD8
 
-BLOCK = 64
+BLOCK = 128
+
+# As many blocks as stay in a core's cache.
+_BLOCKS_AT_ONCE = 4096
 
 
-def _byte_effects() -> np.ndarray:
-    """``[place, byte]``: what a byte at that place of a block contributes at the block's end."""
-    effects = np.empty((BLOCK, 256), np.uint32)
-    register = np.arange(256, dtype=np.uint32)
-    for place in reversed(range(BLOCK)):
-        for _ in range(8):
-            register = (register >> 1) ^ ((register & 1) * np.uint32(POLYNOMIAL))
-        effects[place] = register
+def _looked_up(tables: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The joint effect of each row of bytes, given a table of effects for each place."""
+    effects = np.zeros(len(rows), np.uint32)
+    for table, column in zip(tables, rows.T, strict=True):
+        effects ^= table.take(column)
     return effects
 
 
-_EFFECTS = _byte_effects()
+def _bytes_of(registers: np.ndarray) -> np.ndarray:
+    return registers.astype("<u4").view(np.uint8).reshape(-1, 4)
+
+
+def _move_tables() -> list[np.ndarray]:
+    """``[power][place, byte]``: what a byte of the register turns into over 2**power zero bytes."""
+    registers = np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]
+    for _ in range(8):
+        registers = (registers >> 1) ^ ((registers & 1) * np.uint32(POLYNOMIAL))
+    tables = [registers]
+    for _ in range(40):
+        tables.append(_looked_up(tables[-1], _bytes_of(tables[-1])).reshape(4, 256))
+    return tables
+
+
+_MOVES = _move_tables()
 
 
-def _advance(registers: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-    """Feed each register its row of ``blocks``, which has at most ``BLOCK`` bytes."""
-    width = blocks.shape[1]
-    blocks[:, :4] ^= registers.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width]
-    effects = _EFFECTS.take(blocks + np.arange(BLOCK - width, BLOCK) * 256)
-    carried = registers >> (8 * width) if width < 4 else 0
-    return np.bitwise_xor.reduce(effects, axis=1) ^ carried
+def _moved(registers: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """Each register after its number of zero bytes."""
+    registers = registers.astype(np.uint32)
+    for power in range(int(distances.max(initial=0)).bit_length()):
+        going = np.flatnonzero((distances & 1 << power) > 0)
+        registers[going] = _looked_up(_MOVES[power], _bytes_of(registers[going]))
+    return registers
+
+
+# ``[place][byte]``: what a byte at that place of a block contributes at the block's end.
+_EFFECTS = _moved(np.tile(np.arange(256), BLOCK), np.arange(BLOCK, 0, -1).repeat(256))
+_EFFECTS = _EFFECTS.reshape(BLOCK, 256)
+
+
+def _block_effects(data: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The effect of the ``sizes`` bytes before each end. Zeros, which have none, fill it up."""
+    width = int(sizes.max(initial=1))
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (width, 0)), width)
+    masks = np.tri(width + 1, width, -1, np.uint8)[:, ::-1] * np.uint8(0xFF)
+    effects = np.empty(len(ends), np.uint32)
+    for first in range(0, len(ends), _BLOCKS_AT_ONCE):
+        some = slice(first, first + _BLOCKS_AT_ONCE)
+        effects[some] = _looked_up(_EFFECTS[-width:], windows[ends[some]] & masks[sizes[some]])
+    return effects
 
 
 def crc32c(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The checksums of many slices of one byte array, computed side by side."""
-    registers = np.full(len(starts), 0xFFFFFFFF, np.uint32)
-    cursors, ends = starts.astype(np.int64), starts + lengths
-    for width in (BLOCK, 8, 1):
-        active = np.flatnonzero(cursors + width <= ends)
-        while len(active):
-            blocks = np.lib.stride_tricks.sliding_window_view(data, width)[cursors[active]]
-            registers[active] = _advance(registers[active], blocks)
-            cursors[active] += width
-            active = active[cursors[active] + width <= ends[active]]
-    return ~registers
+    """The checksums of many slices of one byte array."""
+    counts = np.maximum(1, -(-lengths // BLOCK))
+    firsts = counts.cumsum() - counts
+    after = BLOCK * (np.arange(counts.sum()) - firsts.repeat(counts))
+    reached = lengths.repeat(counts) - after
+    effects = _block_effects(data, starts.repeat(counts) + reached, np.minimum(reached, BLOCK))
+    initial = _moved(np.full(len(lengths), 0xFFFFFFFF), lengths)
+    return ~(initial ^ np.bitwise_xor.reduceat(_moved(effects, after), firsts))
 
 
 def masked_crc32c(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -113,3 +113,11 @@ def test_checksums_of_many_slices_equal_those_taken_bit_by_bit(payloads):
     content = np.frombuffer(b"".join(payloads), np.uint8)
     checksums = masked_crc32c(content, lengths.cumsum() - lengths, lengths)
     assert checksums.tolist() == [plain_masked_crc32c(payload) for payload in payloads]
+
+
+def test_checksums_of_long_empty_and_overlapping_slices():
+    content = np.random.default_rng(0).integers(0, 256, 600_001, np.uint8)
+    starts, lengths = np.array([1, 600_001, 0, 7, 7]), np.array([600_000, 0, 128, 129, 1024])
+    slices = [content[at : at + size].tobytes() for at, size in zip(starts, lengths, strict=True)]
+    assert masked_crc32c(content, starts, lengths).tolist() == [*map(plain_masked_crc32c, slices)]
+    assert masked_crc32c(content, starts[:0], lengths[:0]).tolist() == []
