@@ -59,21 +59,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int, seed: int = 0) ->
 
     A sequence holds at most ``capacity`` ids, without gaps from offset 0. Its id is its group's
     number times 2**32 plus its own. The pieces of a long document are dealt separately, so they
-    overload no group. Equal lengths are taken by ``doc_id``, nulls last, and ``start``: the result
-    depends on the seed but not on partitioning. Repeated pieces are each placed. Other columns are
-    passed on, unless they bear the two new names. No pieces give no rows.
+    overload no group; nor do the rows of one id, if a ``salt`` tells them apart. Equal lengths are
+    taken by ``doc_id``, nulls last, ``start`` and salt: the result depends on the seed but not on
+    partitioning. Repeated pieces are each placed. Other columns are passed on, unless they bear the
+    two new names. No pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
+    identity = ["doc_id", "start", *({"salt"} & set(pieces.columns))]
 
     def pack(group: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-        group = group.sort_by(order)
+        group = group.sort_by([("length", "descending"), *((key, "ascending") for key in identity)])
         bins, offsets = np.array(first_fit(group["length"].to_pylist(), capacity)).T
         sequences = group["sequence_id"].to_numpy() + bins
         return pa.table([*group.columns[:-1], sequences, offsets], schema.names)
 
-    first_id = F.shiftleft(F.pmod(random_key(seed, "doc_id", "start"), F.lit(groups)), 32)
+    first_id = F.shiftleft(F.pmod(random_key(seed, *identity), F.lit(groups)), 32)
     dealt = pieces.withColumn("sequence_id", first_id)
     return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
 

@@ -17,9 +17,9 @@ def packing_report(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     """Tokenize and pack documents, and list each piece's place with a CRC-32 of its ids."""
     tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
     pieces = token_pieces(documents, tokenizer, END_ID, SEQUENCE_LENGTH).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "salt"
     )
-    return computed(pack_pieces(pieces, SEQUENCE_LENGTH, groups_for(documents)))
+    return computed(pack_pieces(pieces, SEQUENCE_LENGTH, groups_for(documents)).drop("salt"))
 
 
 def chat_report(turns: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from seqloom.llm.repeated_rows import salted
 from seqloom.llm.tables import id_and_text
 from seqloom.llm.vectors import offsets_of, portions, ranges, to_cells
 from seqloom.llm.words import WHITE_SPACE, Words
@@ -21,7 +22,7 @@ REMEMBERED_WORDS = 1_000_000
 
 _TEXTS_PER_CALL = 256
 _PROBE = "Tell  me,\tplease:\nit's 12 .5\r\n\v\fcafé \u0301 ΟΔΟΣ ! "
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, salt bigint"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -39,7 +40,8 @@ def token_pieces(
     ``doc_tokens`` and ``ids``, which are little-endian unsigned 32-bit numbers.
 
     A null or empty text is one piece that holds ``end_id``, and a long one loses nothing. Repeated
-    rows give repeated pieces, a null id is passed on, and other columns are ignored.
+    rows give repeated pieces; a ``salt``, which is otherwise null, tells apart the rows that share
+    an id. A null id is passed on, other columns are ignored, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(
         {"definition": Path(tokenizer).read_text(encoding="utf-8")}
@@ -64,10 +66,11 @@ def token_pieces(
                 "length": lengths,
                 "doc_tokens": totals[rows],
                 "ids": to_cells(ids.astype("<u4", copy=False), offsets_of(lengths)),
+                "salt": batch["salt"].take(rows),
             }
             yield pa.record_batch(pieces)
 
-    return id_and_text(documents).mapInArrow(cut, _PIECES)
+    return salted(id_and_text(documents)).mapInArrow(cut, _PIECES)
 
 
 class Encoder:

@@ -84,5 +84,12 @@ def test_the_job_packs_a_whole_table_without_gaps_and_with_little_padding(spark,
     assert max(used.values()) == 2048
 
 
+def test_neither_a_repeated_row_nor_a_shared_id_overloads_a_group(spark):
+    rows = [(1, "again")] * 3000 + [(None, f"w{number}") for number in range(3000)]
+    pieces = token_pieces(documents(spark, rows), tokenizer_file(TOKENIZER), 1, 64)
+    loads = bag_of(pack_pieces(pieces, 64, groups=10).selectExpr("shiftright(sequence_id, 32)"))
+    assert loads.total() == len(rows) and max(loads.values()) < 700
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert packing_report(documents(spark, [])).isEmpty()
