@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from seqloom.llm.bag_minhash import band_keys, shingle_bags, signatures
 from seqloom.llm.components import connected_components
+from seqloom.llm.repeated_rows import tallied
 from seqloom.llm.tables import id_and_text
 from seqloom.llm.vectors import offsets_of, portions
 from seqloom.llm.workspace import Stage, broadcast_if_small, workspace
@@ -59,8 +60,8 @@ def near_duplicate_classes(documents: DataFrame, rule: Similarity = Similarity()
 
     A null text is empty. Texts shorter than a shingle are linked only to those with the same words,
     and long ones count whole. Rows that share an id are one document, linked by any of its texts.
-    Rows with a null id cannot be named and get no result. Other columns are ignored, and an empty
-    table gives no rows.
+    A repeated row is compared once, and each of its copies gets a result. Rows with a null id
+    cannot be named and get none. Other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(documents).where("doc_id IS NOT NULL")
     with workspace(texts) as stage:
@@ -69,7 +70,7 @@ def near_duplicate_classes(documents: DataFrame, rule: Similarity = Similarity()
         nodes = stage(nodes.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
         members = stage(_shared_buckets(nodes, stage))
         candidates = broadcast_if_small(stage(members.selectExpr("node AS doc_id").distinct()))
-        bags = stage(_shingled(texts.join(candidates, "doc_id", "left_semi"), rule))
+        bags = stage(_shingled(tallied(texts).join(candidates, "doc_id", "left_semi"), rule))
 
         classes = connected_components(_pivot_links(members, bags, rule), stage)
         unsettled = _unsettled(members, classes, bags, rule, stage)

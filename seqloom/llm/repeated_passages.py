@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqloom.llm.repeated_rows import tallied
 from seqloom.llm.suffix_sorting import SuffixSorter
 from seqloom.llm.tables import id_and_text
 from seqloom.llm.vectors import GOLDEN, from_cells, mix, offsets_of, portions, ranges
@@ -57,12 +58,13 @@ def remove_repeats(
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, not {min_bytes}")
     owner = F.unhex(F.md5(F.concat_ws(" ", "doc_id", F.xxhash64("text")))).alias("owner")
-    texts = id_and_text(documents).select("doc_id", owner, F.expr("binary(text) AS data"))
+    texts, data = id_and_text(documents), F.expr("binary(text) AS data")
     with workspace(texts) as stage:
         search = _Search(min_bytes, (min_bytes + 1) // 2, task_bytes)
-        spans = _repeats(texts.selectExpr("owner", "data", "1L AS copies"), search, stage)
+        spans = _repeats(tallied(texts).select(owner, data, "copies"), search, stage)
         spans = materialize(_merged(spans))
-    cut = texts.join(spans, "owner", "left").select(
+    owned = texts.select("doc_id", owner, data)
+    cut = owned.join(spans, "owner", "left").select(
         "doc_id",
         F.length("data").cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -72,7 +74,7 @@ def remove_repeats(
 
 
 def _repeats(texts: DataFrame, search: _Search, stage: Stage) -> DataFrame:
-    """The repeated spans, which may overlap, of texts given as ``owner, data, copies``."""
+    """The repeated spans, which may overlap, of distinct rows of ``owner, data, copies``."""
     uses = stage(_segmented(texts, search))
     company = uses.groupBy("anchor").agg(F.expr("sum(copies + int(recurs)) > 1 AS shared"))
     shared = broadcast_if_small(stage(company.where("shared")))
@@ -86,7 +88,7 @@ def _repeats(texts: DataFrame, search: _Search, stage: Stage) -> DataFrame:
         spans = _sorted_repeats(segments, search.window, tasks)
     else:
         hot = broadcast_if_small(loads.where(F.col("load") > 4 * search.task_bytes))
-        again = segments.join(hot, "anchor", "left_semi").dropDuplicates(["segment"])
+        again = segments.join(hot, "anchor", "left_semi")
         finer = replace(search, anchor=(search.anchor + search.window + 1) // 2)
         spans = _sorted_repeats(segments.join(hot, "anchor", "left_anti"), search.window, tasks)
         spans = spans.union(_repeats(again.withColumnRenamed("segment", "owner"), finer, stage))
@@ -178,7 +180,6 @@ def _sorted_repeats(segments: DataFrame, window: int, tasks: int) -> DataFrame:
     """The spans of each segment whose windows have a copy, or an equal neighbour in order."""
 
     def repeats(dealt: pa.Table) -> pa.Table:
-        dealt = dealt.take(np.unique(dealt["segment"].to_numpy(), return_index=True)[1])
         text, bounds = from_cells(dealt["data"])
         windows = np.diff(bounds) - window + 1
         starts = ranges(bounds[:-1], windows)

@@ -104,5 +104,15 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     assert 30 < len(sizes) < 200
 
 
+def test_the_repeats_of_two_near_copies_are_not_compared_pair_by_pair(spark):
+    story = prose("story", 200)
+    rows = [(1, story), (2, f"{story} more")] * 5000 + [(3, prose("other", 200))]
+    assert bag_of(near_duplicate_classes(documents(spark, rows))) == {
+        (1, 1, 10_000, True): 5000,
+        (2, 1, 10_000, False): 5000,
+        (3, 3, 1, True): 1,
+    }
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
