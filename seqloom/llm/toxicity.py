@@ -89,15 +89,17 @@ def train_toxicity(
     A random ``max_labelled`` of the labels are used to mine lexicons and to anchor the label model,
     which counts the ballots of all documents. The classifier is fitted on a random sample of
     distinct texts, of about ``sample_bytes`` and ``SAMPLE_TEXTS`` at most. Null labels and labels
-    of unknown documents are ignored; of conflicting ones, toxic wins. With no documents, the model
-    finds nothing toxic.
+    of unknown documents are ignored; of conflicting ones, toxic wins. A label counts once, for the
+    first text in byte order, however many rows have its id. With no documents, the model finds
+    nothing toxic.
     """
     texts = id_and_text(documents)
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().groupBy("doc_id")
     verdicts = verdicts.agg(F.max("toxic").alias("toxic"))
     verdicts = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    by_label = texts.join(F.broadcast(verdicts), "doc_id").groupBy("doc_id", "toxic")
     with workspace(texts) as stage:
-        labelled = stage(texts.join(F.broadcast(verdicts), "doc_id").select("text", "toxic"))
+        labelled = stage(by_label.agg(F.min("text").alias("text")).select("text", "toxic"))
         lexicons = LEXICONS | mine_lexicons(labelled)
         tally = _tally(labelled.union(texts.select("text", F.lit(None))), lexicons)
         counts, known = tally["unlabelled"], np.column_stack([tally["clean"], tally["toxic"]])

@@ -93,6 +93,13 @@ def test_a_model_from_few_labels_leaves_the_clean_texts_of_another_corpus_alone(
     assert flagged[1] > 0.9 and flagged[0] < 0.01
 
 
+def test_the_label_of_a_repeated_row_counts_once(spark):
+    rows = [(number, prose(number, 40, 300)) for number in range(50)] + [(99, "teapot idiot")] * 500
+    known = labels(spark, [(number, 0) for number in range(50)] + [(99, 1)])
+    lexicons = train_toxicity(documents(spark, rows), known).lexicons
+    assert [word for name in LEARNED for word in lexicons[name]] == []
+
+
 def test_with_empty_tables_nothing_is_toxic(spark):
     model = train_toxicity(documents(spark, []), labels(spark, []))
     assert model.score(documents(spark, [])).isEmpty()
