@@ -34,9 +34,10 @@ _PREFERENCE = 10
 _STORY_CHARS = 200
 
 # HTML elements by the part that they play in a page.
-_PARAGRAPHS = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
-    "summary table tbody tfoot th thead tr ul".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | frozenset(
+    "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary table tbody "
+    "tfoot th thead tr ul".split()
 )
 _CONTAINERS = frozenset(
     "article aside body center details dialog div fieldset footer form header html main menu nav "
@@ -57,8 +58,8 @@ _FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
-# Class names such as "has-sidebar" describe a layout, not the element that bears them.
-_NAME_WORDS = re.compile(r"\b(?:has|no|with)[-_]\S+|([a-z]+)")
+# Names such as "has-sidebar" and "tag-ads" state a layout or a topic, not what their element is.
+_NAME_WORDS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+|([a-z]+)")
 _MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 _ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -167,8 +168,10 @@ class _LineParser(HTMLParser):
             box = _Box((tag, attributes.get("class")), box, box.article, len(self.lines))
             box.article = box if tag == "article" else box.article
         telling = bool(attributes) and tag not in ("html", "body")
-        seeming, suspect = tag == "form" or (telling and _named_as_furniture(attributes)), None
-        if seeming and self.getpos() not in self._excused:
+        block = tag if tag in _BREAKS else block
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        named, suspect = telling and not in_code and _named_as_furniture(attributes, block), None
+        if (named or tag == "form") and self.getpos() not in self._excused:
             suspect = _Suspect(self.getpos(), self._headlines, self._paragraph_chars)
         furniture = (
             furniture
@@ -178,7 +181,6 @@ class _LineParser(HTMLParser):
             or (tag == "header" and not (box.article or self._open_tags["main"]))
             or (telling and _is_hidden(attributes))
         )
-        block = tag if tag in _BREAKS else block
         return _Element(box, tag, block, furniture, link or "href" in attributes, suspect)
 
     def _close(self, tag: str) -> None:
@@ -202,7 +204,10 @@ class _LineParser(HTMLParser):
             self._parts, self._prose, self._tags = [], 0, 0
 
 
-def _named_as_furniture(attributes: dict[str, str | None]) -> bool:
+def _named_as_furniture(attributes: dict[str, str | None], block: str) -> bool:
+    """An id in a heading is usually made of the heading's own words, so it counts only whole."""
+    if block in _HEADINGS and attributes.get("id") not in _FURNITURE_NAMES:
+        attributes = attributes | {"id": None}
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
     return not _FURNITURE_NAMES.isdisjoint(_NAME_WORDS.findall(names))
 

@@ -44,6 +44,24 @@ def test_the_story_is_found_among_boilerplate(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    ("block", "kept"),
+    [
+        ("<h2 id=related-work>Related work</h2>", ["Related work"]),
+        ("<h3><span id=Market_share>Market share</span></h3>", ["Market share"]),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
+        ("<p>Use <code><i class='token comment'>//</i></code> here.</p>", ["Use // here."]),
+        ("<div class='category-social tag-ads'><p>On topic.</div>", ["On topic."]),
+        ("<h2 id=comments>Comments</h2>", []),
+        ("<h2 class=related-title>See also</h2>", []),
+        ("<pre><span hidden>1</span>x</pre><div class=ad-slot><p>Buy now.</div>", ["x"]),
+    ],
+)
+def test_anchors_topics_and_code_are_not_taken_for_furniture(block, kept):
+    page = f"<nav>{MENU}</nav><article>{STORY}{block}<p>{ONE}</article>"
+    assert main_text(page) == "\n".join([TEXT, *kept, ONE])
+
+
 def test_references_are_decoded_and_inline_markup_leaves_no_trace():
     page = "<p>\n Caf&eacute; <b>a</b>u <a href=x>lait</a>\t&amp;lt; &#x1F600;<script>x</script> "
     assert main_text(page) == "Café au lait &lt; 😀"
