@@ -21,6 +21,8 @@ JOBS = {
         queries.repeated_passages,
         queries.benchmark_overlap,
         queries.packed_pieces,
+        queries.training_sequences,
+        queries.chat_examples,
     )
 }
 

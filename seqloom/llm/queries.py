@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from seqloom.llm import reports
 from seqloom.llm.capture_index import capture_histories
+from seqloom.llm.chat import expand_conversations
 from seqloom.llm.decontamination import contamination
 from seqloom.llm.hash_index import HashIndex
 from seqloom.llm.language_model import score_texts
 from seqloom.llm.main_text import extract_main_text
 from seqloom.llm.near_duplicates import near_duplicate_classes
+from seqloom.llm.packing import assemble_sequences, groups_for, pack_pieces
 from seqloom.llm.repeated_passages import remove_repeats
 from seqloom.llm.tables import fold_of, read_spread, read_table
 from seqloom.llm.toxicity import train_toxicity
@@ -43,6 +45,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.packing_report(read_spread(spark, data_dir, "documents"))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the sequences that :func:`packed_pieces` lays out, as padded token ids."""
+    documents, length = read_spread(spark, data_dir, "documents"), reports.SEQUENCE_LENGTH
+    packed = pack_pieces(reports.standard_pieces(documents), length, groups_for(documents))
+    return assemble_sequences(packed, length)
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a training example, with its context and loss mask, of every assistant turn."""
+    return expand_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every document into its class of near copies."""
     return near_duplicate_classes(read_spread(spark, data_dir, "documents"))

@@ -13,10 +13,15 @@ from seqloom.llm.workspace import computed
 TOKENIZER, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 2048
 
 
+def standard_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids, by the tokenizer and sequence length of the ready-made jobs."""
+    tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
+    return token_pieces(documents, tokenizer, END_ID, SEQUENCE_LENGTH)
+
+
 def packing_report(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack documents, and list each piece's place with a CRC-32 of its ids."""
-    tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
-    pieces = token_pieces(documents, tokenizer, END_ID, SEQUENCE_LENGTH).select(
+    pieces = standard_pieces(documents, tokenizer_dir).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "salt"
     )
     return computed(pack_pieces(pieces, SEQUENCE_LENGTH, groups_for(documents)).drop("salt"))

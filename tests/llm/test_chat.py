@@ -2,11 +2,14 @@
 
 import hashlib
 import random
+from collections import Counter
 
-from seqloom.llm.chat import expand_conversations
+from seqloom.llm.__main__ import main
+from seqloom.llm.chat import expand_conversations, trained_text
 from seqloom.llm.reports import chat_report
 from seqloom.llm.tables import SCHEMAS
 from tests.llm.corpora import bag_of, table
+from tests.tables import rows_of
 
 PARTS = ["#", "##", "### ", "\\", "</turn>", "<", "/turn>", "\n", ": ", ":", " ", "a", "😀", "$1"]
 
@@ -62,5 +65,12 @@ def test_hostile_and_odd_conversations_are_read_back_whole(spark):
     assert bag_of(report) == {expected(conv_id): 1 for conv_id in {row[0] for row in rows}}
 
 
+def test_the_job_writes_one_example_for_each_reply_of_a_table(spark, data_dir, folder):
+    main(["chat_examples", "--data", data_dir, "--result", folder.path])
+    replies = [row for row in rows_of(data_dir, "conversations") if row["role"] == "assistant"]
+    trained = spark.read.parquet(folder.path).select("conv_id", trained_text().alias("reply"))
+    assert bag_of(trained) == Counter((row["conv_id"], row["text"] or "") for row in replies)
+
+
 def test_an_empty_table_gives_no_examples(spark):
     assert chat_report(turns(spark, [])).isEmpty()

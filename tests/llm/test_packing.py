@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seqloom.llm import queries, token_ids
+from seqloom.llm.__main__ import main
 from seqloom.llm.packing import assemble_sequences, first_fit, pack_pieces
 from seqloom.llm.reports import TOKENIZER, packing_report
 from seqloom.llm.token_ids import Encoder, token_pieces, tokenizer_file
@@ -84,6 +85,16 @@ def test_the_job_packs_a_whole_table_without_gaps_and_with_little_padding(spark,
     assert max(used.values()) == 2048
 
 
+def test_the_written_sequences_hold_each_piece_where_the_layout_says(spark, data_dir, folder):
+    main(["training_sequences", "--data", data_dir, "--result", folder.path])
+    written = dict(spark.read.parquet(folder.path).select("sequence_id", "input_ids").collect())
+    pieces = queries.packed_pieces(spark, data_dir).collect()
+    assert written.keys() == {piece.sequence_id for piece in pieces}
+    for piece in pieces:
+        ids = written[piece.sequence_id][piece.offset :][: piece.length]
+        assert zlib.crc32(np.array(ids, "<u4")) == piece.ids_crc32
+
+
 def test_neither_a_repeated_row_nor_a_shared_id_overloads_a_group(spark):
     rows = [(1, "again")] * 3000 + [(None, f"w{number}") for number in range(3000)]
     pieces = token_pieces(documents(spark, rows), tokenizer_file(TOKENIZER), 1, 64)
