@@ -1,4 +1,4 @@
-"""Joining many rows to a lookup table when one key may hold a large share of them."""
+"""Joining many rows to a smaller table, when one key may hold a large share of them."""
 
 from __future__ import annotations
 
@@ -10,6 +10,13 @@ BROADCAST_ROWS = 500_000
 # Salting copies the lookup: at most this often, and only as far as makes this many rows.
 SALTS, SALTED_ROWS = 64, 16_000_000
 
+# A Bloom filter has a 64-bit word for every few keys, in which each of them sets a few bits. It is
+# broadcast in blocks of words, 64 MB at most; further keys only make it less selective.
+KEYS_PER_WORD, BITS_PER_KEY, BLOCK_WORDS, MAX_BLOCKS = 6, 4, 256, 32_768
+
+# Up to this many keys are broadcast themselves rather than as a filter.
+BROADCAST_KEYS = 100_000
+
 
 def join_lookup(
     rows: DataFrame,
@@ -31,3 +38,49 @@ def join_lookup(
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     replicas = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(replicas.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Anti-join ``rows`` to about ``key_count`` ``keys``, shuffling few rows besides the matches.
+
+    A row that a Bloom filter of the keys rules out stays in its task, and only the others are
+    joined. That reads ``rows`` twice. Key columns must have the same names and types on both sides.
+    """
+    if key_count <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), keys.columns, "anti").select(*rows.columns)
+    blocks = min(MAX_BLOCKS, -(-key_count // (KEYS_PER_WORD * BLOCK_WORDS)))
+    bloom = F.broadcast(_bloom_filter(keys, blocks))
+    probed = _with_bits(rows, keys.columns, blocks).join(bloom, "_block")
+    suspect = F.expr("(_words[_word] & _bits) = _bits")
+    cleared, suspects = (probed.where(side).select(*rows.columns) for side in (~suspect, suspect))
+    # Spark would move an anti-join ahead of the filter, and so shuffle all rows after all.
+    marked = keys.withColumn("_listed", F.lit(True)).hint("merge")
+    unlisted = suspects.join(marked, keys.columns, "left").where("_listed IS NULL")
+    return cleared.union(unlisted.select(*rows.columns))
+
+
+def _with_bits(rows: DataFrame, key: list[str], blocks: int) -> DataFrame:
+    """Add the ``_block`` and ``_word`` of each row's key, and the ``_bits`` that it sets there.
+
+    The block is declared never null, or a join on it would hash each key again to check that.
+    """
+    bits = (f"shiftleft(1L, int((_hash >>> {6 * n}) & 63))" for n in range(BITS_PER_KEY))
+    place = f"(_hash >>> {6 * BITS_PER_KEY})"
+    return rows.withColumn("_hash", F.xxhash64(*key)).selectExpr(
+        "*",
+        f"coalesce(({place} DIV {BLOCK_WORDS}) % {blocks}, 0) AS _block",
+        f"int({place} % {BLOCK_WORDS}) AS _word",
+        f"{' | '.join(bits)} AS _bits",
+    )
+
+
+def _bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
+    """Every ``_block`` with all its ``_words``, also those in which no key sets a bit."""
+    blank = keys.sparkSession.range(blocks * BLOCK_WORDS).selectExpr(
+        f"id DIV {BLOCK_WORDS} AS _block", f"int(id % {BLOCK_WORDS}) AS _word", "0L AS _bits"
+    )
+    marks = blank.union(_with_bits(keys, keys.columns, blocks).select(*blank.columns))
+    words = marks.repartition("_block").groupBy("_block", "_word")
+    words = words.agg(F.bit_or("_bits").alias("_bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("_word", "_bits")))
+    return words.groupBy("_block").agg(in_order["_bits"].alias("_words"))

@@ -25,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task keeps this many partitions' files open at once, each with a row group of this size at most.
+OPEN_FILES, ROW_GROUP_BYTES = 64, 8 * 2**20
+
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing come from ``spark-submit`` or ``settings``."""
@@ -108,6 +111,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint().toDF(*rows.columns)
 
 
+def write_partitioned(rows: DataFrame, folder: Location, column: str, mode: str = "error") -> None:
+    """Write one Parquet folder per value of ``column``, each row straight to its file.
+
+    By default Spark first sorts all rows of a task, which take many times their size on disk. Here
+    only a task that meets ``OPEN_FILES`` values sorts, and only the rows that it has left.
+    """
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
+    with overriding(rows.sparkSession, unsorted):
+        writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.parquet(folder.path, mode, column)
+
+
 def store(rows: DataFrame, folder: Location, *partition_by: str) -> DataFrame:
     """Write ``rows`` to a new Parquet table, and return them as read from there."""
     rows.write.parquet(folder.path, partitionBy=list(partition_by))

@@ -17,7 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from seqloom.session import small_table
+from seqloom.operators.joins import without_keys
+from seqloom.session import small_table, write_partitioned
 from seqloom.sources.location import Location, OwnFolder
 
 SEGMENTS = 1024
@@ -80,7 +81,7 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The rows of the latest version; none if there is no version yet."""
         version = self.current()
-        return self._resolved(version.folders.values(), version.deltas)
+        return self._resolved(version.folders.values(), version)
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The current rows with the keys of the given stored ones. Other segments are not read."""
@@ -88,7 +89,7 @@ class VersionedTable:
         if version.folders:
             segments = keys.selectExpr(f"string({version.layout})").distinct().collect()
             touched = [version.folders[name] for (name,) in segments if name in version.folders]
-        return self._resolved(touched, version.deltas).join(keys, self.key, "semi")
+        return self._resolved(touched, version).join(keys, self.key, "semi")
 
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Publish a version that holds just ``rows``."""
@@ -150,19 +151,23 @@ class VersionedTable:
             rows = rows.where("_version = 1")
         return rows.drop("_version")
 
-    def _resolved(self, folders: Iterable[str], deltas: Sequence[str]) -> DataFrame:
+    def _resolved(self, folders: Iterable[str], version: Version) -> DataFrame:
         base = self._scan(folders, self.ddl)
-        if not deltas:
+        if not version.deltas:
             return base
-        unchanged = base.join(self._scan(deltas, self.ddl), self.key, "anti")
-        return self._latest(deltas).unionByName(unchanged)
+        changed = self._scan(version.deltas, self.ddl).select(*self.key)
+        unchanged = without_keys(base, changed, version.delta_rows)
+        return self._latest(version.deltas).unionByName(unchanged)
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> tuple[str, int]:
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> tuple[str, int]:
         """Write rows for the next version; return their folder in the table, and their number."""
         folder = (self.location / "data").new_folder(f"{self.current().number + 1:010d}")
         self._written[folder.name], counted = folder, Observation()
-        writer = rows.observe(counted, F.count("*").alias("rows")).write
-        writer.parquet(folder.path, "append", list(partition_by))
+        rows = rows.observe(counted, F.count("*").alias("rows"))
+        if partition_by:
+            write_partitioned(rows, folder, partition_by, "append")
+        else:
+            rows.write.parquet(folder.path, "append")
         return f"data/{folder.name}", counted.get["rows"]
 
     def _add_delta(self, rows: DataFrame, onto: Version) -> None:

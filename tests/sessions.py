@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +48,20 @@ def failing_once(rows: DataFrame) -> DataFrame:
             raise OSError("a failure made up for the test")
 
     return rows.mapInArrow(relay, rows.schema)
+
+
+@contextmanager
+def measuring(spark: SparkSession) -> Iterator[Counter]:
+    """Add up the ``shuffled_rows`` of the block's jobs, and the ``memory`` of sorts and joins."""
+    context, group, totals = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    assert jobs
+    for stage in map(statuses.lastStageAttempt, {n for job in jobs for n in job.stageIds}):
+        totals.update(shuffled_rows=stage.shuffleWriteRecords(), memory=stage.peakExecutionMemory())

@@ -15,7 +15,7 @@ from seqloom.sources.location import Location
 from seqloom.sources.tables import read_table
 from seqloom.sources.versioned_table import VersionedTable
 from tests.comparing import assert_same_rows, run_sql, tuples_of
-from tests.sessions import Stopped
+from tests.sessions import Stopped, measuring
 from tests.tables import STATION, measurement, revision, snapshot, station, write_tables
 
 MEASUREMENTS = [
@@ -112,6 +112,41 @@ def test_scattered_revisions_write_only_themselves_and_only_once(spark, data_dir
     assert created < merged == rows_on_disk() <= created + 100
 
 
+def test_storing_a_table_sorts_and_shuffles_nothing(spark, folder):
+    table = VersionedTable(folder, NUMBERS, ["id"], ["id % 13"])
+    with measuring(spark) as used:
+        table.replace(numbers(spark, range(1000), 0))
+    assert (used["memory"], used["shuffled_rows"]) == (0, 0)
+    assert_same_rows(table.read(), numbers(spark, range(1000), 0))
+
+
+@pytest.mark.parametrize("changes", [1000, 110_000])
+def test_a_read_shuffles_few_of_the_unchanged_rows(spark, folder, many_tasks, changes):
+    table, size = VersionedTable(folder, NUMBERS, ["id"]), 2_000_000
+    table.replace(numbers(spark, range(size), 0))
+    table.upsert(numbers(spark, range(changes), 1))
+    with measuring(spark) as used:
+        counts = dict(table.read().groupBy("value").count().collect())
+    assert counts == {0: size - changes, 1: changes}
+    assert used["shuffled_rows"] < 4 * changes
+
+
+@pytest.mark.parametrize("keys_per_word", [1, 1000], ids=["sparse", "overfull"])
+def test_a_filter_of_changed_keys_loses_no_row(spark, folder, monkeypatch, keys_per_word):
+    monkeypatch.setattr("seqloom.operators.joins.BROADCAST_KEYS", 0)
+    monkeypatch.setattr("seqloom.operators.joins.KEYS_PER_WORD", keys_per_word)
+    table = VersionedTable(folder, "value int, id bigint, kind string", ["kind", "id"])
+    key = "nullif(id % 9000, 3) AS id", "nullif(string(id % 5), '4') AS kind"
+    base = spark.range(18_000).selectExpr("0 AS value", *key)
+    changed = spark.range(0, 12_000, 2).selectExpr("id", "string(id % 5) AS kind")
+    table.replace(base)
+    for value in (1, 2):
+        latest = changed.withColumn("value", F.lit(value))
+        table.upsert(latest)
+    expected = latest.unionByName(base.join(changed, table.key, "anti"))
+    assert_same_rows(table.read(), expected.select(*base.columns))
+
+
 def test_an_unpublished_update_is_neither_read_nor_offered_for_clearing(spark, folder):
     table = VersionedTable(folder, "id bigint")
     table.replace(spark.range(1))
