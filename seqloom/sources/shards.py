@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from seqloom.session import small_table
+from seqloom.session import small_table, write_partitioned
 from seqloom.sources.location import Location
 from seqloom.sources.tables import SCHEMAS
 
@@ -21,7 +21,7 @@ class ShardScan(NamedTuple):
 
 def write_shards(measurements: DataFrame, root: Location) -> None:
     """Write ``<root>/shard=<name>`` folders. No shuffle runs, so a large shard holds nothing up."""
-    measurements.write.partitionBy("shard").parquet(root.path)
+    write_partitioned(measurements, root, "shard")
 
 
 def scan_shards(root: Location, prefix: str, suffixes: range) -> ShardScan:

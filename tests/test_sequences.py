@@ -18,6 +18,7 @@ from seqloom.session import small_table
 from seqloom.sources.shards import scan_shards, write_shards
 from seqloom.sources.tables import read_table
 from tests.comparing import assert_same_rows, tuples_of
+from tests.sessions import measuring
 from tests.tables import STATION, measurement, station, write_tables
 
 HELD_OUT = "BBB00000001"
@@ -141,6 +142,21 @@ def test_shards_outside_the_range_are_never_opened(spark, small_dir, folder):
     assert scan_shards(folder, "199", range(10)).rows.count() == 0
 
 
+def test_shards_are_written_without_sorting_or_shuffling(spark, folder):
+    rows = spark.range(1000).selectExpr("string(id) AS id", "string(2010 + id % 10) AS shard")
+    with measuring(spark) as used:
+        write_shards(rows, folder)
+    assert (used["memory"], used["shuffled_rows"]) == (0, 0)
+    assert_same_rows(scan_shards(folder, "201", range(10)).rows.select("id", "shard"), rows)
+
+
+def test_more_shards_than_open_files_are_all_written(spark, folder, monkeypatch):
+    monkeypatch.setattr("seqloom.session.OPEN_FILES", 3)
+    rows = spark.range(1000).selectExpr("string(id) AS id", "string(2010 + id % 10) AS shard")
+    write_shards(rows, folder)
+    assert_same_rows(scan_shards(folder, "201", range(10)).rows.select("id", "shard"), rows)
+
+
 def test_event_weeks_start_on_monday_and_the_latest_is_held_out(spark, tmp_path):
     moments = [(2024, 1, 1, 0, 0, 0), (2024, 1, 7, 23, 59, 59), (2024, 1, 8, 0, 0, 0)]
     events = [
