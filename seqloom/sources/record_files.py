@@ -2,7 +2,7 @@
 
 A frame is the payload's length (8 bytes), a checksum of those (4), the payload, and its checksum
 (4), all little-endian. Spark has no writer for this format, so tasks stream the files themselves
-through Arrow's file systems, a few megabytes at a time.
+through Arrow's file systems, a megabyte at a time.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from seqloom.errors import CorruptFileError, SchemaError
 from seqloom.functions import wire
 from seqloom.functions.checksum import masked_crc32c
+from seqloom.functions.portions import PORTION_BYTES, portions
 from seqloom.operators.reading_order import place_columns
 from seqloom.sources.location import Location
 
 HEADER_BYTES, FOOTER_BYTES = 12, 4
-READ_BYTES = 8 * 2**20
+READ_BYTES = PORTION_BYTES
 
 
 def write_payloads(payloads: DataFrame, folder: Location) -> None:
@@ -92,9 +93,11 @@ def _frame(payloads: pa.Array) -> pa.Array:
 def _framed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
     """The frames of each run of rows that name the same file."""
     for batch in batches:
-        frames, offsets = wire.unpack(_frame(batch["payload"]))
-        runs = pc.run_end_encode(batch["file_name"])
-        yield from zip(runs.values.to_pylist(), np.split(frames, offsets[runs.run_ends.to_numpy()]))
+        for names, payloads in portions(batch["file_name"], batch["payload"]):
+            frames, offsets = wire.unpack(_frame(payloads))
+            runs = pc.run_end_encode(names)
+            ends = offsets[runs.run_ends.to_numpy()]
+            yield from zip(runs.values.to_pylist(), np.split(frames, ends))
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

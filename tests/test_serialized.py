@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from seqloom.errors import SchemaError
+from seqloom.functions import wire
 from seqloom.functions.example_codec import decode_example, encode_example
 from seqloom.plans.serialized import decode_records, record_feature_census, record_file_export
 from seqloom.schema import WEATHER_FEATURES, Feature, FeatureSchema
@@ -176,6 +177,31 @@ def test_frames_may_span_reads(spark, folder, monkeypatch):
     ]
 
 
+def test_a_large_batch_is_written_and_read_in_small_portions(spark, folder, monkeypatch):
+    pack = wire.pack
+
+    def pack_little(data, offsets):
+        if data.nbytes > 2 * 2**20:
+            raise MemoryError(f"{data.nbytes} bytes at once")
+        return pack(data, offsets)
+
+    monkeypatch.setattr(wire, "pack", pack_little)
+    schema = FeatureSchema((Feature("id", "int64"), Feature("degrees", sequential=True)))
+    degrees = "array_repeat(float(id), if(id < 300, 5000, int(id % 3))) AS degrees"
+    rows = spark.range(3000, numPartitions=1).selectExpr("id", degrees)
+    write_payloads(rows.withColumn("payload", encode_example(schema)), folder)
+    stored = read_record_examples(folder, schema).select("id", "degrees", "file_pos")
+    assert_same_rows(stored, rows.withColumn("file_pos", rows.id))
+
+
+def test_an_example_larger_than_a_portion_stays_whole(spark, folder):
+    schema = FeatureSchema((Feature("id", "int64"), Feature("degrees", sequential=True)))
+    degrees = "array_repeat(float(id), if(id = 1, 400000, 0)) AS degrees"
+    rows = spark.range(4, numPartitions=1).selectExpr("id", degrees)
+    write_payloads(rows.withColumn("payload", encode_example(schema)), folder)
+    assert_same_rows(read_record_examples(folder, schema).select("id", "degrees"), rows)
+
+
 @pytest.mark.parametrize("at", [0, 7, 9, 13, -1], ids=lambda at: f"byte {at}")
 def test_a_damaged_frame_is_refused(spark, folder, at):
     # The damage is made up for the test.
