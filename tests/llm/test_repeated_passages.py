@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
 
+from seqloom.llm.queries import repeated_passages
 from seqloom.llm.repeated_passages import remove_repeats
 from seqloom.llm.suffix_sorting import COVER, PERIOD, SuffixSorter
-from tests.llm.corpora import documents, odd_rows, prose
+from seqloom.sources.tables import table_path
+from tests.llm.corpora import bag_of, documents, odd_rows, prose
 
 
 def by_counting(rows, length):
@@ -64,6 +67,25 @@ def test_exactly_the_bytes_of_repeated_windows_go(spark):
     assert found(spark, rows) == Counter(by_counting(rows, 400))
 
 
+def test_the_report_goes_by_bytes_however_many_words_repeat(spark, tmp_path):
+    # These passages are made up for the test: 399 bytes in many words, and 400 in one.
+    wordy, joined = prose("wordy", 200)[:399], prose("joined", 200)[:400].replace(" ", "_")
+    assert len(wordy.split()) > 50
+    texts = [f"<{wordy}>", f"[{wordy}]", f"é{joined}>", f"[{joined}]", None]
+    documents(spark, list(enumerate(texts))).write.parquet(table_path(str(tmp_path), "documents"))
+    report = repeated_passages(spark, str(tmp_path))
+    expected = [
+        (0, 401, 0, 0, texts[0]),
+        (1, 401, 0, 0, texts[1]),
+        (2, 403, 400, 1, "é>"),
+        (3, 402, 400, 1, "[]"),
+        (4, 0, 0, 0, ""),
+    ]
+    assert bag_of(report, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == Counter(
+        (*figures, sha256(kept.encode()).hexdigest()) for *figures, kept in expected
+    )
+
+
 def test_a_passage_too_common_for_one_task_is_dealt_out_again(spark):
     rows = [(n, f"{prose(n, 9)} {prose('shared', 6 + n % 5)} {prose(-n, 9)}") for n in range(300)]
     assert found(spark, rows, 30, 2000) == Counter(by_counting(rows, 30))
