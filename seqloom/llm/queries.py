@@ -68,13 +68,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut all repeated passages of 400 bytes or more, and report what each document loses."""
-    return remove_repeats(read_spread(spark, data_dir, "documents")).select(
+    """Cut all repeated passages of 400 bytes or more, and report what each document loses.
+
+    ``n_repeated_words`` counts the words in repeated passages of over 50 words, whether or not they
+    are cut. ``has_repeats`` marks the documents with a repeat of either kind.
+    """
+    repeated_words = F.expr("aggregate(word_spans, 0L, (sum, span) -> sum + span.end - span.start)")
+    return remove_repeats(read_spread(spark, data_dir, "documents"), min_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        repeated_words.alias("n_repeated_words"),
+        (F.size("spans") + F.size("word_spans") > 0).alias("has_repeats"),
     )
 
 

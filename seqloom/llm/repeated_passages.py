@@ -9,6 +9,9 @@ of the segments that it is dealt with :mod:`seqloom.llm.suffix_sorting`.
 A segment that is alone with its anchor has no neighbour to agree with, and does not travel. Equal
 segments travel once, with their number. Should the different segments of one anchor still be too
 many for a task, they are dealt out again by longer anchors, in the end by the whole window.
+
+Passages of a given number of words are found by the same search. Its *symbols*, in which all places
+and lengths are counted, are then the 64-bit hashes of the words instead of the bytes.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 from seqloom.llm.repeated_rows import tallied
 from seqloom.llm.suffix_sorting import SuffixSorter
 from seqloom.llm.tables import id_and_text
-from seqloom.llm.vectors import GOLDEN, from_cells, mix, offsets_of, portions, ranges
+from seqloom.llm.vectors import GOLDEN, from_cells, mix, offsets_of, portions, ranges, to_cells
+from seqloom.llm.words import WHITE_SPACE, Words
 from seqloom.llm.workspace import Stage, broadcast_if_small, workspace
 from seqloom.session import materialize, shuffle_partitions
 
@@ -39,10 +43,14 @@ class _Search:
     window: int
     anchor: int
     task_bytes: int
+    symbol_bytes: int
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 400, task_bytes: int = TASK_BYTES
+    documents: DataFrame,
+    min_bytes: int = 400,
+    task_bytes: int = TASK_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Cut out each byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
@@ -51,46 +59,74 @@ def remove_repeats(
     removed ``spans`` (``start`` and exclusive ``end``), and the ``kept`` bytes, which may hold
     parts of characters.
 
+    A passage of short words, or one that is spaced differently, can repeat and yet stay. With
+    ``min_words``, a second search adds ``word_spans``: the maximal runs of the input's words,
+    numbered from 0, covered by that many words in a row that also start anywhere else. White space
+    separates words, and their case counts. This search removes nothing.
+
     A null text is empty, one shorter than ``min_bytes`` stays whole, and a long one is searched to
     its end. Repeated rows are copies of each other. Null or shared ids are passed on, other columns
     are ignored, and an empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, not {min_bytes}")
+    if min_words is not None and min_words < 1:
+        raise ValueError(f"min_words must be positive, not {min_words}")
     owner = F.unhex(F.md5(F.concat_ws(" ", "doc_id", F.xxhash64("text")))).alias("owner")
     texts, data = id_and_text(documents), F.expr("binary(text) AS data")
-    with workspace(texts) as stage:
-        search = _Search(min_bytes, (min_bytes + 1) // 2, task_bytes)
-        spans = _repeats(tallied(texts).select(owner, data, "copies"), search, stage)
-        spans = materialize(_merged(spans))
+    distinct = tallied(texts).select(owner, data, "copies")
+    found = {"spans": _spans(distinct, min_bytes, task_bytes, symbol_bytes=1)}
+    if min_words is not None:
+        found["word_spans"] = _spans(_word_hashes(distinct), min_words, task_bytes, symbol_bytes=8)
     owned = texts.select("doc_id", owner, data)
-    cut = owned.join(spans, "owner", "left").select(
+    for name, spans in found.items():
+        owned = owned.join(spans.withColumnRenamed("spans", name), "owner", "left")
+    cut = owned.select(
         "doc_id",
         F.length("data").cast("bigint").alias("n_bytes"),
-        F.coalesce("spans", F.array()).alias("spans"),
+        *(F.coalesce(name, F.array()).alias(name) for name in found),
         F.col("data").alias("kept"),
     )
     return cut.mapInArrow(_without_spans, cut.schema)
 
 
+def _word_hashes(texts: DataFrame) -> DataFrame:
+    """The same rows of ``owner, data, copies``, with the hashes of its words for each text."""
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "data", _PORTION_BYTES // 4):
+            words = Words(batch["data"], WHITE_SPACE)
+            yield batch.set_column(1, "data", to_cells(words.hashes, words.offsets))
+
+    return texts.mapInArrow(hashed, texts.schema)
+
+
+def _spans(texts: DataFrame, window: int, task_bytes: int, symbol_bytes: int) -> DataFrame:
+    """The maximal spans covered by repeated windows, for each owner that has any."""
+    search = _Search(window, (window + 1) // 2, task_bytes, symbol_bytes)
+    with workspace(texts) as stage:
+        return materialize(_merged(_repeats(texts, search, stage)))
+
+
 def _repeats(texts: DataFrame, search: _Search, stage: Stage) -> DataFrame:
     """The repeated spans, which may overlap, of distinct rows of ``owner, data, copies``."""
     uses = stage(_segmented(texts, search))
     company = uses.groupBy("anchor").agg(F.expr("sum(copies + int(recurs)) > 1 AS shared"))
     shared = broadcast_if_small(stage(company.where("shared")))
     uses = stage(uses.join(shared, "anchor", "left_semi"))
-    segments = stage(_fetched(uses, texts))
+    segments = stage(_fetched(uses, texts, search.symbol_bytes))
 
-    loads = stage(segments.groupBy("anchor").agg(F.sum("size").alias("load")))
+    load = F.sum("size") * search.symbol_bytes
+    loads = stage(segments.groupBy("anchor").agg(load.alias("load")))
     total, heaviest = (figure or 0 for figure in loads.agg(F.sum("load"), F.max("load")).first())
     tasks = max(shuffle_partitions(texts.sparkSession), total // search.task_bytes)
     if heaviest <= 4 * search.task_bytes or search.anchor == search.window:
-        spans = _sorted_repeats(segments, search.window, tasks)
+        spans = _sorted_repeats(segments, search, tasks)
     else:
         hot = broadcast_if_small(loads.where(F.col("load") > 4 * search.task_bytes))
         again = segments.join(hot, "anchor", "left_semi")
         finer = replace(search, anchor=(search.anchor + search.window + 1) // 2)
-        spans = _sorted_repeats(segments.join(hot, "anchor", "left_anti"), search.window, tasks)
+        spans = _sorted_repeats(segments.join(hot, "anchor", "left_anti"), search, tasks)
         spans = spans.union(_repeats(again.withColumnRenamed("segment", "owner"), finer, stage))
     placed = uses.join(stage(spans), "segment")
     return placed.selectExpr("owner", "offset + start AS start", "offset + end AS end")
@@ -98,8 +134,9 @@ def _repeats(texts: DataFrame, search: _Search, stage: Stage) -> DataFrame:
 
 def _anchors(data: np.ndarray, search: _Search) -> tuple[np.ndarray, np.ndarray]:
     """Each window's anchor, and whether its last substring is one more occurrence of that."""
-    span = 8 if search.anchor >= 8 else 1
-    words = np.ndarray(len(data) - span + 1, f"<u{span}", data, strides=(1,))
+    span, words = 1, data
+    if search.symbol_bytes == 1 and search.anchor >= 8:
+        span, words = 8, np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     hashes = mix(words + GOLDEN)
     while span < search.anchor:
         step = min(span, search.anchor - span)
@@ -134,7 +171,7 @@ def _segmented(texts: DataFrame, search: _Search) -> DataFrame:
 
     def segment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "data", _PORTION_BYTES):
-            data, bounds = from_cells(batch["data"])
+            data, bounds = from_cells(batch["data"], f"u{search.symbol_bytes}")
             runs = zip(*_runs(data, bounds, search), strict=True)
             starts, windows, anchors, recurs = map(np.concatenate, runs)
             rows = np.searchsorted(bounds, starts, "right") - 1
@@ -156,7 +193,8 @@ def _segmented(texts: DataFrame, search: _Search) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    long_enough = texts.select("owner", "data", "copies").where(F.length("data") >= search.window)
+    window_bytes = search.window * search.symbol_bytes
+    long_enough = texts.select("owner", "data", "copies").where(F.length("data") >= window_bytes)
     return long_enough.mapInArrow(
         segment,
         "owner binary, copies bigint, offset bigint, size bigint, anchor bigint, recurs boolean, "
@@ -164,7 +202,7 @@ def _segmented(texts: DataFrame, search: _Search) -> DataFrame:
     )
 
 
-def _fetched(uses: DataFrame, texts: DataFrame) -> DataFrame:
+def _fetched(uses: DataFrame, texts: DataFrame, symbol_bytes: int) -> DataFrame:
     """The distinct segments with their bytes, each cut from one of the texts that hold it."""
     distinct = uses.groupBy("segment", "anchor", "size").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("owner", "offset")).alias("source")
@@ -172,22 +210,23 @@ def _fetched(uses: DataFrame, texts: DataFrame) -> DataFrame:
     wish = F.struct("segment", "anchor", "size", "copies", "source.offset")
     wishes = distinct.groupBy("source.owner").agg(F.collect_list(wish).alias("wishes"))
     wanted = texts.join(wishes, "owner").select("data", F.inline("wishes"))
-    cut = F.expr("substr(data, int(offset) + 1, int(size))")
+    cut = F.expr(f"substr(data, int(offset) * {symbol_bytes} + 1, int(size) * {symbol_bytes})")
     return wanted.withColumn("data", cut).drop("offset")
 
 
-def _sorted_repeats(segments: DataFrame, window: int, tasks: int) -> DataFrame:
+def _sorted_repeats(segments: DataFrame, search: _Search, tasks: int) -> DataFrame:
     """The spans of each segment whose windows have a copy, or an equal neighbour in order."""
+    window, width = search.window, search.symbol_bytes
 
     def repeats(dealt: pa.Table) -> pa.Table:
         text, bounds = from_cells(dealt["data"])
-        windows = np.diff(bounds) - window + 1
-        starts = ranges(bounds[:-1], windows)
+        windows = np.diff(bounds) // width - window + 1
+        starts = ranges(bounds[:-1] // width, windows) * width
         repeated = np.zeros(len(text), bool)
         sorter, last = SuffixSorter(text), starts[:0]
         for bucket in sorter.buckets(starts):
             suffixes, last = np.concatenate([last, bucket]), bucket[-1:]
-            ties = np.flatnonzero(sorter.agree(suffixes, window))
+            ties = np.flatnonzero(sorter.agree(suffixes, window * width))
             repeated[suffixes[ties]] = repeated[suffixes[ties + 1]] = True
         repeated = repeated[starts] | np.repeat(dealt["copies"].to_numpy() > 1, windows)
         firsts = offsets_of(windows)
@@ -219,4 +258,5 @@ def _without_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     for batch in portions(batches, "kept", _PORTION_BYTES):
         rest = map(kept, batch["kept"].to_pylist(), batch["spans"].to_pylist())
-        yield batch.set_column(3, batch.schema.field(3), pa.array(rest, batch["kept"].type))
+        at = batch.schema.get_field_index("kept")
+        yield batch.set_column(at, batch.schema.field(at), pa.array(rest, batch["kept"].type))

@@ -32,6 +32,23 @@ def found(spark, rows, *parameters):
     return Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), r.kept) for r in result)
 
 
+def by_counting_words(rows, length):
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    windows = [[text[at : at + length] for at in range(len(text) - length + 1)] for text in texts]
+    counts = Counter(window for own in windows for window in own)
+    for (doc_id, _), text, own in zip(rows, texts, windows, strict=True):
+        covered = np.zeros(len(text), bool)
+        for at in (at for at, window in enumerate(own) if counts[window] > 1):
+            covered[at : at + length] = True
+        spans = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
+        yield doc_id, tuple(map(tuple, spans.tolist()))
+
+
+def found_words(spark, rows, **parameters):
+    result = remove_repeats(documents(spark, rows), **parameters).collect()
+    return Counter((r.doc_id, tuple(map(tuple, r.word_spans))) for r in result)
+
+
 def test_the_cover_holds_every_difference():
     assert {(one - other) % PERIOD for one in COVER for other in COVER} == set(range(PERIOD))
 
@@ -86,6 +103,44 @@ def test_the_report_goes_by_bytes_however_many_words_repeat(spark, tmp_path):
     )
 
 
+def test_the_report_shows_repeats_of_over_fifty_words_that_are_too_short_to_cut(spark, tmp_path):
+    # These passages are made up for the test: 51 and 50 short words, and one word of 400 bytes.
+    over, fifty, joined = prose("over", 51), prose("fifty", 50), prose(0, 200).replace(" ", "_")
+    assert len(over) < 400
+    texts = [f"a {over} b", over.replace(" ", "\n"), f"c {fifty} d", f"e {fifty} f"]
+    texts += [f"<{joined[:400]}>", f"[{joined[:400]}]", None]
+    documents(spark, list(enumerate(texts))).write.parquet(table_path(str(tmp_path), "documents"))
+    report = repeated_passages(spark, str(tmp_path))
+    expected = [
+        (0, 0, 51, True),
+        (1, 0, 51, True),
+        (2, 0, 0, False),
+        (3, 0, 0, False),
+        (4, 400, 0, True),
+        (5, 400, 0, True),
+        (6, 0, 0, False),
+    ]
+    columns = "doc_id", "n_removed", "n_repeated_words", "has_repeats"
+    assert bag_of(report, *columns) == Counter(expected)
+
+
+def test_exactly_the_words_of_repeated_windows_are_marked(spark):
+    words, long = prose("passage", 400).split(), prose("long", 30_000).split()
+    texts = [
+        *(words[:60], words[5:56], words[100:150], words[100:150]),
+        *(words[200:230], words[230:260], words[200:260], words[300:360] * 2),
+        *(["a"] * 51, ["b"] * 52, ["x", "y", "z"] * 1500, [*long[-90:], "|", *long[700:760]]),
+    ]
+    rows = [*enumerate(map(" ".join, texts)), *odd_rows()]
+    assert found_words(spark, rows, min_words=51) == Counter(by_counting_words(rows, 51))
+
+
+def test_words_too_common_for_one_task_are_dealt_out_again(spark):
+    rows = [(n, f"{prose(n, 9)} {prose('shared', 6 + n % 5)} {prose(-n, 9)}") for n in range(300)]
+    marked = found_words(spark, rows, min_words=8, task_bytes=2000)
+    assert marked == Counter(by_counting_words(rows, 8))
+
+
 def test_a_passage_too_common_for_one_task_is_dealt_out_again(spark):
     rows = [(n, f"{prose(n, 9)} {prose('shared', 6 + n % 5)} {prose(-n, 9)}") for n in range(300)]
     assert found(spark, rows, 30, 2000) == Counter(by_counting(rows, 30))
@@ -93,3 +148,7 @@ def test_a_passage_too_common_for_one_task_is_dealt_out_again(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert not found(spark, [])
+
+
+def test_an_empty_table_has_no_words_to_mark(spark):
+    assert not found_words(spark, [], min_words=51)
